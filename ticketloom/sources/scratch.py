@@ -1,0 +1,57 @@
+"""Intermediate results, kept in the cluster's shared checkpoint folder so they outlive any executor."""
+
+import os
+import tempfile
+import uuid
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new, unused path in this application's part of the shared checkpoint folder."""
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ticketloom-"))
+        root = context.getCheckpointDir()
+    return os.path.join(root, f"ticketloom-{context.applicationId}", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def observed(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
+    """Have the next action on ``rows`` also count them, as ``rows``, and work out the given aggregates."""
+    observation = Observation()
+    named = [figure.alias(name) for name, figure in {"rows": F.count("*"), **figures}.items()]
+    return rows.observe(observation, *named), observation
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and return them as a plain file scan.
+
+    Besides cutting the lineage, this tells the optimizer their real size, so a small result is
+    broadcast to the joins that follow and a large one is not.
+    """
+    path = scratch_path(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counted(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, also returning the figures of :func:`observed` from the same pass."""
+    rows, observation = observed(rows, **figures)
+    return materialize(rows), observation.get
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+    """A handful of constants, such as rule names, as a table whose size the optimizer knows."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
