@@ -145,6 +145,7 @@ def new_versions(history: DataFrame, edits: DataFrame, slice_size: int = SLICE_S
             return changes
 
         nearby = F.sequence(F.col("version_no") - _MARGIN, F.least(F.col("version_no") + _MARGIN, "start"))
-        wanted = guesses.join(redo, _SLICE).select(*_SLICE, F.explode(nearby).alias("version_no")).distinct()
+        shown = F.explode(F.array_append(nearby, F.col("start")))
+        wanted = guesses.join(redo, _SLICE).select(*_SLICE, shown.alias("version_no")).distinct()
         again = _replay(edits.join(redo, _SLICE), wanted.join(versions, version))
         replayed = materialize(replayed.join(redo, _SLICE, "left_anti").unionByName(again))
