@@ -23,3 +23,8 @@ def job(run: Callable[_Arguments, Figures]) -> Callable[_Arguments, Figures]:
         return figures
 
     return logged
+
+
+def is_job(function: Callable) -> bool:
+    """Whether a function of this package was declared with :func:`job`."""
+    return hasattr(function, "__wrapped__")
