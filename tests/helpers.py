@@ -1,16 +1,22 @@
 """Building small tables, and comparing results with DuckDB's."""
 
 import glob
+import io
+import itertools
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
+from ticketloom.sources.commits import CommitFolder
 from ticketloom.sources.tables import Table
 
 
@@ -66,3 +72,43 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     ours, theirs = bag(result), bag(expected)
     surplus, lacking = list(ours - theirs), list(theirs - ours)
     assert not surplus and not lacking, f"{len(surplus)} surplus: {surplus[:3]}\n{len(lacking)} lacking: {lacking[:3]}"
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stopping_at(folder: str, write: int = 1, finished: bool = False) -> Iterator[None]:
+    """Expect a crash at the n-th write to the named table or report: just after it, or with it half done."""
+    real_write, writes = CommitFolder.write, itertools.count(1)
+
+    def write_or_stop(self: CommitFolder, *arguments: object) -> str:
+        path = real_write(self, *arguments)
+        if os.path.basename(self.path) != folder or next(writes) != write:
+            return path
+        if not finished:
+            os.remove(os.path.join(path, "_SUCCESS"))
+        raise Stopped("stopped on purpose")
+
+    with mock.patch.object(CommitFolder, "write", write_or_stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
