@@ -134,6 +134,7 @@ def awkward_tables(seed: int) -> dict[Table, list[tuple]]:
         tables.ARTICLES: [article(category) for category in CATEGORY_IDS[:5] + CATEGORY_IDS[6:8]],
         tables.ARTICLE_EVENTS: with_repeats([event(seq) for seq in positions(250)]),
         tables.ANSWER_PAIRS: [
-            (number, maybe(skewed(CATEGORY_IDS)), *(maybe(pick(versions)) for _ in range(4))) for number in positions(80)
+            (number, maybe(skewed(CATEGORY_IDS)), *(maybe(pick(versions)) for _ in range(4)))
+            for number in positions(80)
         ],
     }

@@ -49,13 +49,14 @@ def test_only_category_ids_become_labels_and_nothing_is_asked_twice(warehouse_of
 
 def test_drafts_come_only_from_sound_articles(warehouse_of, now):
     bodies = {"sound": "Wait two days.", "pending": "(pending content)", "leaky": "As in case #1234."}
-    tickets = [("sound", "hello"), ("sound", "{{Name}}"), ("sound", ""), ("pending", "x"), ("leaky", "x"), ("bare", "x")]
+    tickets = [("sound", "hello"), ("sound", "{{Name}}"), ("sound", "")]
+    tickets += [(label, "hello") for label in ("pending", "leaky", "bare", None)]
     warehouse = warehouse_of(
         {
             CATEGORIES: categories(*bodies, "bare"),
             ARTICLES: [(name, name, body, now, "seed") for name, body in bodies.items()],
-            INQUIRIES: [(str(n), "client", text, "a", now) for n, (_, text) in enumerate([*tickets, (None, "backlog")])],
-            CLASSIFICATIONS: [(str(n), label, now) for n, (label, _) in enumerate(tickets)],
+            INQUIRIES: [(str(n), "client", text, "a", now) for n, (_, text) in enumerate(tickets)],
+            CLASSIFICATIONS: [(str(n), label, now) for n, (label, _) in enumerate(tickets) if label],
         }
     )
     echo = model(lambda instructions, message: message and f"{instructions} {message}")
@@ -108,17 +109,18 @@ def test_chat_endpoint_request_and_reply():
 
 
 def test_offline_labels_mostly_agree_with_hints(spark, sample_dir):
-    hinted = "SELECT DISTINCT inquiry_id, category_id FROM raw_inquiry_snapshots JOIN categories ON category_hint = category_id"
+    hinted = "SELECT inquiry_id, category_id FROM raw_inquiry_snapshots JOIN categories ON category_hint = category_id"
     hints = set(duck(sample_dir).sql(hinted).fetchall())
     labels = tuples(queries.classify_with_language_model(spark, sample_dir).dropna().drop("classified_at"))
     comparable = [label for label in labels if label[0] in dict(hints)]
     assert len(hints.intersection(comparable)) >= 0.8 * len(comparable) > 30
 
 
-def test_offline_drafts_quote_the_ticket_s_own_article(spark, sample_dir):
+def test_offline_drafts_quote_the_article_of_their_category(spark, sample_dir):
     tables = duck(sample_dir)
     bodies = dict(tables.sql("SELECT category_id, body FROM articles").fetchall())
     drafts = queries.draft_agent_replies(spark, sample_dir).collect()
-    assert sorted(row.inquiry_id for row in drafts) == sorted(row[0] for row in tables.sql(COPILOT_QUEUE_SQL).fetchall())
+    queue = tables.sql(COPILOT_QUEUE_SQL).fetchall()
+    assert sorted(row.inquiry_id for row in drafts) == sorted(row[0] for row in queue)
     quoted = [(row.draft.removeprefix("Thank you for your message."), row.category_id) for row in drafts if row.draft]
     assert quoted and all(set(draft.split()) <= set(bodies[category].split()) for draft, category in quoted)

@@ -14,7 +14,8 @@ def test_list_describes_jobs_streams_and_queries(capsys):
 
 
 def test_jobs_streams_and_sql_share_a_warehouse(spark, awkward_dir, tmp_path, capsys):
-    warehouse, delivery = ["--warehouse", str(tmp_path / "warehouse")], os.path.join(awkward_dir, "incoming_tickets.parquet")
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+    delivery = os.path.join(awkward_dir, "incoming_tickets.parquet")
     (tmp_path / "inbox").mkdir()
     shutil.copy(delivery, tmp_path / "inbox")
     main(["stream", "ticket_intake", str(tmp_path / "inbox"), *warehouse])

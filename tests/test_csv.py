@@ -17,7 +17,7 @@ from ticketloom.sources.tables import CORPUS, SCORES
 
 CORPUS_HEADER = "instruction,response,intent,category"
 SCORES_HEADER = "agent_id,category_id,accuracy_pct,n,autofail"
-FIELDS = ["a\rb", "a\r\nb", "\n\n", " a\t", '"', '""', 'a,"\n', "a\\", '\\"', "#x", "NULL", "", "\x00", "﻿", "é🙂"]
+FIELDS = ["a\rb", "a\r\nb", "\n\n", " a\t", '"', '""', 'a,"\n', "a\\", '\\"', "#x", "NULL", "", "\x00", "\ufeff", "é🙂"]
 
 
 @pytest.fixture
@@ -56,16 +56,17 @@ def test_a_file_with_another_header_is_refused(warehouse, inbox, odd_file):
 
 
 def test_scores_tell_missing_from_zero_and_report_bad_numbers(warehouse, inbox):
-    lines = [SCORES_HEADER, "a,c1,,1,True", "a,c2,0.0,2,t", ",c3,70.5,3,true", "b,c1,1,4,yes", "b,c2,high,5,f", "b,c3,1,x,f"]
-    (inbox / "scores.csv").write_text("\n".join(lines))
-    assert exports.import_scores(warehouse, str(inbox / "scores.csv")) == {"cells": 4, "malformed": 2}
+    lines = ["a,c1,,1,True", "a,c2,0.0,2,t", ",c3,70.5,3,true", "b,c1,1,4,yes", "b,c2,high,5,f", "b,c3,1,x,f"]
+    (inbox / "scores.csv").write_text("\n".join([SCORES_HEADER, *lines]))
+    assert intake.import_scores(warehouse, str(inbox / "scores.csv")) == {"records": 4, "malformed": 2}
     assert tuples(warehouse[SCORES]) == [
         ("", "c3", Decimal("70.5"), 3, True),
         ("a", "c1", None, 1, True),
         ("a", "c2", 0, 2, True),
         ("b", "c1", 1, 4, False),
     ]
-    assert tuples(warehouse.report("malformed_score_records")) == [("b,c2,high,5,f",), ("b,c3,1,x,f",)]
+    reported = tuples(warehouse.report("malformed_score_records"))
+    assert reported == [("b", "c2", "b,c2,high,5,f"), ("b", "c3", "b,c3,1,x,f")]
 
 
 def _records(warehouse, export):
@@ -93,7 +94,8 @@ def test_an_export_keeps_its_order_across_files_and_replaces_the_last(spark, war
 def test_scores_are_exported_with_empty_nulls_and_capitalised_flags(warehouse_of):
     warehouse = warehouse_of({SCORES: [("b", "c", Decimal(0), 2, False), ("a", "c", None, 1, True)]})
     exports.write_export(warehouse, exports.SCORES_EXPORT)
-    assert _records(warehouse, exports.SCORES_EXPORT)[1] == [["a", "c", "", "1", "True"], ["b", "c", "0.0", "2", "False"]]
+    _, records = _records(warehouse, exports.SCORES_EXPORT)
+    assert records == [["a", "c", "", "1", "True"], ["b", "c", "0.0", "2", "False"]]
 
 
 def test_an_export_that_reads_back_changed_fails_the_hand_over(warehouse):

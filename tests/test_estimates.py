@@ -63,7 +63,8 @@ def test_rare_phrases_do_not_crowd_out_frequent_ones(spark, counters):
 
 
 def test_percentiles_lie_at_about_their_rank(spark, data_dir):
-    usable = f"SELECT category_id, list_sort(list(accuracy_pct)) FROM agent_category_scores WHERE {sql.USABLE} GROUP BY 1"
+    usable = f"""
+        SELECT category_id, list_sort(list(accuracy_pct)) FROM agent_category_scores WHERE {sql.USABLE} GROUP BY 1"""
     values = dict(duck(data_dir).sql(usable).fetchall())
     for category, cells, *estimates in tuples(discovery.approx_accuracy_percentiles(spark, data_dir)):
         ordered = values.pop(category)
@@ -94,8 +95,8 @@ def test_keywords_stop_when_no_phrase_recurs(spark):
 def _assert_equals_dense_solution(fitted, data_dir):
     usable = f"SELECT agent_id, category_id, accuracy_pct::DOUBLE, n FROM agent_category_scores WHERE {sql.USABLE}"
     agents, categories, accuracy, n = map(np.array, zip(*duck(data_dir).sql(f"{usable} AND n < 1e9").fetchall()))
-    subjects = [(kind, name, names == name) for kind, names in (("agent", agents), ("category", categories))
-                for name in sorted(set(names))]
+    kinds = {"agent": agents, "category": categories}
+    subjects = [(kind, name, names == name) for kind, names in kinds.items() for name in sorted(set(names))]
     design, mean = np.array([own for _, _, own in subjects], dtype=float), np.average(accuracy, weights=n)
     effects = np.linalg.solve(design * n @ design.T + 15 * np.eye(len(subjects)), design * n @ (accuracy - mean))
     for row, (kind, name, own), effect in zip(tuples(fitted), subjects, effects, strict=True):

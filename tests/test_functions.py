@@ -31,7 +31,7 @@ def test_humanize_capitalises_only_the_first_letter(spark):
 
 
 def test_blocklist_catches_compounds_but_not_words_around_the_short_term(spark):
-    expected = {"goddamn": True, "SCRAP": True, "an ass.": True, "assist my password": False, "éass": False, None: False}
+    expected = {"goddamn": True, "SCRAP": True, "an ass.": True, "assist, password": False, "éass": False, None: False}
     assert_maps(spark, text.is_profane, expected)
     assert_maps(spark, text.blocked_term, {"SCRAP, damn": "crap", "asshole": "asshole", "fine": None})
 
@@ -45,7 +45,7 @@ def test_blocklist_can_be_any_pattern(spark, blocklist):
 def test_templates_are_filled_then_stripped_then_tidied(spark):
     expected = {
         "Order {{Order Number}} for {{Name}} ok": "Order ORD-48213 for ok",
-        "\t{{Invoice Number}} \r\n": "INV-77042",
+        "\t{{Invoice Number}}\u00a0\r\n": "INV-77042",
         "{{order number}}": "",
         "{{a {{Order Number}}\n}}!": "!",
         "{{}} {{open": "{{}} {{open",
@@ -109,7 +109,7 @@ def test_diff_deletes_before_it_inserts():
     assert compare_texts("pay in 14 days", "pay in 30 days") == (6, 1, 1, "pay in <del>14</del><ins>30</ins> days")
 
 
-diff_texts = st.lists(st.sampled_from(["a ", "b ", "c", " ", "\n", " ", "\x1c", "<del>", "&amp;"])).map("".join)
+diff_texts = st.lists(st.sampled_from(["a ", "b ", "c", " ", "\n", "\u00a0", "\x1c", "<del>", "&amp;"])).map("".join)
 
 
 @given(diff_texts, diff_texts)

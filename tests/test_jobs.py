@@ -130,7 +130,8 @@ def test_a_delivery_is_appended_whole_under_new_ids(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "stop_at"), [(intake.append_snapshot_batch, QUARANTINE.name), (intake.load_uncategorized_backlog, "inquiries")]
+    ("job", "stop_at"),
+    [(intake.append_snapshot_batch, QUARANTINE.name), (intake.load_uncategorized_backlog, INQUIRIES.name)],
 )
 def test_a_restart_never_stages_a_delivery_twice(warehouse, now, job, stop_at):
     delivery, staged = warehouse[INCOMING_TICKETS], warehouse[SNAPSHOTS].count()
@@ -240,7 +241,7 @@ def test_a_build_that_keeps_stopping_ends_like_an_unbroken_one(spark, awkward_di
     assert build("resumed")["export_warehouse"] == figures["export_warehouse"]
     assert tables("resumed") == tables("unbroken")
     assert build("unbroken") == figures
-    assert spark.sql("SELECT count(*) FROM overall_score_rollup").first()[0] == figures["store_overall_rollup"]["agents"]
+    assert spark.sql("SELECT * FROM overall_score_rollup").count() == figures["store_overall_rollup"]["agents"]
 
 
 def test_a_build_refuses_to_start_without_its_inputs(spark, tmp_path, now):

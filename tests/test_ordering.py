@@ -37,7 +37,7 @@ def test_every_row_meets_every_scope_once(spark, inline_limit):
 
 def _candidates(data_dir):
     found = f"SELECT row_pos, intent, instruction FROM corpus WHERE {sql.CLEAN_RECORD} ORDER BY row_pos"
-    return {pos: (intent, text) for pos, intent, text in duck(data_dir).sql(found).fetchall() if None not in (intent, text)}
+    return {row[0]: row[1:] for row in duck(data_dir).sql(found).fetchall() if None not in row}
 
 
 def test_staged_tickets_are_200_clean_records_per_intent_in_blocks(spark, data_dir):
@@ -50,7 +50,8 @@ def test_staged_tickets_are_200_clean_records_per_intent_in_blocks(spark, data_d
 
 
 def test_backlog_sample_is_90_clean_records_of_the_broad_intents(spark, data_dir):
-    broad = {pos: row for pos, row in _candidates(data_dir).items() if row[0] in ("complaint", "contact_customer_service")}
+    intents = ("complaint", "contact_customer_service")
+    broad = {pos: row for pos, row in _candidates(data_dir).items() if row[0] in intents}
     total, drawn = len(broad), tuples(queries.sample_backlog_candidates(spark, data_dir))
     assert [row[:3] for row in drawn] == [
         (f"INQ-UNCAT-{number:04d}", "uncategorized", total) for number in range(1, min(90, total) + 1)

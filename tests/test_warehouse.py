@@ -8,6 +8,7 @@ import pytest
 
 from tests.helpers import frame, stopping_at, tuples
 from ticketloom.operators.keyed import merge
+from ticketloom.plans.monitoring import compact_tables
 from ticketloom.sources.scratch import scratch_path
 from ticketloom.sources.tables import Table
 
@@ -55,6 +56,14 @@ def test_upserts_are_compacted_and_nothing_is_deleted(warehouse, notes):
     assert [os.path.isdir(path.removeprefix("file:")) for path in warehouse.superseded()] == [True, True]
 
 
+def test_only_scattered_tables_are_compacted(warehouse, notes):
+    for number in (2, 3):
+        warehouse.append(NOTES, notes((number, "new")))
+    assert compact_tables(warehouse, [NOTES], max_writes=2) == {"compacted": 0, "superseded_folders": 0}
+    assert compact_tables(warehouse, [NOTES], max_writes=1) == {"compacted": 1, "superseded_folders": 2}
+    assert warehouse[NOTES].count() == 3
+
+
 def test_a_half_done_write_is_invisible(warehouse, notes):
     before = warehouse[NOTES]
     with stopping_at("notes"):

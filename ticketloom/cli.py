@@ -88,7 +88,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     follow, layouts = STREAMS[options.name]
     if len(options.folders) != len(layouts):
         raise SystemExit(f"{options.name} needs one folder for each of: {', '.join(table.name for table in layouts)}.")
-    streams = [arrivals(spark, folder, table, options.files_per_batch) for folder, table in zip(options.folders, layouts)]
+    streams = [arrivals(spark, path, table, options.files_per_batch) for path, table in zip(options.folders, layouts)]
     follow(_warehouse(spark, options), *streams, every=options.every).awaitTermination()
 
 

@@ -1,7 +1,6 @@
 """The language models that jobs can call: any chat endpoint, or two simple offline stand-ins for dry runs."""
 
 import json
-import math
 import re
 import sys
 import urllib.request

@@ -46,8 +46,8 @@ def _with_features(worded: DataFrame, total: int) -> DataFrame:
     weights = {_EVERY_TICKET: _FAINT, **dict(commonest.select("word", F.log((total + 1) / F.col("tickets"))).collect())}
     marked = worded.withColumn("marked_terms", F.array_append("terms", _EVERY_TICKET))
     present = CountVectorizerModel.from_vocabulary(list(weights), "marked_terms", "present").transform(marked)
-    scale = ElementwiseProduct(scalingVec=Vectors.dense(list(weights.values())), inputCol="present", outputCol="features")
-    return scale.transform(present)
+    scale = Vectors.dense(list(weights.values()))
+    return ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="features").transform(present)
 
 
 def cluster_tickets(tickets: DataFrame, max_themes: int = 20, seed: int = 1, passes: int = 12) -> DataFrame:

@@ -50,7 +50,9 @@ def breaches(tables: Mapping[Table, DataFrame]) -> DataFrame:
 def breach_counts(found: DataFrame, tables: Collection[Table]) -> DataFrame:
     """Sum :func:`breaches` per table and rule, with a zero for each rule that holds."""
     rules = [
-        (table.name, rule) for table in tables for rule in ("primary_key", "not_null", *map(_parent_rule, table.parents))
+        (table.name, rule)
+        for table in tables
+        for rule in ("primary_key", "not_null", *map(_parent_rule, table.parents))
     ]
     checked = literal_table(found.sparkSession, rules, "table_name string, rule string")
     totals = found.groupBy(checked.columns).agg(F.sum("violations").alias("violations"))

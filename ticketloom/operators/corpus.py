@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ticketloom import policy
 from ticketloom.functions.text import clean_template, is_profane, unknown_placeholders
 from ticketloom.operators.keyed import earliest_per_key
-from ticketloom.operators.ordering import number_rows, shuffled, top, top_per_group
-from ticketloom.sources.scratch import materialize_counted
+from ticketloom.operators.ordering import number_rows, shuffled, top_per_group, top_rows
+from ticketloom.sources.scratch import materialize, materialize_counted
 
 
 def _is_clean(blocklist: str) -> Column:
@@ -53,7 +53,7 @@ def assign_ticket_ids(records: DataFrame, drawn_from: DataFrame | None = None) -
     ``records``, or in the larger set that they were ``drawn_from``.
     """
     population = records if drawn_from is None else drawn_from
-    first_seen = population.groupBy("intent").agg(F.min("row_pos").alias("intent_pos"))
+    first_seen = materialize(population.groupBy("intent").agg(F.min("row_pos").alias("intent_pos")))
     numbered = number_rows(records.join(first_seen, "intent"), ["intent_pos", "row_pos"], "ticket_no")
     return numbered.select(
         *records.columns, "ticket_no", F.format_string(policy.TICKET_ID, "ticket_no").alias("inquiry_id")
@@ -66,7 +66,7 @@ def sample_backlog_candidates(
     """Draw ``size`` clean records from the broadest intents together, as uncategorized tickets."""
     broad = ticket_candidates(corpus.where(F.col("intent").isin(*intents)))
     candidates, figures = materialize_counted(broad.select("row_pos", "intent", "instruction"))
-    return top(candidates, shuffled("row_pos", seed), size, "draw").select(
+    return top_rows(candidates, shuffled("row_pos", seed), size, "draw").select(
         F.format_string(policy.BACKLOG_TICKET_ID, "draw").alias("inquiry_id"),
         F.lit(policy.UNCATEGORIZED).alias("category_hint"),
         F.lit(figures["rows"]).cast("bigint").alias("candidates"),

@@ -14,6 +14,7 @@ from ticketloom import policy
 from ticketloom.functions.diff import word_diff
 from ticketloom.functions.text import has_leak, text_key
 from ticketloom.operators.articles import worst_verdict
+from ticketloom.operators.joins import narrowed, salted_join
 from ticketloom.operators.keyed import latest_per_key
 from ticketloom.operators.versions import SLICE_SIZE, new_versions
 from ticketloom.sources.scratch import materialize
@@ -50,18 +51,15 @@ def text_edits(articles: DataFrame, events: DataFrame) -> DataFrame:
     return keyed.join(articles, "category_id", "left_semi").distinct()
 
 
-def with_texts(rows: DataFrame, texts: DataFrame, **keys: str) -> DataFrame:
-    """For each ``name=key_column``, add the column ``name`` with the text that the key stands for."""
-    unique = texts.select("text_key", "text").dropDuplicates(["text_key"])
-    for name, key in keys.items():
-        rows = rows.join(unique.toDF(key, name), key)
-    return rows
+def _texts_of(rows: DataFrame, texts: DataFrame, key: str, name: str) -> DataFrame:
+    """One row per text, under the given column names. If ``rows`` are few, only their texts are shuffled."""
+    renamed = texts.select(F.col("text_key").alias(key), F.col("text").alias(name))
+    return narrowed(renamed, rows, [key]).dropDuplicates([key])
 
 
-def newest_versions(versions: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each article's last version with its text as ``published``. Texts of other versions are not shuffled."""
-    newest = materialize(latest_per_key(versions, ["category_id"], ["version_no"]))
-    return with_texts(newest, texts.join(newest.select("text_key"), "text_key", "left_semi"), published="text_key")
+def with_text(changes: DataFrame, texts: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the column ``name`` with the text that the column ``key`` stands for, however often one text recurs."""
+    return salted_join(changes, _texts_of(changes, texts, key, name), key, spread_by="seq")
 
 
 @dataclass(frozen=True)
@@ -87,21 +85,18 @@ class EditLog:
         imported = imported_versions(self.articles).drop("text")
         changed = self.changes.select(*imported.columns, F.col("seq").alias("changed_seq"))
         versions = changed.unionByName(imported, allowMissingColumns=True)
-        return newest_versions(versions, self._texts).select("category_id", "published", "changed_seq")
+        newest = materialize(latest_per_key(versions, ["category_id"], ["version_no"]))
+        texts = _texts_of(newest, self._texts, "text_key", "published")
+        return newest.join(texts, "text_key").select("category_id", "published", "changed_seq")
 
     def restores(self) -> DataFrame:
         """Every restore, whether it was ``applied``, and the texts it brought back and replaced."""
         requested = self.events.where(_is("restore")).join(self.articles, "category_id", "left_semi")
-        applied = with_texts(
-            self.changes.where("is_restore"), self._texts, restored_text="text_key", replaced_text="replaced_key"
-        )
-        return (
-            requested.select("seq", "category_id")
-            .distinct()
-            .join(applied, ["seq", "category_id"], "left")
-            .select(
-                "seq", "category_id", F.col("version_no").isNotNull().alias("applied"), "restored_text", "replaced_text"
-            )
+        outcomes, applied = requested.select("seq", "category_id").distinct(), self.changes.where("is_restore")
+        for name, key in {"restored_text": "text_key", "replaced_text": "replaced_key"}.items():
+            outcomes = outcomes.join(with_text(applied, self._texts, key, name).select("seq", name), "seq", "left")
+        return outcomes.select(
+            "seq", "category_id", F.isnotnull("restored_text").alias("applied"), "restored_text", "replaced_text"
         )
 
     def current_text(self) -> DataFrame:
@@ -117,15 +112,14 @@ class EditLog:
 
     def history(self) -> DataFrame:
         """Each article's changes, newest first, with the text each replaced. The import comes last."""
-        counts = self.changes.groupBy("category_id").agg(F.max("version_no").alias("versions"))
+        counts = materialize(self.changes.groupBy("category_id").agg(F.max("version_no").alias("versions")))
         authors = self.events.where(_is("publish", "restore")).select("seq", "action", "who", "ts")
-        entries = (
-            self.changes.join(counts, "category_id")
+        edited = (
+            with_text(self.changes, self._texts, "replaced_key", "snapshot_text")
             .join(authors.dropDuplicates(["seq"]), "seq")
+            .join(counts, "category_id")
             .withColumn("version_idx", (F.col("versions") - F.col("version_no")).cast("int"))
-        )
-        edited = with_texts(entries, self._texts, snapshot_text="replaced_key").select(
-            "category_id", "version_idx", F.col("action").alias("kind"), "seq", "who", "ts", "snapshot_text"
+            .select("category_id", "version_idx", F.col("action").alias("kind"), "seq", "who", "ts", "snapshot_text")
         )
         baselines = self.articles.join(counts, "category_id", "left").select(
             "category_id",
@@ -137,7 +131,7 @@ class EditLog:
 
     def diffs(self) -> DataFrame:
         """A word diff of every non-empty replaced text against the article's published text."""
-        old = with_texts(self.changes, self._texts, old_text="replaced_key").where(F.col("old_text") != "")
+        old = with_text(self.changes, self._texts, "replaced_key", "old_text").where(F.col("old_text") != "")
         compared = old.join(materialize(self.published), "category_id").select(
             "seq", "category_id", word_diff(F.col("old_text"), F.col("published")).alias("diff")
         )

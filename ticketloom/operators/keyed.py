@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.operators.joins import narrowed
 from ticketloom.sources.scratch import literal_table
 
 
@@ -28,7 +29,7 @@ def earliest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
 
 def missing_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Those of ``rows`` whose key is not in ``stored``."""
-    return rows.join(stored.select(*key), list(key), "left_anti")
+    return rows.join(narrowed(stored.select(*key), rows, key), list(key), "left_anti")
 
 
 def flag_new(stored: DataFrame, inserted: DataFrame) -> DataFrame:

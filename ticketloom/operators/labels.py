@@ -15,7 +15,7 @@ from ticketloom.sources.scratch import materialize
 
 
 def backlog(inquiries: DataFrame, classifications: DataFrame) -> DataFrame:
-    """The tickets without a label. Works on a stream of tickets as well."""
+    """The tickets without a label."""
     return missing_rows(inquiries, classifications, ["inquiry_id"])
 
 
@@ -64,7 +64,7 @@ def apply_rules(tickets: DataFrame, rules: Sequence[policy.PromotionRule] = poli
 
 
 def rule_totals(matched: DataFrame) -> DataFrame:
-    """Tickets per ``outcome`` of :func:`apply_rules`, and the newest of them. Works on a stream as well."""
+    """Tickets per ``outcome`` of :func:`apply_rules`, and the newest of them."""
     outcome = F.coalesce("category_id", F.lit(policy.UNCATEGORIZED)).alias("outcome")
     return matched.groupBy(outcome).agg(F.count("*").alias("tickets"), F.max("opened_at").alias("last_opened_at"))
 

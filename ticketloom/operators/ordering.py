@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ticketloom.session import shuffle_partitions
 from ticketloom.sources.scratch import literal_table, materialize
 
 Order = Sequence[Column | str]
@@ -26,14 +27,13 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Order, k: int, r
         place = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
         return candidates.withColumn(rank, place).where(F.col(rank) <= k)
 
-    conf = rows.sparkSession.conf
-    if k > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        pieces = int(conf.get("spark.sql.shuffle.partitions"))
-        rows = cut(rows, *group, F.pmod(F.xxhash64(*rows.columns), F.lit(pieces)))
+    spark = rows.sparkSession
+    if k > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = cut(rows, *group, F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark))))
     return cut(rows, *group)
 
 
-def top(rows: DataFrame, order: Order, k: int, rank: str) -> DataFrame:
+def top_rows(rows: DataFrame, order: Order, k: int, rank: str) -> DataFrame:
     """The first ``k`` rows under a total ``order``, numbered from 1. Only those ``k`` ever meet in one task."""
     return rows.orderBy(*order).limit(k).withColumn(rank, F.row_number().over(Window.orderBy(*order)))
 
@@ -72,17 +72,17 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
 def rank_by_percentage(rows: DataFrame, pct: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows with a higher ``pct``, or null where it is null.
 
-    A percentage with one decimal has few possible values, so the running sum is taken over their
-    histogram and not over the rows.
+    A ``decimal(4,1)`` has under 20,000 possible values. The running sum is taken over their histogram,
+    not over the rows, and the ranks are broadcast.
     """
     higher = Window.orderBy(F.desc(pct)).rowsBetween(Window.unboundedPreceding, -1)
     histogram = rows.where(F.col(pct).isNotNull()).groupBy(pct).count()
     ranks = histogram.select(pct, (F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1).alias(name))
-    return rows.join(ranks, pct, "left").select(*rows.columns, name)
+    return rows.join(F.broadcast(ranks), pct, "left").select(*rows.columns, name)
 
 
 def in_file_order(rows: DataFrame, order: Order) -> DataFrame:
     """Sort for a write, so that the files taken by name hold the rows in ``order``."""
-    if int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_ORDERED_FILES:
+    if shuffle_partitions(rows.sparkSession) > _MAX_ORDERED_FILES:
         return rows.repartitionByRange(_MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
     return rows.orderBy(*order)

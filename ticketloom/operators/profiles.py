@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom import policy
+from ticketloom.operators.joins import narrowed
 from ticketloom.operators.keyed import count_by
-from ticketloom.operators.ordering import top
+from ticketloom.operators.ordering import top_rows
 
 
 def client_tallies(inquiries: DataFrame, classifications: DataFrame, categories: DataFrame) -> DataFrame:
     """Tickets and last contact per client and category name, which is null for tickets outside the taxonomy.
 
-    However many tickets a client has, this leaves them at most one row per category. Works on a stream
-    of tickets as well.
+    However many tickets a client has, this leaves them at most one row per category.
     """
-    names = classifications.join(categories, "category_id").select("inquiry_id", "category_name")
+    labels = narrowed(classifications, inquiries, ["inquiry_id"])
+    names = labels.join(categories, "category_id").select("inquiry_id", "category_name")
     return (
         inquiries.join(names, "inquiry_id", "left")
         .groupBy("client_name", "category_name")
@@ -40,9 +41,13 @@ def client_profiles(inquiries: DataFrame, classifications: DataFrame, categories
 def profiles_of(
     clients: DataFrame, inquiries: DataFrame, classifications: DataFrame, categories: DataFrame
 ) -> DataFrame:
-    """The profiles of just the ``client_name`` values in ``clients``, from all of their tickets."""
-    theirs = inquiries.join(clients.select("client_name"), "client_name", "left_semi")
-    return client_profiles(theirs, classifications, categories)
+    """The profiles of just the ``client_name`` values in ``clients``, from all of their tickets.
+
+    Spark moves this filter down to the scan if the clients are few enough to broadcast. Otherwise it stays
+    after the aggregation, where the busiest client is one row like any other.
+    """
+    profiles = client_profiles(inquiries, classifications, categories)
+    return profiles.join(clients.select("client_name"), "client_name", "left_semi")
 
 
 def top_clients(
@@ -50,7 +55,7 @@ def top_clients(
 ) -> DataFrame:
     """The ``k`` clients with the most tickets. Only their tickets are joined to labels."""
     totals = count_by(inquiries, "client_name", "tickets")
-    leaders = top(totals, [F.desc("tickets"), "client_name"], k, "place")
+    leaders = top_rows(totals, [F.desc("tickets"), "client_name"], k, "place")
     return (
         profiles_of(leaders, inquiries, classifications, categories)
         .join(leaders, "client_name")

@@ -41,10 +41,9 @@ def split_delivery(delivery: DataFrame, fault: Column, run_time: datetime) -> tu
     return accepted, delivery.withColumn("outcome", fault).where(F.col("outcome").isNotNull())
 
 
-def with_snapshot_ids(rows: DataFrame, staged: DataFrame) -> DataFrame:
-    """Give each row a unique ``snapshot_id`` above all staged ones. Ids have gaps, which spares a shuffle."""
-    highest = staged.agg(F.greatest(F.max("snapshot_id"), F.lit(0))).scalar()
-    return rows.withColumn("snapshot_id", highest + 1 + F.monotonically_increasing_id())
+def with_snapshot_ids(rows: DataFrame, above: int) -> DataFrame:
+    """Give each row a unique ``snapshot_id`` greater than ``above``. Ids have gaps, which spares a shuffle."""
+    return rows.withColumn("snapshot_id", F.monotonically_increasing_id() + above + 1)
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:

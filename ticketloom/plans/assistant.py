@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.text import has_leak, text_key
 from ticketloom.learning import prompting
 from ticketloom.learning.language_models import LanguageModel
+from ticketloom.operators.joins import salted_join
 from ticketloom.operators.keyed import missing_rows
 from ticketloom.plans.job import Figures, job
 from ticketloom.plans.labelling import current_backlog, insert_labels
@@ -42,7 +43,7 @@ def _with_answers(
     # Questions under one prompt follow each other, which lets a model server reuse its work on that prompt.
     questions = unasked.repartition(parallel_calls, "question_key").sortWithinPartitions(on).join(prompts, on)
     added = warehouse.append(MODEL_ANSWERS, prompting.ask(model, questions))
-    return keyed.join(warehouse[MODEL_ANSWERS], "question_key", "left"), added.count
+    return salted_join(keyed, warehouse[MODEL_ANSWERS], "question_key", "inquiry_id", "left"), added.count
 
 
 @job

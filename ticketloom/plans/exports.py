@@ -1,4 +1,4 @@
-"""The CSV hand-over: five exports, each checked against its source, and the way back in for scores."""
+"""The CSV hand-over: five exports, each checked against its source."""
 
 from collections.abc import Callable
 from functools import partial
@@ -13,7 +13,7 @@ from ticketloom.operators.profiles import client_profiles
 from ticketloom.plans.job import Figures, job
 from ticketloom.session import side_by_side
 from ticketloom.sources.csv_files import MALFORMED, csv_writer, header_line, read_csv, read_numbered_csv
-from ticketloom.sources.scratch import literal_table, materialize, observed
+from ticketloom.sources.scratch import literal_table, observed
 from ticketloom.sources.tables import ARTICLES, CATEGORIES, CLASSIFICATIONS, CLIENT_PROFILES, INQUIRIES, SCORES, Table
 from ticketloom.sources.warehouse import Warehouse
 
@@ -107,16 +107,3 @@ def export_warehouse(warehouse: Warehouse) -> Figures:
     listed = literal_table(warehouse.spark, manifest, "export_name string, header string, records bigint, path string")
     warehouse.write_report("export_manifest", listed)
     return {name: records for name, _, records, _ in manifest}
-
-
-@job
-def import_scores(warehouse: Warehouse, path: str) -> Figures:
-    """Replace the score cells with an exported file's. Records that do not parse go to a report instead."""
-    records = materialize(read_csv(warehouse.spark, path, SCORES))
-    malformed = F.col(MALFORMED).isNotNull()
-    stored, reported = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.replace(SCORES, records.where(~malformed)),
-        lambda: warehouse.write_report("malformed_score_records", records.where(malformed).select(MALFORMED)),
-    )
-    return {"cells": stored.count, "malformed": reported.count}

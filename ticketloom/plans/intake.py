@@ -1,4 +1,4 @@
-"""Jobs that bring the source file and ticket deliveries into staging, and staging into the inquiries table."""
+"""Jobs that bring data in: CSV files into tables, deliveries into staging, and staging into the inquiries table."""
 
 from datetime import datetime
 
@@ -10,7 +10,7 @@ from ticketloom.operators import corpus, snapshots
 from ticketloom.operators.labels import backlog
 from ticketloom.plans.job import Figures, job
 from ticketloom.session import side_by_side
-from ticketloom.sources.csv_files import MALFORMED, read_numbered_csv
+from ticketloom.sources.csv_files import MALFORMED, read_csv, read_numbered_csv
 from ticketloom.sources.scratch import materialize, materialize_counted, observed
 from ticketloom.sources.tables import (
     CATEGORIES,
@@ -20,6 +20,7 @@ from ticketloom.sources.tables import (
     CORPUS_TICKETS,
     INQUIRIES,
     QUARANTINE,
+    SCORES,
     SNAPSHOTS,
     Table,
 )
@@ -28,6 +29,17 @@ from ticketloom.sources.warehouse import Warehouse, Written
 CORPUS_FILE = Table("corpus_file", "instruction string, response string, intent string, category string")
 
 
+def _land(warehouse: Warehouse, table: Table, records: DataFrame, report: str) -> Figures:
+    """Replace a table with the well-formed CSV records, and report the others under their keys."""
+    malformed = F.col(MALFORMED).isNotNull()
+    stored, reported = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.replace(table, records.where(~malformed)),
+        lambda: warehouse.write_report(report, records.where(malformed).select(*table.key, MALFORMED)),
+    )
+    return {"records": stored.count, "malformed": reported.count}
+
+
 @job
 def land_corpus_csv(warehouse: Warehouse, path: str) -> Figures:
     """Store the source CSV files as the corpus table, with each record's position as ``row_pos``.
@@ -36,13 +48,13 @@ def land_corpus_csv(warehouse: Warehouse, path: str) -> Figures:
     Malformed records keep their positions and go to the ``malformed_corpus_records`` report.
     """
     records = read_numbered_csv(warehouse.spark, path, CORPUS_FILE).withColumnRenamed("record_no", "row_pos")
-    malformed = F.col(MALFORMED).isNotNull()
-    stored, reported = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.replace(CORPUS, records.where(~malformed)),
-        lambda: warehouse.write_report("malformed_corpus_records", records.where(malformed).select("row_pos", MALFORMED)),
-    )
-    return {"records": stored.count, "malformed": reported.count}
+    return _land(warehouse, CORPUS, records, "malformed_corpus_records")
+
+
+@job
+def import_scores(warehouse: Warehouse, path: str) -> Figures:
+    """Replace the score cells with an exported file's. Bad records go to the ``malformed_score_records`` report."""
+    return _land(warehouse, SCORES, materialize(read_csv(warehouse.spark, path, SCORES)), "malformed_score_records")
 
 
 @job
@@ -60,7 +72,8 @@ def stage_corpus_tickets(warehouse: Warehouse, per_intent: int = 200, seed: int
     # The draw needs positions only; texts are fetched afterwards, for the drawn records alone.
     candidates, kept = materialize_counted(corpus.ticket_candidates(records).select("row_pos", "intent"))
     drawn = corpus.sample_per_intent(candidates, per_intent, seed)
-    tickets = materialize(corpus.assign_ticket_ids(drawn, drawn_from=candidates)).join(records.drop("intent"), "row_pos")
+    numbered = materialize(corpus.assign_ticket_ids(drawn, drawn_from=candidates))
+    tickets = numbered.join(records.select("row_pos", "instruction"), "row_pos")
     staged = warehouse.replace(
         CORPUS_TICKETS, tickets.withColumnsRenamed({"intent": "category_hint", "instruction": "topic_text"})
     )
@@ -68,9 +81,17 @@ def stage_corpus_tickets(warehouse: Warehouse, per_intent: int = 200, seed: int
     return {"read": read, "dropped": read - kept["rows"], "staged": staged.count}
 
 
+def _highest_snapshot_id(warehouse: Warehouse) -> int:
+    """Ids rise from write to write, so all of staging is scanned only if its last write has no rows."""
+    for staged in (warehouse.last_written(SNAPSHOTS), warehouse[SNAPSHOTS]):
+        if (highest := staged.agg(F.max("snapshot_id")).first()[0]) is not None:
+            return highest
+    return 0
+
+
 def stage_delivery(warehouse: Warehouse, accepted: DataFrame, rejected: DataFrame, delivery_id: str) -> list[Written]:
     """Append the two parts of a delivery to staging and to the quarantine, each at most once."""
-    numbered = snapshots.with_snapshot_ids(accepted, warehouse[SNAPSHOTS])
+    numbered = snapshots.with_snapshot_ids(accepted, _highest_snapshot_id(warehouse))
     return side_by_side(
         warehouse.spark,
         lambda: warehouse.append(SNAPSHOTS, numbered, token=delivery_id),

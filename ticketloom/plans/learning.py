@@ -45,7 +45,7 @@ def train_ticket_classifier(warehouse: Warehouse, test_from: datetime) -> Figure
         warehouse.folder("models", _CLASSIFIER).write_with(lambda path: model.save(os.path.join(path, "model")))
         model = load_ticket_classifier(warehouse)
 
-    predicted = predict(model, labelled.where(~is_earlier)).where(F.col("predicted_category_id").isNotNull())
+    predicted = predict(model, labelled.where(~is_earlier) if model else labelled.limit(0))
     accuracy = F.avg((F.col("predicted_category_id") == F.col("category_id")).cast("int"))
     predicted, overall = observed(
         predicted.select("inquiry_id", "category_id", "predicted_category_id", "confidence"), accuracy=accuracy

@@ -1,4 +1,4 @@
-"""Jobs that watch the warehouse: its constraints, and the growth of staging."""
+"""Jobs that look after the warehouse: its constraints, its files, and the growth of staging."""
 
 from collections.abc import Sequence
 
@@ -26,6 +26,15 @@ def audit_constraints(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_
     return {"violations": totals.get["violations"] or 0}
 
 
+@job
+def compact_tables(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES, max_writes: int = 100) -> Figures:
+    """Rewrite the tables that streams or daily loads have left spread over more than ``max_writes`` writes."""
+    scattered = [table for table in tables if len(warehouse.folder("tables", table.name).live()) > max_writes]
+    for table in scattered:
+        warehouse.compact(table)
+    return {"compacted": len(scattered), "superseded_folders": len(warehouse.superseded())}
+
+
 @job
 def summarize_staging(warehouse: Warehouse) -> Figures:
     """Store one small summary per capture day, from which distinct counts over any days can be estimated."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from ticketloom.operators import profiles
 from ticketloom.plans.job import Figures, job
+from ticketloom.sources.scratch import materialize
 from ticketloom.sources.tables import CATEGORIES, CLASSIFICATIONS, CLIENT_PROFILES, INQUIRIES
 from ticketloom.sources.warehouse import Warehouse
 
@@ -23,6 +24,6 @@ def merge_client_profiles(warehouse: Warehouse, new_tickets: DataFrame | None =
     tickets twice changes nothing, and a category from outside the old top three can enter it.
     """
     tickets = warehouse.last_written(INQUIRIES) if new_tickets is None else new_tickets
-    touched = tickets.select("client_name").distinct()
+    touched = materialize(tickets.select("client_name").distinct())
     rebuilt = profiles.profiles_of(touched, warehouse[INQUIRIES], warehouse[CLASSIFICATIONS], warehouse[CATEGORIES])
     return {"profiles": warehouse.upsert(CLIENT_PROFILES, rebuilt).count}

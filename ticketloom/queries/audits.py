@@ -123,7 +123,8 @@ INFLATED_SAMPLES_SQL = f"""
 SELECT agent_id, category_id, count(*) FILTER (naive) AS naive_n, count(*) FILTER (NOT naive) AS true_n,
     naive_n >= 15 AND true_n < 15 AS false_pass
 FROM (
-    SELECT agent_id, category_id, true AS naive FROM raw_inquiry_snapshots JOIN categories ON category_hint = category_id
+    SELECT agent_id, category_id, true AS naive
+    FROM raw_inquiry_snapshots JOIN categories ON category_hint = category_id
     UNION ALL
     SELECT agent_id, category_id, false FROM {sql.LATEST_SNAPSHOTS} JOIN {sql.HINTED_LABELS} USING (inquiry_id))
 WHERE agent_id IS NOT NULL GROUP BY agent_id, category_id

@@ -60,7 +60,8 @@ LEAKS_SQL = f"""
 SELECT category_id, origin, seq, NOT regexp_matches(text, {sql.LEAK}) AS is_clean,
     regexp_extract_all(text, {sql.LEAK}) AS leaks
 FROM (
-    SELECT category_id, 'publish' AS origin, seq, coalesce(text, '') AS text FROM article_events WHERE action = 'publish'
+    SELECT category_id, 'publish' AS origin, seq, coalesce(text, '') AS text
+    FROM article_events WHERE action = 'publish'
     UNION SELECT category_id, 'import', NULL, body FROM articles)
 """
 
@@ -109,7 +110,8 @@ WITH texts AS (
     UNION SELECT category_id, text FROM article_events SEMI JOIN articles USING (category_id) WHERE action = 'publish'),
 uses AS (
     SELECT DISTINCT category_id,
-        unnest(string_split(regexp_replace({sql.squeezed("text")}, '([.!?]) ', '\1' || chr(10), 'g'), chr(10))) AS sentence
+        unnest(string_split(regexp_replace({sql.squeezed("text")}, '([.!?]) ', '\1' || chr(10), 'g'), chr(10)))
+            AS sentence
     FROM texts)
 SELECT sentence, count(*) AS article_count, list(category_id ORDER BY category_id) AS used_in
 FROM uses WHERE len(string_split(sentence, ' ')) >= 8 GROUP BY sentence HAVING count(*) >= 2

@@ -89,7 +89,8 @@ def recent_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TableFolder(spark, data_dir)
     inquiries, classifications = tables[INQUIRIES], tables[CLASSIFICATIONS]
     examples = labels.recent_examples(inquiries, classifications)
-    return with_count(examples, labels.classified_tickets(inquiries, classifications), "category_id", "category_tickets")
+    classified = labels.classified_tickets(inquiries, classifications)
+    return with_count(examples, classified, "category_id", "category_tickets")
 
 
 RECENT_EXAMPLES_SQL = f"""

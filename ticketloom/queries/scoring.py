@@ -103,7 +103,8 @@ SELECT agent_id, class_id, class_name, category_count IS NOT NULL AS is_real,
     CASE WHEN is_real THEN class_score ELSE overall_score END AS score, scored_n,
     coalesce(autofail_count, 0) AS autofail_count
 FROM (
-    SELECT agent_id, unnest((SELECT list(DISTINCT struct_pack(class_id, class_name)) FROM categories), recursive := true)
+    SELECT agent_id,
+        unnest((SELECT list(DISTINCT struct_pack(class_id, class_name)) FROM categories), recursive := true)
     FROM roster)
 LEFT JOIN ({CLASS_SCORES_SQL}) USING (agent_id, class_id, class_name)
 LEFT JOIN ({OVERALL_SCORES_SQL}) USING (agent_id)

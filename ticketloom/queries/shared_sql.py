@@ -46,13 +46,15 @@ def mean(pct: str, weight: str, only: str = "true") -> str:
 
 
 def band(score: str) -> str:
-    return f"CASE WHEN {score} >= 80 THEN 'ok' WHEN {score} >= 55 THEN 'warn' WHEN {score} < 55 THEN 'bad' ELSE 'muted' END"
+    return f"""CASE WHEN {score} >= 80 THEN 'ok' WHEN {score} >= 55 THEN 'warn' WHEN {score} < 55 THEN 'bad'
+        ELSE 'muted' END"""
 
 
 def _near(first: str, gap: int, second: str) -> str:
     """Whether topic_text has two whole words on one line with at most ``gap`` characters between them."""
     edge = NON_WORD[:-1] + r"\n]"
-    return f"regexp_matches(topic_text, '(?i)(^|{NON_WORD})({first}){edge}(.{{0,{gap - 2}}}{edge})?({second})($|{NON_WORD})')"
+    between = f"{edge}(.{{0,{gap - 2}}}{edge})?"
+    return f"regexp_matches(topic_text, '(?i)(^|{NON_WORD})({first}){between}({second})($|{NON_WORD})')"
 
 
 PROMOTED_CATEGORY = f"""CASE

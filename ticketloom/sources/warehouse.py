@@ -69,8 +69,8 @@ class Warehouse:
         return untouched.unionByName(recent).select(table.columns)
 
     def last_written(self, table: Table) -> DataFrame:
-        """The rows of the table's most recent write."""
-        return self._scan(table, self.folder("tables", table.name).newest())
+        """The rows of the table's most recent write; none if there has been no write."""
+        return self._scan(table, *[commit.path for commit in self.folder("tables", table.name).commits()[-1:]])
 
     def sharing(self, table: Table, column: str, rows: DataFrame) -> DataFrame:
         """The table's rows whose ``column`` has a value that occurs in ``rows``.
@@ -117,10 +117,8 @@ class Warehouse:
 
     def superseded(self) -> list[str]:
         """Folders whose data files are no longer read, for the storage's own retention policy to expire."""
-        folders = [
-            CommitFolder(self.spark, path)
-            for path in files.matching(self.spark, os.path.join(self.root, "{tables,reports,exports,documents,models}", "*"))
-        ]
+        pattern = os.path.join(self.root, "{tables,reports,exports,documents,models}", "*")
+        folders = [CommitFolder(self.spark, path) for path in files.matching(self.spark, pattern)]
         return [commit.path for folder in folders for commit in folder.commits()[: -len(folder.live())]]
 
     def _write(self, table: Table, rows: DataFrame, kind: Kind, token: str | None = None) -> Written:

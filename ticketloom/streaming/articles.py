@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketloom.functions.text import has_leak
-from ticketloom.operators.edit_log import imported_versions, published_texts, text_edits, with_texts
+from ticketloom.operators.edit_log import imported_versions, published_texts, text_edits, with_text
 from ticketloom.operators.keyed import latest_per_key
 from ticketloom.operators.versions import new_versions
 from ticketloom.plans.knowledge import articles_as_imported
@@ -52,11 +52,11 @@ def follow_edit_log(warehouse: Warehouse, events: DataFrame, every: str | None =
         )
         changes = new_versions(history, text_edits(state, unseen))
         texts = published_texts(unseen).unionByName(history.drop("version_no"))
-        needed = texts.join(changes.select("text_key"), "text_key", "left_semi")
-        added = warehouse.append(ARTICLE_VERSIONS, with_texts(changes, needed, text="text_key"), token)
+        added = warehouse.append(ARTICLE_VERSIONS, with_text(changes, texts, "text_key", "text"), token)
 
         progress = unseen.groupBy("category_id").agg(F.max("seq").alias("last_seq"))
-        newest = latest_per_key(state.drop("last_seq").unionByName(_as_state(added.rows)), ["category_id"], ["versions"])
+        known = state.drop("last_seq").unionByName(_as_state(added.rows))
+        newest = latest_per_key(known, ["category_id"], ["versions"])
         warehouse.upsert(ARTICLE_STATE, newest.join(progress, "category_id"))
 
     return start(warehouse, "article_state", events, handle, every)

@@ -81,7 +81,8 @@ def track_cell_volumes(
         warehouse.upsert(CELL_VOLUMES, cells.withColumn("enough_sample", F.col("n") >= policy.MIN_SAMPLE), token)
 
     assigned = tickets.where(F.col("agent_id").isNotNull()).select("inquiry_id", "agent_id")
-    return start(warehouse, "cell_volumes", assigned.join(labels, "inquiry_id").drop("inquiry_id"), cached(handle), every)
+    paired = assigned.join(labels, "inquiry_id").drop("inquiry_id")
+    return start(warehouse, "cell_volumes", paired, cached(handle), every)
 
 
 def track_client_profiles(warehouse: Warehouse, tickets: DataFrame, every: str | None = None) -> StreamingQuery:
