@@ -25,6 +25,13 @@ def test_jobs_streams_and_sql_share_a_warehouse(spark, awkward_dir, tmp_path, ca
     assert spark.read.parquet(str(tmp_path / "count")).first().n == figures["snapshots"] > figures["appended"] > 0
 
 
+def test_an_input_is_received_once_per_path(spark, awkward_dir, tmp_path, capsys):
+    path = os.path.join(awkward_dir, "judgments.parquet")
+    for expected in (spark.read.parquet(path).count(), 0):
+        main(["job", "receive_input", "--table", "judgments", "--path", path, "--warehouse", str(tmp_path)])
+        assert json.loads(capsys.readouterr().out) == {"received": expected}
+
+
 def test_a_query_shows_its_rows(spark, awkward_dir, capsys):
     main(["query", "backlog_digest", "--input", awkward_dir])
     assert "formal_claim" in capsys.readouterr().out

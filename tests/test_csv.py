@@ -56,9 +56,10 @@ def test_a_file_with_another_header_is_refused(warehouse, inbox, odd_file):
 
 
 def test_scores_tell_missing_from_zero_and_report_bad_numbers(warehouse, inbox):
-    lines = ["a,c1,,1,True", "a,c2,0.0,2,t", ",c3,70.5,3,true", "b,c1,1,4,yes", "b,c2,high,5,f", "b,c3,1,x,f"]
+    lines = ["a,c1,,1,True", "a,c2,0.0,2,t", ",c3,70.5,3,true", "b,c1,1,4,yes"]
+    lines += ["b,c2,high,5,f", "b,c3,1,x,f", "b,c4,1,,f"]
     (inbox / "scores.csv").write_text("\n".join([SCORES_HEADER, *lines]))
-    assert intake.import_scores(warehouse, str(inbox / "scores.csv")) == {"records": 4, "malformed": 2}
+    assert intake.import_scores(warehouse, str(inbox / "scores.csv")) == {"records": 4, "malformed": 3}
     assert tuples(warehouse[SCORES]) == [
         ("", "c3", Decimal("70.5"), 3, True),
         ("a", "c1", None, 1, True),
@@ -66,7 +67,7 @@ def test_scores_tell_missing_from_zero_and_report_bad_numbers(warehouse, inbox):
         ("b", "c1", 1, 4, False),
     ]
     reported = tuples(warehouse.report("malformed_score_records"))
-    assert reported == [("b", "c2", "b,c2,high,5,f"), ("b", "c3", "b,c3,1,x,f")]
+    assert reported == [("b", "c2", "b,c2,high,5,f"), ("b", "c3", "b,c3,1,x,f"), ("b", "c4", "b,c4,1,,f")]
 
 
 def _records(warehouse, export):

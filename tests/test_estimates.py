@@ -11,6 +11,7 @@ from tests.helpers import duck, frame, tuples
 from ticketloom.learning.effects import separate_effects
 from ticketloom.learning.themes import propose_keywords
 from ticketloom.operators import sketches
+from ticketloom.plans.labelling import current_backlog
 from ticketloom.queries import discovery, intake
 from ticketloom.queries import shared_sql as sql
 from ticketloom.sources.tables import INQUIRIES, SCORES, SNAPSHOTS, TableFolder
@@ -85,6 +86,7 @@ def test_keywords_equal_a_serial_greedy_cover(spark, data_dir):
         remaining = [phrases for phrases in remaining if best not in phrases]
         expected.append((len(expected) + 1, best, counts[best], len(remaining)))
     assert tuples(discovery.propose_backlog_keywords(spark, data_dir)) == expected
+    assert tuples(propose_keywords(current_backlog(TableFolder(spark, data_dir)), shortlist=4)) == expected
 
 
 def test_keywords_stop_when_no_phrase_recurs(spark):

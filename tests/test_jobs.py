@@ -26,6 +26,7 @@ from ticketloom.sources.tables import (
     SNAPSHOTS,
     WAREHOUSE_TABLES,
 )
+from ticketloom.sources.warehouse import Warehouse
 
 
 def contents(warehouse, tables):
@@ -113,6 +114,13 @@ def test_seeding_empties_dependants_and_reports_rejected_intents(warehouse):
     assert figures["categories"] + len(rejected) == warehouse[CORPUS].select("intent").dropna().distinct().count()
 
 
+def test_seeding_without_a_corpus_fails_before_it_empties_anything(warehouse_of, now):
+    warehouse = warehouse_of({CLASSIFICATIONS: [("i1", "c1", now)]})
+    with pytest.raises(FileNotFoundError, match="corpus"):
+        taxonomy.seed_taxonomy(warehouse)
+    assert warehouse[CLASSIFICATIONS].count() == 1
+
+
 def test_a_delivery_is_appended_whole_under_new_ids(spark, data_dir):
     outcomes = append_snapshot_batch(spark, data_dir)
     expected = """
@@ -185,6 +193,20 @@ def test_the_edit_log_is_always_replayed_from_the_imported_body(warehouse_of, no
     assert tuples(warehouse[ARTICLES].select("title", "body")) == [("Title", "B")]
 
 
+def test_curated_articles_are_imported_all_or_not_at_all(warehouse, tmp_path, now):
+    def run(*ids):
+        articles = [{"category_id": name, "title": "Title", "body": "Text", "source": "external"} for name in ids]
+        (tmp_path / "curated.json").write_text("\n".join(map(json.dumps, articles)))
+        return knowledge.import_curated_articles(warehouse, str(tmp_path / "curated.json"), now)
+
+    for ids, rule in {("unused", "gone"): "category_exists", ("unused", "unused"): "primary_key"}.items():
+        with pytest.raises(ValueError, match=rule):
+            run(*ids)
+    assert not written_tables(warehouse)
+    assert run("unused", "track_order") == {"imported": 2, "not_covered": 6}
+    assert warehouse[ARTICLES].where("body = 'Text' AND source = 'external'").count() == 2
+
+
 def test_breaches_name_their_keys(warehouse_of, now):
     warehouse = warehouse_of({CLASSIFICATIONS: [("i1", "c1", now), ("i1", "c1", None)], INQUIRIES: []})
     assert monitoring.audit_constraints(warehouse) == {"violations": 6}
@@ -224,7 +246,7 @@ def test_a_build_that_keeps_stopping_ends_like_an_unbroken_one(spark, awkward_di
         return full_run.build_warehouse(spark, awkward_dir, str(tmp_path / name), now)
 
     def tables(name):
-        return contents(full_run.open_warehouse(spark, awkward_dir, str(tmp_path / name)), WAREHOUSE_TABLES)
+        return contents(Warehouse.open(spark, str(tmp_path / name)), WAREHOUSE_TABLES)
 
     figures = build("unbroken")
     stops = [

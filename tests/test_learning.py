@@ -14,7 +14,7 @@ from ticketloom.plans import learning
 from ticketloom.plans.labelling import current_backlog
 from ticketloom.queries import discovery
 from ticketloom.queries import shared_sql as sql
-from ticketloom.sources.tables import CATEGORIES, CLASSIFICATIONS, INQUIRIES, Table, TableFolder
+from ticketloom.sources.tables import CATEGORIES, CLASSIFICATIONS, CORPUS, INQUIRIES, Table, TableFolder
 from ticketloom.sources.warehouse import Warehouse
 
 EXAMPLES = Table("examples", "topic_text string, category_id string")
@@ -68,8 +68,8 @@ def test_suggestions_follow_hints_and_abstain_on_the_long_tail(spark, sample_dir
     assert tuples(discovery.label_backlog_with_model(spark, sample_dir)) == suggested
 
 
-def test_nothing_is_suggested_without_a_corpus(warehouse_of, now):
-    warehouse = warehouse_of({INQUIRIES: [("i1", "client", "lost parcel", None, now)]})
+def test_nothing_is_suggested_from_an_empty_corpus(warehouse_of, now):
+    warehouse = warehouse_of({CORPUS: [], INQUIRIES: [("i1", "client", "lost parcel", None, now)]})
     learning.suggest_backlog_labels(warehouse)
     assert tuples(warehouse[learning.LABEL_SUGGESTIONS]) == [("i1", None, None, 0.0)]
 

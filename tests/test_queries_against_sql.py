@@ -1,5 +1,7 @@
 """Each query that SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.helpers import assert_matches_sql
@@ -92,28 +94,22 @@ STATEMENTS = {
     audits.category_health_board: audits.CATEGORY_HEALTH_SQL,
 }
 
-# Queries that promise rows, or run several steps, even when there is nothing to work on.
-ON_EMPTY_TABLES = [
-    full_run.warehouse_full_run,
-    corpus.assign_ticket_ids,
-    intake.snapshot_inflation_audit,
-    labelling.promotion_summary,
-    labelling.backlog_digest,
-    criteria.composite_by_category,
-    knowledge.content_coverage,
-    edit_log.article_current_text,
-    exports.export_example_tickets_csv,
-    publishing.route_tickets_to_copilot,
-    audits.constraint_audit,
-    audits.warehouse_counts,
-]
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Starts this module's selected cases a few at a time, as tables this small leave most cores idle."""
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_matches_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+    def compare(query, data_dir):
+        assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
 
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(case["query"], case["tables"]) for case in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, case[0], request.getfixturevalue(case[1])) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
-@pytest.mark.parametrize("query", ON_EMPTY_TABLES)
-def test_matches_sql_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, STATEMENTS[query])
+
+@pytest.mark.parametrize("query", STATEMENTS)
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_matches_sql(comparisons, query, tables):
+    comparisons[query, tables].result()

@@ -70,6 +70,21 @@ def test_composite_falls_back_only_where_there_is_no_cell(spark, categories):
     assert tuples(criteria.composite_scores(roster(spark, "a"), scores)) == [("a", 109, 5, True, None, "muted")]
 
 
+@pytest.mark.parametrize(
+    ("accuracy", "marks", "overall", "in_category"),
+    [
+        ("76.0", (94, 51, 72), 75, 75),
+        ("76.9", (95, 38, 60), 73, 73),
+        ("91.4", (78, 58, 80), 82, 82),
+        pytest.param("40.0", (50, 50, 50), 47, 45, id="compliance floors and an exact half"),
+    ],
+)
+def test_composite_of_all_five_criteria(spark, categories, accuracy, marks, overall, in_category):
+    agents, scores = frame(spark, ROSTER, [("a", "A", "Adviser", *marks)]), cells(spark, ("a", "c1", accuracy, 20))
+    assert criteria.composite_scores(agents, scores).first().score == overall
+    assert criteria.composite_by_category(agents, scores, categories).where("is_real").first().score == in_category
+
+
 def test_composite_takes_other_weights_and_minimum(spark):
     own = [Criterion("accuracy", "Accuracy", 75, scoped=True), Criterion("speed", "Speed", 25)]
     composite = criteria.composite_scores(roster(spark, "a"), cells(spark, ("a", "c1", "91.0", 3)), own, min_sample=3)

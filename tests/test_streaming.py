@@ -18,7 +18,6 @@ from ticketloom.sources.tables import (
     ARTICLE_EVENTS,
     ARTICLES,
     CLASSIFICATIONS,
-    CLIENT_PROFILES,
     INCOMING_TICKETS,
     INQUIRIES,
     JUDGMENTS,
@@ -123,8 +122,8 @@ def test_unpaired_rows_wait_through_a_restart(warehouse, deliver, awkward_dir):
 
 def test_streamed_profiles_equal_a_rebuild(warehouse, deliver, awkward_dir):
     stream = deliver(INQUIRIES)
-    run_with_a_stop(lambda: monitors.track_client_profiles(warehouse, stream), CLIENT_PROFILES)
-    assert_matches_sql(warehouse[CLIENT_PROFILES], awkward_dir, CLIENT_PROFILES_SQL)
+    run_with_a_stop(lambda: monitors.track_client_profiles(warehouse, stream), monitors.LIVE_PROFILES)
+    assert_matches_sql(warehouse[monitors.LIVE_PROFILES], awkward_dir, CLIENT_PROFILES_SQL)
 
 
 def test_alerts_are_raised_and_cleared(warehouse_of, deliver, now):

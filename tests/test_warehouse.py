@@ -10,7 +10,8 @@ from tests.helpers import frame, stopping_at, tuples
 from ticketloom.operators.keyed import merge
 from ticketloom.plans.monitoring import compact_tables
 from ticketloom.sources.scratch import scratch_path
-from ticketloom.sources.tables import Table
+from ticketloom.sources.tables import Table, TableFolder
+from ticketloom.sources.warehouse import Warehouse
 
 NOTES = Table("notes", "id int, title string, body string", key=("id",), required=("title",))
 
@@ -74,6 +75,13 @@ def test_a_half_done_write_is_invisible(warehouse, notes):
     assert tuples(before) == [(1, "base", "text")]
 
 
+def test_a_warehouse_remembers_its_base_and_refuses_another(spark, warehouse, awkward_dir):
+    Warehouse.open(spark, warehouse.root, warehouse.base)
+    assert tuples(Warehouse.open(spark, warehouse.root)[NOTES]) == [(1, "base", "text")]
+    with pytest.raises(ValueError, match="not started from"):
+        Warehouse.open(spark, warehouse.root, TableFolder(spark, awkward_dir))
+
+
 def test_truncating_hides_the_base_table(warehouse):
     warehouse.truncate(NOTES)
     assert warehouse[NOTES].columns == NOTES.columns

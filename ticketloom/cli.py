@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketloom import plans, queries
 from ticketloom.learning.language_models import ChatEndpoint
 from ticketloom.plans.full_run import build_warehouse
+from ticketloom.plans.intake import RECEIVABLE
 from ticketloom.plans.job import is_job, logger
 from ticketloom.plans.scoring import register_views
 from ticketloom.session import get_spark
@@ -35,6 +36,7 @@ STREAMS = {
     "instruction_alerts": (monitors.track_instruction_alerts, [tables.JUDGMENTS]),
     "article_state": (articles.follow_edit_log, [tables.ARTICLE_EVENTS]),
 }
+INPUTS = {table.name: table for table in RECEIVABLE}
 
 
 def _public_functions(package: ModuleType) -> Iterator[tuple[str, Callable]]:
@@ -51,7 +53,8 @@ QUERIES = {
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.warehouse, tables.TableFolder(spark, options.input) if options.input else None)
+    base = tables.TableFolder(spark, options.input) if options.input else None
+    return Warehouse.open(spark, options.warehouse, base)
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -66,16 +69,15 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
-    offered = {"warehouse": _warehouse(spark, options), "run_time": options.run_time}
-    if options.source:
-        offered |= {"path": options.source}
+    offered = {name: value for name, value in vars(options).items() if value is not None}
+    offered["warehouse"] = _warehouse(spark, options)
     if options.delivery:
-        delivery = spark.read.schema(tables.INCOMING_TICKETS.ddl).parquet(options.delivery)
-        offered |= {"delivery": delivery, "delivery_id": options.delivery_id or options.delivery}
+        offered["delivery"] = spark.read.schema(tables.INCOMING_TICKETS.ddl).parquet(options.delivery)
+        offered.setdefault("delivery_id", options.delivery)
+    if options.table:
+        offered["table"] = INPUTS[options.table]
     if options.model:
-        offered |= {"model": ChatEndpoint(*options.model)}
-    if options.test_from:
-        offered |= {"test_from": options.test_from}
+        offered["model"] = ChatEndpoint(*options.model)
 
     parameters = inspect.signature(JOBS[options.name]).parameters
     needed = {name for name, parameter in parameters.items() if parameter.default is parameter.empty}
@@ -119,7 +121,8 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("job", help="run one job on a warehouse")
     job.add_argument("name", choices=sorted(JOBS), metavar="NAME")
     job.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
-    job.add_argument("--source", metavar="PATH", help="the CSV file or folder to import")
+    job.add_argument("--path", help="the file or folder to import")
+    job.add_argument("--table", choices=sorted(INPUTS), help="the input table that those files add to")
     job.add_argument("--delivery", help="a Parquet file or folder of incoming tickets")
     job.add_argument("--delivery-id", help="a delivery is staged once per id, which by default is its path")
     job.add_argument("--model", nargs=2, metavar=("URL", "NAME"), help="a chat-completions endpoint and its model")

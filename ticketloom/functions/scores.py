@@ -1,7 +1,7 @@
 """Score arithmetic.
 
-Means and ratios are divided in whole numbers. Spark's decimal division rounds to a fixed number of
-places first, and that double rounding tips a mean just below a half upwards once samples are large.
+Means and ratios are divided in whole numbers. Spark's decimal division keeps a fixed number of
+places, and rounding that again tips a mean just below a half upwards once samples are large.
 """
 
 from decimal import Decimal

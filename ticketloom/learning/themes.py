@@ -1,9 +1,12 @@
 """Finding what the backlog is about: keyword rules that would cover it, and clusters of similar tickets."""
 
+from collections.abc import Collection
+from itertools import accumulate, count
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ticketloom.functions.text import KEYWORD_MIN_LENGTH, phrases, words
@@ -20,23 +23,45 @@ _EVERY_TICKET, _FAINT = "", 1e-3
 _TICKETS_PER_TASK = 200_000
 
 
-def propose_keywords(tickets: DataFrame, max_rules: int = 10, min_tickets: int = 2) -> DataFrame:
+def _uncovered(holders: DataFrame, picks: Collection[str]) -> DataFrame:
+    for phrase in picks:
+        holders = holders.where(~F.array_contains("phrases", phrase))
+    return holders
+
+
+def _commonest(holders: DataFrame, limit: int) -> list[Row]:
+    held = holders.select(F.explode("phrases").alias("phrase"), "tickets")
+    counts = held.groupBy("phrase").agg(F.sum("tickets").alias("tickets"))
+    return counts.orderBy(F.desc("tickets"), "phrase").take(limit)
+
+
+def propose_keywords(tickets: DataFrame, max_rules: int = 10, min_tickets: int = 2, shortlist: int = 100) -> DataFrame:
     """Ordered keyword rules by greedy cover: each phrase is the one that most still uncovered tickets hold.
 
-    Each pick is one counting pass over the uncovered tickets, of which only the winner comes back.
+    Counts can only fall as tickets are covered. So tickets are boiled down to their combination of the
+    commonest phrases, and picks are made from that much smaller table for as long as the winner beats
+    the best phrase left off the shortlist. Only if it does not are all phrases counted again.
     """
-    held = tickets.select(phrases(F.col("topic_text")).alias("phrases"))
-    uncovered, figures = materialize_counted(held)
-    remaining, picks = figures["rows"], []
+    holders = tickets.select(phrases(F.col("topic_text")).alias("phrases"), F.lit(1).alias("tickets"))
+    holders, figures = materialize_counted(holders)
+    picks: dict[str, int] = {}
     while len(picks) < max_rules:
-        counts = count_by(uncovered.select(F.explode("phrases").alias("phrase")), "phrase", "tickets")
-        best = counts.where(F.col("tickets") >= min_tickets).orderBy(F.desc("tickets"), "phrase").first()
-        if best is None:
+        uncovered = _uncovered(holders, picks)
+        leaders = [row for row in _commonest(uncovered, shortlist + 1) if row.tickets >= min_tickets]
+        if not leaders:
             break
-        remaining -= best.tickets
-        picks.append((len(picks) + 1, best.phrase, best.tickets, remaining))
-        uncovered = uncovered.where(~F.array_contains("phrases", best.phrase))
-    return literal_table(tickets.sparkSession, picks, "round_no int, phrase string, tickets bigint, remaining bigint")
+        to_beat = leaders.pop().tickets if len(leaders) > shortlist else min_tickets - 1
+        listed = F.sort_array(F.filter("phrases", lambda phrase: phrase.isin([row.phrase for row in leaders])))
+        combinations = materialize(count_by(uncovered.select(listed.alias("phrases")), "phrases", "tickets"))
+        winners = leaders[:1]
+        while winners:
+            picks.update(winners)
+            contenders = _commonest(_uncovered(combinations, picks), 1) if len(picks) < max_rules else []
+            winners = [row for row in contenders if row.tickets > to_beat]
+
+    remaining = [figures["rows"] - covered for covered in accumulate(picks.values())]
+    rules = zip(count(1), picks, picks.values(), remaining)
+    return literal_table(tickets.sparkSession, rules, "round_no int, phrase string, tickets bigint, remaining bigint")
 
 
 def _with_features(worded: DataFrame, total: int) -> DataFrame:

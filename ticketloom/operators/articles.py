@@ -14,7 +14,8 @@ from ticketloom.operators.taxonomy import with_traffic
 _COVERAGES = ("no_article", "no_category", "external", "internal", "no_source")
 
 
-def _signed(author: str, run_time: datetime) -> dict[str, Column]:
+def signed(author: str, run_time: datetime) -> dict[str, Column]:
+    """The columns that record who wrote an article and when."""
     return {"updated_at": wall_clock(run_time), "updated_by": F.lit(author)}
 
 
@@ -23,12 +24,12 @@ def placeholder_articles(
 ) -> DataFrame:
     """An unwritten article for each category, titled by the category's name."""
     titled = categories.select("category_id", F.col("category_name").alias("title"), F.lit(body).alias("body"))
-    return titled.withColumns(_signed(author, run_time))
+    return titled.withColumns(signed(author, run_time))
 
 
 def rewritten_articles(articles: DataFrame, bodies: DataFrame, author: str, run_time: datetime) -> DataFrame:
     """The whole article for each row of ``bodies``. A stored one keeps its title and its curated content."""
-    incoming = bodies.withColumns({"title": humanize(F.col("category_id")), **_signed(author, run_time)})
+    incoming = bodies.withColumns({"title": humanize(F.col("category_id")), **signed(author, run_time)})
     merged = merge(articles, incoming, ["category_id"], update=["body", "updated_at", "updated_by"])
     return merged.where(F.col("outcome") != "kept").drop("outcome")
 

@@ -38,6 +38,8 @@ def salted_join(
     is enough to treat as many keys as there are partitions, since any further key is smaller than an
     average partition. That also bounds the list that is broadcast.
     """
+    if fits_broadcast(unique):
+        return rows.join(F.broadcast(unique), key, how)
     partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(F.col(key).alias("hot_key")).count().where(F.col("count") > hot_rows)
     pieces = F.least(F.ceil(F.col("count") / hot_rows), F.lit(partitions)).alias("pieces")

@@ -56,7 +56,7 @@ _CHANGE_COLUMNS = ["category_id", "version_no", "seq", "is_restore", "text_key",
 
 
 def _replay_slice(key: tuple, edits: pa.Table, earlier: pa.Table) -> pa.Table:
-    """Replay one slice. ``earlier`` holds some versions before it, the newest of them first in line."""
+    """Replay one slice. ``earlier`` holds some versions before it; the newest of them is where it starts."""
     category_id, slice_no = (part.as_py() for part in key)
     shown = dict(zip(earlier["version_no"].to_pylist(), earlier["text_key"].to_pylist()))
     start = max(shown, default=slice_no * SLICE_SIZE)
@@ -92,9 +92,10 @@ def _replay(edits: DataFrame, earlier: DataFrame) -> DataFrame:
 
 def _cut_into_slices(edits: DataFrame, slice_size: int) -> DataFrame:
     """Add ``slice_no``, from 0 per article. Only articles that need more than one slice are sorted."""
+    edits, total = materialize_counted(edits)
     long_logs = count_by(edits, "category_id", "edits").where(F.col("edits") > slice_size).select("category_id")
     whole = F.lit(0).cast("bigint")
-    if long_logs.isEmpty():
+    if total["rows"] <= slice_size or long_logs.isEmpty():
         return edits.withColumn("slice_no", whole)
     long_logs = materialize(long_logs)
     numbered = number_rows(edits.join(long_logs, "category_id"), ["category_id", "seq"], "edit_no")
@@ -120,7 +121,7 @@ def new_versions(history: DataFrame, edits: DataFrame, slice_size: int = SLICE_S
     for the empty text, and a restore has none but an ``idx`` of 0 or more. The result has one row per edit
     that took effect: ``category_id, version_no, seq, is_restore, text_key, replaced_key``.
     """
-    edits = _cut_into_slices(materialize(edits), slice_size)
+    edits = _cut_into_slices(edits, slice_size)
     history = history.select("category_id", "version_no", "text_key")
     heads = history.groupBy("category_id").agg(F.max("version_no").alias("head"))
     recent = history.join(heads, "category_id").where(F.col("version_no") > F.col("head") - _RECENT_VERSIONS)

@@ -1,6 +1,6 @@
-"""Jobs that call a language model. Every answer is stored, so no question is paid for or answered twice."""
+"""Jobs that call a language model. Its answers are stored, so a later run never asks the same question again."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,7 @@ from ticketloom.operators.keyed import missing_rows
 from ticketloom.plans.job import Figures, job
 from ticketloom.plans.labelling import current_backlog, insert_labels
 from ticketloom.plans.publishing import current_queue
-from ticketloom.sources.scratch import literal_table, materialize, observed
+from ticketloom.sources.scratch import materialize, observed
 from ticketloom.sources.tables import ARTICLES, CATEGORIES, PROMPT_ROUTES, Table
 from ticketloom.sources.warehouse import Warehouse
 
@@ -27,22 +27,31 @@ REPLY_DRAFTS = Table(
 )
 
 
+def _with_prompt_id(rows: DataFrame, model: LanguageModel) -> DataFrame:
+    return rows.withColumn("prompt_id", F.sha2(F.concat(F.lit(f"{model.name}\n"), "instructions"), 256))
+
+
 def _with_answers(
-    warehouse: Warehouse, model: LanguageModel, tickets: DataFrame, prompts: DataFrame, on: str, parallel_calls: int
+    warehouse: Warehouse,
+    model: LanguageModel,
+    tickets: DataFrame,
+    with_prompt: Callable[[DataFrame], DataFrame],
+    parallel_calls: int,
 ) -> tuple[DataFrame, int]:
-    """Add the model's ``answer`` to each ticket's text under its row of ``prompts``, and count the new answers.
+    """Add the model's ``answer`` to each ticket's text, and count the new answers.
 
-    Tickets with the same prompt and text share one question. A ticket with no prompt has no ``question_key``.
+    ``with_prompt`` adds the ``instructions`` and ``prompt_id`` that go with a row's ``category_id``. It is
+    applied again after the shuffles, so that long instructions never travel. Tickets with the same prompt
+    and text share one question, and a ticket with no prompt has no ``question_key``.
     """
-    prompts = prompts.withColumn("prompt_id", F.sha2(F.concat_ws("\n", F.lit(model.name), "instructions"), 256))
-    keyed = tickets.join(prompts.select(on, "prompt_id"), on, "left")
-    keyed = materialize(keyed.withColumn("question_key", text_key(F.concat("prompt_id", "topic_text"))))
+    question_key = text_key(F.concat("prompt_id", "topic_text")).alias("question_key")
+    keyed = materialize(with_prompt(tickets).select(*tickets.columns, question_key))
 
-    wanted = keyed.where(F.isnotnull("question_key")).select("question_key", on, F.col("topic_text").alias("message"))
-    unasked = missing_rows(wanted.distinct(), warehouse[MODEL_ANSWERS], ["question_key"])
+    wanted = keyed.select("question_key", "category_id", F.col("topic_text").alias("message"))
+    unasked = missing_rows(wanted.dropna(subset="question_key").distinct(), warehouse[MODEL_ANSWERS], ["question_key"])
     # Questions under one prompt follow each other, which lets a model server reuse its work on that prompt.
-    questions = unasked.repartition(parallel_calls, "question_key").sortWithinPartitions(on).join(prompts, on)
-    added = warehouse.append(MODEL_ANSWERS, prompting.ask(model, questions))
+    questions = unasked.repartition(parallel_calls).sortWithinPartitions("category_id")
+    added = warehouse.append(MODEL_ANSWERS, prompting.ask(model, with_prompt(questions)))
     return salted_join(keyed, warehouse[MODEL_ANSWERS], "question_key", "inquiry_id", "left"), added.count
 
 
@@ -51,11 +60,15 @@ def classify_with_language_model(
     warehouse: Warehouse, model: LanguageModel, run_time: datetime, parallel_calls: int = 8
 ) -> Figures:
     """Ask the model about each unlabelled ticket, and store its answer as the label if that is a category id."""
-    instructions = prompting.labelling_instructions(warehouse[CATEGORIES])
-    prompts = literal_table(warehouse.spark, [("label", instructions)], "task string, instructions string")
-    waiting = current_backlog(warehouse).select("inquiry_id", "topic_text", F.lit("label").alias("task"))
-    answered, asked = _with_answers(warehouse, model, waiting, prompts, "task", parallel_calls)
-    labelled = insert_labels(warehouse, answered.withColumnRenamed("answer", "category_id"), run_time)
+    instructions = F.lit(prompting.labelling_instructions(warehouse[CATEGORIES]))
+    answered, asked = _with_answers(
+        warehouse,
+        model,
+        current_backlog(warehouse).select("inquiry_id", "topic_text", F.lit(None).cast("string").alias("category_id")),
+        lambda rows: _with_prompt_id(rows.withColumn("instructions", instructions), model),
+        parallel_calls,
+    )
+    labelled = insert_labels(warehouse, answered.withColumn("category_id", F.col("answer")), run_time)
     return {"asked": asked, "labelled": labelled.count}
 
 
@@ -68,8 +81,14 @@ def draft_agent_replies(
     ``tasks`` gives some prompt keys their own wording of the task. A ticket gets the status ``for_review``
     with a draft, or one that says why there is none.
     """
-    prompts = prompting.drafting_instructions(warehouse[ARTICLES], warehouse[PROMPT_ROUTES], tasks or {})
-    answered, asked = _with_answers(warehouse, model, current_queue(warehouse), prompts, "category_id", parallel_calls)
+    prompts = materialize(prompting.drafting_instructions(warehouse[ARTICLES], warehouse[PROMPT_ROUTES], tasks or {}))
+    answered, asked = _with_answers(
+        warehouse,
+        model,
+        current_queue(warehouse),
+        lambda rows: rows.join(_with_prompt_id(prompts, model), "category_id", "left"),
+        parallel_calls,
+    )
     status = (
         F.when(F.col("article_state") != "ready", F.concat(F.lit("article_"), "article_state"))
         .when(F.isnull("question_key"), "article_leaks")

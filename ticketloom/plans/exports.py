@@ -30,6 +30,13 @@ class ExportMismatch(RuntimeError):
     """An export does not read back as the rows it was written from."""
 
 
+def _profiles(warehouse: Warehouse) -> DataFrame:
+    """The stored profiles, or fresh ones if the warehouse keeps none."""
+    if warehouse.has(CLIENT_PROFILES):
+        return warehouse[CLIENT_PROFILES]
+    return client_profiles(warehouse[INQUIRIES], warehouse[CLASSIFICATIONS], warehouse[CATEGORIES])
+
+
 ARTICLES_EXPORT = Export(
     Table(
         "articles",
@@ -46,10 +53,7 @@ CLASSIFICATION_EXPORT = Export(
     order=("inquiry_id",),
 )
 SCORES_EXPORT = Export(SCORES, lambda warehouse: warehouse[SCORES], order=("agent_id", "category_id"))
-PROFILES_EXPORT = Export(
-    CLIENT_PROFILES,
-    lambda warehouse: client_profiles(warehouse[INQUIRIES], warehouse[CLASSIFICATIONS], warehouse[CATEGORIES]),
-)
+PROFILES_EXPORT = Export(CLIENT_PROFILES, _profiles)
 EXAMPLES_EXPORT = Export(
     Table(
         "example_tickets",

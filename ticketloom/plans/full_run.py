@@ -1,18 +1,18 @@
 """The whole build, from the source file and staged snapshots to scores, exports and documents."""
 
-import json
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from ticketloom.plans import exports, intake, knowledge, labelling, monitoring, profiles, publishing, scoring, taxonomy
 from ticketloom.plans.job import Figures
 from ticketloom.session import side_by_side
-from ticketloom.sources import files
 from ticketloom.sources.tables import (
     CORPUS,
     INCOMING_TICKETS,
+    INPUT_TABLES,
     JUDGMENTS,
     ROSTER,
     SNAPSHOTS,
@@ -21,21 +21,16 @@ from ticketloom.sources.tables import (
 )
 from ticketloom.sources.warehouse import Warehouse
 
-INPUTS = (CORPUS, SNAPSHOTS, INCOMING_TICKETS, JUDGMENTS, ROSTER)
+REQUIRED_INPUTS = (CORPUS, SNAPSHOTS, INCOMING_TICKETS, JUDGMENTS, ROSTER)
 
 
 class ConstraintsBroken(RuntimeError):
     """The written tables break a key, a required column or a foreign key."""
 
 
-def open_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str) -> Warehouse:
-    """The warehouse of a full run. It sees the run's inputs in ``input_dir`` and none of its other tables."""
-    return Warehouse(spark, warehouse_dir, TableFolder(spark, input_dir, only=INPUTS))
-
-
 def create_tables(warehouse: Warehouse) -> Figures:
     """Check that every input is there, and create the warehouse's missing tables with no rows."""
-    if missing := [table.name for table in INPUTS if not warehouse.has(table)]:
+    if missing := [table.name for table in REQUIRED_INPUTS if not warehouse.has(table)]:
         raise FileNotFoundError(f"The run lacks its inputs {missing}.")
     new = [table for table in WAREHOUSE_TABLES if not warehouse.has(table)]
     for table in new:
@@ -55,18 +50,21 @@ def check_tables(warehouse: Warehouse) -> Figures:
 def build_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str, run_time: datetime) -> dict[str, Figures]:
     """Run every job of a build and return each one's figures.
 
+    Of the tables in ``input_dir`` the build sees only the inputs and the staged snapshots.
+
     A job that ends leaves its figures under ``runs/``. Called again with the same ``run_time``, the build
     skips those jobs and repeats the one that was stopped. Jobs that share no table run side by side.
     """
-    warehouse = open_warehouse(spark, input_dir, warehouse_dir)
+    inputs = TableFolder(spark, input_dir, only=[table.name for table in (*INPUT_TABLES, SNAPSHOTS)])
+    warehouse = Warehouse.open(spark, warehouse_dir, inputs)
     run_id = run_time.strftime("%Y%m%dT%H%M%S.%f")
     figures: dict[str, Figures] = {}
 
     def once(run: Callable[..., Figures], *arguments: object) -> None:
         log = warehouse.folder(f"runs/{run_id}", run.__name__)
         if not log.commits():
-            log.write_text("figures.json", json.dumps(run(warehouse, *arguments)))
-        figures[run.__name__] = json.loads(files.first_line(spark, f"{log.newest()}/figures.json"))
+            log.write_json(run(warehouse, *arguments))
+        figures[run.__name__] = log.read_json()
 
     def write_articles() -> None:
         once(taxonomy.route_category_prompts)
@@ -78,7 +76,7 @@ def build_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str, run
         once(intake.load_uncategorized_backlog, warehouse[INCOMING_TICKETS], run_id, run_time)
 
     def together(*runs: Callable[[Warehouse], Figures]) -> None:
-        side_by_side(spark, *[lambda run=run: once(run) for run in runs])
+        side_by_side(spark, *[partial(once, run) for run in runs])
 
     once(create_tables)
     together(taxonomy.seed_taxonomy, intake.load_inquiries)

@@ -13,13 +13,17 @@ from ticketloom.session import side_by_side
 from ticketloom.sources.csv_files import MALFORMED, read_csv, read_numbered_csv
 from ticketloom.sources.scratch import materialize, materialize_counted, observed
 from ticketloom.sources.tables import (
+    ANSWER_PAIRS,
+    ARTICLE_EVENTS,
     CATEGORIES,
     CLASSIFICATIONS,
     CLEAN_CORPUS,
     CORPUS,
     CORPUS_TICKETS,
     INQUIRIES,
+    JUDGMENTS,
     QUARANTINE,
+    ROSTER,
     SCORES,
     SNAPSHOTS,
     Table,
@@ -28,6 +32,9 @@ from ticketloom.sources.warehouse import Warehouse, Written
 
 CORPUS_FILE = Table("corpus_file", "instruction string, response string, intent string, category string")
 
+# Inputs that are stored as they come.
+RECEIVABLE = (JUDGMENTS, ARTICLE_EVENTS, ANSWER_PAIRS, ROSTER)
+
 
 def _land(warehouse: Warehouse, table: Table, records: DataFrame, report: str) -> Figures:
     """Replace a table with the well-formed CSV records, and report the others under their keys."""
@@ -57,6 +64,15 @@ def import_scores(warehouse: Warehouse, path: str) -> Figures:
     return _land(warehouse, SCORES, materialize(read_csv(warehouse.spark, path, SCORES)), "malformed_score_records")
 
 
+@job
+def receive_input(warehouse: Warehouse, table: Table, path: str) -> Figures:
+    """Add Parquet files of judgments, edit events, answer pairs or roster rows to their table, once per path."""
+    if table not in RECEIVABLE:
+        raise ValueError(f"Rows for {table.name} must come in through the job that checks them.")
+    write = warehouse.upsert if table.key else warehouse.append
+    return {"received": write(table, warehouse.spark.read.schema(table.ddl).parquet(path), token=path).count}
+
+
 @job
 def screen_corpus(warehouse: Warehouse) -> Figures:
     """Store the records that pass the blocklist as the ``clean_corpus`` table."""

@@ -7,16 +7,34 @@ from pyspark.sql import functions as F
 
 from ticketloom import policy
 from ticketloom.operators import articles
+from ticketloom.operators.constraints import breaches
 from ticketloom.operators.corpus import first_clean_answers
 from ticketloom.operators.edit_log import EditLog
 from ticketloom.operators.keyed import missing_rows
 from ticketloom.operators.taxonomy import in_taxonomy
 from ticketloom.plans.job import Figures, job
 from ticketloom.session import side_by_side
+from ticketloom.sources.json_files import read_json
 from ticketloom.sources.scratch import materialize
-from ticketloom.sources.tables import ARTICLE_EVENTS, ARTICLES, CATEGORIES, CORPUS, IMPORTED_BODIES
+from ticketloom.sources.tables import (
+    ARTICLE_EVENTS,
+    ARTICLES,
+    CATEGORIES,
+    CORPUS,
+    CURATED_FIELDS,
+    IMPORTED_BODIES,
+    Table,
+)
 from ticketloom.sources.warehouse import Warehouse
 
+CURATED_ARTICLES = Table(
+    "curated_articles",
+    f"category_id string, title string, body string, {CURATED_FIELDS}",
+    key=("category_id",),
+    required=("title", "body"),
+    parents=(CATEGORIES,),
+)
+
 
 @job
 def create_article_slots(warehouse: Warehouse, run_time: datetime) -> Figures:
@@ -42,6 +60,20 @@ def fill_article_bodies(warehouse: Warehouse, run_time: datetime) -> Figures:
     return {"filled": filled.count, "skipped_intents": skipped.count, "with_content": with_content}
 
 
+@job
+def import_curated_articles(warehouse: Warehouse, path: str, run_time: datetime) -> Figures:
+    """Put hand-written articles, with their legal basis, in place of the stored ones. ``path`` holds JSON Lines.
+
+    Nothing is imported if an article is incomplete, comes twice or has no category.
+    """
+    categories = warehouse[CATEGORIES]
+    curated = read_json(warehouse.spark, path, CURATED_ARTICLES)
+    if faults := breaches({CURATED_ARTICLES: curated, CATEGORIES: categories}).take(5):
+        raise ValueError(f"Cannot import {path}: {', '.join(f'{fault.key} breaks {fault.rule}' for fault in faults)}.")
+    imported = warehouse.upsert(ARTICLES, curated.withColumns(articles.signed(policy.BASELINE_WHO, run_time)))
+    return {"imported": imported.count, "not_covered": missing_rows(categories, curated, ["category_id"]).count()}
+
+
 def articles_as_imported(warehouse: Warehouse) -> DataFrame:
     """The articles with the bodies that the edit log starts from, even after it has been written back."""
     stored = warehouse[ARTICLES].join(warehouse[IMPORTED_BODIES], "category_id", "left")

@@ -53,10 +53,11 @@ def store_overall_rollup(warehouse: Warehouse) -> Figures:
     return {"agents": warehouse.write_report("overall_score_rollup", standings).count}
 
 
-def register_views(store: Warehouse | TableFolder, tables: Iterable[Table] = WAREHOUSE_TABLES) -> None:
-    """Make ``tables``, as they are now, and both score rollups available to ``spark.sql`` by name."""
-    for table in tables:
-        store[table].createOrReplaceTempView(table.name)
-    class_scores = scoring.class_rollup(store[SCORES], store[CATEGORIES])
-    class_scores.createOrReplaceTempView("class_score_rollup")
-    scoring.overall_rollup(class_scores).createOrReplaceTempView("overall_score_rollup")
+def register_views(store: Warehouse | TableFolder, tables: Iterable[Table] = WAREHOUSE_TABLES) -> dict[str, DataFrame]:
+    """Make ``tables``, as they are now, and both score rollups available to ``spark.sql``, and return them by name."""
+    views = {table.name: store[table] for table in tables}
+    views["class_score_rollup"] = scoring.class_rollup(store[SCORES], store[CATEGORIES])
+    views["overall_score_rollup"] = scoring.overall_rollup(views["class_score_rollup"])
+    for name, rows in views.items():
+        rows.createOrReplaceTempView(name)
+    return views

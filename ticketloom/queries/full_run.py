@@ -4,19 +4,20 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketloom.plans.full_run import build_warehouse, open_warehouse
+from ticketloom.plans.full_run import build_warehouse
 from ticketloom.queries import RUN_TIME
 from ticketloom.queries import shared_sql as sql
 from ticketloom.queries.scoring import cells_sql, standings_sql
 from ticketloom.queries.taxonomy import SEEDED_TAXONOMY_SQL
 from ticketloom.sources.scratch import scratch_path
+from ticketloom.sources.warehouse import Warehouse
 
 
 def warehouse_full_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Build a new warehouse from the inputs in ``data_dir``, and return its agents' overall scores."""
     warehouse_dir = scratch_path(spark, "warehouse")
     build_warehouse(spark, data_dir, warehouse_dir, run_time)
-    return open_warehouse(spark, data_dir, warehouse_dir).report("overall_score_rollup")
+    return Warehouse.open(spark, warehouse_dir).report("overall_score_rollup")
 
 
 FULL_RUN_SCORES_SQL = f"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.operators import sketches, snapshots
+from ticketloom.operators.joins import narrowed
 from ticketloom.operators.keyed import flag_new, with_count
 from ticketloom.plans import intake, monitoring
 from ticketloom.queries import RUN_TIME
@@ -45,8 +46,9 @@ def load_uncategorized_backlog(spark: SparkSession, data_dir: str, run_time: dat
     intake.load_uncategorized_backlog(warehouse, warehouse[INCOMING_TICKETS], run_time.isoformat(), run_time)
     delivered = warehouse.last_written(SNAPSHOTS).select("inquiry_id").distinct()
     tickets = flag_new(stored, warehouse.last_written(INQUIRIES)).join(delivered, "inquiry_id")
-    tickets = with_count(tickets, warehouse[SNAPSHOTS], "inquiry_id", "snapshots")
-    labelled = tickets.join(warehouse[CLASSIFICATIONS], "inquiry_id", "left")
+    staged, labels = (narrowed(warehouse[table], delivered, ["inquiry_id"]) for table in (SNAPSHOTS, CLASSIFICATIONS))
+    tickets = with_count(tickets, staged, "inquiry_id", "snapshots")
+    labelled = tickets.join(labels, "inquiry_id", "left")
     return labelled.select(*tickets.columns, F.col("category_id").isNull().alias("in_backlog"))
 
 

@@ -74,8 +74,8 @@ UNION ALL SELECT *, 'inserted' FROM computed ANTI JOIN agent_category_scores USI
 
 def class_score_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's weighted score per class. The rollup and its inputs also become SQL views."""
-    jobs.register_views(TableFolder(spark, data_dir), [SCORES, CATEGORIES])
-    return spark.table("class_score_rollup")
+    views = jobs.register_views(TableFolder(spark, data_dir), [SCORES, CATEGORIES])
+    return views["class_score_rollup"]
 
 
 CLASS_SCORES_SQL = f"SELECT * EXCLUDE (tickets) FROM ({_class_totals_sql('agent_category_scores')})"
@@ -83,8 +83,8 @@ CLASS_SCORES_SQL = f"SELECT * EXCLUDE (tickets) FROM ({_class_totals_sql('agent_
 
 def overall_score_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's overall score and critical failures, in agent order. Both rollups also become SQL views."""
-    jobs.register_views(TableFolder(spark, data_dir), [SCORES, CATEGORIES])
-    return spark.table("overall_score_rollup").orderBy("agent_id")
+    views = jobs.register_views(TableFolder(spark, data_dir), [SCORES, CATEGORIES])
+    return views["overall_score_rollup"].orderBy("agent_id")
 
 
 OVERALL_SCORES_SQL = f"""

@@ -6,6 +6,7 @@ anything, which also holds on object stores. One writer at a time may use a fold
 """
 
 import hashlib
+import json
 import os
 import uuid
 from collections.abc import Callable
@@ -19,6 +20,7 @@ from ticketloom.sources import files
 Kind = Literal["replace", "append", "upsert"]
 
 _MARKER = "_SUCCESS"
+_JSON_FILE = "_value.json"
 
 
 class Commit(NamedTuple):
@@ -77,9 +79,12 @@ class CommitFolder:
         fill(path)
         files.create(self.spark, os.path.join(path, _MARKER))
 
-    def write_text(self, name: str, text: str) -> None:
-        """Replace the contents with one small text file, without starting a Spark job."""
-        self.write_with(lambda path: files.create(self.spark, os.path.join(path, name), text))
+    def write_json(self, value: object) -> None:
+        """Replace the contents with one small JSON value, without starting a Spark job."""
+        self.write_with(lambda path: files.create(self.spark, os.path.join(path, _JSON_FILE), json.dumps(value)))
+
+    def read_json(self) -> dict | None:
+        return json.loads(files.first_line(self.spark, os.path.join(self.newest(), _JSON_FILE)))
 
     def _next_path(self, kind: Kind, token: str | None) -> str:
         number = max((commit.number for commit in self.commits()), default=0) + 1

@@ -70,13 +70,11 @@ def _read_fields(spark: SparkSession, path: str, layout: Table) -> DataFrame:
 
 
 def _with_types(fields: DataFrame, layout: Table) -> DataFrame:
-    values = {
-        field.name: _from_field(field, required=field.name in (*layout.key, *layout.required))
-        for field in layout.schema
-    }
+    required = {*layout.key, *layout.required}
+    values = {field.name: _from_field(field, field.name in required) for field in layout.schema}
     unparsed = F.lit(False)
     for name, value in values.items():
-        unparsed |= F.col(name).isNotNull() & value.isNull()
+        unparsed |= value.isNull() & (F.isnotnull(name) | F.lit(name in required))
     record = F.to_csv(F.struct(*layout.columns), {"escape": '"'})
     return fields.withColumns({**values, MALFORMED: F.coalesce(F.col(MALFORMED), F.when(unparsed, record))})
 
@@ -84,9 +82,9 @@ def _with_types(fields: DataFrame, layout: Table) -> DataFrame:
 def read_csv(spark: SparkSession, path: str, layout: Table) -> DataFrame:
     """Read a file or folder with ``layout``'s columns, plus ``malformed_record``.
 
-    That column holds the text of a record with the wrong number of fields or a value that does not
-    parse, and is otherwise null. A file with another header is refused. An empty field is null,
-    except in a required text column, where it is the empty string.
+    That column holds the text of a record with the wrong number of fields, a value that does not parse
+    or no value where one is required, and is otherwise null. A file with another header is refused. An
+    empty field is null, except in a required text column, where it is the empty string.
 
     Records may span lines, so one task reads each file: large inputs should come as many files.
     """

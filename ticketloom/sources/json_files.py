@@ -1,6 +1,6 @@
 """Nested documents as JSON Lines, with nulls and non-ASCII text written out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.operators.ordering import in_file_order
 from ticketloom.sources.scratch import observed
@@ -19,7 +19,11 @@ def write_documents(warehouse: Warehouse, layout: Table, documents: DataFrame, o
     return observation.get["rows"]
 
 
+def read_json(spark: SparkSession, path: str, layout: Table) -> DataFrame:
+    """The documents in a file or folder. One that does not fit the declared schema fails the read."""
+    return spark.read.schema(layout.ddl).option("mode", "FAILFAST").json(path)
+
+
 def read_documents(warehouse: Warehouse, layout: Table) -> DataFrame:
-    """The current documents of a set. One that does not fit the declared schema fails the read."""
-    path = warehouse.folder("documents", layout.name).newest()
-    return warehouse.spark.read.schema(layout.ddl).option("mode", "FAILFAST").json(path)
+    """The current documents of a set."""
+    return read_json(warehouse.spark, warehouse.folder("documents", layout.name).newest(), layout)

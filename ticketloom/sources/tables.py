@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Collection
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -54,6 +54,10 @@ _TICKET_FIELDS = (
     "inquiry_id string, client_name string, topic_text string, category_hint string, agent_id string, "
     "captured_at timestamp_ntz"
 )
+CURATED_FIELDS = (
+    "source string, legal_statement string, statements array<struct<statement:string,verdict:string,note:string>>, "
+    "shared_block struct<block_id:string,text:string>"
+)
 
 # Inputs
 
@@ -93,6 +97,9 @@ ANSWER_PAIRS = Table(
     key=("pair_id",),
 )
 
+# No job derives these, so one that is absent is a mistake and not an empty table.
+INPUT_TABLES = (CORPUS, INCOMING_TICKETS, ROSTER, JUDGMENTS, ARTICLE_EVENTS, ANSWER_PAIRS)
+
 # Staging
 
 SNAPSHOTS = Table(
@@ -127,10 +134,7 @@ PROMPT_ROUTES = Table(
 )
 ARTICLES = Table(
     "articles",
-    "category_id string, title string, body string, updated_at timestamp_ntz, updated_by string, "
-    "source string, legal_statement string, "
-    "statements array<struct<statement:string,verdict:string,note:string>>, "
-    "shared_block struct<block_id:string,text:string>",
+    f"category_id string, title string, body string, updated_at timestamp_ntz, updated_by string, {CURATED_FIELDS}",
     key=("category_id",),
     required=("title", "body", "updated_at", "updated_by"),
     parents=(CATEGORIES,),
@@ -190,15 +194,15 @@ class TableFolder:
     """A read-only folder with one ``NAME.parquet`` file or directory per table.
 
     Such a folder keeps prompt routes in a ``prompt_key`` column of its categories.
-    ``only`` hides every table that it does not list.
+    ``only`` hides from a warehouse every table that it does not name.
     """
 
     spark: SparkSession
     path: str
-    only: Collection[Table] | None = None
+    only: Sequence[str] | None = None
 
     def has(self, table: Table) -> bool:
-        return (self.only is None or table in self.only) and files.exists(self.spark, self._location(table))
+        return (self.only is None or table.name in self.only) and files.exists(self.spark, self._location(table))
 
     def __getitem__(self, table: Table) -> DataFrame:
         rows = self.spark.read.schema(table.ddl).parquet(self._location(table))

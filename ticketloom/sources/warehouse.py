@@ -13,7 +13,7 @@ from ticketloom.operators.keyed import latest_per_key, missing_rows
 from ticketloom.sources import files
 from ticketloom.sources.commits import CommitFolder, Kind
 from ticketloom.sources.scratch import observed, scratch_path
-from ticketloom.sources.tables import Table, TableFolder
+from ticketloom.sources.tables import INPUT_TABLES, Table, TableFolder
 
 
 class Written(NamedTuple):
@@ -37,9 +37,23 @@ class Warehouse:
     base: TableFolder | None = None
     upserts_between_compactions: int = 16
 
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, base: TableFolder | None = None) -> Warehouse:
+        """Create or reopen a warehouse. It remembers its base, and refuses another, whose ids might clash."""
+        record = CommitFolder(spark, os.path.join(root, "base"))
+        given = base and {"path": files.qualified(spark, base.path), "only": base.only}
+        if not record.commits():
+            record.write_json(given)
+        known = record.read_json()
+        if given and given["path"] != (known and known["path"]):
+            raise ValueError(f"The warehouse at {root} was not started from {given['path']}.")
+        return cls(spark, root, known and TableFolder(spark, **known))
+
     @classmethod
     def trial(cls, spark: SparkSession, data_dir: str) -> Warehouse:
         """A warehouse in scratch space that starts from the tables in ``data_dir``."""
+        if not files.exists(spark, data_dir):
+            raise FileNotFoundError(f"There is no folder {data_dir}.")
         return cls(spark, scratch_path(spark, "warehouse"), TableFolder(spark, data_dir))
 
     def folder(self, area: str, name: str) -> CommitFolder:
@@ -49,7 +63,9 @@ class Warehouse:
         return bool(self.folder("tables", table.name).commits() or (self.base and self.base.has(table)))
 
     def __getitem__(self, table: Table) -> DataFrame:
-        """The table's current rows; none if it does not exist yet."""
+        """The table's current rows. A table that no job has written yet is empty."""
+        if table in INPUT_TABLES and not self.has(table):
+            raise FileNotFoundError(f"Neither the warehouse at {self.root} nor its base has {table.name}.")
         live = self.folder("tables", table.name).live()
         kinds = [commit.kind for commit in live]
         paths = [commit.path for commit in live]
@@ -85,7 +101,8 @@ class Warehouse:
         return self._write(table, rows, "replace", token)
 
     def truncate(self, table: Table) -> None:
-        self.folder("tables", table.name).write_text("_schema.json", table.schema.json())
+        """Replace the table with its schema and no rows."""
+        self.folder("tables", table.name).write_json(table.schema.jsonValue())
 
     def append(self, table: Table, rows: DataFrame, token: str | None = None) -> Written:
         return self._write(table, rows, "append", token)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticketloom.functions.text import has_leak
 from ticketloom.operators.edit_log import imported_versions, published_texts, text_edits, with_text
-from ticketloom.operators.keyed import latest_per_key
+from ticketloom.operators.keyed import latest_per_key, missing_rows
 from ticketloom.operators.versions import new_versions
 from ticketloom.plans.knowledge import articles_as_imported
 from ticketloom.sources.tables import Table
@@ -41,9 +41,11 @@ def follow_edit_log(warehouse: Warehouse, events: DataFrame, every: str | None =
     table and not as one value of Spark's keyed state. The highest ``seq`` seen per article is kept too,
     which is all it takes to recognise an event that is delivered again.
     """
-    imported = imported_versions(articles_as_imported(warehouse))
-    warehouse.insert_missing(ARTICLE_VERSIONS, imported)
-    warehouse.insert_missing(ARTICLE_STATE, _as_state(imported))
+    new_articles = missing_rows(articles_as_imported(warehouse), warehouse[ARTICLE_STATE], ["category_id"])
+    if not new_articles.isEmpty():
+        imported = imported_versions(new_articles)
+        warehouse.insert_missing(ARTICLE_VERSIONS, imported)
+        warehouse.append(ARTICLE_STATE, _as_state(imported))
 
     def handle(batch: DataFrame, token: str) -> None:
         state, history = warehouse[ARTICLE_STATE], warehouse[ARTICLE_VERSIONS]

@@ -1,4 +1,7 @@
-"""Streams that keep figures current: snapshot inflation, sample sizes, client profiles and alerts."""
+"""Streams that keep figures current: snapshot inflation, sample sizes, client profiles and alerts.
+
+Each counts the rows that it has been sent, in tables of its own, and leaves the batch jobs' tables alone.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +32,7 @@ CELL_VOLUMES = Table(
 CLIENT_TALLIES = Table(
     "client_tallies", "client_name string, category_name string, tickets bigint, last_contact timestamp_ntz"
 )
+LIVE_PROFILES = Table("live_client_profiles", CLIENT_PROFILES.ddl, CLIENT_PROFILES.key)
 JUDGED_ACCURACIES = Table(
     "judged_accuracies", "agent_id string, category_id string, accuracy_pct decimal(4,1)", key=tuple(CELL)
 )
@@ -99,7 +103,7 @@ def track_client_profiles(warehouse: Warehouse, tickets: DataFrame, every: str |
             .groupBy("client_name", "category_name")
             .agg(F.sum("tickets").alias("tickets"), F.max("last_contact").alias("last_contact"))
         )
-        warehouse.upsert(CLIENT_PROFILES, profiles.profiles_from_tallies(merged))
+        warehouse.upsert(LIVE_PROFILES, profiles.profiles_from_tallies(merged))
 
     return start(warehouse, "client_profiles", tickets, handle, every)
 
