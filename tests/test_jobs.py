@@ -171,9 +171,11 @@ def test_a_stopped_promotion_leaves_no_label_without_its_category(warehouse, now
 def test_merged_profiles_equal_a_rebuild(warehouse):
     profiles.refresh_client_profiles(warehouse)
     intake.load_inquiries(warehouse)
-    rewritten = [profiles.merge_client_profiles(warehouse)["profiles"] for _ in range(2)]
+    rewritten = profiles.merge_client_profiles(warehouse)
+    assert profiles.merge_client_profiles(warehouse, warehouse.last_written(INQUIRIES)) == rewritten
+    assert profiles.merge_client_profiles(warehouse) == {"profiles": 0}
     merged = bag(warehouse[CLIENT_PROFILES])
-    assert 0 < rewritten[0] == rewritten[1] < profiles.refresh_client_profiles(warehouse)["profiles"]
+    assert 0 < rewritten["profiles"] < profiles.refresh_client_profiles(warehouse)["profiles"]
     assert merged == bag(warehouse[CLIENT_PROFILES])
 
 

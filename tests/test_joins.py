@@ -1,11 +1,14 @@
 """The lopsided joins return what plain joins do, without their bottlenecks."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, frame, plan_of, settings, tuples
-from ticketloom.operators.joins import salted_join
+from ticketloom.operators.joins import salted_join, touched_by
 from ticketloom.operators.keyed import missing_rows
+from ticketloom.operators.sizing import spread_over_cores
 from ticketloom.plans.intake import load_inquiries
 from ticketloom.sources.tables import INQUIRIES, SNAPSHOTS
 
@@ -31,6 +34,18 @@ def test_only_a_small_batch_is_broadcast_to_narrow_the_stored_table(spark, batch
         assert tuples(missing) == [(value,) for value in range(1, batch_size, 2)]
 
 
+def test_only_a_small_input_is_spread_by_a_shuffle(spark):
+    spread = ["Exchange" in plan_of(spread_over_cores(spark.range(rows))) for rows in (10, 10**5, 10**10)]
+    assert spread == [False, spark.sparkContext.defaultParallelism > 1, False]
+
+
+def test_the_range_of_touched_values_reaches_the_scan(warehouse):
+    stored = warehouse[SNAPSHOTS]
+    touched = touched_by(stored, stored.where("snapshot_id BETWEEN 100 AND 200"), "snapshot_id")
+    assert bag(touched) == bag(stored.where("snapshot_id BETWEEN 100 AND 200"))
+    assert re.search(r"DataFilters: \[[^]]*>= (Reused)?Subquery", plan_of(touched))
+
+
 def test_a_small_batch_loads_into_a_large_table(spark, warehouse, now):
     known = warehouse[INQUIRIES].first().inquiry_id
     rows = [(number, ticket, "client", "text", None, None, now) for number, ticket in enumerate([known, "new", "new"])]

@@ -8,6 +8,7 @@ from ticketloom.functions.scores import band, rounded_quotient
 from ticketloom.functions.text import words
 from ticketloom.operators.articles import article_state
 from ticketloom.operators.labels import classified_tickets
+from ticketloom.operators.sizing import spread_over_cores
 from ticketloom.operators.taxonomy import default_prompt_key
 
 
@@ -49,7 +50,8 @@ def with_match(pairs: DataFrame) -> DataFrame:
 def answer_divergence(pairs: DataFrame, below: int = policy.DIVERGED_BELOW) -> DataFrame:
     """Each pair's match, its band, and whether it has ``diverged``. A pair with nothing to compare has not."""
     match = F.col("match_pct")
-    return with_match(pairs).select(
+    texts = spread_over_cores(pairs.select("pair_id", "category_id", "draft", "reference_answer"))
+    return with_match(texts).select(
         "pair_id",
         "category_id",
         match,

@@ -9,6 +9,7 @@ from ticketloom import policy
 from ticketloom.functions.text import clean_template, is_profane, unknown_placeholders
 from ticketloom.operators.keyed import earliest_per_key
 from ticketloom.operators.ordering import number_rows, shuffled, top_per_group, top_rows
+from ticketloom.operators.sizing import spread_over_cores
 from ticketloom.sources.scratch import materialize, materialize_counted
 
 
@@ -24,7 +25,7 @@ def drop_profane(corpus: DataFrame, blocklist: str = policy.BLOCKLIST) -> DataFr
 def clean_responses(corpus: DataFrame) -> DataFrame:
     """Each answer as plain text, with the number of placeholders ``removed`` from it."""
     response = F.col("response")
-    return corpus.select(
+    return spread_over_cores(corpus).select(
         "row_pos", clean_template(response).alias("cleaned"), unknown_placeholders(response).alias("removed")
     )
 

@@ -5,18 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketloom.operators.sizing import fits_broadcast
 from ticketloom.session import shuffle_partitions
 
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 50_000
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the rows' size is within the session's limit for a broadcast."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def narrowed(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``stored``, for an anti or left join from ``rows``, cut down to their keys if that saves a shuffle.
 
@@ -29,6 +24,16 @@ def narrowed(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFram
     return stored.join(F.broadcast(keys.distinct()), list(key), "left_semi")
 
 
+def touched_by(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose ``column`` has a value that occurs in ``rows``.
+
+    The range of those values is pushed down to the scan, so files outside it are not read.
+    """
+    lowest, highest = (rows.agg(bound(column)).scalar() for bound in (F.min, F.max))
+    in_range = stored.where((F.col(column) >= lowest) & (F.col(column) <= highest))
+    return in_range.join(rows.select(column).distinct(), column, "left_semi")
+
+
 def salted_join(
     rows: DataFrame, unique: DataFrame, key: str, spread_by: str, how: str = "inner", hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:

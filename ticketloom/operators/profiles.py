@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ticketloom import policy
 from ticketloom.operators.joins import narrowed
-from ticketloom.operators.keyed import count_by
+from ticketloom.operators.keyed import count_by, missing_rows
 from ticketloom.operators.ordering import top_rows
 
 
@@ -50,6 +50,12 @@ def profiles_of(
     return profiles.join(clients.select("client_name"), "client_name", "left_semi")
 
 
+def outdated_clients(stored: DataFrame, inquiries: DataFrame) -> DataFrame:
+    """The ``client_name`` of everyone with tickets that their stored profile, if they have one, does not count."""
+    totals = count_by(inquiries, "client_name", "total_inquiries")
+    return missing_rows(totals, stored, totals.columns).select("client_name")
+
+
 def top_clients(
     inquiries: DataFrame, classifications: DataFrame, categories: DataFrame, k: int = policy.TOP_CLIENTS
 ) -> DataFrame:

@@ -18,12 +18,15 @@ def refresh_client_profiles(warehouse: Warehouse) -> Figures:
 
 @job
 def merge_client_profiles(warehouse: Warehouse, new_tickets: DataFrame | None = None) -> Figures:
-    """Rewrite the profiles of the clients behind ``new_tickets``: by default, the tickets last loaded.
+    """Rewrite the profiles of the clients behind ``new_tickets``: by default, all tickets not yet counted.
 
     Those clients are profiled again from all their stored tickets, not added to. So merging the same
     tickets twice changes nothing, and a category from outside the old top three can enter it.
     """
-    tickets = warehouse.last_written(INQUIRIES) if new_tickets is None else new_tickets
-    touched = materialize(tickets.select("client_name").distinct())
-    rebuilt = profiles.profiles_of(touched, warehouse[INQUIRIES], warehouse[CLASSIFICATIONS], warehouse[CATEGORIES])
+    inquiries = warehouse[INQUIRIES]
+    if new_tickets is None:
+        touched = profiles.outdated_clients(warehouse[CLIENT_PROFILES], inquiries)
+    else:
+        touched = new_tickets.select("client_name").distinct()
+    rebuilt = profiles.profiles_of(materialize(touched), inquiries, warehouse[CLASSIFICATIONS], warehouse[CATEGORIES])
     return {"profiles": warehouse.upsert(CLIENT_PROFILES, rebuilt).count}

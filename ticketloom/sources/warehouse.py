@@ -88,15 +88,6 @@ class Warehouse:
         """The rows of the table's most recent write; none if there has been no write."""
         return self._scan(table, *[commit.path for commit in self.folder("tables", table.name).commits()[-1:]])
 
-    def sharing(self, table: Table, column: str, rows: DataFrame) -> DataFrame:
-        """The table's rows whose ``column`` has a value that occurs in ``rows``.
-
-        The range of those values is pushed down to the scan, so files outside it are not read.
-        """
-        values = rows.select(column).distinct()
-        lowest, highest = (rows.agg(bound(column)).scalar() for bound in (F.min, F.max))
-        return self[table].where(F.col(column).between(lowest, highest)).join(values, column, "left_semi")
-
     def replace(self, table: Table, rows: DataFrame, token: str | None = None) -> Written:
         return self._write(table, rows, "replace", token)
 

@@ -11,6 +11,7 @@ from ticketloom import policy
 from ticketloom.functions.scores import ratio
 from ticketloom.functions.times import hour_start
 from ticketloom.operators import alerts, profiles
+from ticketloom.operators.joins import touched_by
 from ticketloom.operators.keyed import merge
 from ticketloom.operators.scoring import CELL, latest_judgments
 from ticketloom.operators.snapshots import with_valid_hint
@@ -55,15 +56,16 @@ def monitor_inflation(warehouse: Warehouse, staged: DataFrame, every: str | None
             .agg(F.count("*").alias("snapshots"), F.count_if(F.isnull("category_id")).alias("unhinted"))
         )
         added = warehouse.append(TICKET_HOURS, seen.sortWithinPartitions("hour_start"), token)
-        hours = warehouse.sharing(TICKET_HOURS, "hour_start", added.rows).groupBy("hour_start")
-        hours = hours.agg(
+        touched = touched_by(warehouse[TICKET_HOURS], added.rows, "hour_start")
+        hours = touched.groupBy("hour_start").agg(
             F.sum("snapshots").alias("snapshots"),
             F.count_distinct("inquiry_id").alias("tickets"),
             F.sum("unhinted").alias("unhinted"),
         )
         warehouse.upsert(HOURLY_INFLATION, hours.withColumn("ratio", ratio(F.col("snapshots"), F.col("tickets"))))
 
-    return start(warehouse, "inflation_monitor", staged, handle, every)
+    needed = staged.select("inquiry_id", "category_hint", "captured_at")
+    return start(warehouse, "inflation_monitor", needed, handle, every)
 
 
 def track_cell_volumes(
@@ -99,20 +101,23 @@ def track_client_profiles(warehouse: Warehouse, tickets: DataFrame, every: str |
         tallies = profiles.client_tallies(batch, warehouse[CLASSIFICATIONS], warehouse[CATEGORIES])
         added = warehouse.append(CLIENT_TALLIES, tallies, token)
         merged = (
-            warehouse.sharing(CLIENT_TALLIES, "client_name", added.rows)
+            warehouse[CLIENT_TALLIES]
+            .join(added.rows.select("client_name"), "client_name", "left_semi")
             .groupBy("client_name", "category_name")
             .agg(F.sum("tickets").alias("tickets"), F.max("last_contact").alias("last_contact"))
         )
         warehouse.upsert(LIVE_PROFILES, profiles.profiles_from_tallies(merged))
 
-    return start(warehouse, "client_profiles", tickets, handle, every)
+    needed = tickets.select("inquiry_id", "client_name", "opened_at")
+    return start(warehouse, "client_profiles", needed, handle, every)
 
 
 def track_instruction_alerts(warehouse: Warehouse, judgments: DataFrame, every: str | None = None) -> StreamingQuery:
     """Overlay each cell's newest judgment on its stored accuracy, and keep the alerts that are then open."""
 
     def refresh_alerts() -> None:
-        cells = merge(warehouse[SCORES], warehouse[JUDGED_ACCURACIES], CELL)
+        large_enough = warehouse[SCORES].where(F.col("n") >= policy.MIN_SAMPLE)
+        cells = merge(large_enough, warehouse[JUDGED_ACCURACIES], CELL)
         raised = alerts.instruction_alerts(alerts.low_cells(cells, warehouse[ROSTER]))
         warehouse.replace(OPEN_ALERTS, raised.withColumn("agent_ids", F.col("agents.agent_id")))
 

@@ -25,7 +25,7 @@ def start(
     """Run ``handle`` on each batch of ``stream``, resuming from the checkpoint that the warehouse keeps for ``name``.
 
     With an interval such as ``"1 minute"`` the query runs until stopped. With None it ends once it has
-    caught up. A handler that uses its batch more than once should be wrapped in :func:`cached`.
+    caught up. Spark reads every column of ``stream``, whichever of them ``handle`` goes on to use.
     """
     writer = (
         stream.writeStream.outputMode(mode)

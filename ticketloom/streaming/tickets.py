@@ -89,4 +89,5 @@ def promote_arriving_tickets(
         matched = labels.apply_rules(labels.backlog(batch, warehouse[CLASSIFICATIONS]), rules)
         record(matched.select("inquiry_id", "category_id", "opened_at"), token)
 
-    return start(warehouse, "backlog_promotion", tickets, handle, every)
+    needed = tickets.select("inquiry_id", "topic_text", "opened_at")
+    return start(warehouse, "backlog_promotion", needed, handle, every)
