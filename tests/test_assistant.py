@@ -12,7 +12,7 @@ from ticketloom.learning.language_models import ChatEndpoint
 from ticketloom.plans import assistant
 from ticketloom.queries import assistant as queries
 from ticketloom.queries.publishing import COPILOT_QUEUE_SQL
-from ticketloom.sources.scratch import literal_table
+from ticketloom.scratch import literal_table
 from ticketloom.sources.tables import ARTICLES, CATEGORIES, CLASSIFICATIONS, INQUIRIES
 
 
@@ -100,6 +100,7 @@ def test_a_model_that_is_down_fails_the_job(spark):
 
 def test_chat_endpoint_request_and_reply():
     reply = io.BytesIO(json.dumps({"choices": [{"message": {"content": "ship"}}]}).encode())
+    # The address and the key are made up for the test.
     endpoint = ChatEndpoint("https://models.example/v1/chat/completions", "small", {"Authorization": "Bearer made-up"})
     with mock.patch("urllib.request.urlopen", return_value=reply) as opened:
         assert endpoint.complete("Choose.", "Where is it?") == "ship"

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import date
 
 import numpy as np
 import pytest
@@ -12,9 +13,10 @@ from ticketloom.learning.effects import separate_effects
 from ticketloom.learning.themes import propose_keywords
 from ticketloom.operators import sketches
 from ticketloom.plans.labelling import current_backlog
+from ticketloom.plans.monitoring import DAILY_SUMMARIES, summarize_staging
 from ticketloom.queries import discovery, intake
 from ticketloom.queries import shared_sql as sql
-from ticketloom.sources.tables import INQUIRIES, SCORES, SNAPSHOTS, TableFolder
+from ticketloom.sources.tables import INQUIRIES, SCORES, TableFolder
 
 
 def _backlog_phrases(data_dir):
@@ -37,8 +39,10 @@ def test_daily_estimates_are_within_five_percent(spark, data_dir):
         assert estimated[3:] == pytest.approx(counted[3:], rel=0.05, abs=2)
 
 
-def test_any_range_of_days_can_be_estimated_from_the_summaries(spark, awkward_dir):
-    summaries = sketches.daily_summaries(TableFolder(spark, awkward_dir)[SNAPSHOTS])
+def test_any_range_of_days_can_be_estimated_from_the_summaries(warehouse, awkward_dir):
+    assert summarize_staging(warehouse) == {"days": 5}
+    assert summarize_staging(warehouse, since=date(2026, 7, 31)) == {"days": 2}
+    summaries = warehouse[DAILY_SUMMARIES]
     exact = duck(awkward_dir).sql("""
         SELECT count(*), count(DISTINCT inquiry_id), count(DISTINCT client_name) FROM raw_inquiry_snapshots
         WHERE captured_at >= '2026-07-01'""")

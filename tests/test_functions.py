@@ -18,7 +18,7 @@ from ticketloom.functions import scores, text
 from ticketloom.functions.diff import compare_texts
 from ticketloom.functions.times import hour_start, wall_clock
 from ticketloom.policy import PROMOTION_RULES
-from ticketloom.sources.scratch import literal_table
+from ticketloom.scratch import literal_table
 
 
 def assert_maps(spark, function, expected, value_type="string"):

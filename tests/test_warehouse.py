@@ -9,7 +9,7 @@ import pytest
 from tests.helpers import frame, stopping_at, tuples
 from ticketloom.operators.keyed import merge
 from ticketloom.plans.monitoring import compact_tables
-from ticketloom.sources.scratch import scratch_path
+from ticketloom.scratch import scratch_path
 from ticketloom.sources.tables import Table, TableFolder
 from ticketloom.sources.warehouse import Warehouse
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.text import words
 from ticketloom.operators.keyed import count_by
-from ticketloom.sources.scratch import materialize_counted
+from ticketloom.scratch import materialize_counted
 
 # The model goes to every executor, so it holds at most this many weights: one per word and category.
 MAX_WEIGHTS = 4_000_000

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ticketloom import policy
 from ticketloom.operators.scoring import usable_cells
-from ticketloom.sources.scratch import literal_table, materialize, materialize_counted
+from ticketloom.scratch import literal_table, materialize, materialize_counted
 
 # Executors get this module's code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -13,7 +13,7 @@ from ticketloom.functions.text import has_leak
 from ticketloom.learning.language_models import MATERIAL_FOLLOWS, LanguageModel
 from ticketloom.operators.articles import article_state
 from ticketloom.operators.taxonomy import default_prompt_key
-from ticketloom.sources.scratch import literal_table
+from ticketloom.scratch import literal_table
 
 # Executors get this module's code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

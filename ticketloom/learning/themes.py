@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ticketloom.functions.text import KEYWORD_MIN_LENGTH, phrases, words
 from ticketloom.operators.keyed import count_by
 from ticketloom.operators.ordering import top_per_group
-from ticketloom.sources.scratch import literal_table, materialize, materialize_counted
+from ticketloom.scratch import literal_table, materialize, materialize_counted
 
 # The vocabulary and the cluster centres go to every executor, so only the commonest words are features.
 MAX_VOCABULARY = 20_000

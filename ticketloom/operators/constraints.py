@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.operators.keyed import missing_rows
-from ticketloom.sources.scratch import literal_table
+from ticketloom.scratch import literal_table
 from ticketloom.sources.tables import Table
 
 

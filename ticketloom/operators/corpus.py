@@ -10,7 +10,7 @@ from ticketloom.functions.text import clean_template, is_profane, unknown_placeh
 from ticketloom.operators.keyed import earliest_per_key
 from ticketloom.operators.ordering import number_rows, shuffled, top_per_group, top_rows
 from ticketloom.operators.sizing import spread_over_cores
-from ticketloom.sources.scratch import materialize, materialize_counted
+from ticketloom.scratch import materialize, materialize_counted
 
 
 def _is_clean(blocklist: str) -> Column:

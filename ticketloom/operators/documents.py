@@ -13,9 +13,10 @@ from ticketloom.operators.copilot import with_match
 from ticketloom.operators.criteria import agent_figures, cell_pct, overall_pct
 from ticketloom.operators.keyed import latest_per_key
 from ticketloom.operators.labels import recent_examples
+from ticketloom.operators.sizing import spread_before_growth
 from ticketloom.operators.taxonomy import with_traffic
 from ticketloom.policy import Criterion
-from ticketloom.sources.scratch import materialize
+from ticketloom.scratch import materialize
 
 
 def _nest_under_classes(categories: DataFrame, *details: Column | str) -> DataFrame:
@@ -71,7 +72,7 @@ def agent_scorecards(
     cell = F.struct("category_id", "accuracy_pct", "n", F.coalesce("examples", F.array()).alias("examples"))
     # Cells are brought together while still narrow; where the examples can be broadcast, no text is shuffled.
     cells = (
-        scores.repartition("agent_id")
+        spread_before_growth(scores, "agent_id")
         .join(examples, "category_id", "left")
         .groupBy("agent_id")
         .agg(F.sort_array(F.collect_list(cell)).alias("cells"))

@@ -16,8 +16,9 @@ from ticketloom.functions.text import has_leak, text_key
 from ticketloom.operators.articles import worst_verdict
 from ticketloom.operators.joins import narrowed, salted_join
 from ticketloom.operators.keyed import latest_per_key
+from ticketloom.operators.sizing import spread_over_cores
 from ticketloom.operators.versions import SLICE_SIZE, new_versions
-from ticketloom.sources.scratch import materialize
+from ticketloom.scratch import materialize
 
 
 def _is(*actions: str) -> Column:
@@ -42,13 +43,11 @@ def published_texts(events: DataFrame) -> DataFrame:
     return events.where(_is("publish")).select("category_id", text_key(text).alias("text_key"), text.alias("text"))
 
 
-def text_edits(articles: DataFrame, events: DataFrame) -> DataFrame:
+def text_edits(events: DataFrame) -> DataFrame:
     """The events that may change a text, once each, in the form that ``new_versions`` takes."""
     candidates = events.where(_is("publish") | (_is("restore") & (F.col("idx") >= 0)))
-    keyed = candidates.select(
-        "category_id", "seq", "idx", F.when(_is("publish"), text_key(_event_text())).alias("text_key")
-    )
-    return keyed.join(articles, "category_id", "left_semi").distinct()
+    published_key = F.when(_is("publish"), text_key(_event_text()))
+    return candidates.select("category_id", "seq", "idx", published_key.alias("text_key")).distinct()
 
 
 def _texts_of(rows: DataFrame, texts: DataFrame, key: str, name: str) -> DataFrame:
@@ -70,10 +69,14 @@ class EditLog:
     events: DataFrame
     slice_size: int = SLICE_SIZE
 
+    @cached_property
+    def _known_events(self) -> DataFrame:
+        return self.events.join(self.articles, "category_id", "left_semi")
+
     @cached_property
     def changes(self) -> DataFrame:
         """One row per publish or restore that took effect."""
-        return new_versions(imported_versions(self.articles), text_edits(self.articles, self.events), self.slice_size)
+        return new_versions(imported_versions(self.articles), text_edits(self._known_events), self.slice_size)
 
     @cached_property
     def _texts(self) -> DataFrame:
@@ -91,8 +94,8 @@ class EditLog:
 
     def restores(self) -> DataFrame:
         """Every restore, whether it was ``applied``, and the texts it brought back and replaced."""
-        requested = self.events.where(_is("restore")).join(self.articles, "category_id", "left_semi")
-        outcomes, applied = requested.select("seq", "category_id").distinct(), self.changes.where("is_restore")
+        outcomes = self._known_events.where(_is("restore")).select("seq", "category_id").distinct()
+        applied = self.changes.where("is_restore")
         for name, key in {"restored_text": "text_key", "replaced_text": "replaced_key"}.items():
             outcomes = outcomes.join(with_text(applied, self._texts, key, name).select("seq", name), "seq", "left")
         return outcomes.select(
@@ -131,7 +134,8 @@ class EditLog:
 
     def diffs(self) -> DataFrame:
         """A word diff of every non-empty replaced text against the article's published text."""
-        old = with_text(self.changes, self._texts, "replaced_key", "old_text").where(F.col("old_text") != "")
+        changes = spread_over_cores(self.changes)
+        old = with_text(changes, self._texts, "replaced_key", "old_text").where(F.col("old_text") != "")
         compared = old.join(materialize(self.published), "category_id").select(
             "seq", "category_id", word_diff(F.col("old_text"), F.col("published")).alias("diff")
         )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.operators.joins import narrowed
-from ticketloom.sources.scratch import literal_table
+from ticketloom.scratch import literal_table
 
 
 def _one_per_key(

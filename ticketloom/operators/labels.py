@@ -11,7 +11,7 @@ from ticketloom.operators.keyed import count_by, latest_per_key, missing_rows, w
 from ticketloom.operators.ordering import top_per_group
 from ticketloom.operators.snapshots import capture_order
 from ticketloom.operators.taxonomy import in_taxonomy
-from ticketloom.sources.scratch import materialize
+from ticketloom.scratch import materialize
 
 
 def backlog(inquiries: DataFrame, classifications: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from ticketloom.scratch import literal_table, materialize
 from ticketloom.session import shuffle_partitions
-from ticketloom.sources.scratch import literal_table, materialize
 
 Order = Sequence[Column | str]
 

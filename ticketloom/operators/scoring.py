@@ -13,7 +13,7 @@ from ticketloom.functions.scores import band, weighted_mean
 from ticketloom.operators.keyed import count_by, latest_per_key, with_count
 from ticketloom.operators.ordering import rank_by_percentage
 from ticketloom.operators.taxonomy import for_each_scope
-from ticketloom.sources.scratch import materialize
+from ticketloom.scratch import materialize
 
 CELL = ["agent_id", "category_id"]
 CLASS = ["class_id", "class_name"]

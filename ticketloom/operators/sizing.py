@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from ticketloom.session import shuffle_partitions
+
 _MIN_BYTES_PER_TASK = 64 * 1024
 
 
@@ -26,3 +28,12 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
     size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _sql_settings(rows).filesOpenCostInBytes() else rows
+
+
+def spread_before_growth(rows: DataFrame, *key: str) -> DataFrame:
+    """Shuffle rows that are about to grow many times over.
+
+    Left to itself, Spark would merge their partitions by the size that goes in, not the size that comes out.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows) // _MIN_BYTES_PER_TASK)
+    return rows.repartition(min(tasks, shuffle_partitions(rows.sparkSession)), *key)

@@ -7,7 +7,7 @@ from ticketloom import policy
 from ticketloom.functions.text import phrases
 from ticketloom.operators.keyed import count_by
 from ticketloom.operators.scoring import usable_cells
-from ticketloom.sources.scratch import materialize_counted
+from ticketloom.scratch import materialize_counted
 
 # 2**15 buckets make a HyperLogLog sketch of at most 32 KB, with a standard error under 0.6%.
 _BUCKET_BITS = 15

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ticketloom import policy
 from ticketloom.functions.text import humanize
 from ticketloom.operators.keyed import latest_per_key, merge, with_count
-from ticketloom.session import shuffle_partitions
-from ticketloom.sources.scratch import literal_table
+from ticketloom.operators.sizing import spread_before_growth
+from ticketloom.scratch import literal_table
 
 # A taxonomy of up to this many entries is handed to every task as one array.
 INLINE_TAXONOMY_LIMIT = 10_000
@@ -79,9 +79,7 @@ def for_each_scope(rows: DataFrame, scopes: DataFrame, inline_limit: int = INLIN
     The scopes are counted first. A small list is unpacked beside each row, with no join. A larger one
     is cut into hashed blocks that are joined by block number, so no task holds all of it.
     """
-    size = scopes.count()
-    # Spark sizes partitions by the rows that go in, and many more come out.
-    rows = rows.repartition(shuffle_partitions(rows.sparkSession))
+    size, rows = scopes.count(), spread_before_growth(rows)
     if size <= inline_limit:
         packed = scopes.agg(F.collect_list(F.struct(*scopes.columns))).scalar()
         return rows.withColumn("scopes", packed).select(*rows.columns, F.inline("scopes"))

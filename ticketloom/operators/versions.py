@@ -9,7 +9,8 @@ slices of bounded size, which are replayed in parallel. A slice notes every gues
 versions before it. A join then checks those guesses against what the earlier slices produced, and the
 slices that guessed wrong are replayed with the right answers, until no guess is wrong. The first slice
 has nothing to guess, so by induction the result is that of a serial replay. A publish makes a slice
-forget most of its past, so two or three passes usually do, however many slices there are.
+forget most of its past, so two or three passes usually do, however many slices there are. The worst case
+is one unbroken chain of restores, which takes a pass for each slice that it spans.
 
 Only 32-byte text keys take part; the texts stay where they are.
 """
@@ -24,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from ticketloom.operators.keyed import count_by
 from ticketloom.operators.ordering import number_rows
-from ticketloom.sources.scratch import materialize, materialize_counted
+from ticketloom.scratch import materialize, materialize_counted
 
 # Executors get this module's code with the task, so they need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -60,28 +61,31 @@ def _replay_slice(key: tuple, edits: pa.Table, earlier: pa.Table) -> pa.Table:
     category_id, slice_no = (part.as_py() for part in key)
     shown = dict(zip(earlier["version_no"].to_pylist(), earlier["text_key"].to_pylist()))
     start = max(shown, default=slice_no * SLICE_SIZE)
+    origin = {"category_id": category_id, "slice_no": slice_no, "assumed_start": start}
     guesses = {}
 
     def look_back(depth: int) -> bytes | None:
+        """The key of a version before this slice. Only the stored history, as the first slice sees it, is certain."""
         number = start - depth
         text = shown.get(number, b"unknown %d" % number) if number >= 0 else None
         if slice_no > 0 or (number >= 0 and number not in shown):
             guesses[depth] = text
         return text
 
-    texts, rows = [look_back(0)], []
+    texts, changes = [look_back(0)], []
     ordered = edits.sort_by("seq")
     for seq, idx, text in zip(*(ordered[name].to_pylist() for name in ("seq", "idx", "text_key"))):
         is_restore = text is None
         if is_restore:
             place = len(texts) - 2 - idx
             text = texts[place] if place >= 0 else look_back(-place)
-        if text if is_restore else text != texts[-1]:
-            rows.append((seq, is_restore, start + len(texts), text, texts[-1], None))
+        takes_effect = bool(text) if is_restore else text != texts[-1]
+        if takes_effect:
+            change = {"seq": seq, "is_restore": is_restore, "text_key": text, "replaced_key": texts[-1]}
+            changes.append({**origin, **change, "version_no": start + len(texts)})
             texts.append(text)
-    rows.extend((None, None, None, text, None, depth) for depth, text in guesses.items())
-    columns = zip(*((category_id, slice_no, start, *row) for row in rows))
-    return pa.table(list(map(list, columns)), schema=_REPLAYED) if rows else _REPLAYED.empty_table()
+    guessed = [{**origin, "depth": depth, "text_key": text} for depth, text in guesses.items()]
+    return pa.Table.from_pylist(changes + guessed, _REPLAYED)
 
 
 def _replay(edits: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -113,23 +117,8 @@ def _slice_starts(replayed: DataFrame, heads: DataFrame) -> DataFrame:
     return sizes.select(*_SLICE, (F.col("head") + F.coalesce(F.sum("added").over(before), F.lit(0))).alias("start"))
 
 
-def new_versions(history: DataFrame, edits: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame:
-    """The versions that ``edits`` add to ``history``.
-
-    ``history`` has ``category_id, version_no, text_key``, with at least version 0 of every edited article.
-    ``edits`` has distinct rows of ``category_id, seq, idx, text_key``: a publish has a key, which is empty
-    for the empty text, and a restore has none but an ``idx`` of 0 or more. The result has one row per edit
-    that took effect: ``category_id, version_no, seq, is_restore, text_key, replaced_key``.
-    """
-    edits = _cut_into_slices(edits, slice_size)
-    history = history.select("category_id", "version_no", "text_key")
-    heads = history.groupBy("category_id").agg(F.max("version_no").alias("head"))
-    recent = history.join(heads, "category_id").where(F.col("version_no") > F.col("head") - _RECENT_VERSIONS)
-    first_pass = _replay(edits, recent.withColumn("slice_no", F.lit(0).cast("bigint")))
-    replayed, figures = materialize_counted(first_pass, guesses=F.count("depth"))
-    if not figures["guesses"]:
-        return replayed.select(_CHANGE_COLUMNS)
-
+def _settle(replayed: DataFrame, edits: DataFrame, history: DataFrame, heads: DataFrame) -> DataFrame:
+    """Replay the slices that guessed wrong until none has, and return the changes with their true numbers."""
     version = ["category_id", "version_no"]
     while True:
         placed = replayed.join(materialize(_slice_starts(replayed, heads)), _SLICE)
@@ -150,3 +139,20 @@ def new_versions(history: DataFrame, edits: DataFrame, slice_size: int = SLICE_S
         wanted = guesses.join(redo, _SLICE).select(*_SLICE, shown.alias("version_no")).distinct()
         again = _replay(edits.join(redo, _SLICE), wanted.join(versions, version))
         replayed = materialize(replayed.join(redo, _SLICE, "left_anti").unionByName(again))
+
+
+def new_versions(history: DataFrame, edits: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame:
+    """The versions that ``edits`` add to ``history``.
+
+    ``history`` has ``category_id, version_no, text_key``, with at least version 0 of every edited article.
+    ``edits`` has distinct rows of ``category_id, seq, idx, text_key``: a publish has a key, which is empty
+    for the empty text, and a restore has none but an ``idx`` of 0 or more. The result has one row per edit
+    that took effect: ``category_id, version_no, seq, is_restore, text_key, replaced_key``.
+    """
+    edits = _cut_into_slices(edits, slice_size)
+    history = history.select("category_id", "version_no", "text_key")
+    heads = history.groupBy("category_id").agg(F.max("version_no").alias("head"))
+    recent = history.join(heads, "category_id").where(F.col("version_no") > F.col("head") - _RECENT_VERSIONS)
+    first_pass = _replay(edits, recent.withColumn("slice_no", F.lit(0).cast("bigint")))
+    replayed, figures = materialize_counted(first_pass, guesses=F.count("depth"))
+    return _settle(replayed, edits, history, heads) if figures["guesses"] else replayed.select(_CHANGE_COLUMNS)

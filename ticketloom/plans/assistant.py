@@ -1,4 +1,7 @@
-"""Jobs that call a language model. Its answers are stored, so a later run never asks the same question again."""
+"""Jobs that call a language model. Its answers are stored, so a later run never asks the same question again.
+
+Each task makes one call at a time. There is a task per core, unless ``parallel_calls`` sets a rate limit.
+"""
 
 from collections.abc import Callable, Mapping
 from datetime import datetime
@@ -14,7 +17,7 @@ from ticketloom.operators.keyed import missing_rows
 from ticketloom.plans.job import Figures, job
 from ticketloom.plans.labelling import current_backlog, insert_labels
 from ticketloom.plans.publishing import current_queue
-from ticketloom.sources.scratch import materialize, observed
+from ticketloom.scratch import materialize, observed
 from ticketloom.sources.tables import ARTICLES, CATEGORIES, PROMPT_ROUTES, Table
 from ticketloom.sources.warehouse import Warehouse
 
@@ -36,7 +39,7 @@ def _with_answers(
     model: LanguageModel,
     tickets: DataFrame,
     with_prompt: Callable[[DataFrame], DataFrame],
-    parallel_calls: int,
+    parallel_calls: int | None,
 ) -> tuple[DataFrame, int]:
     """Add the model's ``answer`` to each ticket's text, and count the new answers.
 
@@ -49,15 +52,16 @@ def _with_answers(
 
     wanted = keyed.select("question_key", "category_id", F.col("topic_text").alias("message"))
     unasked = missing_rows(wanted.dropna(subset="question_key").distinct(), warehouse[MODEL_ANSWERS], ["question_key"])
+    callers = parallel_calls or warehouse.spark.sparkContext.defaultParallelism
     # Questions under one prompt follow each other, which lets a model server reuse its work on that prompt.
-    questions = unasked.repartition(parallel_calls).sortWithinPartitions("category_id")
+    questions = unasked.repartition(callers).sortWithinPartitions("category_id")
     added = warehouse.append(MODEL_ANSWERS, prompting.ask(model, with_prompt(questions)))
     return salted_join(keyed, warehouse[MODEL_ANSWERS], "question_key", "inquiry_id", "left"), added.count
 
 
 @job
 def classify_with_language_model(
-    warehouse: Warehouse, model: LanguageModel, run_time: datetime, parallel_calls: int = 8
+    warehouse: Warehouse, model: LanguageModel, run_time: datetime, parallel_calls: int | None = None
 ) -> Figures:
     """Ask the model about each unlabelled ticket, and store its answer as the label if that is a category id."""
     instructions = F.lit(prompting.labelling_instructions(warehouse[CATEGORIES]))
@@ -74,7 +78,10 @@ def classify_with_language_model(
 
 @job
 def draft_agent_replies(
-    warehouse: Warehouse, model: LanguageModel, tasks: Mapping[str, str] | None = None, parallel_calls: int = 8
+    warehouse: Warehouse,
+    model: LanguageModel,
+    tasks: Mapping[str, str] | None = None,
+    parallel_calls: int | None = None,
 ) -> Figures:
     """Draft a reply to every classified ticket from its category's article. Drafts are for agents; none is sent.
 

@@ -11,9 +11,9 @@ from ticketloom.operators.labels import classified_tickets
 from ticketloom.operators.ordering import in_file_order
 from ticketloom.operators.profiles import client_profiles
 from ticketloom.plans.job import Figures, job
+from ticketloom.scratch import literal_table, observed
 from ticketloom.session import side_by_side
 from ticketloom.sources.csv_files import MALFORMED, csv_writer, header_line, read_csv, read_numbered_csv
-from ticketloom.sources.scratch import literal_table, observed
 from ticketloom.sources.tables import ARTICLES, CATEGORIES, CLASSIFICATIONS, CLIENT_PROFILES, INQUIRIES, SCORES, Table
 from ticketloom.sources.warehouse import Warehouse
 

@@ -9,9 +9,9 @@ from ticketloom import policy
 from ticketloom.operators import corpus, snapshots
 from ticketloom.operators.labels import backlog
 from ticketloom.plans.job import Figures, job
+from ticketloom.scratch import materialize, materialize_counted, observed
 from ticketloom.session import side_by_side
 from ticketloom.sources.csv_files import MALFORMED, read_csv, read_numbered_csv
-from ticketloom.sources.scratch import materialize, materialize_counted, observed
 from ticketloom.sources.tables import (
     ANSWER_PAIRS,
     ARTICLE_EVENTS,

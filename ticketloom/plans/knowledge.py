@@ -13,9 +13,9 @@ from ticketloom.operators.edit_log import EditLog
 from ticketloom.operators.keyed import missing_rows
 from ticketloom.operators.taxonomy import in_taxonomy
 from ticketloom.plans.job import Figures, job
+from ticketloom.scratch import materialize
 from ticketloom.session import side_by_side
 from ticketloom.sources.json_files import read_json
-from ticketloom.sources.scratch import materialize
 from ticketloom.sources.tables import (
     ARTICLE_EVENTS,
     ARTICLES,

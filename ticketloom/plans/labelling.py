@@ -12,8 +12,8 @@ from ticketloom.operators import labels
 from ticketloom.operators.articles import placeholder_articles
 from ticketloom.operators.taxonomy import class_distribution, default_routes
 from ticketloom.plans.job import Figures, job
+from ticketloom.scratch import literal_table
 from ticketloom.session import side_by_side
-from ticketloom.sources.scratch import literal_table
 from ticketloom.sources.tables import (
     ARTICLES,
     CATEGORIES,

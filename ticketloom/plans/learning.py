@@ -13,7 +13,7 @@ from ticketloom.operators.labels import classified_tickets, with_sole_hint
 from ticketloom.operators.taxonomy import in_taxonomy
 from ticketloom.plans.job import Figures, job
 from ticketloom.plans.labelling import current_backlog
-from ticketloom.sources.scratch import observed
+from ticketloom.scratch import observed
 from ticketloom.sources.tables import CATEGORIES, CLASSIFICATIONS, CORPUS, INQUIRIES, SNAPSHOTS, Table
 from ticketloom.sources.warehouse import Warehouse
 

@@ -1,12 +1,14 @@
 """Jobs that look after the warehouse: its constraints, its files, and the growth of staging."""
 
 from collections.abc import Sequence
+from datetime import date, datetime, time
 
 from pyspark.sql import functions as F
 
+from ticketloom.functions.times import wall_clock
 from ticketloom.operators import constraints, sketches
 from ticketloom.plans.job import Figures, job
-from ticketloom.sources.scratch import observed
+from ticketloom.scratch import observed
 from ticketloom.sources.tables import SNAPSHOTS, WAREHOUSE_TABLES, Table
 from ticketloom.sources.warehouse import Warehouse
 
@@ -36,6 +38,13 @@ def compact_tables(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TAB
 
 
 @job
-def summarize_staging(warehouse: Warehouse) -> Figures:
-    """Store one small summary per capture day, from which distinct counts over any days can be estimated."""
-    return {"days": warehouse.replace(DAILY_SUMMARIES, sketches.daily_summaries(warehouse[SNAPSHOTS])).count}
+def summarize_staging(warehouse: Warehouse, since: date | None = None) -> Figures:
+    """Store one small summary per capture day, from which distinct counts over any days can be estimated.
+
+    With ``since``, earlier days keep the summaries they have and are not read again.
+    """
+    staged = warehouse[SNAPSHOTS]
+    if since is None:
+        return {"days": warehouse.replace(DAILY_SUMMARIES, sketches.daily_summaries(staged)).count}
+    recent = staged.where(F.col("captured_at") >= wall_clock(datetime.combine(since, time.min)))
+    return {"days": warehouse.upsert(DAILY_SUMMARIES, sketches.daily_summaries(recent)).count}

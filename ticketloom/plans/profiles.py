@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from ticketloom.operators import profiles
 from ticketloom.plans.job import Figures, job
-from ticketloom.sources.scratch import materialize
+from ticketloom.scratch import materialize
 from ticketloom.sources.tables import CATEGORIES, CLASSIFICATIONS, CLIENT_PROFILES, INQUIRIES
 from ticketloom.sources.warehouse import Warehouse
 

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from ticketloom.operators import documents
 from ticketloom.operators.copilot import work_queue
 from ticketloom.plans.job import Figures, job
+from ticketloom.scratch import observed
 from ticketloom.session import side_by_side
 from ticketloom.sources.json_files import write_documents
-from ticketloom.sources.scratch import observed
 from ticketloom.sources.tables import (
     ANSWER_PAIRS,
     ARTICLES,

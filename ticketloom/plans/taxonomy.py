@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ticketloom.operators import taxonomy
 from ticketloom.operators.keyed import count_by
 from ticketloom.plans.job import Figures, job
-from ticketloom.sources.scratch import materialize
+from ticketloom.scratch import materialize
 from ticketloom.sources.tables import CATEGORIES, CORPUS, PROMPT_ROUTES, WAREHOUSE_TABLES
 from ticketloom.sources.warehouse import Warehouse
 

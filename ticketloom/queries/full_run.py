@@ -9,7 +9,7 @@ from ticketloom.queries import RUN_TIME
 from ticketloom.queries import shared_sql as sql
 from ticketloom.queries.scoring import cells_sql, standings_sql
 from ticketloom.queries.taxonomy import SEEDED_TAXONOMY_SQL
-from ticketloom.sources.scratch import scratch_path
+from ticketloom.scratch import scratch_path
 from ticketloom.sources.warehouse import Warehouse
 
 

@@ -79,11 +79,11 @@ class CommitFolder:
         fill(path)
         files.create(self.spark, os.path.join(path, _MARKER))
 
-    def write_json(self, value: object) -> None:
-        """Replace the contents with one small JSON value, without starting a Spark job."""
+    def write_json(self, value: dict) -> None:
+        """Replace the contents with one small JSON object, without starting a Spark job."""
         self.write_with(lambda path: files.create(self.spark, os.path.join(path, _JSON_FILE), json.dumps(value)))
 
-    def read_json(self) -> dict | None:
+    def read_json(self) -> dict:
         return json.loads(files.first_line(self.spark, os.path.join(self.newest(), _JSON_FILE)))
 
     def _next_path(self, kind: Kind, token: str | None) -> str:

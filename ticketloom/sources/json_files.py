@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.operators.ordering import in_file_order
-from ticketloom.sources.scratch import observed
+from ticketloom.scratch import observed
 from ticketloom.sources.tables import Table
 from ticketloom.sources.warehouse import Warehouse
 

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.operators.keyed import latest_per_key, missing_rows
+from ticketloom.scratch import observed, scratch_path
 from ticketloom.sources import files
 from ticketloom.sources.commits import CommitFolder, Kind
-from ticketloom.sources.scratch import observed, scratch_path
 from ticketloom.sources.tables import INPUT_TABLES, Table, TableFolder
 
 
@@ -40,14 +41,14 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, root: str, base: TableFolder | None = None) -> Warehouse:
         """Create or reopen a warehouse. It remembers its base, and refuses another, whose ids might clash."""
+        given = {"path": files.qualified(spark, base.path), "only": base.only} if base else {}
         record = CommitFolder(spark, os.path.join(root, "base"))
-        given = base and {"path": files.qualified(spark, base.path), "only": base.only}
         if not record.commits():
             record.write_json(given)
-        known = record.read_json()
-        if given and given["path"] != (known and known["path"]):
+        remembered = record.read_json()
+        if given and given["path"] != remembered.get("path"):
             raise ValueError(f"The warehouse at {root} was not started from {given['path']}.")
-        return cls(spark, root, known and TableFolder(spark, **known))
+        return cls(spark, root, TableFolder(spark, **remembered) if remembered else None)
 
     @classmethod
     def trial(cls, spark: SparkSession, data_dir: str) -> Warehouse:
@@ -67,22 +68,22 @@ class Warehouse:
         if table in INPUT_TABLES and not self.has(table):
             raise FileNotFoundError(f"Neither the warehouse at {self.root} nor its base has {table.name}.")
         live = self.folder("tables", table.name).live()
-        kinds = [commit.kind for commit in live]
-        paths = [commit.path for commit in live]
-        first_upsert = kinds.index("upsert") if "upsert" in kinds else len(live)
-
-        settled = self._scan(table, *paths[:first_upsert])
-        if "replace" not in kinds and self.base and self.base.has(table):
-            settled = self.base[table].unionByName(settled) if first_upsert else self.base[table]
-        if first_upsert == len(live):
-            return settled
-
-        recent = self._scan(table, *paths[first_upsert:])
-        untouched = missing_rows(settled, recent, table.key)
-        if first_upsert < len(live) - 1:
-            recent = recent.withColumn("written_to", F.col("_metadata.file_path"))
-            recent = latest_per_key(recent, table.key, ["written_to"]).drop("written_to")
-        return untouched.unionByName(recent).select(table.columns)
+        plain = [commit.path for commit in takewhile(lambda commit: commit.kind != "upsert", live)]
+        overriding = [commit.path for commit in live[len(plain) :]]
+
+        rows = self._scan(table, *plain)
+        replaced = bool(live) and live[0].kind == "replace"
+        if not replaced and self.base and self.base.has(table):
+            rows = self.base[table].unionByName(rows) if plain else self.base[table]
+        if not overriding:
+            return rows
+
+        newer = self._scan(table, *overriding)
+        untouched = missing_rows(rows, newer, table.key)
+        if len(overriding) > 1:
+            newer = newer.withColumn("written_to", F.col("_metadata.file_path"))
+            newer = latest_per_key(newer, table.key, ["written_to"]).drop("written_to")
+        return untouched.unionByName(newer).select(table.columns)
 
     def last_written(self, table: Table) -> DataFrame:
         """The rows of the table's most recent write; none if there has been no write."""

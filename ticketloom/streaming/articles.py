@@ -9,6 +9,7 @@ from ticketloom.operators.edit_log import imported_versions, published_texts, te
 from ticketloom.operators.keyed import latest_per_key, missing_rows
 from ticketloom.operators.versions import new_versions
 from ticketloom.plans.knowledge import articles_as_imported
+from ticketloom.scratch import materialize
 from ticketloom.sources.tables import Table
 from ticketloom.sources.warehouse import Warehouse
 from ticketloom.streaming.runner import start
@@ -48,11 +49,11 @@ def follow_edit_log(warehouse: Warehouse, events: DataFrame, every: str | None =
         warehouse.append(ARTICLE_STATE, _as_state(imported))
 
     def handle(batch: DataFrame, token: str) -> None:
-        state, history = warehouse[ARTICLE_STATE], warehouse[ARTICLE_VERSIONS]
+        state, history = materialize(warehouse[ARTICLE_STATE]), warehouse[ARTICLE_VERSIONS]
         unseen = batch.join(state.select("category_id", "last_seq"), "category_id").where(
             F.isnull("last_seq") | (F.col("seq") > F.col("last_seq"))
         )
-        changes = new_versions(history, text_edits(state, unseen))
+        changes = new_versions(history, text_edits(unseen))
         texts = published_texts(unseen).unionByName(history.drop("version_no"))
         added = warehouse.append(ARTICLE_VERSIONS, with_text(changes, texts, "text_key", "text"), token)
 
