@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.operators.sizing import fits_broadcast
+from ticketloom.operators.sizing import estimated_bytes, fits_broadcast
 from ticketloom.session import shuffle_partitions
 
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 50_000
 
+# Narrowing reads the smaller side twice, which pays once the other is this many times as large.
+_LOPSIDED = 4
+
 
 def narrowed(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``stored``, for an anti or left join from ``rows``, cut down to their keys if that saves a shuffle.
@@ -19,9 +22,9 @@ def narrowed(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFram
     the whole stored table. A semi join with the batch's keys first makes that a plain scan.
     """
     keys = rows.select(*key)
-    if fits_broadcast(stored) or not fits_broadcast(keys):
+    if fits_broadcast(stored) or estimated_bytes(stored) < _LOPSIDED * estimated_bytes(keys):
         return stored
-    return stored.join(F.broadcast(keys.distinct()), list(key), "left_semi")
+    return stored.join(F.broadcast(keys.distinct()), list(key), "left_semi") if fits_broadcast(keys) else stored
 
 
 def touched_by(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:

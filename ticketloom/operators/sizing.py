@@ -7,7 +7,8 @@ from ticketloom.session import shuffle_partitions
 _MIN_BYTES_PER_TASK = 64 * 1024
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans its own joins by. It follows from file sizes, and errs upwards after a join."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
@@ -17,7 +18,7 @@ def _sql_settings(rows: DataFrame):
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within the session's size limit for a broadcast."""
-    return _estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:
@@ -25,7 +26,7 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
 
     A larger input is left as it is, so this never adds a large shuffle.
     """
-    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _sql_settings(rows).filesOpenCostInBytes() else rows
 
@@ -35,5 +36,5 @@ def spread_before_growth(rows: DataFrame, *key: str) -> DataFrame:
 
     Left to itself, Spark would merge their partitions by the size that goes in, not the size that comes out.
     """
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, _estimated_bytes(rows) // _MIN_BYTES_PER_TASK)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, estimated_bytes(rows) // _MIN_BYTES_PER_TASK)
     return rows.repartition(min(tasks, shuffle_partitions(rows.sparkSession)), *key)

@@ -1,10 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import os
+
 from pyspark.sql import SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
