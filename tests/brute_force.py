@@ -1,8 +1,10 @@
 """Slow, obvious versions of what the library computes cleverly, for small inputs."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from functools import cache
 from xml.sax.saxutils import escape
 
+import numpy as np
 import regex
 
 
@@ -15,25 +17,27 @@ def phrases(text: str) -> set[str]:
     return {f"{a} {b}" for a, b in zip(terms, terms[1:]) if min(len(a), len(b)) >= 4}
 
 
+@cache
 def table_diff(old_text: str, new_text: str) -> tuple[int, int, int, str]:
-    """The diff from a complete table of best moves. Tokens are stacked, so a count says how many are left."""
+    """The diff from a complete table. Tokens are stacked, so the stacks' heights index the table."""
     old, new = (regex.findall(r"\p{White_Space}+|\P{White_Space}+", text)[::-1] for text in (old_text, new_text))
-    best = {(0, 0): (0, "")}
-    for olds in range(len(old) + 1):
-        for news in range(len(new) + 1):
-            moves = [(best[olds - 1, news][0], "del")] if olds else []
-            moves += [(best[olds, news - 1][0], "ins")] if news else []
-            if olds and news and old[olds - 1] == new[news - 1]:
-                moves = [(best[olds - 1, news - 1][0] + 1, "keep")]
-            best[olds, news] = max(moves, key=lambda move: move[0], default=(0, ""))
-
-    made, markup = [], ""
-    while move := best[len(old), len(new)][1]:
-        stacks = {"keep": (old, new), "del": (old,), "ins": (new,)}[move]
-        token = escape([stack.pop() for stack in stacks][0])
-        markup += token if move == "keep" else f"<{move}>{token}</{move}>"
-        made.append(move)
-    return made.count("keep"), made.count("del"), made.count("ins"), markup
+    common = np.zeros((len(old) + 1, len(new) + 1), dtype=int)
+    for height, token in enumerate(old):
+        matched = common[height, :-1] + [token == other for other in new]
+        common[height + 1, 1:] = np.maximum.accumulate(np.maximum(common[height, 1:], matched))
+
+    moves = []
+    while old or new:
+        if old[-1:] == new[-1:]:
+            moves.append(("", old.pop()))
+            new.pop()
+        elif not new or (old and common[len(old) - 1, len(new)] >= common[len(old), len(new) - 1]):
+            moves.append(("del", old.pop()))
+        else:
+            moves.append(("ins", new.pop()))
+    counts = Counter(tag for tag, _ in moves)
+    markup = "".join(f"<{tag}>{escape(token)}</{tag}>" if tag else escape(token) for tag, token in moves)
+    return counts[""], counts["del"], counts["ins"], markup
 
 
 def serial_changes(bodies: dict[str, str], events: list[tuple]) -> dict[str, list[tuple[int, str, str]]]:

@@ -20,7 +20,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = get_spark("local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = get_spark("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

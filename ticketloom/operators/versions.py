@@ -16,6 +16,7 @@ Only 32-byte text keys take part; the texts stay where they are.
 """
 
 import sys
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -56,12 +57,19 @@ _REPLAYED = pa.schema(
 _CHANGE_COLUMNS = ["category_id", "version_no", "seq", "is_restore", "text_key", "replaced_key"]
 
 
+def _replayed_rows(constants: dict, **columns: Sequence) -> pa.Table:
+    """A table of the given columns, with ``constants`` repeated on every row and nulls in the rest."""
+    for field in _REPLAYED:
+        filler = pa.scalar(constants.get(field.name), field.type)
+        columns.setdefault(field.name, pa.repeat(filler, len(columns["text_key"])))
+    return pa.table(columns, _REPLAYED)
+
+
 def _replay_slice(key: tuple, edits: pa.Table, earlier: pa.Table) -> pa.Table:
     """Replay one slice. ``earlier`` holds some versions before it; the newest of them is where it starts."""
     category_id, slice_no = (part.as_py() for part in key)
     shown = dict(zip(earlier["version_no"].to_pylist(), earlier["text_key"].to_pylist()))
     start = max(shown, default=slice_no * SLICE_SIZE)
-    origin = {"category_id": category_id, "slice_no": slice_no, "assumed_start": start}
     guesses = {}
 
     def look_back(depth: int) -> bytes | None:
@@ -72,20 +80,30 @@ def _replay_slice(key: tuple, edits: pa.Table, earlier: pa.Table) -> pa.Table:
             guesses[depth] = text
         return text
 
-    texts, changes = [look_back(0)], []
     ordered = edits.sort_by("seq")
-    for seq, idx, text in zip(*(ordered[name].to_pylist() for name in ("seq", "idx", "text_key"))):
-        is_restore = text is None
-        if is_restore:
+    texts, took_effect = [look_back(0)], []
+    for idx, published in zip(ordered["idx"].to_pylist(), ordered["text_key"].to_numpy()):
+        if published is None:
             place = len(texts) - 2 - idx
             text = texts[place] if place >= 0 else look_back(-place)
-        takes_effect = bool(text) if is_restore else text != texts[-1]
-        if takes_effect:
-            change = {"seq": seq, "is_restore": is_restore, "text_key": text, "replaced_key": texts[-1]}
-            changes.append({**origin, **change, "version_no": start + len(texts)})
+            took_effect.append(bool(text))
+        else:
+            text = published
+            took_effect.append(text != texts[-1])
+        if took_effect[-1]:
             texts.append(text)
-    guessed = [{**origin, "depth": depth, "text_key": text} for depth, text in guesses.items()]
-    return pa.Table.from_pylist(changes + guessed, _REPLAYED)
+
+    applied = ordered.filter(pa.array(took_effect, pa.bool_()))
+    origin = {"category_id": category_id, "slice_no": slice_no, "assumed_start": start}
+    changes = _replayed_rows(
+        origin,
+        seq=applied["seq"],
+        is_restore=applied["text_key"].is_null(),
+        version_no=range(start + 1, start + len(texts)),
+        text_key=texts[1:],
+        replaced_key=texts[:-1],
+    )
+    return pa.concat_tables([changes, _replayed_rows(origin, depth=list(guesses), text_key=list(guesses.values()))])
 
 
 def _replay(edits: DataFrame, earlier: DataFrame) -> DataFrame:

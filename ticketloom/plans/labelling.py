@@ -57,9 +57,11 @@ def add_promoted_categories(warehouse: Warehouse, rules: Sequence[policy.Promoti
     }
     categories = literal_table(warehouse.spark, described.values(), CATEGORIES.schema)
     added = warehouse.insert_missing(CATEGORIES, categories)
-    warehouse.insert_missing(PROMPT_ROUTES, default_routes(categories))
-    warehouse.insert_missing(
-        ARTICLES, placeholder_articles(categories, run_time, policy.PROMOTED_BODY, policy.PROMOTION_AUTHOR)
+    placeholders = placeholder_articles(categories, run_time, policy.PROMOTED_BODY, policy.PROMOTION_AUTHOR)
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.insert_missing(PROMPT_ROUTES, default_routes(categories)),
+        lambda: warehouse.insert_missing(ARTICLES, placeholders),
     )
     return added.count
 
