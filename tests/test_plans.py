@@ -6,6 +6,7 @@ import pytest
 
 from tests.helpers import plan_of, settings
 from ticketloom.operators.profiles import profiles_of
+from ticketloom.plans.publishing import current_queue
 from ticketloom.queries import audits, criteria, knowledge, labelling, profiles, scoring
 from ticketloom.sources.tables import CATEGORIES, CLASSIFICATIONS, INQUIRIES
 
@@ -54,6 +55,11 @@ def test_alert_thresholds_reach_the_scan(spark, awkward_dir):
     assert "GreaterThanOrEqual(n,15), LessThan(accuracy_pct,60" in plan
 
 
+def test_the_queue_never_shuffles_tickets_by_category(spark, warehouse):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10000"}):
+        assert "hashpartitioning(category_id" not in plan_of(current_queue(warehouse))
+
+
 def test_tickets_are_never_shuffled_by_client_before_they_are_counted(warehouse):
     tickets = warehouse[INQUIRIES]
     clients = tickets.select("client_name").distinct()

@@ -10,6 +10,7 @@ from ticketloom.operators.articles import article_state
 from ticketloom.operators.labels import classified_tickets
 from ticketloom.operators.sizing import spread_over_cores
 from ticketloom.operators.taxonomy import default_prompt_key
+from ticketloom.scratch import materialize
 
 
 def work_queue(
@@ -30,7 +31,8 @@ def work_queue(
             F.col("title").alias("article_title"),
         )
     )
-    queue = classified_tickets(inquiries, classifications).join(destinations, "category_id")
+    # Spark takes any join result for large, and would shuffle the tickets by category to meet this one.
+    queue = classified_tickets(inquiries, classifications).join(materialize(destinations), "category_id")
     return queue.select("inquiry_id", "agent_id", *destinations.columns, "topic_text")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ticketloom import policy
 from ticketloom.functions.scores import band, weighted_mean
-from ticketloom.operators.keyed import count_by, latest_per_key, with_count
+from ticketloom.operators.keyed import count_by, latest_per_key
 from ticketloom.operators.ordering import rank_by_percentage
 from ticketloom.operators.taxonomy import for_each_scope
 from ticketloom.scratch import materialize
@@ -145,4 +145,4 @@ def rostered_cells(scores: DataFrame, roster: DataFrame) -> DataFrame:
 def agents_for_category(roster: DataFrame, scores: DataFrame) -> DataFrame:
     """The current agents who have a cell in each category, however thin, and how many they are."""
     cells = rostered_cells(scores, roster).select("category_id", "agent_id", "name", "n")
-    return with_count(cells, cells, "category_id", "category_agents")
+    return cells.join(materialize(count_by(cells, "category_id", "category_agents")), "category_id")

@@ -76,8 +76,10 @@ def import_curated_articles(warehouse: Warehouse, path: str, run_time: datetime)
 
 def articles_as_imported(warehouse: Warehouse) -> DataFrame:
     """The articles with the bodies that the edit log starts from, even after it has been written back."""
+    if not warehouse.has(IMPORTED_BODIES):
+        return warehouse[ARTICLES]
     stored = warehouse[ARTICLES].join(warehouse[IMPORTED_BODIES], "category_id", "left")
-    return stored.withColumn("body", F.coalesce("imported_body", "body")).drop("imported_body")
+    return materialize(stored.withColumn("body", F.coalesce("imported_body", "body")).drop("imported_body"))
 
 
 @job
