@@ -57,9 +57,8 @@ FRAGMENTS = [
 ]
 GAPS = [" ", "  ", "\t", "\r\n", "\u00a0", "\u2003", ". "]
 PERCENTS = [None, *map(Decimal, "0.0 0.1 44.9 53.0 54.9 55.0 59.9 60.0 70.2 70.3 79.9 80.0 100.0".split())]
-ACTIONS = 4 * ["publish", "restore"] + [
-    *("save_draft", "discard", "confirm_general", "confirm_legal", "toggle_reference", "save_block", "PUBLISH")
-]
+ACTIONS = 4 * ["publish", "restore"]
+ACTIONS += ["save_draft", "discard", "confirm_general", "confirm_legal", "toggle_reference", "save_block", "PUBLISH"]
 
 
 def awkward_tables(seed: int) -> dict[Table, list[tuple]]:

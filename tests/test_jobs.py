@@ -64,6 +64,10 @@ def test_a_second_run_changes_nothing(warehouse, now, job, takes_time, changed):
     assert written_tables(warehouse) == set(changed)
 
 
+def test_a_new_warehouse_has_nothing_to_load(warehouse_of):
+    assert intake.load_inquiries(warehouse_of({})) == {"snapshots": 0, "tickets": 0, "inserted": 0}
+
+
 def test_snapshots_become_tickets_and_labels_once(warehouse_of, now):
     def at(hour):
         return now.replace(hour=hour)

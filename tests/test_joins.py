@@ -10,6 +10,7 @@ from ticketloom.operators.joins import salted_join, touched_by
 from ticketloom.operators.keyed import missing_rows
 from ticketloom.operators.sizing import spread_over_cores
 from ticketloom.plans.intake import load_inquiries
+from ticketloom.scratch import materialize
 from ticketloom.sources.tables import INQUIRIES, SNAPSHOTS
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -46,9 +47,11 @@ def test_the_range_of_touched_values_reaches_the_scan(warehouse):
     assert re.search(r"DataFilters: \[[^]]*>= (Reused)?Subquery", plan_of(touched))
 
 
-def test_a_small_batch_loads_into_a_large_table(spark, warehouse, now):
-    known = warehouse[INQUIRIES].first().inquiry_id
-    rows = [(number, ticket, "client", "text", None, None, now) for number, ticket in enumerate([known, "new", "new"])]
-    batch = frame(spark, SNAPSHOTS, rows)
-    with settings(spark, {BROADCAST_LIMIT: "500"}):
-        assert load_inquiries(warehouse, batch) == {"snapshots": 3, "tickets": 2, "inserted": 1}
+@pytest.mark.parametrize("limit", ["500", "-1"])
+@pytest.mark.parametrize(("known", "new"), [(1, 2), (1, 0), (0, 1), (0, 0)])
+def test_a_small_batch_loads_into_a_large_table(spark, warehouse, now, limit, known, new):
+    tickets = [warehouse[INQUIRIES].first().inquiry_id] * known + ["new"] * new
+    rows = [(number, ticket, "client", "text", None, None, now) for number, ticket in enumerate(tickets)]
+    with settings(spark, {BROADCAST_LIMIT: limit}):
+        figures = load_inquiries(warehouse, materialize(frame(spark, SNAPSHOTS, rows).coalesce(1)))
+    assert figures == {"snapshots": len(rows), "tickets": len(set(tickets)), "inserted": min(new, 1)}

@@ -68,6 +68,20 @@ def test_suggestions_follow_hints_and_abstain_on_the_long_tail(spark, sample_dir
     assert tuples(discovery.label_backlog_with_model(spark, sample_dir)) == suggested
 
 
+def test_suggestions_ignore_odd_corpus_rows_and_abstain_on_odd_texts(warehouse_of, now):
+    records = [("lost parcel", "ship"), ("refund me", "pay"), (None, "pay"), ("refund me", "gone"), ("lost", None)] * 3
+    texts = {"a": "My PARCEL\nis lost", "b": "refund", "c": "refund", "d": "", "e": "请问 🙂", "f": "refund parcel"}
+    warehouse = warehouse_of(
+        {
+            CATEGORIES: [(name, "x", "X", name, True) for name in ("ship", "pay")],
+            CORPUS: [(number, text, None, intent) for number, (text, intent) in enumerate(records)],
+            INQUIRIES: [(ticket, "client", text, None, now) for ticket, text in texts.items()],
+        }
+    )
+    assert learning.suggest_backlog_labels(warehouse)["unlabelled_share"] == 0.5
+    assert [row[2] for row in tuples(warehouse[learning.LABEL_SUGGESTIONS])] == ["ship", "pay", "pay", None, None, None]
+
+
 def test_nothing_is_suggested_from_an_empty_corpus(warehouse_of, now):
     warehouse = warehouse_of({CORPUS: [], INQUIRIES: [("i1", "client", "lost parcel", None, now)]})
     learning.suggest_backlog_labels(warehouse)

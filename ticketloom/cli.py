@@ -16,7 +16,7 @@ from ticketloom import plans, queries
 from ticketloom.learning.language_models import ChatEndpoint
 from ticketloom.plans.full_run import build_warehouse
 from ticketloom.plans.intake import RECEIVABLE
-from ticketloom.plans.job import is_job, logger
+from ticketloom.plans.job import logger
 from ticketloom.plans.scoring import register_views
 from ticketloom.session import get_spark
 from ticketloom.sources import tables
@@ -46,10 +46,8 @@ def _public_functions(package: ModuleType) -> Iterator[tuple[str, Callable]]:
                 yield name, function
 
 
-JOBS = {name: function for name, function in _public_functions(plans) if is_job(function)}
-QUERIES = {
-    name: function for name, function in _public_functions(queries) if "data_dir" in function.__annotations__
-}
+JOBS = {name: function for name, function in _public_functions(plans) if hasattr(function, "is_job")}
+QUERIES = {name: function for name, function in _public_functions(queries) if "data_dir" in function.__annotations__}
 
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:

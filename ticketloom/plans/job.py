@@ -13,7 +13,7 @@ logger = logging.getLogger("ticketloom")
 
 
 def job(run: Callable[_Arguments, Figures]) -> Callable[_Arguments, Figures]:
-    """Log a job's name, duration and figures when it ends."""
+    """Mark a function as a job for the command line, and log its name, duration and figures when it ends."""
 
     @functools.wraps(run)
     def logged(*args: _Arguments.args, **kwargs: _Arguments.kwargs) -> Figures:
@@ -22,9 +22,5 @@ def job(run: Callable[_Arguments, Figures]) -> Callable[_Arguments, Figures]:
         logger.info("%s took %.1f s: %s", run.__name__, time.monotonic() - started, figures)
         return figures
 
+    logged.is_job = True
     return logged
-
-
-def is_job(function: Callable) -> bool:
-    """Whether a function of this package was declared with :func:`job`."""
-    return hasattr(function, "__wrapped__")
