@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
     # As on a cluster, a failed task is tried again.
     session = get_spark("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
-    return session
+    yield session
+    session.stop()
 
 
 @pytest.fixture(scope="session")
