@@ -28,12 +28,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found[index].getPath().toString() for index in range(len(found)))
 
 
-def create(spark: SparkSession, path: str, text: str = "") -> None:
+def create(spark: SparkSession, path: str, content: str | bytes = "") -> None:
     """Write a small new file. Fails if it exists."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 
