@@ -67,6 +67,10 @@ def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def rows_as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def from_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of a list column without nulls."""
     return np.asarray(pc.list_flatten(lists)), bounds_of(np.asarray(pc.list_value_length(lists)))

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketloom.llm.arrays import as_lists, mixed, owners, slices_by_weight, sums
+from ticketloom.llm.arrays import mixed, owners, rows_as_lists, slices_by_weight, sums
 from ticketloom.llm.rows import training_sample
 from ticketloom.llm.words import WordCache, code_points, split_words
 from ticketloom.llm.workers import kept_by_worker, map_batches, over_texts, text_slices
@@ -127,8 +127,7 @@ class LanguageModel:
         return np.clip(totals[:, :-2] / (totals[:, -2:-1] + _PRIOR_NGRAMS), -1, 1), totals[:, -1] > 0
 
     def _bits(self, texts: pa.Array) -> pa.Array:
-        margins, _ = self._margins(texts)
-        return as_lists(np.sign(margins).ravel(), np.arange(len(texts) + 1) * margins.shape[1])
+        return rows_as_lists(np.sign(self._margins(texts)[0]))
 
     def _identify(self, texts: pa.Array, min_gap: float) -> pa.Array:
         margins, has_letter = self._margins(texts)

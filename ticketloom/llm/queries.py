@@ -2,18 +2,25 @@
 
 The folder holds ``documents``, ``labels``, ``embeddings`` and ``pages`` as ``NAME.parquet``. Files that a query
 writes go to the shared checkpoint folder. Tokenizers are read from ``TOKENIZER_DIR`` unless a folder is given.
+Where SQL can state a result, a ``*_SQL`` constant for DuckDB follows the query, and the tests compare the two.
 """
 
 import os
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ticketloom.llm.jaccard import near_duplicate_classes
 from ticketloom.llm.language import fit_languages
+from ticketloom.llm.maxscore import quantized, top_inner_products
 from ticketloom.llm.mixing import Mixture, weights_in_turn
 from ticketloom.llm.pieces import PieceModel
+from ticketloom.llm.pivots import near_duplicate_vectors
 from ticketloom.llm.sharding import document_bytes, write_shards
 from ticketloom.llm.token_files import read_document_spans, write_token_files
+from ticketloom.llm.toxicity import TOXIC_FROM, fit_toxicity
+from ticketloom.llm.warc import read_warc, resolve_revisits, write_warc
 from ticketloom.operators.sizing import spread_over_cores
 from ticketloom.scratch import scratch_path
 
@@ -49,6 +56,11 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "found.*").withColumnRenamed("lang", "lang_pred")
 
 
+def deduplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link vectors of the same label with a cosine of at least 0.93, and keep one of each linked group."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def encode_sentence_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of both and the source bytes that the pieces cover."""
     model = PieceModel.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
@@ -77,6 +89,83 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.withColumn("shard_bytes", F.sum("bytes").over(Window.partitionBy("shard")))
 
 
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard similarity of at least 0.75."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+DOCUMENT_COMPONENTS_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^ \t-\r]+'
+    ) AS words
+    FROM documents),
+sets AS (
+    SELECT doc_id, list_distinct([
+        array_to_string(words[n : n + 4], ' ') FOR n IN generate_series(1, greatest(len(words) - 4, sign(len(words))))
+    ]) AS shingles, len(shingles) AS n_shingles
+    FROM worded),
+held AS (SELECT doc_id, n_shingles, unnest(shingles) AS shingle FROM sets),
+links AS (
+    SELECT one.doc_id AS a, other.doc_id AS b FROM held one JOIN held other USING (shingle)
+    GROUP BY a, b, one.n_shingles, other.n_shingles
+    HAVING 100 * count(*) >= 75 * (one.n_shingles + other.n_shingles - count(*))),
+reached AS (SELECT doc_id, doc_id AS other FROM sets UNION SELECT doc_id, b FROM reached JOIN links ON other = a)
+SELECT doc_id, n_shingles, min(other) AS component_id FROM sets JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity with a model that has not seen the labels of a third of them."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    model = fit_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    scored = _texts(documents).select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives, with revisits for equal payloads, and read every record back."""
+    folder = scratch_path(spark, "archives")
+    write_warc(spread_over_cores(read_table(spark, data_dir, "pages")), folder, datetime.now(UTC))
+    records = resolve_revisits(read_warc(spark, folder))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, max(page_id) OVER (PARTITION BY coalesce(html, '')) AS response_id
+    FROM pages)
+SELECT page_id, strlen(payload) AS payload_bytes,
+    array_to_string([
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+            (('0x' || substr(hex, n // 8 * 10 + 1, 10))::BIGINT >> (35 - n % 8 * 5)) % 32 + 1
+        ] FOR n IN range(32)
+    ], '') AS payload_digest,
+    if(page_id = response_id, 'response', 'revisit') AS record_type, nullif(response_id, page_id) AS refers_to
+FROM (SELECT *, sha1(payload) AS hex FROM payloads)
+"""
+
+
+def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, the five others with the highest quantized inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), scale=256).alias("terms"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+TOP_INNER_PRODUCTS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS terms FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)),
+scores AS (
+    SELECT asking.vec_id AS query_id, other.vec_id,
+        coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(asking.terms, other.terms)]), 0)::BIGINT AS score
+    FROM vectors asking JOIN vectors other ON asking.vec_id <> other.vec_id WHERE asking.vec_id % 50 = 0)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix of 150% of all words, with sources weighing 3, 1 and 2 in turn and no text used over twice."""
     plan = TRAINING_MIXTURE.plan(spread_over_cores(read_table(spark, data_dir, "documents")))

@@ -26,6 +26,11 @@ def row_fingerprint(row: Column) -> Column:
     return fingerprint(F.to_json(row, _MICROSECONDS))
 
 
+def all_finite(vector: Column) -> Column:
+    """Whether the vector is there, and none of its components is null, infinite or not a number."""
+    return F.coalesce(F.forall(vector, lambda x: F.abs(x.cast("double")) < float("inf")), F.lit(False))
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """At most ``max_examples`` distinct pairs of ``text`` and ``label``, with the labels taking turns.
 

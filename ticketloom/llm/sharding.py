@@ -37,7 +37,8 @@ def _addressed(rows: DataFrame, key: str, size: Column) -> DataFrame:
 
 
 def _totals() -> list[Column]:
-    return [F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows"), F.min("low").alias("low"), F.max("high").alias("high")]
+    merged = {"bytes": F.sum, "rows": F.sum, "low": F.min, "high": F.max}
+    return [total(name).alias(name) for name, total in merged.items()]
 
 
 def _split(loads: DataFrame, first: int, last: int, max_bytes: int) -> DataFrame:
@@ -52,8 +53,8 @@ def _split(loads: DataFrame, first: int, last: int, max_bytes: int) -> DataFrame
     siblings = Window.partitionBy("depth", F.shiftright("prefix", 1))
     parent_is_final = is_final(*(total.over(siblings) for total in (F.sum("bytes"), F.min("low"), F.max("high"))))
     reached = buckets.withColumn("reached", (F.col("depth") == first) | ~parent_is_final).where("reached")
-    final = is_final(F.col("bytes"), F.col("low"), F.col("high"))
-    return reached.where(final | (F.col("depth") == last)).select("depth", "prefix", "bytes", "rows", final.alias("final"))
+    judged = reached.withColumn("final", is_final(F.col("bytes"), F.col("low"), F.col("high")))
+    return judged.where(F.col("final") | (F.col("depth") == last)).select("depth", "prefix", "bytes", "rows", "final")
 
 
 def _buckets(addressed: DataFrame, max_bytes: int) -> tuple[DataFrame, int, bool]:

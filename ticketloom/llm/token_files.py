@@ -7,7 +7,7 @@ Documents follow each other in ascending id order and run on from one sequence t
 - ``document_end``: true at the last id of each document,
 - ``doc_ids``: the documents that end in the sequence.
 
-The table ``_index`` beside the files lists them with their place in the whole run of ids. It is written last,
+The table ``index`` beside the files lists them with their place in the whole run of ids. It is written last,
 so a folder without it is unfinished.
 """
 
@@ -159,7 +159,7 @@ def write_token_files(
         written = sorted(map_batches(ordered, write, _INDEX.removesuffix(", start long")).collect())
     starts = accumulate((file.tokens for file in written), initial=0)
     index = literal_table(spark, [(*file, start) for file, start in zip(written, starts)], _INDEX)
-    index.coalesce(1).write.parquet(f"{folder}/_index/files")
+    index.coalesce(1).write.parquet(f"{folder}/index")
 
 
 class TokenFile:
@@ -194,7 +194,7 @@ def _documents_in(path: str, start: int) -> Iterator[pa.RecordBatch]:
 
 def read_token_index(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``file`` with its numbers of ``documents``, ``sequences`` and ``tokens``, and the ids before it."""
-    return spark.read.schema(_INDEX).parquet(f"{folder}/_index/files")
+    return spark.read.schema(_INDEX).parquet(f"{folder}/index")
 
 
 def read_document_spans(spark: SparkSession, folder: str) -> DataFrame:
