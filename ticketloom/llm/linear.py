@@ -36,17 +36,15 @@ def _minimise(loss: Loss, rows: np.ndarray, prior: np.ndarray, max_steps: int =
     return weights
 
 
-def fit_support_vectors(rows: np.ndarray, labels: np.ndarray, costs: np.ndarray) -> tuple[np.ndarray, float]:
-    """The weights and bias of a support vector machine with squared hinge loss. A row of zeros tends to label 0."""
+def fit_support_vectors(rows: np.ndarray, labels: np.ndarray, costs: np.ndarray, bias: float) -> np.ndarray:
+    """The weights of a support vector machine with squared hinge loss and the given bias."""
     signs = 2.0 * labels - 1
 
     def squared_hinge(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        short = np.maximum(1 - signs * margins, 0)
+        short = np.maximum(1 - signs * (margins + bias), 0)
         return costs * short**2, -2 * costs * signs * short, 2 * costs * (short > 0)
 
-    with_bias = np.column_stack([rows, np.ones(len(rows))])
-    fitted = _minimise(squared_hinge, with_bias, np.append(np.zeros(rows.shape[1]), -1))
-    return fitted[:-1], float(fitted[-1])
+    return _minimise(squared_hinge, rows.astype(float), np.zeros(rows.shape[1]))
 
 
 def fit_logistic(rows: np.ndarray, labels: np.ndarray, prior: Sequence[float]) -> np.ndarray:

@@ -39,6 +39,8 @@ _LONG_RUN = re.compile(r"\S{64}(?=\S)", re.ASCII)
 _SPELLED_OUT = re.compile(r"(?<!\S)(?:[^\W\d_] ){3,}[^\W\d_](?!\w)")
 _NEEDS_RESPACING = r"\S{65}|(?:^|\s)\S \S \S \S"
 
+# The margin of a sentence with no word like any landmark. It is not learned, so unfamiliar text is always clean.
+_CLEAN = -1.0
 _WORST_SENTENCES = 3
 _SENTENCES_AT_ONCE = 512
 # Before calibration, one sentence with a margin of 0 gives a score of 0.5, and with a margin of 1 about 0.98.
@@ -78,11 +80,10 @@ def _sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight per landmark and a bias give a sentence's margin. ``calibration`` turns margins into a score."""
+    """A weight per landmark gives a sentence's margin, and ``calibration`` turns margins into a score."""
 
     landmarks: Landmarks
     weights: np.ndarray
-    bias: float = -1.0
     calibration: tuple[float, ...] = _PLAIN_CALIBRATION
     key: str = field(default_factory=lambda: uuid.uuid4().hex)
 
@@ -92,7 +93,7 @@ class ToxicityModel:
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Per text: 1, how far its worst sentence is from being clean, and the same for the next few together."""
-        beyond_clean = np.clip(self.worst_sentences(texts)[1] + 1, 0, 3)
+        beyond_clean = np.clip(self.worst_sentences(texts)[1] - _CLEAN, 0, 3)
         return np.column_stack([np.ones(len(texts)), beyond_clean[:, 0], beyond_clean[:, 1:].sum(1)])
 
     def worst_sentences(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -102,7 +103,7 @@ class ToxicityModel:
         order, ranks = np.append(np.lexsort((-margins, owners(text_bounds))), -1), np.arange(_WORST_SENTENCES)
         worst = order[np.where(ranks < np.diff(text_bounds)[:, None], text_bounds[:-1, None] + ranks, -1)]
         sentences = as_lists(words, bounds).take(pa.array(worst.ravel(), mask=worst.ravel() < 0))
-        return sentences, np.append(margins + self.bias, -1)[worst]
+        return sentences, np.append(margins, 0)[worst] + _CLEAN
 
     def _word_margins(self, words: pa.Array) -> pa.Array:
         folded = _folded(words).dictionary_encode()
@@ -179,17 +180,20 @@ def _with_slip(word: str) -> str:
     return word and word[:place] + chr(ord("a") + seed % 26) + word[place:]
 
 
-def _features(sentences: pa.Array, landmarks: Landmarks, slipped: bool) -> pa.Array:
-    words = _folded(sentences.flatten()).dictionary_encode()
-    spelled = pa.array(map(_with_slip, words.dictionary.to_pylist()), pa.string()) if slipped else words.dictionary
-    of_words = landmarks.project(spelled, landmarks.whitening.astype(np.float32))[words.indices.to_numpy()]
+def _features(sentences: pa.Array, model: ToxicityModel, slipped: bool) -> pa.Array:
+    encoded, landmarks = _folded(sentences.flatten()).dictionary_encode(), model.landmarks
+    words = encoded.dictionary
+    if slipped:
+        offending = landmarks.project(words, model.weights) > 0.5
+        words = pc.if_else(offending, pa.array(map(_with_slip, words.to_pylist()), words.type), words)
+    of_words = landmarks.project(words, landmarks.whitening.astype(np.float32))[encoded.indices.to_numpy()]
     return rows_as_lists(sums(of_words, bounds_of(sentences.value_lengths().to_numpy())))
 
 
 def _labelled_sentences(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
     """The Nyström features of each clean text's worst sentence, and of those sentences of toxic texts that seem so.
 
-    The worst sentence of a toxic text is given once more with slips in its words, at a lower weight.
+    The worst sentence of a toxic text is given once more with slips in its offending words, at a lower weight.
     """
     is_worst = np.arange(_WORST_SENTENCES) == 0
     for batch in batches:
@@ -200,15 +204,15 @@ def _labelled_sentences(batches: Iterator[pa.RecordBatch], model: ToxicityModel)
             for label, weight, chosen in [(0, 1.0, ~in_toxic & is_worst), (1, 1.0, toxic), (1, 0.3, toxic & is_worst)]:
                 picked = sentences.filter(chosen.ravel()).drop_null()
                 for start in range(0, len(picked), _SENTENCES_AT_ONCE):
-                    features = _features(picked[start : start + _SENTENCES_AT_ONCE], model.landmarks, weight < 1)
+                    features = _features(picked[start : start + _SENTENCES_AT_ONCE], model, slipped=weight < 1)
                     constants = {"label": [label] * len(features), "weight": [weight] * len(features)}
                     yield pa.record_batch({**constants, "features": features})
 
 
 def _refitted(landmarks: Landmarks, sentences: pa.Table, cost: float) -> ToxicityModel:
     rows = as_matrix(sentences["features"], landmarks.whitening.shape[1])
-    weights, bias = fit_support_vectors(rows, sentences["label"].to_numpy(), cost * sentences["weight"].to_numpy())
-    return ToxicityModel(landmarks, landmarks.whitening @ weights, bias)
+    weights = fit_support_vectors(rows, sentences["label"].to_numpy(), cost * sentences["weight"].to_numpy(), _CLEAN)
+    return ToxicityModel(landmarks, landmarks.whitening @ weights)
 
 
 def fit_toxicity(

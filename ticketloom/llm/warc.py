@@ -162,5 +162,6 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     records = materialize(records.drop("payload"))
     responses = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to_record"))
     originals = responses.agg(F.max("page_id").alias("refers_to"))
-    revisits = salted_join(records.where("refers_to_record IS NOT NULL"), originals, "refers_to_record", "offset", "left")
-    return records.where("refers_to_record IS NULL").unionByName(revisits, allowMissingColumns=True)
+    refers = F.col("refers_to_record").isNotNull()
+    revisits = salted_join(records.where(refers), originals, "refers_to_record", "offset", "left")
+    return records.where(~refers).unionByName(revisits, allowMissingColumns=True)
