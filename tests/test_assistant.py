@@ -6,14 +6,14 @@ from unittest import mock
 
 import pytest
 
-from tests.helpers import duck, tuples
+from tests.helpers import duck, frame, stopping_at, tuples
 from ticketloom.learning import prompting
 from ticketloom.learning.language_models import ChatEndpoint
 from ticketloom.plans import assistant
 from ticketloom.queries import assistant as queries
 from ticketloom.queries.publishing import COPILOT_QUEUE_SQL
 from ticketloom.scratch import literal_table
-from ticketloom.sources.tables import ARTICLES, CATEGORIES, CLASSIFICATIONS, INQUIRIES
+from ticketloom.sources.tables import ARTICLES, CATEGORIES, CLASSIFICATIONS, INQUIRIES, PROMPT_ROUTES, PROMPT_TEMPLATES
 
 
 def model(answer, model_name="scripted"):
@@ -24,6 +24,15 @@ def model(answer, model_name="scripted"):
     return Scripted()
 
 
+def chooser(category, model_name="scripted"):
+    """A model that always picks the class ``x``."""
+    return model(lambda task, message: "x" if "one class" in task else category(task, message), model_name)
+
+
+def answered(questions, failed=0):
+    return {"asked": questions + failed, "answered": questions, "failed": failed}
+
+
 def categories(*names):
     return [(name, "x", "X", name.title(), True) for name in names]
 
@@ -37,35 +46,75 @@ def test_only_category_ids_become_labels_and_nothing_is_asked_twice(warehouse_of
             CLASSIFICATIONS: [("done", "ship", now)],
         }
     )
-    echo = model(lambda instructions, message: f" {message}\n" if "pay: Pay (X)\nship: " in instructions else "")
-    assert assistant.classify_with_language_model(warehouse, echo, now) == {"asked": 4, "labelled": 2}
-    fickle = model(lambda *_: "pay")
-    assert assistant.classify_with_language_model(warehouse, fickle, now) == {"asked": 0, "labelled": 0}
-    newer = model(lambda *_: "pay", "newer")
-    assert assistant.classify_with_language_model(warehouse, newer, now) == {"asked": 3, "labelled": 3}
+    echo = chooser(lambda instructions, message: f" {message}\n" if "pay: Pay\nship: " in instructions else "")
+    assert assistant.classify_with_language_model(warehouse, echo, now) == answered(8) | {"labelled": 2}
+    fickle = chooser(lambda *_: "pay")
+    assert assistant.classify_with_language_model(warehouse, fickle, now) == answered(0) | {"labelled": 0}
+    newer = chooser(lambda *_: "pay", "newer")
+    assert assistant.classify_with_language_model(warehouse, newer, now) == answered(6) | {"labelled": 3}
     labels = dict(tuples(warehouse[CLASSIFICATIONS].drop("classified_at")))
     assert labels == {"done": "ship", "a": "ship", "b": "ship", "c": "pay", "d": "pay", "e": "pay"}
 
 
+def test_a_large_taxonomy_is_offered_class_by_class(warehouse_of, now):
+    taxonomy = [(f"c{n}", f"k{n % 60}", "Class", f"Topic {n}", True) for n in range(6000)]
+    texts = {"a": "k59 c5999", "b": "k0 c0", "other class": "k1 c0", "no class": "none c0"}
+    warehouse = warehouse_of(
+        {CATEGORIES: taxonomy, INQUIRIES: [(ticket, "client", text, None, now) for ticket, text in texts.items()]}
+    )
+    brief = model(lambda task, message: message.split()["one category" in task] if task.count("\n") < 110 else None)
+    assert assistant.classify_with_language_model(warehouse, brief, now) == answered(7) | {"labelled": 2}
+    assert tuples(warehouse[CLASSIFICATIONS]) == [("a", "c5999", now), ("b", "c0", now)]
+
+
+def test_failures_are_counted_and_neither_they_nor_a_stop_lose_answers(warehouse_of, now):
+    tickets = [(f"{n:02}", "client", f"text {n}", None, now) for n in range(12)]
+    warehouse = warehouse_of({CATEGORIES: categories("ship"), INQUIRIES: tickets})
+    garbled = chooser(lambda _, message: {}["choices"] if message == "text 0" else "ship")
+    with stopping_at(assistant.MODEL_ANSWERS.name, write=2):
+        assistant.classify_with_language_model(warehouse, garbled, now, questions_per_write=6)
+    kept = warehouse[assistant.MODEL_ANSWERS].count()
+    assert 0 < kept < 12
+
+    assert assistant.classify_with_language_model(warehouse, garbled, now) == answered(23 - kept, 1) | {"labelled": 11}
+    assert tuples(warehouse[assistant.MODEL_ANSWERS].select("failure").dropna()) == [("KeyError('choices')",)]
+    assert tuples(warehouse.report("model_labels"))[0] == ("00", None, "model_failed", "scripted")
+    mended = chooser(lambda *_: "ship")
+    assert assistant.classify_with_language_model(warehouse, mended, now) == answered(1) | {"labelled": 1}
+
+
+def test_template_slots_are_filled_once(spark, now):
+    templates = {"both": "$1 {ticket} {x} {article} {ticket}", "blank": " ", "missing": None}
+    articles = frame(spark, ARTICLES, [(name, name, r"Say {ticket} \1", now, "seed") for name in templates])
+    worded = frame(spark, PROMPT_TEMPLATES, [(f"draft_{name}", template) for name, template in templates.items()])
+    article = "\n---\nSay {ticket} \\1\n---\n"
+    assert dict(tuples(prompting.drafting_prompts(articles, PROMPT_ROUTES.empty(spark), worded))) == {
+        "both": ("$1 ", f" {{x}} {article} ", ""),
+        "blank": (prompting.DRAFTING_TASK + article,),
+        "missing": (prompting.DRAFTING_TASK + article,),
+    }
+
+
 def test_drafts_come_only_from_sound_articles(warehouse_of, now):
     bodies = {"sound": "Wait two days.", "pending": "(pending content)", "leaky": "As in case #1234."}
-    tickets = [("sound", "hello"), ("sound", "{{Name}}"), ("sound", "")]
+    tickets = [("sound", "hello"), ("sound", "{{Name}}"), ("sound", ""), ("sound", "fail")]
     tickets += [(label, "hello") for label in ("pending", "leaky", "bare", None)]
     warehouse = warehouse_of(
         {
             CATEGORIES: categories(*bodies, "bare"),
             ARTICLES: [(name, name, body, now, "seed") for name, body in bodies.items()],
+            PROMPT_TEMPLATES: [("draft_sound", "Be brief.")],
             INQUIRIES: [(str(n), "client", text, "a", now) for n, (_, text) in enumerate(tickets)],
             CLASSIFICATIONS: [(str(n), label, now) for n, (label, _) in enumerate(tickets) if label],
         }
     )
-    echo = model(lambda instructions, message: message and f"{instructions} {message}")
-    figures = assistant.draft_agent_replies(warehouse, echo, tasks={"draft_sound": "Be brief."})
-    assert figures == {"tickets": 6, "asked": 3, "drafted": 1}
-    assert [row[4:] for row in tuples(warehouse[assistant.REPLY_DRAFTS])] == [
-        (True, "for_review", "Be brief.\n---\nWait two days. hello"),
+    echo = model(lambda instructions, message: None if message == "fail" else message and instructions + message)
+    assert assistant.draft_agent_replies(warehouse, echo) == answered(3, failed=1) | {"tickets": 7, "drafted": 1}
+    assert [row[4:7] for row in tuples(warehouse[assistant.REPLY_DRAFTS])] == [
+        (True, "for_review", "Be brief.\n---\nWait two days.\n---\nhello"),
         (True, "draft_leaks", None),
         (True, "no_answer", None),
+        (True, "model_failed", None),
         (True, "article_pending", None),
         (True, "article_leaks", None),
         (True, "article_missing", None),
@@ -87,15 +136,17 @@ def test_failed_calls_are_retried_and_then_left_for_the_next_run(spark):
         return "answered"
 
     answers = prompting.ask(model(flaky), _questions(spark, "023"), attempts=3, first_wait=0)
-    assert tuples(answers) == [(b"0", "answered"), (b"2", "answered")]
+    assert tuples(answers) == [(b"0", "answered", None), (b"2", "answered", None), (b"3", None, "TimeoutError()")]
 
 
-def test_a_model_that_is_down_fails_the_job(spark):
+def test_a_model_that_is_down_fails_the_job(warehouse_of, now):
     def down(*_):
-        raise ConnectionRefusedError
+        raise RuntimeError("out of credit")
 
-    with pytest.raises(Exception, match="ConnectionRefusedError"):
-        prompting.ask(model(down), _questions(spark, map(str, range(30))), first_wait=0).collect()
+    tickets = [(str(n), "client", f"text {n}", None, now) for n in range(30)]
+    warehouse = warehouse_of({CATEGORIES: categories("ship"), INQUIRIES: tickets})
+    with pytest.raises(assistant.ModelIsDown, match="out of credit"):
+        assistant.classify_with_language_model(warehouse, model(down), now, parallel_calls=1)
 
 
 def test_chat_endpoint_request_and_reply():
@@ -112,7 +163,7 @@ def test_chat_endpoint_request_and_reply():
 def test_offline_labels_mostly_agree_with_hints(spark, sample_dir):
     hinted = "SELECT inquiry_id, category_id FROM raw_inquiry_snapshots JOIN categories ON category_hint = category_id"
     hints = set(duck(sample_dir).sql(hinted).fetchall())
-    labels = tuples(queries.classify_with_language_model(spark, sample_dir).dropna().drop("classified_at"))
+    labels = tuples(queries.classify_with_language_model(spark, sample_dir).dropna().drop("outcome", "model"))
     comparable = [label for label in labels if label[0] in dict(hints)]
     assert len(hints.intersection(comparable)) >= 0.8 * len(comparable) > 30
 

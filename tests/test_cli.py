@@ -4,7 +4,8 @@ import shutil
 
 import pytest
 
-from ticketloom.cli import main
+from ticketloom.cli import JOBS, main
+from ticketloom.plans.reports import REPORTS
 
 
 def test_list_describes_jobs_streams_and_queries(capsys):
@@ -25,11 +26,46 @@ def test_jobs_streams_and_sql_share_a_warehouse(spark, awkward_dir, tmp_path, ca
     assert spark.read.parquet(str(tmp_path / "count")).first().n == figures["snapshots"] > figures["appended"] > 0
 
 
-def test_an_input_is_received_once_per_path(spark, awkward_dir, tmp_path, capsys):
-    path = os.path.join(awkward_dir, "judgments.parquet")
-    for expected in (spark.read.parquet(path).count(), 0):
-        main(["job", "receive_input", "--table", "judgments", "--path", path, "--warehouse", str(tmp_path)])
-        assert json.loads(capsys.readouterr().out) == {"received": expected}
+def test_each_file_of_an_input_is_received_once(spark, awkward_dir, tmp_path, capsys):
+    path, inbox = os.path.join(awkward_dir, "judgments.parquet"), tmp_path / "inbox"
+    inbox.mkdir()
+    for name in ("first", "second"):
+        shutil.copy(path, inbox / f"{name}.parquet")
+        for expected in (spark.read.parquet(path).count(), 0):
+            main(["job", "receive_input", "--table", "judgments", "--path", str(inbox), "--warehouse", str(tmp_path)])
+            assert json.loads(capsys.readouterr().out) == {"received": expected}
+
+
+def test_any_parameter_of_a_job_can_be_set(spark, awkward_dir, tmp_path, capsys):
+    def run(*arguments):
+        main(["job", *arguments, "--input", awkward_dir, "--warehouse", str(tmp_path / "warehouse")])
+        return json.loads(capsys.readouterr().out)
+
+    assert run("summarize_staging", "--set", "since", "2026-08-01") == {"days": 1}
+    assert run("compact_tables", "--set", "tables", "daily_summaries", "--set", "max_writes", "0")["compacted"] == 1
+    (tmp_path / "new.json").write_text('{"category_id": "unused", "title": "T", "body": "B", "source": "internal"}')
+    assert run("import_curated_articles", "--set", "curated", str(tmp_path / "new.json"))["changed"] == 1
+    with pytest.raises(SystemExit, match="no parameter until"):
+        run("summarize_staging", "--set", "until", "2026-08-01")
+
+
+def test_a_model_gets_its_header_from_the_environment(spark, tmp_path, monkeypatch, capsys):
+    def show(model, parallel_calls: int | None = None):
+        return {**model.headers, "calls": parallel_calls}
+
+    # The address and the key are made up for the test.
+    monkeypatch.setenv("MODEL_KEY", "Bearer made-up")
+    monkeypatch.setitem(JOBS, "show", show)
+    model = ["--model", "https://models.example/", "small", "--model-header", "Authorization", "MODEL_KEY"]
+    main(["job", "show", *model, "--set", "parallel_calls", "3", "--warehouse", str(tmp_path)])
+    assert json.loads(capsys.readouterr().out) == {"Authorization": "Bearer made-up", "calls": 3}
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_a_report_runs_on_a_warehouse_and_changes_no_table(spark, awkward_dir, tmp_path, name, capsys):
+    main(["report", name, "--input", awkward_dir, "--warehouse", str(tmp_path)])
+    assert "+--" in capsys.readouterr().out
+    assert (tmp_path / "reports" / name).is_dir() and not (tmp_path / "tables").exists()
 
 
 def test_a_query_shows_its_rows(spark, awkward_dir, capsys):

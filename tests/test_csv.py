@@ -26,11 +26,12 @@ def inbox(tmp_path):
     return tmp_path / "in box"
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_corpus_lands_character_for_character_in_file_order(warehouse, inbox, line_end):
+@pytest.mark.parametrize("line_ends", [["\n"], ["\r\n"], ["\r\n", "\n"]])
+def test_corpus_lands_character_for_character_in_file_order(warehouse, inbox, line_ends):
     records = [(field, "x" * 30_000, str(number), field) for number, field in enumerate(FIELDS)]
     records += [("", "", "", ""), tuple(CORPUS_HEADER.split(","))]
-    for name, part in {"c.csv": records[9:], "b.csv": [], "a.csv": records[:2], "aa.csv": records[2:9]}.items():
+    parts = {"c[1].csv": records[9:], "b.csv": [], "a.csv": records[:2], "aa.csv": records[2:9]}
+    for (name, part), line_end in zip(parts.items(), line_ends * 4):
         with open(inbox / name, "w", newline="", encoding="utf-8") as file:
             csv.writer(file, lineterminator=line_end).writerows([CORPUS_HEADER.split(","), *part])
     assert intake.land_corpus_csv(warehouse, str(inbox)) == {"records": len(records), "malformed": 0}

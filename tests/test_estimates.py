@@ -60,10 +60,10 @@ def test_frequent_phrases_are_all_found_and_closely_counted(spark, data_dir):
         assert abs(estimate - counts[phrase]) <= 0.005 * total <= counts[phrase]
 
 
-@pytest.mark.parametrize("counters", [100, 24_000])
-def test_rare_phrases_do_not_crowd_out_frequent_ones(spark, counters):
-    texts = [f"first{n} second{n} third{n}" if n % 100 else "late delivery" for n in range(30_000)]
-    ((phrase, estimate, total),) = tuples(sketches.frequent_phrases(_tickets(spark, texts), counters=counters))
+@pytest.mark.parametrize("length", [3, 40])
+def test_rare_phrases_do_not_crowd_out_frequent_ones(spark, length):
+    texts = [" ".join(f"word{n}x{k}" for k in range(length)) if n % 100 else "late delivery" for n in range(30_000)]
+    ((phrase, estimate, total),) = tuples(sketches.frequent_phrases(_tickets(spark, texts)))
     assert (phrase, estimate, total) == ("late delivery", pytest.approx(300, abs=75), 30_000)
 
 

@@ -2,13 +2,26 @@
 
 import json
 from collections import Counter
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, duck, stopping_at, tuples
-from ticketloom.plans import full_run, intake, knowledge, labelling, monitoring, profiles, publishing, scoring, taxonomy
+from tests.helpers import bag, duck, frame, stopping_at, tuples, write_tables
+from ticketloom.plans import (
+    exports,
+    full_run,
+    intake,
+    knowledge,
+    labelling,
+    monitoring,
+    profiles,
+    publishing,
+    scoring,
+    taxonomy,
+)
+from ticketloom.plans.knowledge import CURATED_ARTICLES
 from ticketloom.queries.intake import append_snapshot_batch
 from ticketloom.sources.tables import (
     ARTICLE_EVENTS,
@@ -25,6 +38,7 @@ from ticketloom.sources.tables import (
     SCORES,
     SNAPSHOTS,
     WAREHOUSE_TABLES,
+    TableFolder,
 )
 from ticketloom.sources.warehouse import Warehouse
 
@@ -199,18 +213,70 @@ def test_the_edit_log_is_always_replayed_from_the_imported_body(warehouse_of, no
     assert tuples(warehouse[ARTICLES].select("title", "body")) == [("Title", "B")]
 
 
-def test_curated_articles_are_imported_all_or_not_at_all(warehouse, tmp_path, now):
-    def run(*ids):
-        articles = [{"category_id": name, "title": "Title", "body": "Text", "source": "external"} for name in ids]
-        (tmp_path / "curated.json").write_text("\n".join(map(json.dumps, articles)))
-        return knowledge.import_curated_articles(warehouse, str(tmp_path / "curated.json"), now)
+def test_unfit_curated_articles_are_set_aside_and_a_second_import_changes_nothing(warehouse, now):
+    def run(*articles, at=now):
+        return knowledge.import_curated_articles(warehouse, frame(warehouse.spark, CURATED_ARTICLES, articles), at)
 
-    for ids, rule in {("unused", "gone"): "category_exists", ("unused", "unused"): "primary_key"}.items():
-        with pytest.raises(ValueError, match=rule):
-            run(*ids)
+    fit = [("unused", "Title", "Text", "external", "A rule"), ("track_order", "Title", "Text", "internal")]
+    with pytest.raises(ValueError, match="primary_key"):
+        run(*fit, fit[0])
     assert not written_tables(warehouse)
-    assert run("unused", "track_order") == {"imported": 2, "not_covered": 6}
-    assert warehouse[ARTICLES].where("body = 'Text' AND source = 'external'").count() == 2
+
+    unfit = [("gone", "T", "Text", "external"), ("café_voucher", "T", "", None), ("cancel_order", "T", "Text", "Law")]
+    figures = {"external": 1, "internal": 1, "not_covered": 6, "changed": 2, "refused": 3}
+    assert run(*fit, *unfit) == figures
+    refused = tuples(warehouse.report("refused_articles").select("outcome"))
+    assert refused == [("bad_source",), ("no_body",), ("unknown_category",)]
+    imported = bag(warehouse[ARTICLES])
+    assert {row[0] for row in imported if row[2] == "Text"} == {"unused", "track_order"}
+    assert run(*fit, *unfit, at=now.replace(day=2)) == figures | {"changed": 0}
+    assert bag(warehouse[ARTICLES]) == imported and written_tables(warehouse) == {ARTICLES}
+
+
+def test_each_delivered_file_is_staged_once_even_if_more_arrive_after_a_stop(warehouse_of, tmp_path, now):
+    def deliver(name, count):
+        rows = [(name, "client", "text")] * count + [(None, "client", "text")]
+        write_tables(tmp_path / "in box", {replace(INCOMING_TICKETS, name=name): rows})
+        return str(tmp_path / "in box")
+
+    warehouse = warehouse_of({})
+    with stopping_at(QUARANTINE.name):
+        intake.stage_new_files(warehouse, deliver("monday", 2), now)
+    figures = intake.stage_new_files(warehouse, deliver("tuesday [late]", 20), now)
+    assert figures == {"appended": 20, "quarantined": 2, "snapshots": 22, "tickets": 2}
+    assert intake.stage_new_files(warehouse, str(tmp_path / "in box"), now) == {"appended": 0, "quarantined": 0}
+
+
+def test_exports_never_use_outdated_profiles_or_joins(warehouse):
+    labelling.join_tickets_to_labels(warehouse)
+    stored = profiles.refresh_client_profiles(warehouse)["profiles"]
+    intake.load_inquiries(warehouse)
+    clients = warehouse[INQUIRIES].select("client_name").distinct().count()
+    assert exports.write_export(warehouse, exports.PROFILES_EXPORT)["rows"] == clients >= stored
+    exported = exports.read_export(warehouse, exports.PROFILES_EXPORT)
+    assert exported.agg(F.sum("total_inquiries")).first()[0] == warehouse[INQUIRIES].count()
+
+
+def test_a_stopped_update_keeps_the_old_export_and_then_finishes(spark, awkward_dir, tmp_path, now):
+    def update():
+        return full_run.update_warehouse(spark, warehouse.base.location(INCOMING_TICKETS), warehouse.root, now)
+
+    def current():
+        return json.loads(Path(warehouse.root, exports.CURRENT_EXPORTS).read_text())
+
+    warehouse = Warehouse.open(spark, str(tmp_path / "kept"), TableFolder(spark, awkward_dir))
+    exports.export_warehouse(warehouse)
+    old, stored = current(), contents(warehouse, [SNAPSHOTS, INQUIRIES, CLASSIFICATIONS, ARTICLES])
+    for folder, finished in [(SNAPSHOTS.name, True), ("example_tickets", False)]:
+        with stopping_at(folder, finished=finished):
+            update()
+        assert current() == old
+    assert update()["export_warehouse"] == {name: export["records"] for name, export in current().items()}
+    assert all(export["path"] != old[name]["path"] for name, export in current().items())
+    after = contents(warehouse, [SNAPSHOTS, INQUIRIES, CLASSIFICATIONS, ARTICLES])
+    assert all(stored[name] < after[name] for name in stored)
+    staged = (after[SNAPSHOTS.name] - stored[SNAPSHOTS.name]).total()
+    assert staged + warehouse[QUARANTINE].count() == warehouse[INCOMING_TICKETS].count()
 
 
 def test_breaches_name_their_keys(warehouse_of, now):
@@ -271,6 +337,10 @@ def test_a_build_that_keeps_stopping_ends_like_an_unbroken_one(spark, awkward_di
     assert build("unbroken") == figures
     assert spark.sql("SELECT * FROM overall_score_rollup").count() == figures["store_overall_rollup"]["agents"]
 
+    with pytest.raises(FileExistsError, match="in use"):
+        full_run.build_warehouse(spark, awkward_dir, str(tmp_path / "resumed"), now.replace(day=2))
+    assert tables("resumed") == tables("unbroken")
+
 
 def test_a_build_refuses_to_start_without_its_inputs(spark, tmp_path, now):
     with pytest.raises(FileNotFoundError, match="corpus"):

@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.helpers import duck, frame, tuples
+from tests.helpers import duck, frame, settings, tuples
 from ticketloom.learning.classifier import predict, train_classifier
-from ticketloom.learning.themes import cluster_tickets
+from ticketloom.learning.themes import cluster_tickets, with_features
 from ticketloom.plans import learning
 from ticketloom.plans.labelling import current_backlog
 from ticketloom.queries import discovery
@@ -17,7 +17,7 @@ from ticketloom.queries import shared_sql as sql
 from ticketloom.sources.tables import CATEGORIES, CLASSIFICATIONS, CORPUS, INQUIRIES, Table, TableFolder
 from ticketloom.sources.warehouse import Warehouse
 
-EXAMPLES = Table("examples", "topic_text string, category_id string")
+EXAMPLES = Table("examples", "topic_text string, category_id string, inquiry_id int")
 
 
 def test_classifier_is_accurate_on_later_tickets(spark, sample_dir):
@@ -49,10 +49,18 @@ def test_later_labels_never_reach_the_model(warehouse_of, now):
 @pytest.mark.parametrize("examples", [[("", "only")], [("same", "only"), ("same", "only")]])
 def test_classifier_with_nothing_to_tell_apart(spark, examples):
     model = train_classifier(frame(spark, EXAMPLES, examples), "topic_text")
-    predicted = predict(model, frame(spark, EXAMPLES, [("same",), (None,)]))
+    predicted = predict(model, frame(spark, EXAMPLES, [("same", None, 1), (None, None, 2)]))
     assert tuples(predicted.select("predicted_category_id", "confidence")) == [("only", 1.0)] * 2
 
 
+def test_classifier_keeps_every_word_of_a_large_vocabulary(spark):
+    rows = [(f"hello word{n // 2}", f"c{n // 2 % 127}", n) for n in range(100_000)]
+    examples = frame(spark, EXAMPLES, rows)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        predicted = predict(train_classifier(examples, "topic_text"), examples)
+        assert predicted.where("predicted_category_id = category_id").count() == len(rows)
+
+
 def test_suggestions_follow_hints_and_abstain_on_the_long_tail(spark, sample_dir):
     warehouse = Warehouse.trial(spark, sample_dir)
     figures = learning.suggest_backlog_labels(warehouse)
@@ -114,6 +122,11 @@ def test_themes_hold_similar_tickets_and_are_named_by_their_words(spark, data_di
     assert overlap[np.equal.outer(themes, themes) & others].mean() >= 2 * overlap[others].mean()
 
 
+def test_every_recurring_word_is_a_feature_of_the_themes(spark):
+    featured = with_features(spark.range(60_000).selectExpr("array('word' || id % 30000) AS terms"))
+    assert all(row.features.values.max() > 1 for row in featured.select("features").collect())
+
+
 def test_themes_do_not_depend_on_how_the_backlog_is_split(spark, awkward_dir):
     waiting = current_backlog(TableFolder(spark, awkward_dir))
     scattered = waiting.repartition(5).sortWithinPartitions(F.desc("inquiry_id"))

@@ -1,14 +1,23 @@
 """The physical plans have the shape that large tables need, even when nothing is small enough to broadcast."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from tests.helpers import plan_of, settings
+from ticketloom.operators.edit_log import compare_pairs, published_texts
+from ticketloom.operators.joins import in_range_of
 from ticketloom.operators.profiles import profiles_of
+from ticketloom.plans.exports import EXAMPLES_EXPORT
+from ticketloom.plans.intake import load_inquiries
+from ticketloom.plans.labelling import classify_new_inquiries, join_tickets_to_labels
+from ticketloom.plans.profiles import refresh_client_profiles
 from ticketloom.plans.publishing import current_queue
+from ticketloom.plans.scoring import score_agents_by_category
 from ticketloom.queries import audits, criteria, knowledge, labelling, profiles, scoring
-from ticketloom.sources.tables import CATEGORIES, CLASSIFICATIONS, INQUIRIES
+from ticketloom.sources.tables import ARTICLE_EVENTS, CATEGORIES, CLASSIFICATIONS, INQUIRIES
+from ticketloom.sources.warehouse import Warehouse
 
 
 @pytest.fixture(autouse=True)
@@ -66,3 +75,38 @@ def test_tickets_are_never_shuffled_by_client_before_they_are_counted(warehouse)
     plan = plan_of(profiles_of(clients, tickets, warehouse[CLASSIFICATIONS], warehouse[CATEGORIES]))
     shuffled = re.findall(r"hashpartitioning\(client_name.*\n(.*)", plan)
     assert shuffled and all("Aggregate" in step for step in shuffled)
+
+
+def _written_plan(job, warehouse, *arguments):
+    """The plan of the rows that a job writes to its table."""
+    with mock.patch.object(Warehouse, "_write", autospec=True, side_effect=Warehouse._write) as write:
+        job(warehouse, *arguments)
+    return plan_of(write.call_args.args[2])
+
+
+def test_loading_reads_text_only_from_the_first_new_snapshot_on(warehouse):
+    scans = [line for line in _written_plan(load_inquiries, warehouse).splitlines() if "FileScan" in line]
+    (with_text,) = [scan for scan in scans if "topic_text" in scan]
+    assert "GreaterThanOrEqual(snapshot_id" in with_text
+
+
+def test_hints_are_reduced_only_after_the_join_to_the_backlog(warehouse, now):
+    plan = _written_plan(classify_new_inquiries, warehouse, now)
+    assert plan.rindex("partial_max(struct(preference") < plan.index("Join [inquiry_id")
+
+
+def test_scores_profiles_and_exports_share_one_join_of_tickets_and_labels(warehouse):
+    join_tickets_to_labels(warehouse)
+    plans = [_written_plan(job, warehouse) for job in (score_agents_by_category, refresh_client_profiles)]
+    assert not any("classifications" in plan for plan in [*plans, plan_of(EXAMPLES_EXPORT.source(warehouse))])
+
+
+def test_a_batchs_range_of_ids_reaches_the_scan(warehouse):
+    near = in_range_of(warehouse[INQUIRIES].limit(3), "inquiry_id")
+    assert "LessThanOrEqual(inquiry_id" in plan_of(warehouse[CLASSIFICATIONS].where(near))
+
+
+def test_diffs_are_dealt_by_their_pair_of_texts(warehouse):
+    texts = published_texts(warehouse[ARTICLE_EVENTS])
+    pairs = texts.selectExpr("struct(text_key AS replaced_key, text_key AS current_key) AS pair")
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(compare_pairs(pairs, texts))) == ["pair"]

@@ -23,6 +23,7 @@ from ticketloom.queries import (
 
 STATEMENTS = {
     full_run.warehouse_full_run: full_run.FULL_RUN_SCORES_SQL,
+    full_run.report_on_built_warehouse: full_run.BUILT_WAREHOUSE_REPORTS_SQL,
     taxonomy.seed_taxonomy: taxonomy.SEEDED_TAXONOMY_SQL,
     taxonomy.upsert_taxonomy: taxonomy.MERGED_TAXONOMY_SQL,
     taxonomy.route_category_prompts: taxonomy.PROMPT_ROUTES_SQL,
@@ -73,6 +74,8 @@ STATEMENTS = {
     edit_log.article_review_state: edit_log.REVIEW_STATE_SQL,
     edit_log.article_readiness: edit_log.READINESS_SQL,
     edit_log.resolve_shared_blocks: edit_log.SHARED_BLOCKS_SQL,
+    edit_log.publish_article_documents: edit_log.ARTICLE_DOCUMENTS_SQL,
+    edit_log.ticket_article_versions: edit_log.VERSIONS_IN_FORCE_SQL,
     exports.export_warehouse: exports.EXPORT_MANIFEST_SQL,
     exports.export_articles_csv: exports.ARTICLES_EXPORT_SQL,
     exports.export_classification_csv: exports.CLASSIFICATION_EXPORT_SQL,

@@ -1,7 +1,9 @@
 """Each stream is stopped in the middle of its second batch, restarted, and must end where the batch logic does."""
 
 import os
+import shutil
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +13,7 @@ from tests.brute_force import serial_changes
 from tests.helpers import arrow_rows, assert_matches_sql, bag, stopping_at, tuples
 from ticketloom.operators.labels import with_every_rule
 from ticketloom.operators.snapshots import intake_fault, split_delivery
+from ticketloom.plans.monitoring import reset_stream
 from ticketloom.queries import shared_sql as sql
 from ticketloom.queries.labelling import PROMOTED_TICKETS_SQL, PROMOTION_SUMMARY_SQL
 from ticketloom.queries.profiles import CLIENT_PROFILES_SQL
@@ -26,6 +29,7 @@ from ticketloom.sources.tables import (
     SCORES,
     SNAPSHOTS,
 )
+from ticketloom.sources.warehouse import Warehouse
 from ticketloom.streaming import articles, monitors, tickets
 from ticketloom.streaming.runner import arrivals
 
@@ -67,6 +71,20 @@ def test_intake_loses_and_doubles_nothing(warehouse, deliver, now):
     assert max(bag(warehouse[SNAPSHOTS].select("snapshot_id")).values()) == 1
 
 
+def test_a_new_checkpoint_fails_loudly_and_then_stores_its_rows(warehouse, deliver, tmp_path, now):
+    row = ("new", "client", "text", None, None, now)
+    tickets.check_arriving_tickets(warehouse, deliver(INCOMING_TICKETS, [[row]])).awaitTermination()
+    restored = Warehouse(warehouse.spark, str(tmp_path / "restored"))
+    shutil.copytree(os.path.join(warehouse.root, "tables"), os.path.join(restored.root, "tables"))
+    later = deliver(replace(INCOMING_TICKETS, name="later"), [[row] * 50])
+    with pytest.raises(Exception, match="CheckpointMismatch"):
+        tickets.check_arriving_tickets(restored, later).awaitTermination()
+    assert restored[SNAPSHOTS].count() == 1
+    reset_stream(restored, "ticket_intake")
+    tickets.check_arriving_tickets(restored, later).awaitTermination()
+    assert restored[SNAPSHOTS].count() == 51
+
+
 def test_tickets_and_labels_come_from_the_first_batch_that_has_them(warehouse, deliver, now):
     stream = deliver(SNAPSHOTS)
     run_with_a_stop(lambda: tickets.load_and_classify(warehouse, stream, clock=lambda: now), CLASSIFICATIONS)

@@ -10,8 +10,11 @@ from tests.helpers import frame, stopping_at, tuples
 from ticketloom.operators.keyed import merge
 from ticketloom.plans.monitoring import compact_tables
 from ticketloom.scratch import scratch_path
-from ticketloom.sources.tables import Table, TableFolder
+from ticketloom.sources import files
+from ticketloom.sources.tables import QUARANTINE, Table, TableFolder
 from ticketloom.sources.warehouse import Warehouse
+from ticketloom.streaming.articles import ARTICLE_VERSIONS
+from ticketloom.streaming.monitors import TICKET_HOURS
 
 NOTES = Table("notes", "id int, title string, body string", key=("id",), required=("title",))
 
@@ -48,15 +51,52 @@ def test_stored_rows_win_an_insert_and_lose_an_upsert(warehouse, notes):
     assert tuples(warehouse.base[NOTES]) == [(1, "base", "text")]
 
 
-def test_upserts_are_compacted_and_nothing_is_deleted(warehouse, notes):
-    warehouse = replace(warehouse, upserts_between_compactions=2)
+def test_upserts_are_merged_without_rewriting_the_table_and_nothing_is_deleted(warehouse, notes):
+    warehouse = replace(warehouse, writes_per_merge=2)
     for title in "abc":
         warehouse.upsert(NOTES, notes((2, title)))
-    assert [commit.kind for commit in warehouse.folder("tables", "notes").live()] == ["replace", "upsert"]
+    merged, _ = warehouse.folder("tables", "notes").live()
+    assert tuples(warehouse.spark.read.parquet(merged.path)) == [(2, "b", None)]
     assert tuples(warehouse[NOTES]) == [(1, "base", "text"), (2, "c", None)]
     assert [os.path.isdir(path.removeprefix("file:")) for path in warehouse.superseded()] == [True, True]
 
 
+def test_merges_of_merges_keep_every_row_and_token(warehouse, notes):
+    warehouse, expected = replace(warehouse, writes_per_merge=2), {1: (1, "base", "text")}
+    for step, number in enumerate([2, 3, 2, 4, 1, 5, 6, 3, 7, 7]):
+        write = warehouse.upsert if number in expected else warehouse.append
+        expected[number] = (number, str(step), None)
+        write(NOTES, notes(expected[number]), token=str(step))
+    assert warehouse.append(NOTES, notes((9, "again")), token="0").count == 0
+    assert tuples(warehouse[NOTES]) == sorted(expected.values())
+    assert len(warehouse.folder("tables", "notes").live()) == 3
+
+
+def test_a_write_lists_no_more_commits_after_a_long_history(warehouse, notes):
+    def commits_listed(token):
+        listed, matching = [], files.matching
+
+        def recording(*arguments):
+            listed.extend(found := matching(*arguments))
+            return found
+
+        with mock.patch.object(files, "matching", recording):
+            warehouse.append(NOTES, warehouse[NOTES].unionByName(notes((2, "new"))), token)
+        return sum(path.endswith("_SUCCESS") for path in listed)
+
+    warehouse.truncate(NOTES)
+    early = commits_listed("early")
+    for _ in range(99):
+        warehouse.truncate(NOTES)
+    assert commits_listed("late") <= 2 * early < 20
+
+
+def test_stream_tables_are_compacted_by_default(warehouse):
+    for table in (QUARANTINE, TICKET_HOURS, ARTICLE_VERSIONS):
+        warehouse.append(table, table.empty(warehouse.spark))
+    assert compact_tables(warehouse, max_writes=0)["compacted"] == 3
+
+
 def test_only_scattered_tables_are_compacted(warehouse, notes):
     for number in (2, 3):
         warehouse.append(NOTES, notes((number, "new")))

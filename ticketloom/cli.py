@@ -1,25 +1,31 @@
-"""The command line: build a warehouse, run one job or stream on it, ask it in SQL, or try a query on a folder."""
+"""The command line: build or update a warehouse, run a job, stream, report or SQL on it, or try a query on a folder."""
 
 import argparse
 import importlib
 import inspect
 import json
 import logging
+import os
 import pkgutil
 from collections.abc import Callable, Iterator, Sequence
-from datetime import datetime
-from types import ModuleType
+from datetime import date, datetime
+from types import ModuleType, UnionType
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom import plans, queries
 from ticketloom.learning.language_models import ChatEndpoint
-from ticketloom.plans.full_run import build_warehouse
-from ticketloom.plans.intake import RECEIVABLE
+from ticketloom.plans import intake
+from ticketloom.plans.full_run import build_warehouse, update_warehouse
 from ticketloom.plans.job import logger
+from ticketloom.plans.knowledge import CURATED_ARTICLES
+from ticketloom.plans.monitoring import GROWING_TABLES
+from ticketloom.plans.reports import REPORTS, write_report
 from ticketloom.plans.scoring import register_views
 from ticketloom.session import get_spark
 from ticketloom.sources import tables
+from ticketloom.sources.json_files import read_json
 from ticketloom.sources.warehouse import Warehouse
 from ticketloom.streaming import articles, monitors, tickets
 from ticketloom.streaming.runner import arrivals
@@ -36,7 +42,18 @@ STREAMS = {
     "instruction_alerts": (monitors.track_instruction_alerts, [tables.JUDGMENTS]),
     "article_state": (articles.follow_edit_log, [tables.ARTICLE_EVENTS]),
 }
-INPUTS = {table.name: table for table in RECEIVABLE}
+TABLES = {table.name: table for table in GROWING_TABLES}
+
+_ROW_PARAMETERS = {"staged": tables.SNAPSHOTS, "new_tickets": tables.INQUIRIES}
+_PARSERS = {
+    str: str,
+    int: int,
+    float: float,
+    bool: json.loads,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    Sequence[tables.Table]: lambda names: [TABLES[name] for name in names.split(",")],
+}
 
 
 def _public_functions(package: ModuleType) -> Iterator[tuple[str, Callable]]:
@@ -66,22 +83,53 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     print(json.dumps(build_warehouse(spark, options.input, options.warehouse, options.run_time), indent=2))
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.input:
+        _warehouse(spark, options)
+    print(json.dumps(update_warehouse(spark, options.delivery, options.warehouse, options.run_time), indent=2))
+
+
+def _argument(spark: SparkSession, parameter: inspect.Parameter, text: str) -> object:
+    """A job's argument from its text, by the parameter's declared type. Rows are given as a path."""
+    if parameter.name == "curated":
+        return read_json(spark, text, CURATED_ARTICLES)
+    if parameter.name in _ROW_PARAMETERS:
+        return spark.read.schema(_ROW_PARAMETERS[parameter.name].ddl).parquet(text)
+    kinds = get_args(parameter.annotation) if isinstance(parameter.annotation, UnionType) else [parameter.annotation]
+    if kinds[0] not in _PARSERS:
+        raise SystemExit(f"{parameter.name} can only be given from Python.")
+    return _PARSERS[kinds[0]](text)
+
+
 def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     offered = {name: value for name, value in vars(options).items() if value is not None}
-    offered["warehouse"] = _warehouse(spark, options)
-    if options.delivery:
+    offered["warehouse"], run = _warehouse(spark, options), JOBS[options.name]
+    if options.delivery and options.delivery_id:
         offered["delivery"] = spark.read.schema(tables.INCOMING_TICKETS.ddl).parquet(options.delivery)
-        offered.setdefault("delivery_id", options.delivery)
+    elif options.delivery and run in (intake.append_snapshot_batch, intake.load_uncategorized_backlog):
+        offered |= {"path": options.delivery, "uncategorized": run is intake.load_uncategorized_backlog}
+        run = intake.stage_new_files
     if options.table:
-        offered["table"] = INPUTS[options.table]
+        offered["table"] = TABLES[options.table]
     if options.model:
-        offered["model"] = ChatEndpoint(*options.model)
-
-    parameters = inspect.signature(JOBS[options.name]).parameters
+        headers = {header: os.environ[variable] for header, variable in options.model_header}
+        offered["model"] = ChatEndpoint(*options.model, headers)
+
+    parameters = inspect.signature(run).parameters
+    for name, text in options.set:
+        if name not in parameters:
+            raise SystemExit(f"{options.name} has no parameter {name}, only {', '.join(parameters)}.")
+        offered[name] = _argument(spark, parameters[name], text)
     needed = {name for name, parameter in parameters.items() if parameter.default is parameter.empty}
     if lacking := needed - offered.keys():
         raise SystemExit(f"{options.name} also needs {', '.join(sorted(lacking))}; see ticketloom job --help.")
-    print(json.dumps(JOBS[options.name](**{name: offered[name] for name in needed})))
+    print(json.dumps(run(**{name: offered[name] for name in offered.keys() & parameters.keys()})))
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = _warehouse(spark, options)
+    write_report(warehouse, options.name)
+    _deliver(warehouse.report(options.name), options)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -114,16 +162,22 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="describe every job, stream and query")
 
     build = commands.add_parser("build", help="build the whole warehouse, or resume a stopped build")
-    build.add_argument("--run-time", type=datetime.fromisoformat, required=True, help="repeat it to resume")
+    update = commands.add_parser("update", help="take new tickets through a warehouse, from staging to exports")
+    update.add_argument("--delivery", required=True, help="a Parquet file or folder; each file is taken once")
+    for command in (build, update):
+        command.add_argument("--run-time", type=datetime.fromisoformat, required=True, help="repeat it to resume")
 
     job = commands.add_parser("job", help="run one job on a warehouse")
     job.add_argument("name", choices=sorted(JOBS), metavar="NAME")
     job.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
     job.add_argument("--path", help="the file or folder to import")
-    job.add_argument("--table", choices=sorted(INPUTS), help="the input table that those files add to")
+    job.add_argument("--table", choices=[table.name for table in intake.RECEIVABLE], help="where those files go")
     job.add_argument("--delivery", help="a Parquet file or folder of incoming tickets")
-    job.add_argument("--delivery-id", help="a delivery is staged once per id, which by default is its path")
+    job.add_argument("--delivery-id", help="stage the delivery once under this id, instead of each file once")
     job.add_argument("--model", nargs=2, metavar=("URL", "NAME"), help="a chat-completions endpoint and its model")
+    pairs = {"nargs": 2, "action": "append", "default": []}
+    job.add_argument("--model-header", **pairs, metavar=("HEADER", "VARIABLE"), help="send this environment variable")
+    job.add_argument("--set", **pairs, metavar=("PARAMETER", "VALUE"), help="any other parameter of the job")
     job.add_argument("--test-from", type=datetime.fromisoformat, help="tickets from then on test the classifier")
 
     stream = commands.add_parser("stream", help="keep a warehouse current from arriving Parquet files")
@@ -132,18 +186,22 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='such as "1 minute"; without it the stream ends once it has caught up')
     stream.add_argument("--files-per-batch", type=int)
 
+    report = commands.add_parser("report", help="write a report on a warehouse's current tables, and show it")
+    report.add_argument("name", choices=sorted(REPORTS))
+
     sql = commands.add_parser("sql", help="run Spark SQL on a warehouse's tables and score rollups")
     sql.add_argument("statement")
 
     query = commands.add_parser("query", help="run a query on a folder of tables, which stays unchanged")
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME")
 
-    for command, run in {build: _build, job: _job, stream: _stream, sql: _sql, query: _query}.items():
+    runs = {build: _build, update: _update, job: _job, stream: _stream, report: _report, sql: _sql, query: _query}
+    for command, run in runs.items():
         command.set_defaults(run=run)
         command.add_argument("--input", required=command in (build, query), help="a folder of NAME.parquet tables")
-    for command in (build, job, stream, sql):
+    for command in (build, update, job, stream, report, sql):
         command.add_argument("--warehouse", required=True, help="the folder that holds the warehouse")
-    for command in (sql, query):
+    for command in (report, sql, query):
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         command.add_argument("--show", type=int, default=20, metavar="ROWS")
     return parser

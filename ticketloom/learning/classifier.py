@@ -1,26 +1,50 @@
-"""A naive Bayes classifier of ticket text, over the words that tell categories apart."""
+"""A naive Bayes classifier of ticket text, over all the words that tell categories apart.
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel, IndexToString, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+The weights are a table with a row per word, and tickets are scored by joining to it. So the vocabulary may be
+of any size, and only one row per category is ever collected.
+"""
+
+from __future__ import annotations
+
+import os
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.text import words
+from ticketloom.operators.joins import salted_join
 from ticketloom.operators.keyed import count_by
-from ticketloom.scratch import materialize_counted
+from ticketloom.scratch import literal_table, materialize, materialize_counted
 
-# The model goes to every executor, so it holds at most this many weights: one per word and category.
-MAX_WEIGHTS = 4_000_000
+# Weights are whole multiples of this, so that their sum does not depend on the order of the words.
+_UNIT = 1e-9
+_SCORES_AT_ONCE = 1 << 21
 
 
 def _terms(text: str) -> Column:
     return F.array_distinct(words(F.coalesce(text, F.lit("")))).alias("terms")
 
 
-def _telling_words(examples: DataFrame, priors: DataFrame, limit: int, min_information: float) -> list[str]:
-    """Up to ``limit`` words, the most useful first.
+class Classifier(NamedTuple):
+    """A category's score is its ``log_prior``, plus ``log_unseen`` and any ``lift`` for each known word."""
+
+    categories: DataFrame
+    words: DataFrame
+
+    def save(self, path: str) -> None:
+        for name, table in self._asdict().items():
+            table.write.parquet(os.path.join(path, name))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Classifier:
+        return cls(*(spark.read.parquet(os.path.join(path, name)) for name in cls._fields))
+
+
+def _telling_words(examples: DataFrame, priors: DataFrame, min_information: float) -> DataFrame:
+    """Each ``word`` that says something about the category, with its ``uses`` in each.
 
     A word's information is how far the categories of its texts diverge from those of all texts, as a share
     of the categories' entropy. Greetings and filler have almost none, yet left in they would outvote the
@@ -28,21 +52,21 @@ def _telling_words(examples: DataFrame, priors: DataFrame, limit: int, min_infor
     """
     uses = count_by(examples.select("category_id", F.explode("terms").alias("word")), ["word", "category_id"], "n")
     n, texts = F.col("n"), F.sum("n")
-    divergence = F.sum(n * F.log(n / F.col("prior"))) / texts - F.log(texts)
+    divergence = F.round(F.sum(n * F.log(n / F.col("prior"))) / texts - F.log(texts), 9)
     entropy = priors.agg(-F.sum(F.col("prior") * F.log("prior"))).scalar()
-    ranked = (
+    listed = F.collect_list(F.struct("category_no", "n"))
+    return (
         uses.join(priors, "category_id")
         .groupBy("word")
-        .agg(texts.alias("texts"), F.round(divergence, 9).alias("divergence"))
+        .agg(texts.alias("texts"), divergence.alias("divergence"), listed.alias("uses"))
         .where((F.col("texts") >= 2) & (F.col("divergence") >= min_information * entropy))
-        .orderBy(F.desc(F.col("texts") * F.col("divergence")), "word")
+        .select("word", "uses")
     )
-    return [row.word for row in ranked.limit(limit).collect()]
 
 
 def train_classifier(
     examples: DataFrame, text: str, smoothing: float = 0.05, min_information: float = 0.25
-) -> PipelineModel | None:
+) -> Classifier | None:
     """Learn ``category_id`` from the ``text`` column, or return None if there are no examples.
 
     The labels must come from the taxonomy, which bounds their number. Training is counting, so the same
@@ -51,24 +75,60 @@ def train_classifier(
     examples, figures = materialize_counted(examples.select("category_id", _terms(text)))
     if not figures["rows"]:
         return None
-    priors = examples.groupBy("category_id").agg((F.count("*") / figures["rows"]).alias("prior"))
-    categories = sorted(row.category_id for row in priors.collect())
-    vocabulary = _telling_words(examples, priors, max(1, MAX_WEIGHTS // len(categories)), min_information)
-    stages = [
-        # With no telling word, a term that never occurs leaves the model with the priors alone.
-        CountVectorizerModel.from_vocabulary(vocabulary or [""], inputCol="terms", outputCol="features"),
-        StringIndexerModel.from_labels(categories, inputCol="category_id", outputCol="label"),
-        NaiveBayes(smoothing=smoothing),
-        IndexToString(inputCol="prediction", outputCol="predicted_category_id", labels=categories),
-    ]
-    vectorizer, _, bayes, namer = Pipeline(stages=stages).fit(examples).stages
-    return PipelineModel([vectorizer, bayes, namer])
-
-
-def predict(model: PipelineModel | None, tickets: DataFrame, text: str = "topic_text") -> DataFrame:
-    """Add ``predicted_category_id`` and its ``confidence``, with no shuffle. Without a model: null and 0."""
+    sizes = sorted(count_by(examples, "category_id", "n").collect())
+    shares = [(number, category, n / figures["rows"]) for number, (category, n) in enumerate(sizes)]
+    priors = literal_table(examples.sparkSession, shares, "category_no int, category_id string, prior double")
+
+    def with_lift(use: Column) -> Column:
+        return use.withField("lift", F.round(F.log1p(use["n"] / smoothing) / _UNIT).cast("bigint"))
+
+    telling = _telling_words(examples, priors, min_information).withColumn("uses", F.transform("uses", with_lift))
+    telling, vocabulary = materialize_counted(telling)
+    totals = telling.select(F.inline("uses")).groupBy("category_no").agg(F.sum("n").alias("n"))
+    unseen = smoothing / (F.zeroifnull("n") + smoothing * max(vocabulary["rows"], 1))
+    categories = priors.join(totals, "category_no", "left").select(
+        "category_no", "category_id", F.log("prior").alias("log_prior"), F.log(unseen).alias("log_unseen")
+    )
+    return Classifier(materialize(categories), telling)
+
+
+def _best_category(model: Classifier, known: Column, uses: Column) -> Column:
+    """From a text's number of known words and all their uses: its likeliest category and that likelihood."""
+    _, names, log_priors, log_unseen = map(np.array, zip(*sorted(model.categories.collect())))
+    unit, step = _UNIT, max(1, _SCORES_AT_ONCE // len(names))
+
+    def choose(counts: pa.Array, lists: pa.Array) -> pa.Array:
+        parts = []
+        for start in range(0, len(counts), step):
+            some = lists[start : start + step]
+            scores = log_priors + np.outer(counts[start : start + step], log_unseen)
+            lifts, entries = np.zeros(scores.shape, np.int64), some.flatten()
+            rows = np.repeat(np.arange(len(some)), some.value_lengths())
+            np.add.at(lifts, (rows, entries.field("category_no").to_numpy()), entries.field("lift").to_numpy())
+            scores += unit * lifts
+            confidence = 1 / np.exp(scores - scores.max(1, keepdims=True)).sum(1)
+            parts.append(pa.record_batch({"predicted_category_id": names[scores.argmax(1)], "confidence": confidence}))
+        return pa.concat_batches(parts).to_struct_array()
+
+    return F.arrow_udf(choose, "predicted_category_id string, confidence double")(known, uses)
+
+
+def predict(
+    model: Classifier | None, tickets: DataFrame, text: str = "topic_text", key: str = "inquiry_id"
+) -> DataFrame:
+    """The tickets, unique by ``key``, with ``predicted_category_id`` and its ``confidence`` in place of the text.
+
+    Without a model, those are null and 0. A common word's tickets are spread over several tasks.
+    """
+    kept = tickets.drop(text).columns
     if model is None:
-        return tickets.withColumns({"predicted_category_id": F.lit(None).cast("string"), "confidence": F.lit(0.0)})
-    scored = model.transform(tickets.select("*", _terms(text)))
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return scored.select(*tickets.columns, "predicted_category_id", confidence.alias("confidence"))
+        nothing = {"predicted_category_id": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
+        return tickets.select(kept).withColumns(nothing)
+    worded = materialize(tickets.select(*kept, _terms(text))).select(*kept, F.explode_outer("terms").alias("word"))
+    evidence = (
+        salted_join(worded, model.words, "word", key, "left")
+        .groupBy(kept)
+        .agg(F.count("uses").alias("known"), F.flatten(F.collect_list("uses")).alias("uses"))
+    )
+    best = _best_category(model, F.col("known"), F.col("uses"))
+    return evidence.select(*kept, best.alias("best")).select(*kept, "best.*")

@@ -50,9 +50,9 @@ def _words(text: str) -> set[str]:
 
 @dataclass
 class OfflineChooser:
-    """Picks the id, from the material's ``id: description`` lines, that has the most words in the message.
+    """Picks the id of the material's ``id: description`` line that has the most words in the message.
 
-    It answers ``none`` if the message has no more than half of that id's words, or as many of another's.
+    It answers ``none`` if those are no more than half as many as the id has, or if another line has as many.
     """
 
     name: str = "offline-chooser"
@@ -63,7 +63,7 @@ class OfflineChooser:
             self._indexes = {instructions: {}}
             for line in instructions.partition(MATERIAL_FOLLOWS)[2].split("\n"):
                 option = line.partition(": ")[0]
-                for word in _words(option):
+                for word in _words(line):
                     self._indexes[instructions].setdefault(word, []).append(option)
         return self._indexes[instructions]
 
@@ -83,9 +83,9 @@ class OfflineWriter:
     _articles: dict = field(default_factory=dict, repr=False)
 
     def complete(self, instructions: str, message: str) -> str:
-        if instructions not in self._articles:
-            parts = re.split(r"(?<=[^\d][.!?])\s+", instructions.partition(MATERIAL_FOLLOWS)[2].strip())
-            self._articles = {instructions: {part: _words(part) for part in parts}}
-        article, asked = self._articles[instructions], _words(message)
+        material = instructions.partition(MATERIAL_FOLLOWS)[2].partition(MATERIAL_FOLLOWS)[0].strip()
+        if material not in self._articles:
+            self._articles = {material: {part: _words(part) for part in re.split(r"(?<=[^\d][.!?])\s+", material)}}
+        article, asked = self._articles[material], _words(message)
         closest = sorted(article, key=lambda sentence: -len(article[sentence] & asked))[: self.sentences]
         return " ".join(["Thank you for your message.", *(sentence for sentence in article if sentence in closest)])

@@ -4,7 +4,7 @@ from collections.abc import Collection
 from itertools import accumulate, count
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from ticketloom.operators.keyed import count_by
 from ticketloom.operators.ordering import top_per_group
 from ticketloom.scratch import literal_table, materialize, materialize_counted
 
-# The vocabulary and the cluster centres go to every executor, so only the commonest words are features.
-MAX_VOCABULARY = 20_000
+# Hashing to this many features fixes the size of a cluster centre and leaves no word out. Each word has two of
+# them, so that it still counts if it shares one with a very common word.
+DIMENSIONS = 1 << 15
 
 # A faint feature that every ticket has, since a ticket with no known word would have no direction.
 _EVERY_TICKET, _FAINT = "", 1e-3
@@ -64,15 +65,15 @@ def propose_keywords(tickets: DataFrame, max_rules: int = 10, min_tickets: int =
     return literal_table(tickets.sparkSession, rules, "round_no int, phrase string, tickets bigint, remaining bigint")
 
 
-def _with_features(worded: DataFrame, total: int) -> DataFrame:
-    """Add ``features``: each ticket's words, weighted by inverse document frequency."""
-    counts = count_by(worded.select(F.explode("terms").alias("word")), "word", "tickets").where("tickets >= 2")
-    commonest = counts.orderBy(F.desc("tickets"), "word").limit(MAX_VOCABULARY)
-    weights = {_EVERY_TICKET: _FAINT, **dict(commonest.select("word", F.log((total + 1) / F.col("tickets"))).collect())}
-    marked = worded.withColumn("marked_terms", F.array_append("terms", _EVERY_TICKET))
-    present = CountVectorizerModel.from_vocabulary(list(weights), "marked_terms", "present").transform(marked)
-    scale = Vectors.dense(list(weights.values()))
-    return ElementwiseProduct(scalingVec=scale, inputCol="present", outputCol="features").transform(present)
+def with_features(worded: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
+    """Add ``features``: all of each ticket's ``terms``, hashed and weighted by inverse document frequency."""
+    hasher = HashingTF(inputCol="marked_terms", outputCol="present", numFeatures=dimensions, binary=True)
+    twice = F.concat("terms", F.transform("terms", lambda term: F.concat(term, F.lit(" "))))
+    present = hasher.transform(worded.withColumn("marked_terms", F.array_append(twice, _EVERY_TICKET)))
+    weights = IDF(minDocFreq=2, inputCol="present").fit(present).idf.toArray().copy()
+    weights[hasher.indexOf(_EVERY_TICKET)] = _FAINT
+    scaled = ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="present", outputCol="features")
+    return scaled.transform(present)
 
 
 def cluster_tickets(tickets: DataFrame, max_themes: int = 20, seed: int = 1, passes: int = 12) -> DataFrame:
@@ -88,7 +89,7 @@ def cluster_tickets(tickets: DataFrame, max_themes: int = 20, seed: int = 1, pas
     )
     if figures["worded"] < 2:
         return split.withColumn("theme_id", F.when(has_words, 1))
-    featured = _with_features(split, figures["worded"])
+    featured = with_features(split)
     tasks = max(8, figures["worded"] // _TICKETS_PER_TASK)
     laid_out = featured.where(has_words).repartition(tasks, "inquiry_id").sortWithinPartitions("inquiry_id")
     model = KMeans(k=max_themes, seed=seed, maxIter=passes, distanceMeasure="cosine").fit(laid_out.select("features"))

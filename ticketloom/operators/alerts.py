@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom import policy
+from ticketloom.operators.joins import salted_join
+from ticketloom.operators.keyed import count_by
 from ticketloom.operators.scoring import rostered_cells
+from ticketloom.scratch import materialize
 
 
 def low_cells(
@@ -21,13 +24,18 @@ def instruction_alerts(low: DataFrame, min_agents: int = policy.ALERT_MIN_AGENTS
     return alerts.where(F.col("low_agents") >= min_agents)
 
 
-def alert_notices(alerts: DataFrame, categories: DataFrame, below: float = policy.ALERT_BELOW) -> DataFrame:
-    """Each alert as a sentence for the category's editor, naming the agents and their scores."""
-    scored = F.transform("agents", lambda agent: F.format_string("%s (%s%%)", agent["name"], agent["accuracy_pct"]))
+def alert_notices(
+    low: DataFrame, categories: DataFrame, below: float = policy.ALERT_BELOW, min_agents: int = policy.ALERT_MIN_AGENTS
+) -> DataFrame:
+    """A sentence for the category's editor about each agent of each alert, from the :func:`low_cells`."""
+    raised = count_by(low, "category_id", "low_agents").where(F.col("low_agents") >= min_agents)
+    named = materialize(raised.join(categories.select("category_id", "category_name"), "category_id", "left"))
     notice = F.format_string(
-        f"%s: %d agents are below {below}%% accuracy: %s. Check the instruction first.",
+        f"%s: %s (%s%%) is one of %d agents below {below}%% accuracy. Check the instruction first.",
         F.coalesce("category_name", "category_id"),
+        "name",
+        "accuracy_pct",
         "low_agents",
-        F.array_join(scored, ", "),
     )
-    return alerts.join(categories, "category_id", "left").select("category_id", "low_agents", notice.alias("notice"))
+    concerned = salted_join(low, named, "category_id", "agent_id")
+    return concerned.select("category_id", "agent_id", "low_agents", notice.alias("notice"))

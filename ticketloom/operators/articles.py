@@ -50,6 +50,20 @@ def article_state() -> Column:
     return F.when(body.isNull(), "missing").when((body == "") | is_pending(), "pending").otherwise("ready")
 
 
+def judge_curated(curated: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every delivered article and every category, with the ``outcome``: ``imported``, or the first reason why not."""
+    known = categories.select("category_id", F.lit(True).alias("known"))
+    outcome = (
+        F.when(F.isnull("delivered"), "not_delivered")
+        .when(F.isnull("known"), "unknown_category")
+        .when(article_state() != "ready", "no_body")
+        .when(F.col("source").isin("external", "internal"), "imported")
+        .otherwise("bad_source")
+    )
+    both = curated.withColumn("delivered", F.lit(True)).join(known, "category_id", "full")
+    return both.select(*curated.columns, outcome.alias("outcome"))
+
+
 def worst_verdict(verdicts: Column) -> Column:
     """The legal status that a list of verdicts gives an article: the worst one decides."""
     return (

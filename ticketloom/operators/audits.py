@@ -11,7 +11,7 @@ from ticketloom.operators.alerts import low_cells
 from ticketloom.operators.articles import is_filled, is_pending, worst_verdict
 from ticketloom.operators.copilot import answer_divergence
 from ticketloom.operators.keyed import count_by, missing_rows, with_count
-from ticketloom.operators.labels import backlog, choose_labels, hint_proposals, newest_per_category
+from ticketloom.operators.labels import backlog, choose_labels, classified_tickets, hint_proposals, newest_per_category
 from ticketloom.operators.scoring import CELL, cell_volumes
 from ticketloom.operators.snapshots import tickets_from_snapshots, with_valid_hint
 from ticketloom.operators.taxonomy import in_taxonomy, with_traffic
@@ -94,7 +94,8 @@ def profanity_leaks(inquiries: DataFrame, classifications: DataFrame, blocklist:
     """Stored tickets with a blocked term, and whether each reaches the export and the example lists."""
     text = F.col("topic_text")
     profane = inquiries.where(is_profane(text, blocklist))
-    examples = newest_per_category(inquiries, classifications, policy.CATEGORY_EXAMPLES).drop("category_id")
+    labelled = classified_tickets(inquiries, classifications)
+    examples = newest_per_category(labelled, policy.CATEGORY_EXAMPLES).drop("category_id")
     return (
         profane.select("inquiry_id", blocked_term(text, blocklist).alias("term"))
         .join(classifications, "inquiry_id", "left")

@@ -50,13 +50,13 @@ def kb_catalog(categories: DataFrame, articles: DataFrame, classifications: Data
     return _nest_under_classes(entries, "traffic", "body", "source", "legal_statement", "example")
 
 
-def ticket_lists(inquiries: DataFrame, classifications: DataFrame, k: int = policy.CATEGORY_EXAMPLES) -> DataFrame:
+def ticket_lists(inquiries: DataFrame, labelled: DataFrame, k: int = policy.CATEGORY_EXAMPLES) -> DataFrame:
     """Per category, its ``k`` newest tickets as ``examples``, newest first."""
     ticket = F.struct(
         "inquiry_id", F.col("client_name").alias("client"), F.col("topic_text").alias("topic"), "agent_id", "opened_at"
     )
     ordered = F.sort_array(F.collect_list(F.struct("example_no", ticket.alias("ticket"))))
-    examples = recent_examples(inquiries, classifications, k)
+    examples = recent_examples(inquiries, labelled, k)
     return examples.groupBy("category_id").agg(ordered["ticket"].alias("examples"))
 
 
@@ -64,11 +64,11 @@ def agent_scorecards(
     roster: DataFrame,
     scores: DataFrame,
     inquiries: DataFrame,
-    classifications: DataFrame,
+    labelled: DataFrame,
     criteria: Sequence[Criterion] = policy.CRITERIA,
 ) -> DataFrame:
     """Per rostered agent: each criterion, its category cells, and recent tickets of those categories."""
-    examples = materialize(ticket_lists(inquiries, classifications, policy.SCORECARD_EXAMPLES))
+    examples = materialize(ticket_lists(inquiries, labelled, policy.SCORECARD_EXAMPLES))
     cell = F.struct("category_id", "accuracy_pct", "n", F.coalesce("examples", F.array()).alias("examples"))
     # Cells are brought together while still narrow; where the examples can be broadcast, no text is shuffled.
     cells = (

@@ -14,9 +14,10 @@ from ticketloom import policy
 from ticketloom.functions.diff import word_diff
 from ticketloom.functions.text import has_leak, text_key
 from ticketloom.operators.articles import worst_verdict
+from ticketloom.operators.as_of import with_highest_as_of
 from ticketloom.operators.joins import narrowed, salted_join
 from ticketloom.operators.keyed import latest_per_key
-from ticketloom.operators.sizing import spread_over_cores
+from ticketloom.operators.sizing import spread_before_growth
 from ticketloom.operators.versions import SLICE_SIZE, new_versions
 from ticketloom.scratch import materialize
 
@@ -56,9 +57,18 @@ def _texts_of(rows: DataFrame, texts: DataFrame, key: str, name: str) -> DataFra
     return narrowed(renamed, rows, [key]).dropDuplicates([key])
 
 
-def with_text(changes: DataFrame, texts: DataFrame, key: str, name: str) -> DataFrame:
+def with_text(changes: DataFrame, texts: DataFrame, key: str, name: str, spread_by: str = "seq") -> DataFrame:
     """Add the column ``name`` with the text that the column ``key`` stands for, however often one text recurs."""
-    return salted_join(changes, _texts_of(changes, texts, key, name), key, spread_by="seq")
+    return salted_join(changes, _texts_of(changes, texts, key, name), key, spread_by)
+
+
+def compare_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``diff`` of each ``pair`` of text keys. Work is dealt by pair, so a busy article's is spread like any."""
+    keyed = pairs.select("pair", "pair.*")
+    for key, name in {"replaced_key": "old_text", "current_key": "new_text"}.items():
+        keyed = materialize(with_text(keyed, texts, key, name, spread_by="pair"))
+    diff = word_diff(F.col("old_text"), F.col("new_text"))
+    return spread_before_growth(keyed, "pair").select("pair", diff.alias("diff"))
 
 
 @dataclass(frozen=True)
@@ -82,15 +92,19 @@ class EditLog:
     def _texts(self) -> DataFrame:
         return imported_versions(self.articles).drop("version_no").unionByName(published_texts(self.events))
 
+    @cached_property
+    def _authors(self) -> DataFrame:
+        return self.events.where(_is("publish", "restore")).select("seq", "action", "who", "ts").distinct()
+
     @cached_property
     def published(self) -> DataFrame:
-        """Per article: the ``published`` text, and the ``changed_seq`` of the event that set it, if any."""
+        """Per article: the ``published`` text, its ``version_no``, and the ``changed_seq`` that set it, if any."""
         imported = imported_versions(self.articles).drop("text")
         changed = self.changes.select(*imported.columns, F.col("seq").alias("changed_seq"))
         versions = changed.unionByName(imported, allowMissingColumns=True)
         newest = materialize(latest_per_key(versions, ["category_id"], ["version_no"]))
         texts = _texts_of(newest, self._texts, "text_key", "published")
-        return newest.join(texts, "text_key").select("category_id", "published", "changed_seq")
+        return newest.join(texts, "text_key").select("category_id", "published", "version_no", "changed_seq")
 
     def restores(self) -> DataFrame:
         """Every restore, whether it was ``applied``, and the texts it brought back and replaced."""
@@ -116,10 +130,9 @@ class EditLog:
     def history(self) -> DataFrame:
         """Each article's changes, newest first, with the text each replaced. The import comes last."""
         counts = materialize(self.changes.groupBy("category_id").agg(F.max("version_no").alias("versions")))
-        authors = self.events.where(_is("publish", "restore")).select("seq", "action", "who", "ts")
         edited = (
             with_text(self.changes, self._texts, "replaced_key", "snapshot_text")
-            .join(authors.dropDuplicates(["seq"]), "seq")
+            .join(self._authors, "seq")
             .join(counts, "category_id")
             .withColumn("version_idx", (F.col("versions") - F.col("version_no")).cast("int"))
             .select("category_id", "version_idx", F.col("action").alias("kind"), "seq", "who", "ts", "snapshot_text")
@@ -134,15 +147,60 @@ class EditLog:
 
     def diffs(self) -> DataFrame:
         """A word diff of every non-empty replaced text against the article's published text."""
-        changes = spread_over_cores(self.changes)
-        old = with_text(changes, self._texts, "replaced_key", "old_text").where(F.col("old_text") != "")
-        compared = old.join(materialize(self.published), "category_id").select(
-            "seq", "category_id", word_diff(F.col("old_text"), F.col("published")).alias("diff")
+        current = materialize(self.published.select("category_id", text_key(F.col("published")).alias("current_key")))
+        changes = self.changes.where(F.length("replaced_key") > 0).select("seq", "category_id", "replaced_key")
+        pair = F.struct("replaced_key", "current_key").alias("pair")
+        paired = salted_join(changes, current, "category_id", "seq").select("seq", "category_id", pair)
+        diffed = materialize(compare_pairs(paired.select("pair").distinct(), self._texts))
+        return salted_join(paired, diffed, "pair", "seq").select("seq", "category_id", "diff.*")
+
+    def versions_in_force(self, labelled: DataFrame) -> DataFrame:
+        """For each ticket whose category has an article: the change in force when it was opened, and its state.
+
+        Of the changes dated no later than the ticket, the one latest in the log is in force. Before any, it is
+        the imported body. The ``article_state`` of that text is ``pending``, ``leaking`` or ``ready``.
+        """
+        text = F.col("text")
+        state = F.when((text == "") | text.startswith(policy.PENDING_PREFIX), "pending")
+        state = state.when(has_leak(text), "leaking").otherwise("ready")
+        changes = with_text(self.changes, self._texts.withColumn("text", state), "text_key", "changed_state")
+        changes = materialize(changes.join(self._authors, "seq"))
+        imported = materialize(imported_versions(self.articles).select("category_id", state.alias("first_state")))
+
+        tickets = labelled.select("inquiry_id", "category_id", "agent_id", F.col("opened_at").alias("ts"))
+        tickets = materialize(salted_join(tickets, imported, "category_id", "inquiry_id"))
+        dated = with_highest_as_of(tickets, changes, "category_id", "ts", "seq", "inquiry_id")
+        return salted_join(dated, changes.select("seq", "who", "changed_state"), "seq", "inquiry_id", "left").select(
+            "inquiry_id",
+            "category_id",
+            "agent_id",
+            F.col("seq").alias("version_seq"),
+            F.col("who").alias("changed_by"),
+            F.coalesce("changed_state", "first_state").alias("article_state"),
+        )
+
+    def documents(self) -> DataFrame:
+        """Each article as the editor shows it: its texts, approvals, statements, shared block and last editor."""
+        last_change = self.published.select("category_id", "version_no", F.col("changed_seq").alias("seq"))
+        authors = narrowed(self._authors, last_change, ["seq"])
+        shown = self._reviewed().join(self.articles.select("category_id", "title", "source"), "category_id")
+        for view in (self.current_text(), self.shared_blocks(), last_change.join(authors, "seq", "left")):
+            shown = shown.join(view, "category_id")
+        return shown.select(
+            *["category_id", "title", "source", "published", "draft", "draft_pending"],
+            *["generalized", "reference_confirmed", "statements", "block_id", "block_text"],
+            worst_verdict(F.col("statements.verdict")).alias("legal_status"),
+            (F.col("version_no") + 1).alias("history_entries"),
+            F.when(F.isnull("seq"), policy.BASELINE_WHO).otherwise(F.col("who")).alias("last_changed_by"),
         )
-        return compared.select("seq", "category_id", "diff.*")
 
     def review_state(self) -> DataFrame:
-        """The approvals that hold at the end of the log.
+        """The approvals that hold at the end of the log, with the ``verdicts`` of the legal statements."""
+        verdicts = F.col("statements.verdict").alias("verdicts")
+        return self._reviewed().select("category_id", "generalized", verdicts, "reference_confirmed")
+
+    def _reviewed(self) -> DataFrame:
+        """The approvals and the legal ``statements``, with their notes, at the end of the log.
 
         A publish that changes the text withdraws ``generalized`` and, for an article that rests on an
         external regulation, every verdict. A confirmation counts if it comes after the last such publish.
@@ -168,12 +226,16 @@ class EditLog:
         voided = F.col("voided")
         law_voided = F.when(F.col("source") == "external", voided)
 
-        def verdict(statement: Column, idx: Column) -> Column:
+        def reviewed(statement: Column, idx: Column) -> Column:
+            verdict = F.when(law_voided.isNotNull(), "unverified").otherwise(statement["verdict"])
+            note = F.when(law_voided.isNotNull(), policy.RECHECK_NOTE).otherwise(statement["note"])
             confirmed = F.try_element_at("legal", idx)
-            return (
-                F.when(confirmed >= F.coalesce(law_voided, confirmed), "confirmed")
-                .when(law_voided.isNotNull(), "unverified")
-                .otherwise(statement["verdict"])
+            turned = (confirmed >= F.coalesce(law_voided, confirmed)) & ~verdict.eqNullSafe("confirmed")
+            extended = F.concat_ws(" ", F.when(note != "", note), F.lit(policy.CONFIRMED_NOTE))
+            return F.struct(
+                statement["statement"].alias("statement"),
+                F.when(turned, "confirmed").otherwise(verdict).alias("verdict"),
+                F.when(turned, extended).otherwise(note).alias("note"),
             )
 
         state = self.articles
@@ -182,7 +244,7 @@ class EditLog:
         return state.select(
             "category_id",
             F.coalesce(F.col("confirmed") > voided, voided.isNull()).alias("generalized"),
-            F.coalesce(F.transform("statements", verdict), F.array()).alias("verdicts"),
+            F.coalesce(F.transform("statements", reviewed), F.array()).alias("statements"),
             (F.coalesce("toggles", F.lit(0)) % 2 == 0).alias("reference_confirmed"),
         )
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.operators.sizing import estimated_bytes, fits_broadcast
@@ -27,14 +27,15 @@ def narrowed(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFram
     return stored.join(F.broadcast(keys.distinct()), list(key), "left_semi") if fits_broadcast(keys) else stored
 
 
-def touched_by(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
-    """The stored rows whose ``column`` has a value that occurs in ``rows``.
+def in_range_of(rows: DataFrame, column: str) -> Column:
+    """Whether ``column`` is between its least and greatest value in ``rows``. A scan skips files outside that."""
+    lowest, highest = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    return F.col(column).between(*(F.lit(bound).cast(rows.schema[column].dataType) for bound in (lowest, highest)))
 
-    The range of those values is pushed down to the scan, so files outside it are not read.
-    """
-    lowest, highest = (rows.agg(bound(column)).scalar() for bound in (F.min, F.max))
-    in_range = stored.where((F.col(column) >= lowest) & (F.col(column) <= highest))
-    return in_range.join(rows.select(column).distinct(), column, "left_semi")
+
+def touched_by(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """The stored rows whose ``column`` has a value that occurs in ``rows``."""
+    return stored.where(in_range_of(rows, column)).join(rows.select(column).distinct(), column, "left_semi")
 
 
 def salted_join(
@@ -47,7 +48,7 @@ def salted_join(
     average partition. That also bounds the list that is broadcast.
     """
     if fits_broadcast(unique):
-        return rows.join(F.broadcast(unique), key, how)
+        return rows.join(unique, key, how)
     partitions = shuffle_partitions(rows.sparkSession)
     counts = rows.groupBy(F.col(key).alias("hot_key")).count().where(F.col("count") > hot_rows)
     pieces = F.least(F.ceil(F.col("count") / hot_rows), F.lit(partitions)).alias("pieces")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketloom import policy
 from ticketloom.functions.text import any_whole_word, first_match
+from ticketloom.operators.joins import narrowed, salted_join
 from ticketloom.operators.keyed import count_by, latest_per_key, missing_rows, with_every_label
 from ticketloom.operators.ordering import top_per_group
 from ticketloom.operators.snapshots import capture_order
@@ -24,6 +25,12 @@ def classified_tickets(inquiries: DataFrame, classifications: DataFrame) -> Data
     return inquiries.join(classifications, "inquiry_id")
 
 
+def with_labels(inquiries: DataFrame, classifications: DataFrame) -> DataFrame:
+    """Every ticket with its ``category_id``, which is null for the backlog."""
+    labels = narrowed(classifications.select("inquiry_id", "category_id"), inquiries, ["inquiry_id"])
+    return inquiries.join(labels, "inquiry_id", "left")
+
+
 def hint_proposals(snapshots: DataFrame) -> DataFrame:
     """Snapshot hints as proposals for :func:`choose_labels`, newer ones preferred."""
     return snapshots.select(
@@ -31,14 +38,17 @@ def hint_proposals(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def choose_labels(proposals: DataFrame, categories: DataFrame) -> DataFrame:
+def choose_labels(proposals: DataFrame, categories: DataFrame, only_for: DataFrame | None = None) -> DataFrame:
     """One label per ticket from ``(inquiry_id, category_id)`` proposals, whatever their source.
 
     Proposals outside the taxonomy are dropped first, so they never hide a valid one. Among the rest the
-    greatest ``preference`` wins, if there is such a column, and then the greatest category id.
+    greatest ``preference`` wins, if there is such a column, and then the greatest category id. With a table
+    of ids ``only_for``, the proposals for all other tickets are dropped before any are compared.
     """
     order = ["preference"] if "preference" in proposals.columns else []
     valid = in_taxonomy(proposals.select("inquiry_id", "category_id", *order), categories)
+    if only_for is not None:
+        valid = salted_join(valid, only_for, "inquiry_id", spread_by=[*order, "category_id"][0])
     return latest_per_key(valid, ["inquiry_id"], [*order, "category_id"]).select("inquiry_id", "category_id")
 
 
@@ -88,14 +98,14 @@ def backlog_digest(tickets: DataFrame, themes: Mapping[str, Sequence[str]] = pol
     return rows.select("theme", F.try_element_at("by_theme", "theme").alias("tickets"), "backlog_total").fillna(0)
 
 
-def newest_per_category(inquiries: DataFrame, classifications: DataFrame, k: int) -> DataFrame:
+def newest_per_category(labelled: DataFrame, k: int) -> DataFrame:
     """The ids of each category's ``k`` newest tickets, with their place as ``example_no``."""
-    dated = classified_tickets(inquiries, classifications).select("category_id", "inquiry_id", "opened_at")
+    dated = labelled.where(F.col("category_id").isNotNull()).select("category_id", "inquiry_id", "opened_at")
     newest = top_per_group(dated, ["category_id"], [F.desc("opened_at"), "inquiry_id"], k, "example_no")
     return newest.select("category_id", "example_no", "inquiry_id")
 
 
-def recent_examples(inquiries: DataFrame, classifications: DataFrame, k: int = policy.CATEGORY_EXAMPLES) -> DataFrame:
-    """Each category's ``k`` newest tickets. They are picked by id first, so no ticket text is shuffled."""
-    newest = materialize(newest_per_category(inquiries, classifications, k))
+def recent_examples(inquiries: DataFrame, labelled: DataFrame, k: int = policy.CATEGORY_EXAMPLES) -> DataFrame:
+    """Each category's ``k`` newest tickets. They are picked from ``labelled`` by id, so no text is shuffled."""
+    newest = materialize(newest_per_category(labelled, k))
     return newest.join(inquiries, "inquiry_id").select("category_id", "example_no", *inquiries.columns)

@@ -4,20 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom import policy
-from ticketloom.operators.joins import narrowed
 from ticketloom.operators.keyed import count_by, missing_rows
+from ticketloom.operators.labels import with_labels
 from ticketloom.operators.ordering import top_rows
 
 
-def client_tallies(inquiries: DataFrame, classifications: DataFrame, categories: DataFrame) -> DataFrame:
+def client_tallies(labelled: DataFrame, categories: DataFrame) -> DataFrame:
     """Tickets and last contact per client and category name, which is null for tickets outside the taxonomy.
 
     However many tickets a client has, this leaves them at most one row per category.
     """
-    labels = narrowed(classifications, inquiries, ["inquiry_id"])
-    names = labels.join(categories, "category_id").select("inquiry_id", "category_name")
     return (
-        inquiries.join(names, "inquiry_id", "left")
+        labelled.join(categories.select("category_id", "category_name"), "category_id", "left")
         .groupBy("client_name", "category_name")
         .agg(F.count("*").alias("tickets"), F.max("opened_at").alias("last_contact"))
     )
@@ -35,7 +33,7 @@ def profiles_from_tallies(tallies: DataFrame, k: int = policy.TOP_CATEGORIES) ->
 
 def client_profiles(inquiries: DataFrame, classifications: DataFrame, categories: DataFrame) -> DataFrame:
     """Every client's ticket total, most frequent categories and last contact."""
-    return profiles_from_tallies(client_tallies(inquiries, classifications, categories))
+    return profiles_from_tallies(client_tallies(with_labels(inquiries, classifications), categories))
 
 
 def profiles_of(

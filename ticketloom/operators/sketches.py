@@ -1,20 +1,19 @@
 """Estimates from small, mergeable summaries, for questions that do not need a shuffle of every key."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketloom import policy
 from ticketloom.functions.text import phrases
-from ticketloom.operators.keyed import count_by
 from ticketloom.operators.scoring import usable_cells
 from ticketloom.scratch import materialize_counted
 
 # 2**15 buckets make a HyperLogLog sketch of at most 32 KB, with a standard error under 0.6%.
 _BUCKET_BITS = 15
 
-# A frequent-items sketch with m counters is off by at most this many times (all occurrences / m).
-_FREQUENT_ITEMS_ERROR = 3.5
-
 
 def _distinct_sketch(column: str) -> Column:
     # Values are hashed first because the sketch itself would skip empty strings.
@@ -52,26 +51,24 @@ def inflation_over(summaries: DataFrame) -> DataFrame:
     )
 
 
-def frequent_phrases(
-    tickets: DataFrame, min_share: float = 0.01, tolerance: float = 0.0025, counters: int = 24_000
-) -> DataFrame:
+def frequent_phrases(tickets: DataFrame, min_share: float = 0.01, tolerance: float = 0.0025) -> DataFrame:
     """The two-word phrases that at least ``min_share`` of the tickets hold, from one pass with bounded memory.
 
-    A count is off by at most ``tolerance`` times the number of tickets, so no such phrase is missed and
-    none is reported whose share is under ``min_share - 2 * tolerance``. If the texts are so long that the
-    sketch cannot promise this, the phrases are counted exactly instead.
+    Each batch of tickets reports only the phrases that more than ``tolerance`` of them hold. So a count is too
+    low by at most that share of all tickets, however long their texts are. No frequent phrase is missed, and
+    none is reported whose share is under ``min_share - tolerance``.
     """
-    held = tickets.select(F.posexplode_outer(phrases(F.col("topic_text"))).alias("place", "phrase"))
-    summary = held.agg(
-        F.count_if(F.coalesce("place", F.lit(0)) == 0).alias("tickets"),
-        F.count("phrase").alias("occurrences"),
-        F.call_function("approx_top_k", "phrase", F.lit(counters), F.lit(counters)).alias("frequent"),
-    )
-    summary, totals = materialize_counted(summary, tickets=F.sum("tickets"), occurrences=F.sum("occurrences"))
-    if _FREQUENT_ITEMS_ERROR * totals["occurrences"] / counters <= tolerance * totals["tickets"]:
-        counts = summary.select(F.inline("frequent")).toDF("phrase", "approx_tickets")
-    else:
-        counts = count_by(held, "phrase", "approx_tickets")
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            phrase, n = batch["phrases"].flatten().value_counts().flatten()
+            yield pa.record_batch({"phrase": phrase, "n": n}).filter(n.to_numpy() > tolerance * len(batch))
+            yield pa.record_batch({"phrase": pa.nulls(1, phrase.type), "n": [len(batch)]})
+
+    held = tickets.select(phrases(F.col("topic_text")).alias("phrases")).mapInArrow(summarize, "phrase string, n long")
+    counts = held.groupBy("phrase").agg(F.sum("n").alias("approx_tickets"))
+    # The row without a phrase counts all tickets, so it has the greatest count.
+    counts, totals = materialize_counted(counts, tickets=F.zeroifnull(F.max("approx_tickets")))
     frequent = F.col("phrase").isNotNull() & (F.col("approx_tickets") >= (min_share - tolerance) * totals["tickets"])
     return counts.where(frequent).withColumn("backlog_total", F.lit(totals["tickets"]).cast("bigint"))
 

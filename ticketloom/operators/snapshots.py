@@ -42,8 +42,25 @@ def split_delivery(delivery: DataFrame, fault: Column, run_time: datetime) -> tu
 
 
 def with_snapshot_ids(rows: DataFrame, above: int) -> DataFrame:
-    """Give each row a unique ``snapshot_id`` greater than ``above``. Ids have gaps, which spares a shuffle."""
-    return rows.withColumn("snapshot_id", F.monotonically_increasing_id() + above + 1)
+    """Give each row a unique ``snapshot_id`` greater than ``above``, with gaps.
+
+    Snapshots of a ticket with the same time are numbered by content, so that which of them counts as the
+    newest does not depend on how the delivery was split.
+    """
+    ordered = rows.orderBy("inquiry_id", "captured_at", "client_name", "topic_text", "category_hint", "agent_id")
+    return ordered.withColumn("snapshot_id", F.monotonically_increasing_id() + above + 1)
+
+
+def latest_snapshot_ids(snapshots: DataFrame) -> DataFrame:
+    """The ``snapshot_id`` of each ticket's newest snapshot, and how many ``snapshots`` it has. No text is read."""
+    newest = F.max(capture_order())["snapshot_id"]
+    return snapshots.groupBy("inquiry_id").agg(newest.alias("snapshot_id"), F.count("*").alias("snapshots"))
+
+
+def snapshots_by_id(snapshots: DataFrame, wanted: DataFrame, lowest: int | None) -> DataFrame:
+    """The ``wanted`` snapshots, once each. Ids rise on arrival, so all files below the ``lowest`` are skipped."""
+    recent = snapshots.where(F.col("snapshot_id") >= lowest)
+    return recent.join(wanted, "snapshot_id", "left_semi").distinct()
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -162,7 +162,8 @@ def _settle(replayed: DataFrame, edits: DataFrame, history: DataFrame, heads: Da
 def new_versions(history: DataFrame, edits: DataFrame, slice_size: int = SLICE_SIZE) -> DataFrame:
     """The versions that ``edits`` add to ``history``.
 
-    ``history`` has ``category_id, version_no, text_key``, with at least version 0 of every edited article.
+    ``history`` has ``category_id, version_no, text_key``: every edited article's newest version, and all older
+    ones that its restores can reach.
     ``edits`` has distinct rows of ``category_id, seq, idx, text_key``: a publish has a key, which is empty
     for the empty text, and a restore has none but an ``idx`` of 0 or more. The result has one row per edit
     that took effect: ``category_id, version_no, seq, is_restore, text_key, replaced_key``.

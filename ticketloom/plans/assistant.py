@@ -1,10 +1,13 @@
 """Jobs that call a language model. Its answers are stored, so a later run never asks the same question again.
 
-Each task makes one call at a time. There is a task per core, unless ``parallel_calls`` sets a rate limit.
+Failed calls are stored too, with their reason, and are asked again by the next run. Each task makes one call at
+a time. There is a task per core, unless ``parallel_calls`` sets a rate limit.
 """
 
-from collections.abc import Callable, Mapping
+from collections import Counter
+from dataclasses import dataclass, field
 from datetime import datetime
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,94 +20,136 @@ from ticketloom.operators.keyed import missing_rows
 from ticketloom.plans.job import Figures, job
 from ticketloom.plans.labelling import current_backlog, insert_labels
 from ticketloom.plans.publishing import current_queue
-from ticketloom.scratch import materialize, observed
-from ticketloom.sources.tables import ARTICLES, CATEGORIES, PROMPT_ROUTES, Table
+from ticketloom.scratch import materialize, materialize_counted, observed
+from ticketloom.sources.tables import ARTICLES, CATEGORIES, PROMPT_ROUTES, PROMPT_TEMPLATES, Table
 from ticketloom.sources.warehouse import Warehouse
 
-MODEL_ANSWERS = Table("model_answers", "question_key binary, answer string", key=("question_key",))
+MODEL_ANSWERS = Table(
+    "model_answers", "question_key binary, model string, answer string, failure string", required=("question_key",)
+)
 REPLY_DRAFTS = Table(
     "reply_drafts",
     "inquiry_id string, agent_id string, category_id string, prompt_key string, copilot_only boolean, "
-    "status string, draft string",
+    "status string, draft string, model string",
     key=("inquiry_id",),
 )
 
-
-def _with_prompt_id(rows: DataFrame, model: LanguageModel) -> DataFrame:
-    return rows.withColumn("prompt_id", F.sha2(F.concat(F.lit(f"{model.name}\n"), "instructions"), 256))
-
-
-def _with_answers(
-    warehouse: Warehouse,
-    model: LanguageModel,
-    tickets: DataFrame,
-    with_prompt: Callable[[DataFrame], DataFrame],
-    parallel_calls: int | None,
-) -> tuple[DataFrame, int]:
-    """Add the model's ``answer`` to each ticket's text, and count the new answers.
-
-    ``with_prompt`` adds the ``instructions`` and ``prompt_id`` that go with a row's ``category_id``. It is
-    applied again after the shuffles, so that long instructions never travel. Tickets with the same prompt
-    and text share one question, and a ticket with no prompt has no ``question_key``.
-    """
-    question_key = text_key(F.concat("prompt_id", "topic_text")).alias("question_key")
-    keyed = materialize(with_prompt(tickets).select(*tickets.columns, question_key))
-
-    wanted = keyed.select("question_key", "category_id", F.col("topic_text").alias("message"))
-    unasked = missing_rows(wanted.dropna(subset="question_key").distinct(), warehouse[MODEL_ANSWERS], ["question_key"])
-    callers = parallel_calls or warehouse.spark.sparkContext.defaultParallelism
-    # Questions under one prompt follow each other, which lets a model server reuse its work on that prompt.
-    questions = unasked.repartition(callers).sortWithinPartitions("category_id")
-    added = warehouse.append(MODEL_ANSWERS, prompting.ask(model, with_prompt(questions)))
-    return salted_join(keyed, warehouse[MODEL_ANSWERS], "question_key", "inquiry_id", "left"), added.count
+QUESTIONS_PER_WRITE = 100_000
+
+
+class ModelIsDown(RuntimeError):
+    """So many calls in a row have failed that the job stopped asking. All answers until then are stored."""
+
+
+@dataclass(frozen=True)
+class _Interview:
+    """Puts questions to one model, and counts those ``asked``, ``answered`` and ``failed``."""
+
+    warehouse: Warehouse
+    model: LanguageModel
+    parallel_calls: int | None
+    questions_per_write: int
+    counts: Counter = field(default_factory=lambda: Counter(asked=0, answered=0, failed=0))
+
+    def with_answers(self, tickets: DataFrame, prompts: DataFrame) -> DataFrame:
+        """Add the model's ``answer`` to each ticket's text, under the prompt for the ticket's ``topic``.
+
+        Tickets with the same prompt and text share one question. A ticket with no prompt has no
+        ``question_key``, and one whose question failed has a key but no answer.
+        """
+        prompt_id = F.sha2(F.to_json(F.array_prepend("wording", self.model.name)), 256)
+        prompts = materialize(prompts.withColumn("prompt_id", prompt_id))
+        prompted = salted_join(tickets, prompts.drop("wording"), "topic", "inquiry_id", "left")
+        question_key = text_key(F.concat("prompt_id", "topic_text")).alias("question_key")
+        keyed = materialize(prompted.select(*tickets.columns, question_key))
+
+        wanted = keyed.select("question_key", "topic", F.col("topic_text").alias("message")).dropna().distinct()
+        unasked, counted = materialize_counted(missing_rows(wanted, self._answers(), ["question_key"]))
+        pieces = ceil(counted["rows"] / self.questions_per_write)
+        unasked = unasked.withColumn("piece", F.pmod(F.xxhash64("question_key"), F.lit(max(pieces, 1))))
+        if pieces > 1:
+            unasked = materialize(unasked.orderBy("piece"))
+        for piece in range(pieces):
+            self._ask(unasked.where(F.col("piece") == piece), prompts)
+        return salted_join(keyed, self._answers(), "question_key", "inquiry_id", "left")
+
+    def _answers(self) -> DataFrame:
+        return self.warehouse[MODEL_ANSWERS].where(F.isnull("failure")).select("question_key", "answer")
+
+    def _ask(self, questions: DataFrame, prompts: DataFrame) -> None:
+        """Ask one piece of the questions and store what comes back, so that a stop loses this piece at most."""
+        callers = self.parallel_calls or self.warehouse.spark.sparkContext.defaultParallelism
+        worded = questions.dropDuplicates(["question_key"]).join(prompts, "topic")
+        # Questions under one prompt follow each other, which lets a model server reuse its work on that prompt.
+        dealt = worded.repartition(callers).sortWithinPartitions("topic")
+        outcomes = prompting.ask(self.model, dealt.withColumn("instructions", F.expr("array_join(wording, message)")))
+        outcomes, seen = observed(
+            outcomes.withColumn("model", F.lit(self.model.name)),
+            failed=F.count("failure"),
+            not_asked=F.count_if(F.col("failure") == prompting.NOT_ASKED),
+            reason=F.max(F.nullif("failure", F.lit(prompting.NOT_ASKED))),
+        )
+        asked = self.warehouse.append(MODEL_ANSWERS, outcomes).count
+        self.counts.update(asked=asked, answered=asked - seen.get["failed"], failed=seen.get["failed"])
+        if seen.get["not_asked"]:
+            raise ModelIsDown(f"{self.model.name} keeps failing with {seen.get['reason']}: {dict(self.counts)}")
 
 
 @job
 def classify_with_language_model(
-    warehouse: Warehouse, model: LanguageModel, run_time: datetime, parallel_calls: int | None = None
+    warehouse: Warehouse,
+    model: LanguageModel,
+    run_time: datetime,
+    parallel_calls: int | None = None,
+    questions_per_write: int = QUESTIONS_PER_WRITE,
 ) -> Figures:
-    """Ask the model about each unlabelled ticket, and store its answer as the label if that is a category id."""
-    instructions = F.lit(prompting.labelling_instructions(warehouse[CATEGORIES]))
-    answered, asked = _with_answers(
-        warehouse,
-        model,
-        current_backlog(warehouse).select("inquiry_id", "topic_text", F.lit(None).cast("string").alias("category_id")),
-        lambda rows: _with_prompt_id(rows.withColumn("instructions", instructions), model),
-        parallel_calls,
+    """Ask the model for each unlabelled ticket's class, then for its category there, and store that as the label.
+
+    No prompt lists the whole taxonomy, so it may be of any size. Only a category of the chosen class is accepted.
+    The ``model_labels`` report has each ticket's ``outcome``: ``labelled``, ``no_category`` or ``model_failed``.
+    """
+    interview, categories = _Interview(warehouse, model, parallel_calls, questions_per_write), warehouse[CATEGORIES]
+    failed = F.isnotnull("question_key") & F.isnull("answer")
+    waiting = current_backlog(warehouse).select("inquiry_id", "topic_text", F.lit("").alias("topic"))
+    classed = interview.with_answers(waiting, prompting.class_prompt(categories))
+    classed = classed.select("inquiry_id", "topic_text", F.col("answer").alias("topic"), failed.alias("class_failed"))
+    answered = interview.with_answers(classed, prompting.category_prompts(categories))
+
+    in_class = (F.col("topic") == F.col("class_id")) & (F.col("answer") == F.col("category_id"))
+    outcome = F.when(F.isnotnull("category_id"), "labelled").when(failed | F.col("class_failed"), "model_failed")
+    judged = answered.join(categories, in_class, "left").select(
+        "inquiry_id", "category_id", outcome.otherwise("no_category").alias("outcome"), F.lit(model.name).alias("model")
     )
-    labelled = insert_labels(warehouse, answered.withColumn("category_id", F.col("answer")), run_time)
-    return {"asked": asked, "labelled": labelled.count}
+    labelled = insert_labels(warehouse, warehouse.write_report("model_labels", judged).rows, run_time)
+    return {**interview.counts, "labelled": labelled.count}
 
 
 @job
 def draft_agent_replies(
     warehouse: Warehouse,
     model: LanguageModel,
-    tasks: Mapping[str, str] | None = None,
     parallel_calls: int | None = None,
+    questions_per_write: int = QUESTIONS_PER_WRITE,
 ) -> Figures:
     """Draft a reply to every classified ticket from its category's article. Drafts are for agents; none is sent.
 
-    ``tasks`` gives some prompt keys their own wording of the task. A ticket gets the status ``for_review``
-    with a draft, or one that says why there is none.
+    The task is worded by the ``prompt_templates`` of the routes. A ticket gets the status ``for_review`` with a
+    draft, or one that says why there is none.
     """
-    prompts = materialize(prompting.drafting_instructions(warehouse[ARTICLES], warehouse[PROMPT_ROUTES], tasks or {}))
-    answered, asked = _with_answers(
-        warehouse,
-        model,
-        current_queue(warehouse),
-        lambda rows: rows.join(_with_prompt_id(prompts, model), "category_id", "left"),
-        parallel_calls,
-    )
+    interview = _Interview(warehouse, model, parallel_calls, questions_per_write)
+    prompts = prompting.drafting_prompts(warehouse[ARTICLES], warehouse[PROMPT_ROUTES], warehouse[PROMPT_TEMPLATES])
+    answered = interview.with_answers(current_queue(warehouse).withColumn("topic", F.col("category_id")), prompts)
     status = (
         F.when(F.col("article_state") != "ready", F.concat(F.lit("article_"), "article_state"))
         .when(F.isnull("question_key"), "article_leaks")
-        .when(F.coalesce("answer", F.lit("")) == "", "no_answer")
+        .when(F.isnull("answer"), "model_failed")
+        .when(F.col("answer") == "", "no_answer")
         .when(has_leak(F.col("answer")), "draft_leaks")
         .otherwise("for_review")
     )
     usable = F.col("status") == "for_review"
-    drafts = answered.withColumn("status", status).withColumn("draft", F.when(usable, F.col("answer")))
-    drafts, counts = observed(REPLY_DRAFTS.conform(drafts), drafted=F.count_if(usable))
+    judged = answered.withColumns({"status": status, "model": F.lit(model.name)})
+    drafts = REPLY_DRAFTS.conform(judged.withColumn("draft", F.when(usable, F.col("answer"))))
+    drafts, counts = observed(drafts, drafted=F.count_if(usable))
     written = warehouse.replace(REPLY_DRAFTS, drafts)
-    return {"tickets": written.count, "asked": asked, "drafted": counts.get["drafted"]}
+    return {"tickets": written.count, **interview.counts, "drafted": counts.get["drafted"]}

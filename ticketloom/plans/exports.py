@@ -1,22 +1,35 @@
 """The CSV hand-over: five exports, each checked against its source."""
 
+import json
+import os
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.operators.labels import classified_tickets
 from ticketloom.operators.ordering import in_file_order
-from ticketloom.operators.profiles import client_profiles
 from ticketloom.plans.job import Figures, job
+from ticketloom.plans.labelling import labelled_tickets
+from ticketloom.plans.profiles import current_profiles
 from ticketloom.scratch import literal_table, observed
 from ticketloom.session import side_by_side
-from ticketloom.sources.csv_files import MALFORMED, csv_writer, header_line, read_csv, read_numbered_csv
-from ticketloom.sources.tables import ARTICLES, CATEGORIES, CLASSIFICATIONS, CLIENT_PROFILES, INQUIRIES, SCORES, Table
+from ticketloom.sources import files
+from ticketloom.sources.csv_files import (
+    MALFORMED,
+    WRITTEN_LINE_END,
+    csv_writer,
+    header_line,
+    read_csv,
+    read_numbered_csv,
+)
+from ticketloom.sources.tables import ARTICLES, CATEGORIES, CLASSIFICATIONS, CLIENT_PROFILES, SCORES, Table
 from ticketloom.sources.warehouse import Warehouse
 
+# Where, under the warehouse, outside readers find the current exports.
+CURRENT_EXPORTS = "exports/current.json"
+
 
 class Export(NamedTuple):
     """A CSV layout, where its rows come from, and their order. A leading minus sorts a column downwards."""
@@ -30,13 +43,6 @@ class ExportMismatch(RuntimeError):
     """An export does not read back as the rows it was written from."""
 
 
-def _profiles(warehouse: Warehouse) -> DataFrame:
-    """The stored profiles, or fresh ones if the warehouse keeps none."""
-    if warehouse.has(CLIENT_PROFILES):
-        return warehouse[CLIENT_PROFILES]
-    return client_profiles(warehouse[INQUIRIES], warehouse[CLASSIFICATIONS], warehouse[CATEGORIES])
-
-
 ARTICLES_EXPORT = Export(
     Table(
         "articles",
@@ -53,7 +59,7 @@ CLASSIFICATION_EXPORT = Export(
     order=("inquiry_id",),
 )
 SCORES_EXPORT = Export(SCORES, lambda warehouse: warehouse[SCORES], order=("agent_id", "category_id"))
-PROFILES_EXPORT = Export(CLIENT_PROFILES, _profiles)
+PROFILES_EXPORT = Export(CLIENT_PROFILES, current_profiles)
 EXAMPLES_EXPORT = Export(
     Table(
         "example_tickets",
@@ -62,7 +68,7 @@ EXAMPLES_EXPORT = Export(
         key=("inquiry_id",),
         required=("category_id", "client_name", "topic_text", "opened_at"),
     ),
-    lambda warehouse: classified_tickets(warehouse[INQUIRIES], warehouse[CLASSIFICATIONS]),
+    lambda warehouse: labelled_tickets(warehouse).dropna(subset="category_id"),
     order=("category_id", "-opened_at", "inquiry_id"),
 )
 EXPORTS = (ARTICLES_EXPORT, CLASSIFICATION_EXPORT, SCORES_EXPORT, PROFILES_EXPORT, EXAMPLES_EXPORT)
@@ -92,7 +98,13 @@ def export_path(warehouse: Warehouse, export: Export) -> str:
 def read_export(warehouse: Warehouse, export: Export, numbered: bool = False) -> DataFrame:
     """An export's records with their types, and with their ``record_no`` if ``numbered``."""
     read = read_numbered_csv if numbered else read_csv
-    return read(warehouse.spark, export_path(warehouse, export), export.layout).drop(MALFORMED)
+    return read(warehouse.spark, export_path(warehouse, export), export.layout, WRITTEN_LINE_END).drop(MALFORMED)
+
+
+def read_current_export(spark: SparkSession, warehouse_dir: str, export: Export) -> DataFrame:
+    """An export's records, found as an outside reader finds them."""
+    current = json.loads(files.first_line(spark, os.path.join(warehouse_dir, CURRENT_EXPORTS)))
+    return read_csv(spark, current[export.layout.name]["path"], export.layout, WRITTEN_LINE_END).drop(MALFORMED)
 
 
 def _write_and_check(warehouse: Warehouse, export: Export) -> tuple[str, str, int, str]:
@@ -106,8 +118,14 @@ def _write_and_check(warehouse: Warehouse, export: Export) -> tuple[str, str, in
 
 @job
 def export_warehouse(warehouse: Warehouse) -> Figures:
-    """Write every export and read it back. The ``export_manifest`` report lists them once all have passed."""
+    """Write every export and read it back. Once all have passed, they become the current ones together.
+
+    ``exports/current.json`` then gives the folder, header and record count of each, as does the
+    ``export_manifest`` report. After a stop, both still describe the whole previous set.
+    """
     manifest = side_by_side(warehouse.spark, *[partial(_write_and_check, warehouse, export) for export in EXPORTS])
     listed = literal_table(warehouse.spark, manifest, "export_name string, header string, records bigint, path string")
     warehouse.write_report("export_manifest", listed)
+    current = {name: {"path": path, "header": header, "records": records} for name, header, records, path in manifest}
+    files.publish(warehouse.spark, os.path.join(warehouse.root, CURRENT_EXPORTS), json.dumps(current) + "\n")
     return {name: records for name, _, records, _ in manifest}

@@ -1,6 +1,8 @@
-"""The whole build, from the source file and staged snapshots to scores, exports and documents."""
+"""Whole runs: the first build of a warehouse, and the updates that take later deliveries through it."""
 
+import os
 from collections.abc import Callable
+from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
 
@@ -9,11 +11,13 @@ from pyspark.sql import SparkSession
 from ticketloom.plans import exports, intake, knowledge, labelling, monitoring, profiles, publishing, scoring, taxonomy
 from ticketloom.plans.job import Figures
 from ticketloom.session import side_by_side
+from ticketloom.sources import files
 from ticketloom.sources.tables import (
     CORPUS,
     INCOMING_TICKETS,
     INPUT_TABLES,
     JUDGMENTS,
+    PROMPT_TEMPLATES,
     ROSTER,
     SNAPSHOTS,
     WAREHOUSE_TABLES,
@@ -29,9 +33,7 @@ class ConstraintsBroken(RuntimeError):
 
 
 def create_tables(warehouse: Warehouse) -> Figures:
-    """Check that every input is there, and create the warehouse's missing tables with no rows."""
-    if missing := [table.name for table in REQUIRED_INPUTS if not warehouse.has(table)]:
-        raise FileNotFoundError(f"The run lacks its inputs {missing}.")
+    """Create the warehouse's missing tables with no rows."""
     new = [table for table in WAREHOUSE_TABLES if not warehouse.has(table)]
     for table in new:
         warehouse.truncate(table)
@@ -47,43 +49,92 @@ def check_tables(warehouse: Warehouse) -> Figures:
     return figures
 
 
-def build_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str, run_time: datetime) -> dict[str, Figures]:
-    """Run every job of a build and return each one's figures.
+@dataclass(frozen=True)
+class _Run:
+    """The jobs of one run. One that ends leaves its figures under ``runs/``, and is skipped when the run resumes."""
 
-    Of the tables in ``input_dir`` the build sees only the inputs and the staged snapshots.
+    warehouse: Warehouse
+    run_time: datetime
+    kind: str
+    figures: dict[str, Figures] = field(default_factory=dict)
 
-    A job that ends leaves its figures under ``runs/``. Called again with the same ``run_time``, the build
-    skips those jobs and repeats the one that was stopped. Jobs that share no table run side by side.
-    """
-    inputs = TableFolder(spark, input_dir, only=[table.name for table in (*INPUT_TABLES, SNAPSHOTS)])
-    warehouse = Warehouse.open(spark, warehouse_dir, inputs)
-    run_id = run_time.strftime("%Y%m%dT%H%M%S.%f")
-    figures: dict[str, Figures] = {}
+    @property
+    def name(self) -> str:
+        return f"runs/{self.run_time:%Y%m%dT%H%M%S.%f}-{self.kind}"
+
+    def once(self, job: Callable[..., Figures], *arguments: object, **options: object) -> None:
+        log = self.warehouse.folder(self.name, job.__name__)
+        if not log.last():
+            log.write_json(job(self.warehouse, *arguments, **options))
+        self.figures[job.__name__] = log.read_json()
+
+    def together(self, *jobs: Callable[[Warehouse], Figures]) -> None:
+        side_by_side(self.warehouse.spark, *[partial(self.once, job) for job in jobs])
+
+    def score_and_profile(self) -> None:
+        self.once(labelling.promote_backlog_categories, self.run_time)
+        self.once(labelling.join_tickets_to_labels)
+        self.together(scoring.score_agents_by_category, profiles.refresh_client_profiles)
+
+
+def check_ready_to_build(warehouse: Warehouse) -> Figures:
+    """Refuse to build without every input, or where tables exist, some of which the build would empty."""
+    if missing := [table.name for table in REQUIRED_INPUTS if not warehouse.has(table)]:
+        raise FileNotFoundError(f"The run lacks its inputs {missing}.")
+    if files.exists(warehouse.spark, os.path.join(warehouse.root, "tables")):
+        raise FileExistsError(f"{warehouse.root} is in use. Update it, or repeat the run time of a stopped build.")
+    return {}
 
-    def once(run: Callable[..., Figures], *arguments: object) -> None:
-        log = warehouse.folder(f"runs/{run_id}", run.__name__)
-        if not log.commits():
-            log.write_json(run(warehouse, *arguments))
-        figures[run.__name__] = log.read_json()
+
+def build_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str, run_time: datetime) -> dict[str, Figures]:
+    """Build a warehouse in an unused folder, and return the figures of each job.
+
+    Of the tables in ``input_dir`` the build sees only the inputs and the staged snapshots. Called again with the
+    same ``run_time``, it goes on from the job that was stopped. Jobs that share no table run side by side.
+    """
+    inputs = TableFolder(spark, input_dir, only=[table.name for table in (*INPUT_TABLES, PROMPT_TEMPLATES, SNAPSHOTS)])
+    run = _Run(Warehouse.open(spark, warehouse_dir, inputs), run_time, "build")
 
     def write_articles() -> None:
-        once(taxonomy.route_category_prompts)
-        once(knowledge.create_article_slots, run_time)
-        once(knowledge.fill_article_bodies, run_time)
+        run.once(taxonomy.route_category_prompts)
+        run.once(knowledge.create_article_slots, run_time)
+        run.once(knowledge.fill_article_bodies, run_time)
 
     def label_tickets() -> None:
-        once(labelling.classify_new_inquiries, run_time)
-        once(intake.load_uncategorized_backlog, warehouse[INCOMING_TICKETS], run_id, run_time)
-
-    def together(*runs: Callable[[Warehouse], Figures]) -> None:
-        side_by_side(spark, *[partial(once, run) for run in runs])
+        run.once(labelling.classify_new_inquiries, run_time)
+        run.once(intake.stage_new_files, inputs.location(INCOMING_TICKETS), run_time, uncategorized=True)
 
-    once(create_tables)
-    together(taxonomy.seed_taxonomy, intake.load_inquiries)
+    run.once(check_ready_to_build)
+    run.once(create_tables)
+    run.together(taxonomy.seed_taxonomy, intake.load_inquiries)
     side_by_side(spark, write_articles, label_tickets)
-    once(labelling.promote_backlog_categories, run_time)
-    together(scoring.score_agents_by_category, profiles.refresh_client_profiles)
-    together(scoring.store_class_rollup, scoring.store_overall_rollup, check_tables)
-    together(exports.export_warehouse, publishing.build_class_tree, publishing.build_agent_scorecards)
-    scoring.register_views(warehouse)
-    return figures
+    run.score_and_profile()
+    run.together(scoring.store_class_rollup, scoring.store_overall_rollup, check_tables)
+    run.together(exports.export_warehouse, publishing.build_class_tree, publishing.build_agent_scorecards)
+    scoring.register_views(run.warehouse)
+    return run.figures
+
+
+def update_warehouse(spark: SparkSession, delivery: str, warehouse_dir: str, run_time: datetime) -> dict[str, Figures]:
+    """Take the new files at ``delivery`` through a kept warehouse, up to its exports. Returns each job's figures.
+
+    Stored tickets, labels and articles never change. Called again with the same ``run_time``, the update goes on
+    from the job that was stopped.
+    """
+    if not files.exists(spark, warehouse_dir):
+        raise FileNotFoundError(f"There is no warehouse at {warehouse_dir}.")
+    run = _Run(Warehouse.open(spark, warehouse_dir), run_time, "update")
+
+    def complete_categories() -> None:
+        run.once(taxonomy.route_category_prompts)
+        run.once(knowledge.create_article_slots, run_time)
+
+    def take_in_tickets() -> None:
+        run.once(intake.stage_new_files, delivery, run_time)
+        run.once(intake.load_inquiries)
+        run.once(labelling.classify_new_inquiries, run_time)
+
+    side_by_side(spark, complete_categories, take_in_tickets)
+    run.score_and_profile()
+    run.once(exports.export_warehouse)
+    return run.figures

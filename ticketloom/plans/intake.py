@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from ticketloom import policy
 from ticketloom.operators import corpus, snapshots
+from ticketloom.operators.keyed import missing_rows
 from ticketloom.operators.labels import backlog
 from ticketloom.plans.job import Figures, job
 from ticketloom.scratch import materialize, materialize_counted, observed
 from ticketloom.session import side_by_side
 from ticketloom.sources.csv_files import MALFORMED, read_csv, read_numbered_csv
+from ticketloom.sources.inbox import new_deliveries
 from ticketloom.sources.tables import (
     ANSWER_PAIRS,
     ARTICLE_EVENTS,
@@ -20,8 +22,10 @@ from ticketloom.sources.tables import (
     CLEAN_CORPUS,
     CORPUS,
     CORPUS_TICKETS,
+    INCOMING_TICKETS,
     INQUIRIES,
     JUDGMENTS,
+    PROMPT_TEMPLATES,
     QUARANTINE,
     ROSTER,
     SCORES,
@@ -33,7 +37,7 @@ from ticketloom.sources.warehouse import Warehouse, Written
 CORPUS_FILE = Table("corpus_file", "instruction string, response string, intent string, category string")
 
 # Inputs that are stored as they come.
-RECEIVABLE = (JUDGMENTS, ARTICLE_EVENTS, ANSWER_PAIRS, ROSTER)
+RECEIVABLE = (JUDGMENTS, ARTICLE_EVENTS, ANSWER_PAIRS, PROMPT_TEMPLATES, ROSTER)
 
 
 def _land(warehouse: Warehouse, table: Table, records: DataFrame, report: str) -> Figures:
@@ -66,11 +70,11 @@ def import_scores(warehouse: Warehouse, path: str) -> Figures:
 
 @job
 def receive_input(warehouse: Warehouse, table: Table, path: str) -> Figures:
-    """Add Parquet files of judgments, edit events, answer pairs or roster rows to their table, once per path."""
+    """Add Parquet files of judgments, edit events, answer pairs, templates or agents to their table, each once."""
     if table not in RECEIVABLE:
         raise ValueError(f"Rows for {table.name} must come in through the job that checks them.")
     write = warehouse.upsert if table.key else warehouse.append
-    return {"received": write(table, warehouse.spark.read.schema(table.ddl).parquet(path), token=path).count}
+    return {"received": sum(write(table, rows, token).count for rows, token in new_deliveries(warehouse, path, table))}
 
 
 @job
@@ -129,15 +133,35 @@ def append_snapshot_batch(warehouse: Warehouse, delivery: DataFrame, delivery_id
     }
 
 
+@job
+def stage_new_files(warehouse: Warehouse, path: str, run_time: datetime, uncategorized: bool = False) -> Figures:
+    """Stage those Parquet files of incoming tickets at ``path`` that no earlier run has.
+
+    They go through :func:`append_snapshot_batch`, or with ``uncategorized`` through
+    :func:`load_uncategorized_backlog`.
+    """
+    stage = load_uncategorized_backlog if uncategorized else append_snapshot_batch
+    figures = {"appended": 0, "quarantined": 0}
+    for rows, token in new_deliveries(warehouse, path, INCOMING_TICKETS):
+        staged = stage(warehouse, rows, token, run_time)
+        added = staged.keys() & {"appended", "quarantined", "inserted"}
+        figures = staged | {name: figures.get(name, 0) + staged[name] for name in added}
+    return figures
+
+
 @job
 def load_inquiries(warehouse: Warehouse, staged: DataFrame | None = None) -> Figures:
     """Insert each staged ticket once, from its newest snapshot. A loaded ticket is never updated.
 
-    ``staged`` narrows the job to some snapshots, such as one delivery; by default it reads all of staging.
+    ``staged`` narrows the job to some snapshots, such as one delivery; by default it looks at all of staging.
+    The snapshots to load are chosen by their ids and times alone, and only then are their texts fetched.
     """
-    newest = snapshots.latest_snapshots(warehouse[SNAPSHOTS] if staged is None else staged)
-    newest, seen = observed(newest, snapshots=F.sum("snapshots"))
-    inserted = warehouse.insert_missing(INQUIRIES, snapshots.as_inquiries(newest))
+    staged = warehouse[SNAPSHOTS] if staged is None else staged
+    newest, seen = observed(snapshots.latest_snapshot_ids(staged), snapshots=F.sum("snapshots"))
+    new = missing_rows(newest, warehouse[INQUIRIES], INQUIRIES.key).select("snapshot_id")
+    new, ids = materialize_counted(new, lowest=F.min("snapshot_id"))
+    fetched = snapshots.snapshots_by_id(staged, new, ids["lowest"])
+    inserted = warehouse.append(INQUIRIES, snapshots.as_inquiries(fetched))
     return {"snapshots": seen.get["snapshots"] or 0, "tickets": seen.get["rows"], "inserted": inserted.count}
 
 

@@ -13,9 +13,8 @@ from ticketloom.operators.edit_log import EditLog
 from ticketloom.operators.keyed import missing_rows
 from ticketloom.operators.taxonomy import in_taxonomy
 from ticketloom.plans.job import Figures, job
-from ticketloom.scratch import materialize
+from ticketloom.scratch import materialize, materialize_counted
 from ticketloom.session import side_by_side
-from ticketloom.sources.json_files import read_json
 from ticketloom.sources.tables import (
     ARTICLE_EVENTS,
     ARTICLES,
@@ -32,7 +31,6 @@ CURATED_ARTICLES = Table(
     f"category_id string, title string, body string, {CURATED_FIELDS}",
     key=("category_id",),
     required=("title", "body"),
-    parents=(CATEGORIES,),
 )
 
 
@@ -61,17 +59,32 @@ def fill_article_bodies(warehouse: Warehouse, run_time: datetime) -> Figures:
 
 
 @job
-def import_curated_articles(warehouse: Warehouse, path: str, run_time: datetime) -> Figures:
-    """Put hand-written articles, with their legal basis, in place of the stored ones. ``path`` holds JSON Lines.
+def import_curated_articles(warehouse: Warehouse, curated: DataFrame, run_time: datetime) -> Figures:
+    """Put hand-written articles, with their legal basis, in place of the stored ones. No category is added.
 
-    Nothing is imported if an article is incomplete, comes twice or has no category.
+    An article of an unknown category, without a real body or without a valid source goes to the
+    ``refused_articles`` report, and ``curated_outcomes`` says for every category what happened. Nothing is
+    imported if an article comes twice or lacks a title or body altogether.
     """
-    categories = warehouse[CATEGORIES]
-    curated = read_json(warehouse.spark, path, CURATED_ARTICLES)
-    if faults := breaches({CURATED_ARTICLES: curated, CATEGORIES: categories}).take(5):
-        raise ValueError(f"Cannot import {path}: {', '.join(f'{fault.key} breaks {fault.rule}' for fault in faults)}.")
-    imported = warehouse.upsert(ARTICLES, curated.withColumns(articles.signed(policy.BASELINE_WHO, run_time)))
-    return {"imported": imported.count, "not_covered": missing_rows(categories, curated, ["category_id"]).count()}
+    curated = CURATED_ARTICLES.conform(curated)
+    if faults := breaches({CURATED_ARTICLES: curated}).take(5):
+        raise ValueError(f"Cannot import: {', '.join(f'{fault.key} breaks {fault.rule}' for fault in faults)}.")
+    accepted, outcome = F.col("outcome") == "imported", F.col("outcome")
+    judged, figures = materialize_counted(
+        articles.judge_curated(curated, warehouse[CATEGORIES]),
+        external=F.count_if(accepted & (F.col("source") == "external")),
+        internal=F.count_if(accepted & (F.col("source") == "internal")),
+        not_covered=F.count_if(~accepted & (outcome != "unknown_category")),
+    )
+    changed = CURATED_ARTICLES.conform(judged.where(accepted)).subtract(CURATED_ARTICLES.conform(warehouse[ARTICLES]))
+    written, refused, _ = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.upsert(ARTICLES, changed.withColumns(articles.signed(policy.BASELINE_WHO, run_time))),
+        lambda: warehouse.write_report("refused_articles", judged.where(~accepted & (outcome != "not_delivered"))),
+        lambda: warehouse.write_report("curated_outcomes", judged.select("category_id", "outcome")),
+    )
+    del figures["rows"]
+    return {**figures, "changed": written.count, "refused": refused.count}
 
 
 def articles_as_imported(warehouse: Warehouse) -> DataFrame:
@@ -82,14 +95,17 @@ def articles_as_imported(warehouse: Warehouse) -> DataFrame:
     return materialize(stored.withColumn("body", F.coalesce("imported_body", "body")).drop("imported_body"))
 
 
+def edit_log(warehouse: Warehouse) -> EditLog:
+    return EditLog(articles_as_imported(warehouse), warehouse[ARTICLE_EVENTS])
+
+
 @job
 def apply_edit_log(warehouse: Warehouse, run_time: datetime) -> Figures:
     """Write each article's published text back as its body, and report it with any draft as ``current_texts``.
 
     A body is set aside before it is first overwritten, so that the next run replays from the same start.
     """
-    log = EditLog(articles_as_imported(warehouse), warehouse[ARTICLE_EVENTS])
-    current = warehouse.write_report("current_texts", log.current_text())
+    current = warehouse.write_report("current_texts", edit_log(warehouse).current_text())
     stored = warehouse[ARTICLES]
     outdated = stored.join(current.rows, "category_id").where(F.col("body") != F.col("published"))
     warehouse.insert_missing(IMPORTED_BODIES, outdated.withColumnRenamed("body", "imported_body"))

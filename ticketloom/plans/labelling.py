@@ -12,13 +12,14 @@ from ticketloom.operators import labels
 from ticketloom.operators.articles import placeholder_articles
 from ticketloom.operators.taxonomy import class_distribution, default_routes
 from ticketloom.plans.job import Figures, job
-from ticketloom.scratch import literal_table
+from ticketloom.scratch import literal_table, materialize
 from ticketloom.session import side_by_side
 from ticketloom.sources.tables import (
     ARTICLES,
     CATEGORIES,
     CLASSIFICATIONS,
     INQUIRIES,
+    LABELLED_TICKETS,
     PROMPT_ROUTES,
     SNAPSHOTS,
     TableFolder,
@@ -34,11 +35,24 @@ def current_backlog(store: Warehouse | TableFolder) -> DataFrame:
     return labels.backlog(store[INQUIRIES], store[CLASSIFICATIONS])
 
 
+def labelled_tickets(warehouse: Warehouse) -> DataFrame:
+    """Every ticket with its label, if any. The stored join is used for as long as neither table has changed."""
+    if warehouse.is_current(LABELLED_TICKETS, INQUIRIES, CLASSIFICATIONS):
+        return warehouse[LABELLED_TICKETS]
+    return LABELLED_TICKETS.conform(labels.with_labels(warehouse[INQUIRIES], warehouse[CLASSIFICATIONS]))
+
+
+@job
+def join_tickets_to_labels(warehouse: Warehouse) -> Figures:
+    """Store every ticket with its label, so that scores, profiles, exports and scorecards share one join."""
+    return {"tickets": warehouse.derive(LABELLED_TICKETS, labelled_tickets, INQUIRIES, CLASSIFICATIONS).count}
+
+
 def insert_labels(warehouse: Warehouse, proposals: DataFrame, run_time: datetime) -> Written:
     """Store the best valid proposal for each ticket that is loaded and still unlabelled."""
-    chosen = labels.choose_labels(proposals, warehouse[CATEGORIES])
-    new = chosen.join(current_backlog(warehouse).select("inquiry_id"), "inquiry_id")
-    return warehouse.append(CLASSIFICATIONS, new.withColumn("classified_at", wall_clock(run_time)))
+    waiting = materialize(current_backlog(warehouse).select("inquiry_id"))
+    chosen = labels.choose_labels(proposals, warehouse[CATEGORIES], only_for=waiting)
+    return warehouse.append(CLASSIFICATIONS, chosen.withColumn("classified_at", wall_clock(run_time)))
 
 
 @job

@@ -1,14 +1,12 @@
 """Jobs that learn from the warehouse. They write models and tables for people to look at, never labels."""
 
-import os
 from datetime import datetime
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from ticketloom.functions.times import wall_clock
 from ticketloom.learning import themes
-from ticketloom.learning.classifier import predict, train_classifier
+from ticketloom.learning.classifier import Classifier, predict, train_classifier
 from ticketloom.operators.labels import classified_tickets, with_sole_hint
 from ticketloom.operators.taxonomy import in_taxonomy
 from ticketloom.plans.job import Figures, job
@@ -26,9 +24,9 @@ LABEL_SUGGESTIONS = Table(
 _CLASSIFIER = "ticket_classifier"
 
 
-def load_ticket_classifier(warehouse: Warehouse) -> PipelineModel:
+def load_ticket_classifier(warehouse: Warehouse) -> Classifier:
     """The model that :func:`train_ticket_classifier` saved last, for use with ``classifier.predict``."""
-    return PipelineModel.load(os.path.join(warehouse.folder("models", _CLASSIFIER).newest(), "model"))
+    return Classifier.load(warehouse.spark, warehouse.folder("models", _CLASSIFIER).newest())
 
 
 @job
@@ -42,14 +40,12 @@ def train_ticket_classifier(warehouse: Warehouse, test_from: datetime) -> Figure
     is_earlier = F.col("opened_at") < wall_clock(test_from)
     model = train_classifier(labelled.where(is_earlier), "topic_text")
     if model is not None:
-        warehouse.folder("models", _CLASSIFIER).write_with(lambda path: model.save(os.path.join(path, "model")))
+        warehouse.folder("models", _CLASSIFIER).write_with(model.save)
         model = load_ticket_classifier(warehouse)
 
-    predicted = predict(model, labelled.where(~is_earlier) if model else labelled.limit(0))
+    later = labelled.where(~is_earlier).select("inquiry_id", "category_id", "topic_text")
     accuracy = F.avg((F.col("predicted_category_id") == F.col("category_id")).cast("int"))
-    predicted, overall = observed(
-        predicted.select("inquiry_id", "category_id", "predicted_category_id", "confidence"), accuracy=accuracy
-    )
+    predicted, overall = observed(predict(model, later if model else later.limit(0)), accuracy=accuracy)
     tested = warehouse.write_report("classifier_predictions", predicted)
     per_category = tested.rows.groupBy("category_id").agg(F.count("*").alias("tickets"), accuracy.alias("accuracy"))
     warehouse.write_report("classifier_accuracy", per_category)
@@ -67,7 +63,8 @@ def suggest_backlog_labels(warehouse: Warehouse, threshold: float = 0.7) -> Figu
     model = train_classifier(in_taxonomy(questions, categories), "instruction")
 
     suggestion = F.when(F.col("confidence") >= threshold, F.col("predicted_category_id"))
-    suggested = predict(model, with_sole_hint(current_backlog(warehouse), warehouse[SNAPSHOTS]))
+    waiting = current_backlog(warehouse).select("inquiry_id", "topic_text")
+    suggested = with_sole_hint(predict(model, waiting), warehouse[SNAPSHOTS])
     suggested = LABEL_SUGGESTIONS.conform(suggested.withColumn("suggested_category_id", suggestion))
     suggested, shares = observed(suggested, unlabelled=F.avg(F.isnull("suggested_category_id").cast("int")))
     written = warehouse.replace(LABEL_SUGGESTIONS, suggested)

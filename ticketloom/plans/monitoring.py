@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from ticketloom.functions.times import wall_clock
 from ticketloom.operators import constraints, sketches
+from ticketloom.plans.assistant import MODEL_ANSWERS
+from ticketloom.plans.intake import RECEIVABLE
 from ticketloom.plans.job import Figures, job
 from ticketloom.scratch import observed
-from ticketloom.sources.tables import SNAPSHOTS, WAREHOUSE_TABLES, Table
+from ticketloom.sources.tables import QUARANTINE, SNAPSHOTS, WAREHOUSE_TABLES, Table
 from ticketloom.sources.warehouse import Warehouse
+from ticketloom.streaming import articles, monitors, tickets
+from ticketloom.streaming.runner import checkpoint_record
 
 DAILY_SUMMARIES = Table(
     "daily_summaries",
@@ -18,6 +22,24 @@ DAILY_SUMMARIES = Table(
     key=("capture_day",),
 )
 
+# Every table that is written piece by piece.
+GROWING_TABLES = (
+    *WAREHOUSE_TABLES,
+    *RECEIVABLE,
+    QUARANTINE,
+    MODEL_ANSWERS,
+    DAILY_SUMMARIES,
+    tickets.LATEST_SNAPSHOTS,
+    articles.ARTICLE_STATE,
+    articles.ARTICLE_VERSIONS,
+    monitors.TICKET_HOURS,
+    monitors.HOURLY_INFLATION,
+    monitors.CELL_VOLUMES,
+    monitors.CLIENT_TALLIES,
+    monitors.LIVE_PROFILES,
+    monitors.JUDGED_ACCURACIES,
+)
+
 
 @job
 def audit_constraints(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES) -> Figures:
@@ -29,7 +51,7 @@ def audit_constraints(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_
 
 
 @job
-def compact_tables(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES, max_writes: int = 100) -> Figures:
+def compact_tables(warehouse: Warehouse, tables: Sequence[Table] = GROWING_TABLES, max_writes: int = 10) -> Figures:
     """Rewrite the tables that streams or daily loads have left spread over more than ``max_writes`` writes."""
     scattered = [table for table in tables if len(warehouse.folder("tables", table.name).live()) > max_writes]
     for table in scattered:
@@ -37,6 +59,16 @@ def compact_tables(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TAB
     return {"compacted": len(scattered), "superseded_folders": len(warehouse.superseded())}
 
 
+@job
+def reset_stream(warehouse: Warehouse, stream: str) -> Figures:
+    """Let a stream whose checkpoint is lost go on under a new one, which takes all files in its folder for new.
+
+    So first point it at a folder that holds only files it has not read.
+    """
+    checkpoint_record(warehouse, stream).write_json({})
+    return {}
+
+
 @job
 def summarize_staging(warehouse: Warehouse, since: date | None = None) -> Figures:
     """Store one small summary per capture day, from which distinct counts over any days can be estimated.

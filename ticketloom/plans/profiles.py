@@ -4,16 +4,27 @@ from pyspark.sql import DataFrame
 
 from ticketloom.operators import profiles
 from ticketloom.plans.job import Figures, job
+from ticketloom.plans.labelling import labelled_tickets
 from ticketloom.scratch import materialize
 from ticketloom.sources.tables import CATEGORIES, CLASSIFICATIONS, CLIENT_PROFILES, INQUIRIES
 from ticketloom.sources.warehouse import Warehouse
 
+_SOURCES = (INQUIRIES, CLASSIFICATIONS, CATEGORIES)
+
+
+def _rebuilt(warehouse: Warehouse) -> DataFrame:
+    return profiles.profiles_from_tallies(profiles.client_tallies(labelled_tickets(warehouse), warehouse[CATEGORIES]))
+
+
+def current_profiles(warehouse: Warehouse) -> DataFrame:
+    """The stored profiles if no ticket, label or category has been written since they were rebuilt, else new ones."""
+    return warehouse[CLIENT_PROFILES] if warehouse.is_current(CLIENT_PROFILES, *_SOURCES) else _rebuilt(warehouse)
+
 
 @job
 def refresh_client_profiles(warehouse: Warehouse) -> Figures:
     """Rebuild every client's profile."""
-    rebuilt = profiles.client_profiles(warehouse[INQUIRIES], warehouse[CLASSIFICATIONS], warehouse[CATEGORIES])
-    return {"profiles": warehouse.replace(CLIENT_PROFILES, rebuilt).count}
+    return {"profiles": warehouse.derive(CLIENT_PROFILES, _rebuilt, *_SOURCES).count}
 
 
 @job

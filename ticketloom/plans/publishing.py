@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from ticketloom.operators import documents
 from ticketloom.operators.copilot import work_queue
 from ticketloom.plans.job import Figures, job
-from ticketloom.scratch import observed
+from ticketloom.plans.knowledge import edit_log
+from ticketloom.plans.labelling import labelled_tickets
+from ticketloom.scratch import materialize, observed
 from ticketloom.session import side_by_side
 from ticketloom.sources.json_files import write_documents
 from ticketloom.sources.tables import (
@@ -57,6 +59,19 @@ REVIEW_STATE = Table(
     key=("category_id",),
 )
 SHARED_BLOCKS = Table("shared_blocks", "block_id string, text string, used_in array<string>", key=("block_id",))
+ARTICLE_DOCUMENTS = Table(
+    "articles",
+    """category_id string, title string, source string, published string, draft string, draft_pending boolean,
+    generalized boolean, reference_confirmed boolean,
+    statements array<struct<statement:string,verdict:string,note:string>>, legal_status string,
+    block_id string, block_text string, history_entries bigint, last_changed_by string""",
+    key=("category_id",),
+)
+ARTICLE_HISTORY = Table(
+    "article_history",
+    "category_id string, version_idx int, kind string, seq bigint, who string, ts timestamp_ntz, snapshot_text string",
+    key=("category_id", "version_idx"),
+)
 COPILOT_QUEUE = Table(
     "copilot_queue",
     "inquiry_id string, agent_id string, category_id string, class_id string, class_name string, "
@@ -86,7 +101,7 @@ def build_kb_catalog(warehouse: Warehouse) -> Figures:
 def build_agent_scorecards(warehouse: Warehouse) -> Figures:
     """Publish one scorecard per rostered agent."""
     cards = documents.agent_scorecards(
-        warehouse[ROSTER], warehouse[SCORES], warehouse[INQUIRIES], warehouse[CLASSIFICATIONS]
+        warehouse[ROSTER], warehouse[SCORES], warehouse[INQUIRIES], labelled_tickets(warehouse)
     )
     return {"scorecards": write_documents(warehouse, SCORECARDS, cards)}
 
@@ -94,7 +109,7 @@ def build_agent_scorecards(warehouse: Warehouse) -> Figures:
 @job
 def build_ticket_lists(warehouse: Warehouse) -> Figures:
     """Publish one document per category, with its newest tickets."""
-    lists = documents.ticket_lists(warehouse[INQUIRIES], warehouse[CLASSIFICATIONS])
+    lists = documents.ticket_lists(warehouse[INQUIRIES], labelled_tickets(warehouse))
     return {"categories": write_documents(warehouse, TICKET_LISTS, lists, ordered=True)}
 
 
@@ -110,6 +125,25 @@ def seed_review_state(warehouse: Warehouse) -> Figures:
     return {"articles": seeded, "shared_blocks": blocks}
 
 
+@job
+def publish_article_documents(warehouse: Warehouse) -> Figures:
+    """Publish every article as the editors' log leaves it, and the shared blocks with their current text.
+
+    A history has no bound, so it lies beside the articles with one document per version, newest first.
+    """
+    log = edit_log(warehouse)
+    current = materialize(log.documents())
+    block = F.struct("block_id", F.col("block_text").alias("text"))
+    blocks = documents.shared_block_index(current.withColumn("shared_block", block))
+    counts = side_by_side(
+        warehouse.spark,
+        lambda: write_documents(warehouse, ARTICLE_DOCUMENTS, current, ordered=True),
+        lambda: write_documents(warehouse, ARTICLE_HISTORY, log.history(), ordered=True),
+        lambda: write_documents(warehouse, SHARED_BLOCKS, blocks, ordered=True),
+    )
+    return dict(zip(("articles", "history_entries", "shared_blocks"), counts))
+
+
 def current_queue(warehouse: Warehouse) -> DataFrame:
     """The drafting assistant's work as it follows from the tables now."""
     tables = (INQUIRIES, CLASSIFICATIONS, CATEGORIES, PROMPT_ROUTES, ARTICLES)

@@ -5,24 +5,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from ticketloom.operators import scoring
-from ticketloom.operators.labels import classified_tickets
 from ticketloom.plans.job import Figures, job
-from ticketloom.sources.tables import (
-    CATEGORIES,
-    CLASSIFICATIONS,
-    INQUIRIES,
-    JUDGMENTS,
-    SCORES,
-    WAREHOUSE_TABLES,
-    Table,
-    TableFolder,
-)
+from ticketloom.plans.labelling import labelled_tickets
+from ticketloom.sources.tables import CATEGORIES, JUDGMENTS, SCORES, WAREHOUSE_TABLES, Table, TableFolder
 from ticketloom.sources.warehouse import Warehouse
 
 
 def _current_cells(warehouse: Warehouse) -> DataFrame:
-    tickets = classified_tickets(warehouse[INQUIRIES], warehouse[CLASSIFICATIONS])
-    return scoring.score_cells(tickets, warehouse[JUDGMENTS])
+    return scoring.score_cells(labelled_tickets(warehouse).dropna(subset="category_id"), warehouse[JUDGMENTS])
 
 
 @job

@@ -134,3 +134,7 @@ EDIT_LOG_AUTHOR = "edit_log"
 # The history entry that every imported article starts with.
 BASELINE_WHO = "Knowledge base import"
 BASELINE_WHEN = "initial export"
+
+# What a legal statement's note says after its article's text has changed, and after it is confirmed by hand.
+RECHECK_NOTE = "Needs re-check -- the instruction text changed since this citation was last confirmed."
+CONFIRMED_NOTE = "Confirmed manually, this session."

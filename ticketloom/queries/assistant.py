@@ -1,4 +1,7 @@
-"""Queries that call a language model. Unless given one, they use an offline stand-in that matches words."""
+"""Queries that call a language model. Unless given one, they use an offline stand-in that matches words.
+
+Either way, the column ``model`` names what gave the answers.
+"""
 
 from datetime import datetime
 
@@ -6,20 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.learning.language_models import LanguageModel, OfflineChooser, OfflineWriter
 from ticketloom.plans import assistant
-from ticketloom.plans.labelling import current_backlog
 from ticketloom.queries import RUN_TIME
-from ticketloom.sources.tables import CLASSIFICATIONS
 from ticketloom.sources.warehouse import Warehouse
 
 
 def classify_with_language_model(
     spark: SparkSession, data_dir: str, model: LanguageModel | None = None, run_time: datetime = RUN_TIME
 ) -> DataFrame:
-    """Each backlog ticket with the label that the model gave it, or null if its answer was no category."""
+    """Each backlog ticket with the label that the model gave it, or the ``outcome`` that left it without one."""
     warehouse = Warehouse.trial(spark, data_dir)
-    waiting = current_backlog(warehouse).select("inquiry_id")
     assistant.classify_with_language_model(warehouse, model or OfflineChooser(), run_time)
-    return waiting.join(warehouse.last_written(CLASSIFICATIONS), "inquiry_id", "left")
+    return warehouse.report("model_labels")
 
 
 def draft_agent_replies(spark: SparkSession, data_dir: str, model: LanguageModel | None = None) -> DataFrame:

@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.operators.edit_log import EditLog
-from ticketloom.plans import knowledge
+from ticketloom.operators.labels import classified_tickets
+from ticketloom.plans import knowledge, publishing
 from ticketloom.queries import RUN_TIME
 from ticketloom.queries import shared_sql as sql
-from ticketloom.sources.tables import ARTICLE_EVENTS, ARTICLES, TableFolder
+from ticketloom.sources.json_files import read_documents
+from ticketloom.sources.tables import ARTICLE_EVENTS, ARTICLES, CLASSIFICATIONS, INQUIRIES, TableFolder
 from ticketloom.sources.warehouse import Warehouse
 
 
@@ -25,7 +27,8 @@ WITH RECURSIVE numbered AS MATERIALIZED (
 states AS (
     SELECT category_id, source, 0::BIGINT AS step, NULL::BIGINT AS seq, NULL::VARCHAR AS action, false AS logged,
         body AS published, []::VARCHAR[] AS history, NULL::VARCHAR AS draft, true AS generalized,
-        coalesce([s.verdict FOR s IN statements], []) AS verdicts, true AS reference_confirmed
+        coalesce([s.verdict FOR s IN statements], []) AS verdicts, true AS reference_confirmed,
+        coalesce([s.note FOR s IN statements], []) AS notes
     FROM articles
     UNION ALL
     SELECT category_id, source, step, seq, action, new_text IS NOT NULL, coalesce(new_text, published),
@@ -36,7 +39,12 @@ states AS (
         list_transform(verdicts, lambda verdict, place:
             CASE WHEN action = 'publish' AND new_text IS NOT NULL AND source = 'external' THEN 'unverified'
                 WHEN action = 'confirm_legal' AND place - 1 = idx THEN 'confirmed' ELSE verdict END),
-        reference_confirmed <> (action = 'toggle_reference')
+        reference_confirmed <> (action = 'toggle_reference'),
+        list_transform(notes, lambda note, place:
+            CASE WHEN action = 'publish' AND new_text IS NOT NULL AND source = 'external'
+                THEN 'Needs re-check -- the instruction text changed since this citation was last confirmed.'
+                WHEN action = 'confirm_legal' AND place - 1 = idx AND verdicts[place] IS DISTINCT FROM 'confirmed'
+                THEN concat_ws(' ', nullif(note, ''), 'Confirmed manually, this session.') ELSE note END)
     FROM (
         SELECT s.* EXCLUDE (step, seq, action), e.step, e.seq, e.action, e.text, e.idx,
             CASE WHEN e.action = 'publish' THEN nullif(e.text, s.published)
@@ -129,3 +137,48 @@ SELECT category_id, block_id, CASE WHEN block_id IS NOT NULL THEN coalesce(edite
         WHERE other.block_id = users.block_id AND other.category_id <> users.category_id), []) AS also_used_in
 FROM users LEFT JOIN edits USING (block_id)
 """
+
+
+def publish_article_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each article's published document: its text, draft, approvals, legal statements and shared block."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    publishing.publish_article_documents(warehouse)
+    return read_documents(warehouse, publishing.ARTICLE_DOCUMENTS)
+
+
+ARTICLE_DOCUMENTS_SQL = f"""{SERIAL_REPLAY_SQL},
+editors AS (
+    SELECT category_id, last(who ORDER BY step) AS who FROM states JOIN numbered USING (category_id, step)
+    WHERE logged GROUP BY category_id),
+reviewed AS (
+    SELECT final.*, title, list_transform(verdicts, lambda verdict, place:
+        struct_pack(statement := statements[place].statement, verdict := verdict, note := notes[place])) AS statements
+    FROM final JOIN articles USING (category_id))
+SELECT category_id, title, source, published, coalesce(draft, published) AS draft,
+    coalesce(draft <> published, false) AS draft_pending, generalized, reference_confirmed, statements,
+    {sql.LEGAL_STATUS} AS legal_status, block_id, block_text, len(history) + 1 AS history_entries,
+    if(len(history) = 0, 'Knowledge base import', who) AS last_changed_by
+FROM reviewed JOIN ({SHARED_BLOCKS_SQL}) USING (category_id) LEFT JOIN editors USING (category_id)
+"""
+
+
+def ticket_article_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each classified ticket with the version of its article in force when it was opened, and that text's state."""
+    tables = TableFolder(spark, data_dir)
+    return _edit_log(spark, data_dir).versions_in_force(classified_tickets(tables[INQUIRIES], tables[CLASSIFICATIONS]))
+
+
+VERSIONS_IN_FORCE_SQL = f"""{SERIAL_REPLAY_SQL},
+changes AS (
+    SELECT category_id AS changed_id, states.seq, ts, who, published
+    FROM states JOIN numbered USING (category_id, step) WHERE logged),
+in_force AS (
+    SELECT inquiry_id, category_id, agent_id, seq, who, coalesce(published, body) AS text
+    FROM inquiries JOIN classifications USING (inquiry_id) JOIN articles USING (category_id)
+    LEFT JOIN changes ON changed_id = category_id AND ts <= opened_at
+    QUALIFY row_number() OVER (PARTITION BY inquiry_id ORDER BY seq DESC) = 1)
+SELECT inquiry_id, category_id, agent_id, seq AS version_seq, who AS changed_by,
+    CASE WHEN text = '' OR starts_with(text, '(pending content') THEN 'pending'
+        WHEN regexp_matches(text, {sql.LEAK}) THEN 'leaking' ELSE 'ready' END AS article_state
+FROM in_force
+"""

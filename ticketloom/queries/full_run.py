@@ -1,26 +1,37 @@
-"""The whole warehouse build as a query."""
+"""The whole warehouse build as a query, and reports on what it built."""
 
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketloom.plans.full_run import build_warehouse
+from ticketloom.plans.reports import write_report
 from ticketloom.queries import RUN_TIME
 from ticketloom.queries import shared_sql as sql
-from ticketloom.queries.scoring import cells_sql, standings_sql
+from ticketloom.queries.criteria import COMPOSITE_SCORES_SQL
+from ticketloom.queries.edit_log import READINESS_SQL
+from ticketloom.queries.knowledge import GENERATED_ARTICLES_SQL, LEAKS_SQL
+from ticketloom.queries.scoring import INSTRUCTION_ALERTS_SQL, cells_sql, standings_sql
 from ticketloom.queries.taxonomy import SEEDED_TAXONOMY_SQL
 from ticketloom.scratch import scratch_path
+from ticketloom.session import side_by_side
 from ticketloom.sources.warehouse import Warehouse
 
 
-def warehouse_full_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Build a new warehouse from the inputs in ``data_dir``, and return its agents' overall scores."""
+def _built(spark: SparkSession, data_dir: str, run_time: datetime) -> Warehouse:
     warehouse_dir = scratch_path(spark, "warehouse")
     build_warehouse(spark, data_dir, warehouse_dir, run_time)
-    return Warehouse.open(spark, warehouse_dir).report("overall_score_rollup")
+    return Warehouse.open(spark, warehouse_dir)
+
+
+def warehouse_full_run(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Build a new warehouse from the inputs in ``data_dir``, and return its agents' overall scores."""
+    return _built(spark, data_dir, run_time).report("overall_score_rollup")
 
 
-FULL_RUN_SCORES_SQL = f"""
+_BUILT_TABLES_SQL = f"""
 WITH seeded AS ({SEEDED_TAXONOMY_SQL}),
 hinted AS (WITH categories AS (SELECT * FROM seeded) SELECT * FROM {sql.HINTED_LABELS}),
 loaded AS (
@@ -43,5 +54,42 @@ categories AS (
             ('formal_complaint_filing', 'feedback', 'Feedback')
     ) promoted(category_id, class_id, class_name) ANTI JOIN seeded USING (category_id)),
 cells AS ({cells_sql("labelled")})
+"""
+FULL_RUN_SCORES_SQL = f"""{_BUILT_TABLES_SQL}
 SELECT agent_id, overall_score, total_autofails, total_scored_n, tickets FROM ({standings_sql("cells")})
 """
+
+
+def report_on_built_warehouse(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Build a warehouse, write four reports on it, and sum each up as a figure and a status per agent or category."""
+    warehouse = _built(spark, data_dir, run_time)
+    names = ("composite_score", "instruction_alerts", "leak_scan", "article_readiness")
+    side_by_side(spark, *[partial(write_report, warehouse, name) for name in names])
+    composites, alerts, scanned, readiness = map(warehouse.report, names)
+    leaking = F.count_if(~F.col("is_clean"))
+    statuses = F.concat_ws("/", "generalized_status", "law_status", "reference_status")
+    summaries = (
+        composites.select("agent_id", "score", F.when(F.col("autofail"), "autofail").otherwise(F.col("band"))),
+        alerts.select("category_id", "low_agents", F.lit("alert")),
+        scanned.groupBy("category_id").agg(leaking, F.when(leaking > 0, "leak").otherwise("clean")),
+        readiness.select("category_id", F.lit(None), statuses),
+    )
+    named = [summary.select(F.lit(name), "*") for name, summary in zip(names, summaries)]
+    return reduce(DataFrame.union, named).toDF("report", "subject_id", "figure", "status")
+
+
+BUILT_WAREHOUSE_REPORTS_SQL = f"""{_BUILT_TABLES_SQL},
+agent_category_scores AS (SELECT * FROM cells),
+written AS (WITH categories AS (SELECT * FROM seeded) SELECT * FROM ({GENERATED_ARTICLES_SQL})),
+articles AS (
+    SELECT category_id, coalesce(body, '(pending content -- newly promoted, not yet written)') AS body,
+        NULL::VARCHAR AS source, NULL::STRUCT(verdict VARCHAR, note VARCHAR)[] AS statements
+    FROM categories LEFT JOIN written USING (category_id))
+SELECT 'composite_score' AS report, agent_id AS subject_id, score::BIGINT AS figure,
+    if(autofail, 'autofail', band) AS status FROM ({COMPOSITE_SCORES_SQL})
+UNION ALL SELECT 'instruction_alerts', category_id, low_agents, 'alert' FROM ({INSTRUCTION_ALERTS_SQL})
+UNION ALL SELECT 'leak_scan', category_id, count(*) FILTER (NOT is_clean), if(bool_and(is_clean), 'clean', 'leak')
+    FROM ({LEAKS_SQL}) GROUP BY category_id
+UNION ALL SELECT 'article_readiness', category_id, NULL, generalized_status || '/' || law_status || '/' ||
+    reference_status FROM ({READINESS_SQL})
+"""

@@ -49,6 +49,14 @@ SELECT category_id, coalesce(title, {sql.humanized("category_id")}), {sql.cleane
 FROM answers LEFT JOIN articles USING (category_id)
 """
 
+# What creating slots and filling bodies make of an empty articles table.
+GENERATED_ARTICLES_SQL = f"""
+WITH articles AS (
+    SELECT category_id, category_name AS title, '(pending content)' AS body, NULL AS updated_at, NULL AS updated_by
+    FROM categories)
+SELECT category_id, title, body FROM ({FILLED_ARTICLES_SQL})
+"""
+
 
 def leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text ever published, with the placeholders and case numbers that leaked into it."""

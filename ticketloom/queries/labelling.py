@@ -88,7 +88,7 @@ def recent_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight newest tickets of each category, with the number of tickets they were picked from."""
     tables = TableFolder(spark, data_dir)
     inquiries, classifications = tables[INQUIRIES], tables[CLASSIFICATIONS]
-    examples = labels.recent_examples(inquiries, classifications)
+    examples = labels.recent_examples(inquiries, labels.classified_tickets(inquiries, classifications))
     classified = labels.classified_tickets(inquiries, classifications)
     return with_count(examples, classified, "category_id", "category_tickets")
 

@@ -177,14 +177,14 @@ WHERE n >= 15 AND accuracy_pct < 60 GROUP BY category_id HAVING count(*) >= 2
 
 
 def instruction_alert_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each alert as the sentence shown beside the category's article."""
-    return alerts.alert_notices(instruction_alerts(spark, data_dir), TableFolder(spark, data_dir)[CATEGORIES])
+    """The sentences shown beside an alerted category's article, one for each agent concerned."""
+    tables = TableFolder(spark, data_dir)
+    return alerts.alert_notices(alerts.low_cells(tables[SCORES], tables[ROSTER]), tables[CATEGORIES])
 
 
 ALERT_NOTICES_SQL = f"""
-SELECT category_id, low_agents,
-    coalesce(category_name, category_id) || ': ' || low_agents || ' agents are below 60% accuracy: '
-        || array_to_string([agent.name || ' (' || agent.accuracy_pct || '%)' FOR agent IN agents], ', ')
-        || '. Check the instruction first.' AS notice
-FROM ({INSTRUCTION_ALERTS_SQL}) LEFT JOIN categories USING (category_id)
+SELECT category_id, agent.agent_id, low_agents,
+    coalesce(category_name, category_id) || ': ' || agent.name || ' (' || agent.accuracy_pct || '%) is one of '
+        || low_agents || ' agents below 60% accuracy. Check the instruction first.' AS notice
+FROM (SELECT *, unnest(agents) AS agent FROM ({INSTRUCTION_ALERTS_SQL})) LEFT JOIN categories USING (category_id)
 """

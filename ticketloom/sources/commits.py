@@ -3,6 +3,8 @@
 Every write goes to a new numbered subfolder and counts only once Spark has put its ``_SUCCESS``
 marker there. A stopped write is therefore invisible, and replacing data neither renames nor deletes
 anything, which also holds on object stores. One writer at a time may use a folder.
+
+Writes are filed in pages of a hundred and found by number, so reading never lists the whole history.
 """
 
 import hashlib
@@ -21,19 +23,18 @@ Kind = Literal["replace", "append", "upsert"]
 
 _MARKER = "_SUCCESS"
 _JSON_FILE = "_value.json"
+_PAGE = 100
 
 
 class Commit(NamedTuple):
+    """A finished write. It stands for the ``span`` writes that end with it, which is more than 1 for a merge."""
+
     number: int
     kind: Kind
-    token_digest: str
+    span: int
     path: str
 
 
-def _digest(token: str | None) -> str:
-    return "none" if token is None else hashlib.sha256(token.encode()).hexdigest()[:24]
-
-
 @dataclass(frozen=True)
 class CommitFolder:
     """The finished writes of one table, export or report."""
@@ -42,40 +43,46 @@ class CommitFolder:
     path: str
 
     def commits(self) -> list[Commit]:
-        """Every finished write, oldest first."""
-        found = []
-        for marker in files.matching(self.spark, os.path.join(self.path, "[0-9]*-*-*-*", _MARKER)):
-            folder = os.path.dirname(marker)
-            number, kind, token_digest, _ = os.path.basename(folder).split("-")
-            found.append(Commit(int(number), kind, token_digest, folder))
-        return found
+        """Every write that ever finished, oldest first."""
+        return self._finished("[0-9]*/[0-9]*")
+
+    def last(self) -> Commit | None:
+        return max(self._last_page(), default=None)
 
     def live(self) -> list[Commit]:
-        """The writes that make up the current contents: the last replacement and all after it."""
-        commits = self.commits()
-        start = max((index for index, commit in enumerate(commits) if commit.kind == "replace"), default=0)
-        return commits[start:]
+        """The writes that make up the current contents, oldest first, from the last replacement on."""
+        recent = {commit.number: commit for commit in self._last_page()}
+        found, number = [], max(recent, default=0)
+        while number:
+            found.append(recent.get(number) or self._finished(f"{self._numbered(number)}-*")[0])
+            number = 0 if found[-1].kind == "replace" else number - found[-1].span
+        return found[::-1]
 
     def newest(self) -> str:
         """The folder of the last finished write."""
-        commits = self.commits()
-        if not commits:
+        if not (last := self.last()):
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
-        return commits[-1].path
+        return last.path
 
     def find(self, token: str) -> str | None:
         """The folder of the write made under ``token``, if that write finished."""
-        return next((commit.path for commit in self.commits() if commit.token_digest == _digest(token)), None)
+        for attempt in files.matching(self.spark, os.path.join(self._attempts(token), "*")):
+            number, _, rest = os.path.basename(attempt).partition("-")
+            for commit in self._finished(f"{self._numbered(int(number))}-{rest}"):
+                return commit.path
+        return None
 
-    def write(self, writer: DataFrameWriter, kind: Kind = "replace", token: str | None = None) -> str:
+    def write(self, writer: DataFrameWriter, kind: Kind = "replace", token: str | None = None, span: int = 1) -> str:
         """Run a configured writer as the next write and return its folder."""
-        path = self._next_path(kind, token)
+        path = self._next_path(kind, span)
+        if token is not None:
+            files.create(self.spark, os.path.join(self._attempts(token), os.path.basename(path)))
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
         return path
 
     def write_with(self, fill: Callable[[str], object]) -> None:
         """Replace the contents with whatever ``fill`` puts into the folder it is given, such as a model."""
-        path = self._next_path("replace", None)
+        path = self._next_path("replace", 1)
         fill(path)
         files.create(self.spark, os.path.join(path, _MARKER))
 
@@ -83,9 +90,30 @@ class CommitFolder:
         """Replace the contents with one small JSON object, without starting a Spark job."""
         self.write_with(lambda path: files.create(self.spark, os.path.join(path, _JSON_FILE), json.dumps(value)))
 
-    def read_json(self) -> dict:
-        return json.loads(files.first_line(self.spark, os.path.join(self.newest(), _JSON_FILE)))
+    def read_json(self) -> dict | None:
+        """The object that was written last, if any."""
+        last = self.last()
+        return last and json.loads(files.first_line(self.spark, os.path.join(last.path, _JSON_FILE)))
+
+    def _finished(self, pattern: str) -> list[Commit]:
+        found = []
+        for marker in files.matching(self.spark, os.path.join(self.path, pattern, _MARKER)):
+            folder = os.path.dirname(marker)
+            number, kind, span, _ = os.path.basename(folder).split("-")
+            found.append(Commit(int(number), kind, int(span), folder))
+        return found
+
+    def _last_page(self) -> list[Commit]:
+        pages = reversed(files.matching(self.spark, os.path.join(self.path, "[0-9]*")))
+        return next(filter(None, (self._finished(f"{os.path.basename(page)}/[0-9]*") for page in pages)), [])
+
+    def _attempts(self, token: str) -> str:
+        return os.path.join(self.path, "tokens", hashlib.sha256(token.encode()).hexdigest()[:24])
+
+    @staticmethod
+    def _numbered(number: int) -> str:
+        return f"{number // _PAGE:08d}/{number:010d}"
 
-    def _next_path(self, kind: Kind, token: str | None) -> str:
-        number = max((commit.number for commit in self.commits()), default=0) + 1
-        return os.path.join(self.path, f"{number:010d}-{kind}-{_digest(token)}-{uuid.uuid4().hex[:8]}")
+    def _next_path(self, kind: Kind, span: int) -> str:
+        number = last.number + 1 if (last := self.last()) else 1
+        return os.path.join(self.path, f"{self._numbered(number)}-{kind}-{span}-{uuid.uuid4().hex[:8]}")

@@ -1,5 +1,8 @@
 """CSV that keeps every character: UTF-8, a header, doubled inner quotes and ordinary backslashes."""
 
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -11,6 +14,9 @@ from ticketloom.sources import files
 from ticketloom.sources.tables import Table
 
 MALFORMED = "malformed_record"
+WRITTEN_LINE_END = "\n"
+
+_HEADERS_AT_ONCE = 16
 
 # How different tools spell a true flag. Anything else is false.
 _TRUE_SPELLINGS = ("True", "t", "true")
@@ -47,7 +53,7 @@ def _from_field(field: StructField, required: bool) -> Column:
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that keeps the rows' order. Flags become True or False, lists JSON, nulls empty fields."""
     fields = rows.select(*[_to_field(field).alias(field.name) for field in rows.schema])
-    return fields.write.format("csv").options(**_DIALECT, lineSep="\n", emptyValue="", maxRecordsPerFile=0)
+    return fields.write.format("csv").options(**_DIALECT, lineSep=WRITTEN_LINE_END, emptyValue="", maxRecordsPerFile=0)
 
 
 def header_line(spark: SparkSession, path: str) -> str:
@@ -56,17 +62,29 @@ def header_line(spark: SparkSession, path: str) -> str:
     return next(filter(None, lines), "")
 
 
-def _read_fields(spark: SparkSession, path: str, layout: Table) -> DataFrame:
-    header, expected = header_line(spark, path), ",".join(layout.columns)
-    if header and header.rstrip("\r\n").replace('"', "") != expected:
-        raise ValueError(f"The CSV header at {path} is {header!r}, but {expected!r} was expected.")
-    return (
-        spark.read.schema(", ".join(f"`{name}` string" for name in [*layout.columns, MALFORMED]))
-        .options(**_DIALECT, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord=MALFORMED)
-        # Left to guess the line end, the parser would rewrite those inside quoted fields too.
-        .option("lineSep", "\r\n" if header.endswith("\r\n") else "\n")
-        .csv(path)
-    )
+def _files_by_line_end(spark: SparkSession, path: str, layout: Table) -> dict[str, list[str]]:
+    """Check each file's header, and sort the files by the line end that follows it."""
+    paths, expected = [unquote(file) for file in spark.read.text(path).inputFiles()], ",".join(layout.columns)
+    with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+        headers = list(pool.map(partial(files.first_line, spark), paths))
+    kinds = defaultdict(list)
+    for file, header in zip(paths, headers):
+        if header and header.rstrip("\r\n").replace('"', "") != expected:
+            raise ValueError(f"The CSV header of {file} is {header!r}, but {expected!r} was expected.")
+        kinds["\r\n" if header.endswith("\r\n") else "\n"].append(files.literal(file))
+    return kinds if len(kinds) > 1 else {next(iter(kinds), "\n"): [path]}
+
+
+def _read_fields(spark: SparkSession, path: str, layout: Table, line_end: str | None) -> DataFrame:
+    """The fields as text, and the ``file`` of each record.
+
+    Each kind of line end is read apart. Left to guess it, the parser would rewrite those inside quoted fields too.
+    """
+    reader = spark.read.schema(", ".join(f"`{name}` string" for name in [*layout.columns, MALFORMED]))
+    reader = reader.options(**_DIALECT, multiLine=True, enforceSchema=False, columnNameOfCorruptRecord=MALFORMED)
+    kinds = {line_end: [path]} if line_end else _files_by_line_end(spark, path, layout)
+    parts = [reader.csv(paths, lineSep=kind) for kind, paths in kinds.items()]
+    return reduce(DataFrame.union, [part.withColumn("file", F.col("_metadata.file_path")) for part in parts])
 
 
 def _with_types(fields: DataFrame, layout: Table) -> DataFrame:
@@ -79,19 +97,19 @@ def _with_types(fields: DataFrame, layout: Table) -> DataFrame:
     return fields.withColumns({**values, MALFORMED: F.coalesce(F.col(MALFORMED), F.when(unparsed, record))})
 
 
-def read_csv(spark: SparkSession, path: str, layout: Table) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, layout: Table, line_end: str | None = None) -> DataFrame:
     """Read a file or folder with ``layout``'s columns, plus ``malformed_record``.
 
     That column holds the text of a record with the wrong number of fields, a value that does not parse
     or no value where one is required, and is otherwise null. A file with another header is refused. An
     empty field is null, except in a required text column, where it is the empty string.
 
-    Records may span lines, so one task reads each file: large inputs should come as many files.
+    Records may span lines, so one task reads each file: large inputs should come as many files. Each
+    file may end its lines in LF or in CR LF. Naming the ``line_end`` of all spares opening each to find out.
     """
-    return _with_types(_read_fields(spark, path, layout), layout)
+    return _with_types(_read_fields(spark, path, layout, line_end).drop("file"), layout)
 
 
-def read_numbered_csv(spark: SparkSession, path: str, layout: Table) -> DataFrame:
+def read_numbered_csv(spark: SparkSession, path: str, layout: Table, line_end: str | None = None) -> DataFrame:
     """Like :func:`read_csv`, with ``record_no``: the position from 1, taking files in name order."""
-    fields = _read_fields(spark, path, layout).withColumn("file", F.col("_metadata.file_path"))
-    return number_runs(_with_types(fields, layout), "file", "record_no")
+    return number_runs(_with_types(_read_fields(spark, path, layout, line_end), layout), "file", "record_no")

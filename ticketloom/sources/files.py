@@ -1,6 +1,8 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import os
+import re
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,13 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _fill(stream, content: str | bytes) -> None:
+    try:
+        stream.write(content.encode() if isinstance(content, str) else content)
+    finally:
+        stream.close()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _resolve(spark, path)
     return file_system.exists(location)
@@ -21,6 +30,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     file_system, location = _resolve(spark, pattern)
@@ -31,11 +45,23 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 def create(spark: SparkSession, path: str, content: str | bytes = "") -> None:
     """Write a small new file. Fails if it exists."""
     file_system, location = _resolve(spark, path)
-    stream = file_system.create(location, False)
-    try:
-        stream.write(content.encode() if isinstance(content, str) else content)
-    finally:
-        stream.close()
+    _fill(file_system.create(location, False), content)
+
+
+def publish(spark: SparkSession, path: str, text: str) -> None:
+    """Give a small file new content by a rename, so that a reader never finds it half written."""
+    file_system, location = _resolve(spark, path)
+    if file_system.getScheme() == "file":
+        # The local file system's checksum is a second file, which could not change in the same step.
+        file_system = file_system.getRawFileSystem()
+    draft = location.suffix(f".{uuid.uuid4().hex}")
+    _fill(file_system.create(draft, False), text)
+    if not file_system.rename(draft, location):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, location, overwrite)
 
 
 def first_line(spark: SparkSession, path: str, max_bytes: int = 1 << 16) -> str:

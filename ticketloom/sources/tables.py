@@ -96,6 +96,7 @@ ANSWER_PAIRS = Table(
     "reference_answer string",
     key=("pair_id",),
 )
+PROMPT_TEMPLATES = Table("prompt_templates", "prompt_key string, template string", key=("prompt_key",))
 
 # No job derives these, so one that is absent is a mistake and not an empty table.
 INPUT_TABLES = (CORPUS, INCOMING_TICKETS, ROSTER, JUDGMENTS, ARTICLE_EVENTS, ANSWER_PAIRS)
@@ -162,6 +163,9 @@ CLASSIFICATIONS = Table(
 
 # Derived tables
 
+LABELLED_TICKETS = Table(
+    "labelled_tickets", f"{INQUIRIES.ddl}, category_id string", key=INQUIRIES.key, required=INQUIRIES.required
+)
 SCORES = Table(
     "agent_category_scores",
     "agent_id string, category_id string, accuracy_pct decimal(4,1), n bigint, autofail boolean",
@@ -202,13 +206,13 @@ class TableFolder:
     only: Sequence[str] | None = None
 
     def has(self, table: Table) -> bool:
-        return (self.only is None or table.name in self.only) and files.exists(self.spark, self._location(table))
+        return (self.only is None or table.name in self.only) and files.exists(self.spark, self.location(table))
 
     def __getitem__(self, table: Table) -> DataFrame:
-        rows = self.spark.read.schema(table.ddl).parquet(self._location(table))
+        rows = self.spark.read.schema(table.ddl).parquet(self.location(table))
         if table is PROMPT_ROUTES:
             return rows.where(F.col("prompt_key").isNotNull()).withColumn("copilot_only", F.lit(True))
         return rows
 
-    def _location(self, table: Table) -> str:
+    def location(self, table: Table) -> str:
         return os.path.join(self.path, f"{(CATEGORIES if table is PROMPT_ROUTES else table).name}.parquet")

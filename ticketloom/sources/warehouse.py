@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.operators.keyed import latest_per_key, missing_rows
 from ticketloom.scratch import observed, scratch_path
 from ticketloom.sources import files
-from ticketloom.sources.commits import CommitFolder, Kind
+from ticketloom.sources.commits import Commit, CommitFolder, Kind
 from ticketloom.sources.tables import INPUT_TABLES, Table, TableFolder
 
 
@@ -24,6 +25,11 @@ class Written(NamedTuple):
     count: int
 
 
+def _in_key_order(table: Table, rows: DataFrame) -> DataFrame:
+    """Give every file a narrow range of keys, so that lookups can skip most files by their statistics."""
+    return rows.orderBy(*(table.key or table.columns[:2]))
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Tables under ``root``, each starting from its rows in the read-only ``base`` folder, if any.
@@ -31,19 +37,22 @@ class Warehouse:
     Base tables are read in place and never copied or changed. Writes that would double rows when
     repeated take a ``token``; a second write under the same token does nothing. A DataFrame read
     from the warehouse keeps showing the table as it was at that moment.
+
+    Every ``writes_per_merge`` writes are merged into one, and as many of those merges again. So a table is
+    read from few folders however often it is written, and a small write never rewrites the whole table.
     """
 
     spark: SparkSession
     root: str
     base: TableFolder | None = None
-    upserts_between_compactions: int = 16
+    writes_per_merge: int = 16
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, base: TableFolder | None = None) -> Warehouse:
         """Create or reopen a warehouse. It remembers its base, and refuses another, whose ids might clash."""
         given = {"path": files.qualified(spark, base.path), "only": base.only} if base else {}
         record = CommitFolder(spark, os.path.join(root, "base"))
-        if not record.commits():
+        if not record.last():
             record.write_json(given)
         remembered = record.read_json()
         if given and given["path"] != remembered.get("path"):
@@ -61,33 +70,32 @@ class Warehouse:
         return CommitFolder(self.spark, os.path.join(self.root, area, name))
 
     def has(self, table: Table) -> bool:
-        return bool(self.folder("tables", table.name).commits() or (self.base and self.base.has(table)))
+        return bool(self.folder("tables", table.name).last() or (self.base and self.base.has(table)))
 
     def __getitem__(self, table: Table) -> DataFrame:
         """The table's current rows. A table that no job has written yet is empty."""
         if table in INPUT_TABLES and not self.has(table):
             raise FileNotFoundError(f"Neither the warehouse at {self.root} nor its base has {table.name}.")
         live = self.folder("tables", table.name).live()
-        plain = [commit.path for commit in takewhile(lambda commit: commit.kind != "upsert", live)]
-        overriding = [commit.path for commit in live[len(plain) :]]
-
-        rows = self._scan(table, *plain)
         replaced = bool(live) and live[0].kind == "replace"
-        if not replaced and self.base and self.base.has(table):
-            rows = self.base[table].unionByName(rows) if plain else self.base[table]
-        if not overriding:
-            return rows
-
-        newer = self._scan(table, *overriding)
-        untouched = missing_rows(rows, newer, table.key)
-        if len(overriding) > 1:
-            newer = newer.withColumn("written_to", F.col("_metadata.file_path"))
-            newer = latest_per_key(newer, table.key, ["written_to"]).drop("written_to")
-        return untouched.unionByName(newer).select(table.columns)
+        from_base = not replaced and self.base and self.base.has(table)
+        return self._combined(table, live, self.base[table] if from_base else None)
 
     def last_written(self, table: Table) -> DataFrame:
         """The rows of the table's most recent write; none if there has been no write."""
-        return self._scan(table, *[commit.path for commit in self.folder("tables", table.name).commits()[-1:]])
+        last = self.folder("tables", table.name).last()
+        return self._scan(table, last.path) if last else table.empty(self.spark)
+
+    def derive(self, table: Table, build: Callable[[Warehouse], DataFrame], *sources: Table) -> Written:
+        """Replace a table with what ``build`` makes of its sources, noting their versions for :meth:`is_current`."""
+        versions = self._versions(*sources)
+        written = self.replace(table, build(self))
+        self.folder("tables", f"{table.name}_sources").write_json(versions | self._versions(table))
+        return written
+
+    def is_current(self, table: Table, *sources: Table) -> bool:
+        """Whether the table was derived from the sources, and none of them has been written since."""
+        return self.folder("tables", f"{table.name}_sources").read_json() == self._versions(table, *sources)
 
     def replace(self, table: Table, rows: DataFrame, token: str | None = None) -> Written:
         return self._write(table, rows, "replace", token)
@@ -99,21 +107,21 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame, token: str | None = None) -> Written:
         return self._write(table, rows, "append", token)
 
-    def insert_missing(self, table: Table, rows: DataFrame) -> Written:
-        """Append those of ``rows``, one per key, whose key is new. Stored rows always win."""
-        return self.append(table, missing_rows(rows, self[table], table.key))
+    def insert_missing(self, table: Table, rows: DataFrame, near: Column | None = None) -> Written:
+        """Append those of ``rows``, one per key, whose key is new. Stored rows always win.
+
+        ``near`` is a condition on the key that all of ``rows`` meet. Stored files that cannot meet it are not read.
+        """
+        stored = self[table] if near is None else self[table].where(near)
+        return self.append(table, missing_rows(rows, stored, table.key))
 
     def upsert(self, table: Table, rows: DataFrame, token: str | None = None) -> Written:
-        """Insert or overwrite whole rows, one per key. Only ``rows`` are written, until a compaction is due."""
-        written = self._write(table, rows, "upsert", token)
-        upserts = sum(commit.kind == "upsert" for commit in self.folder("tables", table.name).live())
-        if upserts >= self.upserts_between_compactions:
-            self.compact(table)
-        return written
+        """Insert or overwrite whole rows, one per key. Only ``rows`` are written."""
+        return self._write(table, rows, "upsert", token)
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as a single write, so that reading it is one plain scan again."""
-        self.replace(table, self[table])
+        self.replace(table, _in_key_order(table, self[table]))
 
     def write_report(self, name: str, rows: DataFrame) -> Written:
         """Store a breakdown that is too large, or may grow too large, for a log line."""
@@ -128,15 +136,47 @@ class Warehouse:
         """Folders whose data files are no longer read, for the storage's own retention policy to expire."""
         pattern = os.path.join(self.root, "{tables,reports,exports,documents,models}", "*")
         folders = [CommitFolder(self.spark, path) for path in files.matching(self.spark, pattern)]
-        return [commit.path for folder in folders for commit in folder.commits()[: -len(folder.live())]]
+        return [commit.path for folder in folders for commit in sorted({*folder.commits()} - {*folder.live()})]
+
+    def _versions(self, *tables: Table) -> dict[str, int | None]:
+        return {table.name: (last := self.folder("tables", table.name).last()) and last.number for table in tables}
 
     def _write(self, table: Table, rows: DataFrame, kind: Kind, token: str | None = None) -> Written:
         folder = self.folder("tables", table.name)
         if token is not None and (path := folder.find(token)):
             return Written(self._scan(table, path), 0)
+        if kind != "replace":
+            self._merge_small_writes(table)
         rows, observation = observed(table.conform(rows))
         path = folder.write(rows.write.format("parquet"), kind, token)
         return Written(self._scan(table, path), observation.get["rows"])
 
+    def _merge_small_writes(self, table: Table) -> None:
+        folder = self.folder("tables", table.name)
+        while True:
+            recent = [commit for commit in folder.live()[-self.writes_per_merge :] if commit.kind != "replace"]
+            if len(recent) < self.writes_per_merge or recent[0].span > recent[-1].span:
+                return
+            kind = "upsert" if any(commit.kind == "upsert" for commit in recent) else "append"
+            merged = _in_key_order(table, self._combined(table, recent))
+            folder.write(merged.write.format("parquet"), kind, None, 1 + sum(commit.span for commit in recent))
+
+    def _combined(self, table: Table, commits: list[Commit], earlier: DataFrame | None = None) -> DataFrame:
+        """The rows that consecutive writes leave, on top of any ``earlier`` ones."""
+        plain = [commit.path for commit in takewhile(lambda commit: commit.kind != "upsert", commits)]
+        overriding = [commit.path for commit in commits[len(plain) :]]
+        rows = self._scan(table, *plain)
+        if earlier is not None:
+            rows = earlier.unionByName(rows) if plain else earlier
+        if not overriding:
+            return rows
+
+        newer = self._scan(table, *overriding)
+        untouched = missing_rows(rows, newer, table.key)
+        if len(overriding) > 1:
+            newer = newer.withColumn("written_to", F.col("_metadata.file_path"))
+            newer = latest_per_key(newer, table.key, ["written_to"]).drop("written_to")
+        return untouched.unionByName(newer).select(table.columns)
+
     def _scan(self, table: Table, *paths: str) -> DataFrame:
         return self.spark.read.schema(table.ddl).parquet(*paths) if paths else table.empty(self.spark)

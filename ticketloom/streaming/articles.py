@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ticketloom.functions.text import has_leak
+from ticketloom.functions.text import has_leak, text_key
 from ticketloom.operators.edit_log import imported_versions, published_texts, text_edits, with_text
 from ticketloom.operators.keyed import latest_per_key, missing_rows
 from ticketloom.operators.versions import new_versions
 from ticketloom.plans.knowledge import articles_as_imported
-from ticketloom.scratch import materialize
+from ticketloom.scratch import materialize, materialize_counted
 from ticketloom.sources.tables import Table
 from ticketloom.sources.warehouse import Warehouse
 from ticketloom.streaming.runner import start
@@ -35,6 +35,21 @@ def _as_state(versions: DataFrame) -> DataFrame:
     )
 
 
+def _reachable_versions(versions: DataFrame, state: DataFrame, events: DataFrame) -> DataFrame:
+    """Every article's current version, and as many older ones as a restore among ``events`` could reach.
+
+    A batch without restores reads no stored version at all.
+    """
+    current = state.select("category_id", F.col("versions").alias("version_no"), F.col("published").alias("text"))
+    restores = events.where(F.col("action") == "restore").groupBy("category_id").agg(F.max("idx").alias("deepest"))
+    oldest = (F.col("versions") - F.col("deepest") - 1).alias("oldest")
+    reach = restores.join(state, "category_id").select("category_id", "versions", oldest)
+    reach, overall = materialize_counted(reach, oldest=F.min("oldest"))
+    recent = versions.where(F.col("version_no") >= overall["oldest"]).join(reach, "category_id")
+    older = recent.where("oldest <= version_no AND version_no < versions").select(versions.columns)
+    return older.unionByName(current.withColumn("text_key", text_key(F.col("text"))))
+
+
 def follow_edit_log(warehouse: Warehouse, events: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each article's published text, version count and leak flag, from events that arrive in ``seq`` order.
 
@@ -49,10 +64,11 @@ def follow_edit_log(warehouse: Warehouse, events: DataFrame, every: str | None =
         warehouse.append(ARTICLE_STATE, _as_state(imported))
 
     def handle(batch: DataFrame, token: str) -> None:
-        state, history = materialize(warehouse[ARTICLE_STATE]), warehouse[ARTICLE_VERSIONS]
+        state = materialize(warehouse[ARTICLE_STATE])
         unseen = batch.join(state.select("category_id", "last_seq"), "category_id").where(
             F.isnull("last_seq") | (F.col("seq") > F.col("last_seq"))
         )
+        history = _reachable_versions(warehouse[ARTICLE_VERSIONS], state, unseen)
         changes = new_versions(history, text_edits(unseen))
         texts = published_texts(unseen).unionByName(history.drop("version_no"))
         added = warehouse.append(ARTICLE_VERSIONS, with_text(changes, texts, "text_key", "text"), token)

@@ -11,10 +11,12 @@ from ticketloom import policy
 from ticketloom.functions.scores import ratio
 from ticketloom.functions.times import hour_start
 from ticketloom.operators import alerts, profiles
-from ticketloom.operators.joins import touched_by
-from ticketloom.operators.keyed import merge
+from ticketloom.operators.joins import in_range_of, touched_by
+from ticketloom.operators.keyed import merge, missing_rows
+from ticketloom.operators.labels import with_labels
 from ticketloom.operators.scoring import CELL, latest_judgments
 from ticketloom.operators.snapshots import with_valid_hint
+from ticketloom.scratch import materialize
 from ticketloom.sources.tables import CATEGORIES, CLASSIFICATIONS, CLIENT_PROFILES, ROSTER, SCORES, Table
 from ticketloom.sources.warehouse import Warehouse
 from ticketloom.streaming.runner import cached, start
@@ -31,7 +33,9 @@ CELL_VOLUMES = Table(
     key=tuple(CELL),
 )
 CLIENT_TALLIES = Table(
-    "client_tallies", "client_name string, category_name string, tickets bigint, last_contact timestamp_ntz"
+    "client_tallies",
+    "client_name string, tallies array<struct<category_name:string,tickets:bigint,last_contact:timestamp_ntz>>",
+    key=("client_name",),
 )
 LIVE_PROFILES = Table("live_client_profiles", CLIENT_PROFILES.ddl, CLIENT_PROFILES.key)
 JUDGED_ACCURACIES = Table(
@@ -94,37 +98,46 @@ def track_cell_volumes(
 def track_client_profiles(warehouse: Warehouse, tickets: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the profiles of the clients whose tickets arrive, with the labels that are stored by then.
 
-    Tallies of all a client's categories are kept, since any of them may yet enter the top three.
+    Tallies of all a client's categories are kept, since any of them may yet enter the top three. They are
+    one row per client, which a batch adds to, so no earlier batch is counted again.
     """
 
     def handle(batch: DataFrame, token: str) -> None:
-        tallies = profiles.client_tallies(batch, warehouse[CLASSIFICATIONS], warehouse[CATEGORIES])
-        added = warehouse.append(CLIENT_TALLIES, tallies, token)
+        labelled = with_labels(batch, warehouse[CLASSIFICATIONS].where(in_range_of(batch, "inquiry_id")))
+        added = materialize(profiles.client_tallies(labelled, warehouse[CATEGORIES]))
+        stored = warehouse[CLIENT_TALLIES].join(added, "client_name", "left_semi")
         merged = (
-            warehouse[CLIENT_TALLIES]
-            .join(added.rows.select("client_name"), "client_name", "left_semi")
+            stored.select("client_name", F.inline("tallies"))
+            .unionByName(added)
             .groupBy("client_name", "category_name")
             .agg(F.sum("tickets").alias("tickets"), F.max("last_contact").alias("last_contact"))
+            .groupBy("client_name")
+            .agg(F.collect_list(F.struct("category_name", "tickets", "last_contact")).alias("tallies"))
         )
-        warehouse.upsert(LIVE_PROFILES, profiles.profiles_from_tallies(merged))
+        tallies = warehouse.upsert(CLIENT_TALLIES, merged, token).rows.select("client_name", F.inline("tallies"))
+        warehouse.upsert(LIVE_PROFILES, profiles.profiles_from_tallies(tallies))
 
     needed = tickets.select("inquiry_id", "client_name", "opened_at")
     return start(warehouse, "client_profiles", needed, handle, every)
 
 
 def track_instruction_alerts(warehouse: Warehouse, judgments: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Overlay each cell's newest judgment on its stored accuracy, and keep the alerts that are then open."""
+    """Overlay each cell's newest judgment on its stored accuracy, and keep the alerts that are then open.
 
-    def refresh_alerts() -> None:
-        large_enough = warehouse[SCORES].where(F.col("n") >= policy.MIN_SAMPLE)
-        cells = merge(large_enough, warehouse[JUDGED_ACCURACIES], CELL)
-        raised = alerts.instruction_alerts(alerts.low_cells(cells, warehouse[ROSTER]))
-        warehouse.replace(OPEN_ALERTS, raised.withColumn("agent_ids", F.col("agents.agent_id")))
+    A batch looks again only at the categories that it judges. Other changes to the cells or the roster show
+    when the stream is next started.
+    """
+
+    def raised(scores: DataFrame, judged: DataFrame) -> DataFrame:
+        cells = merge(scores.where(F.col("n") >= policy.MIN_SAMPLE), judged, CELL)
+        found = alerts.instruction_alerts(alerts.low_cells(cells, warehouse[ROSTER]))
+        return OPEN_ALERTS.conform(found.withColumn("agent_ids", F.col("agents.agent_id")))
 
     def handle(changed: DataFrame, _token: str) -> None:
-        warehouse.upsert(JUDGED_ACCURACIES, changed)
-        refresh_alerts()
+        touched = warehouse.upsert(JUDGED_ACCURACIES, changed).rows.select("category_id").distinct()
+        affected = [warehouse[table].join(touched, "category_id", "left_semi") for table in (SCORES, JUDGED_ACCURACIES)]
+        others = missing_rows(warehouse[OPEN_ALERTS], touched, OPEN_ALERTS.key)
+        warehouse.replace(OPEN_ALERTS, others.unionByName(raised(*affected)))
 
-    if not warehouse.has(OPEN_ALERTS):
-        refresh_alerts()
+    warehouse.replace(OPEN_ALERTS, raised(warehouse[SCORES], warehouse[JUDGED_ACCURACIES]))
     return start(warehouse, "instruction_alerts", latest_judgments(judgments), handle, every, "update")

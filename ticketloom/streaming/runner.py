@@ -1,11 +1,14 @@
 """Reading arriving files, and handing each batch to code that writes the warehouse."""
 
+import json
 import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ticketloom.sources import files
+from ticketloom.sources.commits import CommitFolder
 from ticketloom.sources.tables import Table
 from ticketloom.sources.warehouse import Warehouse
 
@@ -13,12 +16,21 @@ from ticketloom.sources.warehouse import Warehouse
 BatchHandler = Callable[[DataFrame, str], object]
 
 
+class CheckpointMismatch(RuntimeError):
+    """A stream's tables were written under another checkpoint, so it cannot tell which rows they hold."""
+
+
 def arrivals(spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that appear in a folder, oldest first, as a stream with the table's schema."""
     reader = spark.readStream.schema(table.ddl)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
+def checkpoint_record(warehouse: Warehouse, name: str) -> CommitFolder:
+    """Says which checkpoint a stream's tables belong to. It lies among them, to be restored along with them."""
+    return warehouse.folder("tables", f"{name}_stream")
+
+
 def start(
     warehouse: Warehouse, name: str, stream: DataFrame, handle: BatchHandler, every: str | None, mode: str = "append"
 ) -> StreamingQuery:
@@ -26,12 +38,20 @@ def start(
 
     With an interval such as ``"1 minute"`` the query runs until stopped. With None it ends once it has
     caught up. Spark reads every column of ``stream``, whichever of them ``handle`` goes on to use.
+
+    Under any checkpoint but the one that the tables were written with, the query fails before it writes.
     """
-    writer = (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", os.path.join(warehouse.root, "streams", name))
-        .foreachBatch(lambda batch, number: handle(batch, f"{name}/{number}"))
-    )
+    checkpoint, record = os.path.join(warehouse.root, "streams", name), checkpoint_record(warehouse, name)
+
+    def handle_own(batch: DataFrame, number: int) -> None:
+        own = {"id": json.loads(files.first_line(warehouse.spark, os.path.join(checkpoint, "metadata")))["id"]}
+        if not (owner := record.read_json()):
+            record.write_json(own)
+        elif owner != own:
+            raise CheckpointMismatch(f"{checkpoint} is new to these tables. Restore it, or run the job reset_stream.")
+        handle(batch, f"{name}/{own['id']}/{number}")
+
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle_own)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ticketloom import policy
 from ticketloom.functions.times import wall_clock
 from ticketloom.operators import labels, snapshots
+from ticketloom.operators.joins import in_range_of
 from ticketloom.plans.intake import stage_delivery
 from ticketloom.plans.labelling import add_promoted_categories
 from ticketloom.sources.tables import CATEGORIES, CLASSIFICATIONS, INQUIRIES, Table
@@ -44,13 +45,15 @@ def load_and_classify(
 ) -> StreamingQuery:
     """Load each new ticket and label each unlabelled one from the first batch that allows it.
 
-    The two tables are the only state. Tickets are written first, so that no label lacks its ticket.
+    The two tables are the only state. Tickets are written first, so that no label lacks its ticket. A batch
+    reads only the stored files whose range of ticket ids overlaps its own.
     """
 
     def handle(batch: DataFrame, _token: str) -> None:
-        warehouse.insert_missing(INQUIRIES, snapshots.as_inquiries(snapshots.latest_snapshots(batch)))
+        near = in_range_of(batch, "inquiry_id")
+        warehouse.insert_missing(INQUIRIES, snapshots.as_inquiries(snapshots.latest_snapshots(batch)), near)
         chosen = labels.choose_labels(labels.hint_proposals(batch), warehouse[CATEGORIES])
-        warehouse.insert_missing(CLASSIFICATIONS, chosen.withColumn("classified_at", wall_clock(clock())))
+        warehouse.insert_missing(CLASSIFICATIONS, chosen.withColumn("classified_at", wall_clock(clock())), near)
 
     return start(warehouse, "load_and_classify", staged, handle, every)
 
@@ -86,7 +89,8 @@ def promote_arriving_tickets(
         warehouse.append(CLASSIFICATIONS, promoted.withColumn("classified_at", wall_clock(clock())), token)
 
     def handle(batch: DataFrame, token: str) -> None:
-        matched = labels.apply_rules(labels.backlog(batch, warehouse[CLASSIFICATIONS]), rules)
+        nearby_labels = warehouse[CLASSIFICATIONS].where(in_range_of(batch, "inquiry_id"))
+        matched = labels.apply_rules(labels.backlog(batch, nearby_labels), rules)
         record(matched.select("inquiry_id", "category_id", "opened_at"), token)
 
     needed = tickets.select("inquiry_id", "topic_text", "opened_at")
