@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketloom.operators.ordering import top_per_group
+from ticketloom.operators.joins import salted_join
 from ticketloom.scratch import materialize
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -38,8 +38,11 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     ignored. Ids are drawn by hash before any text is read, so only the drawn texts are shuffled.
     """
     known = labels.select("doc_id", "label").dropna().distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
-    turns = top_per_group(known, ["label"], [F.xxhash64("doc_id"), "doc_id"], max_examples, "turn")
-    drawn = turns.orderBy("turn", "label").limit(max_examples)
+    known = materialize(known)
+    counted = salted_join(known, materialize(known.groupBy("label").count()), "label", "doc_id")
+    # An id's place among those of its label follows from its hash, so no label has to be sorted.
+    turn = F.shiftrightunsigned(F.xxhash64("doc_id"), 11).cast("double") * F.col("count")
+    drawn = counted.orderBy(turn, "label").limit(max_examples)
     texts = docs.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id")
     examples = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).select("text", "label")
     return materialize(examples.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text").distinct())
