@@ -75,12 +75,11 @@ class Normaliser:
         """The normalised text, and the source offset of each of its bytes followed by that of its end."""
         data, end = np.frombuffer(text, np.uint8), len(text)
         origins = np.maximum.accumulate(np.arange(end, dtype=np.int32) * (data & 0xC0 != 0x80))
-        if len(self._units):
-            data, origins = self._mapped(text, origins)
+        data, origins, first_deleted = self._mapped(text, origins) if len(self._units) else (data, origins, end)
         if self._squeeze:
             extra = (data == _SPACE) & np.concatenate([[True], data[:-1] == _SPACE])
             data, origins = data[~extra], origins[~extra]
-        if not len(data):
+        if not text or (self._squeeze and not len(data)):
             return b"", np.zeros(1, np.int32)
 
         normalised = data.tobytes().replace(b" ", self._space)
@@ -89,9 +88,10 @@ class Normaliser:
         while self._squeeze and normalised.endswith(self._space, 0, length):
             length -= len(self._space)
             end = origins[length]
-        dummy = self._space if self._dummy_space and length else b""
+        dummy = self._space if self._dummy_space and (length or not self._squeeze) else b""
         before, after = (b"", dummy) if self._space_last else (dummy, b"")
-        aligned = [origins[:1].repeat(len(before)), origins[:length], np.full(len(after) + 1, end, np.int32)]
+        start = origins[:1].min(initial=first_deleted)
+        aligned = [np.full(len(before), start, np.int32), origins[:length], np.full(len(after) + 1, end, np.int32)]
         return before + normalised[:length] + after, np.concatenate(aligned)
 
     def _longest_rules(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,8 +112,11 @@ class Normaliser:
             replacements[starts[ends_rule]] = self._units[nodes[ends_rule]] & 0x7FFFFFFF
         return lengths, replacements
 
-    def _mapped(self, text: bytes, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Apply the longest rule at each place, from left to right. User-defined symbols stay as they are."""
+    def _mapped(self, text: bytes, origins: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """Apply the longest rule at each place, from left to right. User-defined symbols stay as they are.
+
+        Returns the new bytes, their origins, and the first place where a rule left nothing.
+        """
         data = np.frombuffer(text, np.uint8)
         lengths, replacements = self._longest_rules(data)
         for symbol in self._symbols.finditer(text) if self._symbols else ():
@@ -124,7 +127,9 @@ class Normaliser:
                 lengths[start] = 0
             else:
                 consumed = start + lengths[start]
-        starts = np.flatnonzero((lengths > 0) & (replacements >= 0))
+        starts = np.flatnonzero(lengths)
+        origins[ranges(starts, lengths[starts])] = np.repeat(starts, lengths[starts])
+        starts = starts[replacements[starts] >= 0]
         kept_at = replacements[starts]
         widths = self._terminators[np.searchsorted(self._terminators, kept_at)] - kept_at
 
@@ -133,4 +138,4 @@ class Normaliser:
         produced[starts] = widths
         mapped = np.repeat(data, produced)
         mapped[ranges(np.cumsum(produced)[starts] - widths, widths)] = self._replacements[ranges(kept_at, widths)]
-        return mapped, np.repeat(origins, produced)
+        return mapped, np.repeat(origins, produced), starts[widths == 0].min(initial=len(data))
