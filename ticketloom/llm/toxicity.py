@@ -26,7 +26,7 @@ from ticketloom.llm.linear import fit_logistic, fit_support_vectors, logistic
 from ticketloom.llm.prefixes import Similarity
 from ticketloom.llm.rows import freeing_shuffles, training_sample
 from ticketloom.llm.string_kernel import Landmarks, SubsequenceKernel
-from ticketloom.llm.words import WordCache, split_words
+from ticketloom.llm.words import WordCache, hash_words, split_words
 from ticketloom.llm.workers import kept_by_worker, map_batches, over_texts, text_slices
 from ticketloom.operators.ordering import top_per_group
 from ticketloom.scratch import materialize, materialize_counted
@@ -99,13 +99,14 @@ class ToxicityModel:
     def worst_sentences(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of each text's few worst sentences, and a row of their margins. Missing ones are null and -1."""
         words, bounds, text_bounds = _sentences(texts)
-        margins = sums(kept_by_worker(self.key, lambda: WordCache(self._word_margins))(words).to_numpy(), bounds)
+        margins = sums(kept_by_worker(self.key, lambda: WordCache(self.word_margins))(words).to_numpy(), bounds)
         order, ranks = np.append(np.lexsort((-margins, owners(text_bounds))), -1), np.arange(_WORST_SENTENCES)
         worst = order[np.where(ranks < np.diff(text_bounds)[:, None], text_bounds[:-1, None] + ranks, -1)]
         sentences = as_lists(words, bounds).take(pa.array(worst.ravel(), mask=worst.ravel() < 0))
         return sentences, np.append(margins, 0)[worst] + _CLEAN
 
-    def _word_margins(self, words: pa.Array) -> pa.Array:
+    def word_margins(self, words: pa.Array) -> pa.Array:
+        """What each word adds to the margin of its sentence."""
         folded = _folded(words).dictionary_encode()
         return pa.array(self.landmarks.project(folded.dictionary, self.weights).round(9)).take(folded.indices)
 
@@ -173,21 +174,22 @@ def _first_model(examples: DataFrame, kernel: SubsequenceKernel, landmarks: int)
     return ToxicityModel(chosen, chosen.whitening @ (chosen.whitening.T @ lifts))
 
 
-def _with_slip(word: str) -> str:
-    """The word with a stray letter inside, at a place that depends on the word alone."""
-    seed = sum(map(ord, word))
-    place = seed % max(len(word) - 1, 1) + 1
-    return word and word[:place] + chr(ord("a") + seed % 26) + word[place:]
+def _with_slip(word: str, seed: int) -> str:
+    """The word with a stray letter inside."""
+    place = seed // 26 % max(len(word) - 1, 1) + 1
+    return word[:place] + chr(ord("a") + seed % 26) + word[place:]
 
 
 def _features(sentences: pa.Array, model: ToxicityModel, slipped: bool) -> pa.Array:
-    encoded, landmarks = _folded(sentences.flatten()).dictionary_encode(), model.landmarks
-    words = encoded.dictionary
+    words, bounds = _folded(sentences.flatten()), bounds_of(sentences.value_lengths().to_numpy())
     if slipped:
-        offending = landmarks.project(words, model.weights) > 0.5
-        words = pc.if_else(offending, pa.array(map(_with_slip, words.to_pylist()), words.type), words)
-    of_words = landmarks.project(words, landmarks.whitening.astype(np.float32))[encoded.indices.to_numpy()]
-    return rows_as_lists(sums(of_words, bounds_of(sentences.value_lengths().to_numpy())))
+        offending = model.word_margins(words).to_numpy() > 0.5
+        seeds = sums(hash_words(words), bounds)[owners(bounds)][offending].tolist()
+        slips = pa.array(map(_with_slip, words.filter(offending).to_pylist(), seeds), words.type)
+        words = pc.replace_with_mask(words, offending, slips)
+    encoded = words.dictionary_encode()
+    of_words = model.landmarks.project(encoded.dictionary, model.landmarks.whitening.astype(np.float32))
+    return rows_as_lists(sums(of_words[encoded.indices.to_numpy()], bounds))
 
 
 def _labelled_sentences(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
@@ -201,7 +203,7 @@ def _labelled_sentences(batches: Iterator[pa.RecordBatch], model: ToxicityModel)
             sentences, margins = model.worst_sentences(texts)
             in_toxic = batch["label"][rows].to_numpy()[:, None] == 1
             toxic = in_toxic & (margins > -0.3)
-            for label, weight, chosen in [(0, 1.0, ~in_toxic & is_worst), (1, 1.0, toxic), (1, 0.3, toxic & is_worst)]:
+            for label, weight, chosen in [(0, 1.0, ~in_toxic & is_worst), (1, 1.0, toxic), (1, 0.5, toxic & is_worst)]:
                 picked = sentences.filter(chosen.ravel()).drop_null()
                 for start in range(0, len(picked), _SENTENCES_AT_ONCE):
                     features = _features(picked[start : start + _SENTENCES_AT_ONCE], model, slipped=weight < 1)
