@@ -5,9 +5,9 @@
 3. Each text orders its shingles rarest first and picks its prefix length. Shingles that no other text has are
    left out from here on, and a text with too many of them cannot link at all. That settles most texts.
 4. A text goes to the buckets of its prefix shingles, where candidates need several prefix matches before they
-   are compared (see ``prefixes``). Shingles with the same first holder share a bucket.
-5. A large bucket is worked on in blocks. Only texts that are still outside its main component afterwards
-   meet all of its blocks, so a huge group of near copies costs linear work and yet no link is lost.
+   are compared (see ``prefixes``). A shingle's bucket is named after its most typical holder.
+5. A large bucket is worked on in blocks, each with that holder. Only texts that are still outside its main
+   component afterwards meet all blocks, so a huge group of near copies costs linear work and no link is lost.
 
 Shingles are compared by 64-bit hashes.
 """
@@ -32,6 +32,9 @@ from ticketloom.scratch import materialize, materialize_counted
 from ticketloom.session import shuffle_partitions
 
 _LOT_BYTES = 8 << 20
+_BYTES_PER_ROW = 64
+# A text's node number has its share of unusual shingles in percent, then its lot, then its place there.
+_LOT_BITS, _PLACE_BITS = 32, 24
 # A block holds about this many sets, or fewer if they have more than ``_SHINGLES_PER_SET`` shingles each.
 BLOCK_SETS = 512
 _SHINGLES_PER_SET = 2000
@@ -88,20 +91,17 @@ def _ordered_sets(lot: pa.Table, answers: pa.Table, similarity: Similarity) -> p
     sizes = np.array([len(shingles) for shingles in sets])
     totals = from_lists(answers.sort_by("counter")["counts"])[0].astype(np.int64)
     all_frequencies = totals[np.unique(np.concatenate(sets), return_inverse=True)[1]]
-    shared, matches = [], []
-    for shingles, frequencies in zip(sets, np.split(all_frequencies, np.cumsum(sizes)[:-1])):
+    shared, (matches, unusual) = [shingles[:0] for shingles in sets], np.zeros((2, len(sets)), np.int64)
+    for text, frequencies in enumerate(np.split(all_frequencies, np.cumsum(sizes)[:-1])):
         common = np.count_nonzero(frequencies > 1)
-        if common and common >= similarity.smallest_partner(len(shingles)):
+        if common and common >= similarity.smallest_partner(sizes[text]):
             order = np.argsort(frequencies, kind="stable")
-            shared.append(shingles[order[-common:]])
-            matches.append(similarity.matches_to_require(frequencies[order]))
-        else:
-            shared.append(shingles[:0])
-            matches.append(0)
+            shared[text], matches[text] = sets[text][order[-common:]], similarity.matches_to_require(frequencies[order])
+            unusual[text] = ceil(100 * np.mean(2 * frequencies <= frequencies[order[len(order) // 2]]))
     lengths = np.array([len(shingles) for shingles in shared])
     columns = {
         "key": lot["key"],
-        "node": (lot["lot"][0].as_py() << 32) + np.arange(len(lot)),
+        "node": (unusual << _LOT_BITS | lot["lot"][0].as_py()) << _PLACE_BITS | np.arange(len(lot)),
         "size": sizes,
         "shared": as_lists(np.concatenate(shared).view(np.int64), bounds_of(lengths)),
         "indexed": lengths - similarity.overlap(sizes, sizes) + 1,
@@ -117,14 +117,14 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity, text_bytes: int) -> D
     count = max(ceil(text_bytes / _LOT_BYTES), 2 * docs.sparkSession.sparkContext.defaultParallelism)
     keyed = docs.select(_text_key(), "text")
     thinned = map_batches(keyed, lambda batches: map(_distinct_texts, batches), "key binary, text string")
-    dealt = thinned.withColumn("lot", F.pmod(F.xxhash64("key"), F.lit(count))).repartition(partitions, "lot")
-    lots = top_per_group(dealt, ["lot", "key"], ["key"], 1, "copy").drop("copy")
+    dealt = thinned.withColumn("lot", F.pmod(F.xxhash64("key"), F.lit(count)).cast("int"))
+    lots = top_per_group(dealt.repartitionById(partitions, "lot"), ["lot", "key"], ["key"], 1, "copy").drop("copy")
 
     reports = lots.groupBy("lot").applyInArrow(
-        lambda lot: _lot_counts(lot, similarity, count), "counter long, lot long, marks array<int>, counts array<float>"
+        lambda lot: _lot_counts(lot, similarity, count), "counter long, lot int, marks array<int>, counts array<float>"
     )
-    answers = reports.groupBy("counter").applyInArrow(_corpus_counts, "counter long, lot long, counts array<float>")
-    answered = lots.groupBy("lot").cogroup(answers.groupBy("lot"))
+    answers = reports.groupBy("counter").applyInArrow(_corpus_counts, "counter long, lot int, counts array<float>")
+    answered = lots.groupBy("lot").cogroup(answers.repartitionById(partitions, "lot").groupBy("lot"))
     return answered.applyInArrow(
         lambda lot, its_answers: _ordered_sets(lot, its_answers, similarity),
         "key binary, node long, size long, shared array<long>, indexed long, probing long, matches long",
@@ -140,8 +140,9 @@ def _bucket_members(sets: DataFrame, block_sets: int) -> DataFrame:
         F.min(F.when(F.col("place") < F.col("indexed"), F.col("node"))).alias("bucket"), F.count("*").alias("holders")
     )
     bucket_of = materialize(holders.where("bucket IS NOT NULL AND holders > 1").drop("holders"))
-    members = salted_join(postings.select("shingle", "node", "load"), bucket_of, "shingle", "node")
-    return _in_blocks(materialize(members.select("bucket", "node", "load").distinct()), block_sets)
+    posted = postings.select("shingle", "node", "load", (F.col("indexed") > 0).alias("findable"))
+    members = salted_join(posted, bucket_of, "shingle", "node").drop("shingle").distinct()
+    return _in_blocks(materialize(members), block_sets)
 
 
 def _in_blocks(members: DataFrame, block_sets: int) -> DataFrame:
@@ -152,8 +153,7 @@ def _in_blocks(members: DataFrame, block_sets: int) -> DataFrame:
 
 def _links(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Match the sets that meet in each ``tile`` of a bucket."""
-    contents = sets.select("node", "size", "shared", "matches")
-    loaded = tiles.select("bucket", "tile", "node", "component").join(contents, "node")
+    loaded = tiles.join(sets.select("node", "size", "shared", "matches"), "node")
     spread = loaded.repartition(shuffle_partitions(sets.sparkSession), "bucket", "tile")
     return spread.groupBy("bucket", "tile").applyInArrow(lambda tile: link_block(tile, similarity), "a long, b long")
 
@@ -162,33 +162,48 @@ def _labelled(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
+def _ring_tiles(members: DataFrame) -> DataFrame:
+    """Each block meets the next one and the bucket's most typical text. With up to three, all blocks meet."""
+    block, blocks = F.col("block"), F.col("blocks")
+    tiles = (
+        F.when(blocks <= 2, F.lit([0]))
+        .when(F.col("node") == F.col("bucket"), F.sequence(F.lit(0), blocks - 1))
+        .otherwise(F.array(block, (block + 1) % blocks))
+    )
+    return members.select("bucket", F.explode(tiles).alias("tile"), "node", F.col("node").alias("component"))
+
+
+def _grid_tiles(visitors: DataFrame, hosts: DataFrame, block_sets: int) -> DataFrame:
+    """Each visitor meets all hosts of its bucket, unless neither is ``findable`` through a prefix of its own."""
+
+    def in_blocks(members: DataFrame, findable_hosts: Column) -> DataFrame:
+        halved = members.withColumn("half", findable_hosts).withColumn("bucket", F.struct("bucket", "half"))
+        return materialize(_in_blocks(halved.select("bucket", "node", "load", "component"), block_sets))
+
+    def meeting(own: DataFrame, others: DataFrame, *tile: str) -> DataFrame:
+        to_meet = materialize(others.select("bucket", F.col("blocks").alias("to_meet")).distinct())
+        each = F.explode(F.sequence(F.lit(0), F.col("to_meet") - 1))
+        met = salted_join(own, to_meet, "bucket", "node").withColumn("other", each)
+        return met.select("bucket", F.array(*tile).alias("tile"), "node", "component")
+
+    visitors = in_blocks(visitors, F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("findable")))))
+    hosts = in_blocks(hosts, F.col("findable"))
+    return meeting(visitors, hosts, "block", "other").union(meeting(hosts, visitors, "other", "block"))
+
+
 def _set_components(sets: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
     """Steps 4 and 5: the ``component`` of each linked ``node``."""
     members, most = materialize_counted(_bucket_members(sets, block_sets), blocks=F.max("blocks"))
-    # Each block meets the next one in a ring. With up to three blocks, that is every pair of them.
-    tiles = F.when(F.col("blocks") > 2, F.array("block", (F.col("block") + 1) % F.col("blocks"))).otherwise(F.lit([0]))
-    ring = members.select("bucket", "node", F.col("node").alias("component"), F.explode(tiles).alias("tile"))
-    labels = components(_links(ring, sets, similarity))
+    labels = components(_links(_ring_tiles(members), sets, similarity))
     if (most["blocks"] or 0) <= 3:
         return labels
-
     crowded = materialize(_labelled(members.where("blocks > 3"), labels))
     sizes = crowded.groupBy("bucket", "component").count()
     main = materialize(sizes.groupBy("bucket").agg(F.max(F.struct("count", "component"))["component"].alias("main")))
-    outside = salted_join(crowded, main, "bucket", "node").where("component != main")
-    outside, counted = materialize_counted(outside.drop("main", "block").withColumnRenamed("blocks", "to_meet"))
+    outside, counted = materialize_counted(salted_join(crowded, main, "bucket", "node").where("component != main"))
     if not counted["rows"]:
         return labels
-    visitors = _in_blocks(outside, block_sets)
-    visits = materialize(visitors.select("bucket", F.col("blocks").alias("to_meet")).distinct())
-    hosts = salted_join(crowded, visits, "bucket", "node")
-
-    def meeting(side: DataFrame, *tile: str) -> DataFrame:
-        each = side.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("to_meet") - 1)))
-        return each.select("bucket", F.array(*tile).alias("tile"), "node", "component")
-
-    grid = meeting(visitors, "block", "other").union(meeting(hosts, "other", "block"))
-    return components(_links(grid, sets, similarity).union(labels))
+    return components(_links(_grid_tiles(outside, crowded, block_sets), sets, similarity).union(labels))
 
 
 def _classes(docs: DataFrame, similarity: Similarity, block_sets: int) -> tuple[DataFrame, DataFrame]:
@@ -196,7 +211,7 @@ def _classes(docs: DataFrame, similarity: Similarity, block_sets: int) -> tuple[
     with freeing_shuffles(docs.sparkSession):
         keyed = docs.select("doc_id", _text_key(), F.octet_length("text").alias("bytes"))
         rows, total = materialize_counted(keyed, bytes=F.sum("bytes"))
-        sets = materialize(_shingle_sets(docs, similarity, total["bytes"] or 0))
+        sets = materialize(_shingle_sets(docs, similarity, (total["bytes"] or 0) + _BYTES_PER_ROW * total["rows"]))
         labels = _set_components(sets.where("matches > 0"), similarity, block_sets)
         first_ids = rows.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
         texts = materialize(_labelled(sets.select("key", "node", "size"), labels).join(first_ids, "key"))
