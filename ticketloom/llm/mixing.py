@@ -79,8 +79,10 @@ class Mixture:
         equal size are ordered by a hash of the row, so the plan does not depend on how the input is split.
         """
         size = over_texts(count_words, "long", "text")
-        sized = materialize(docs.select("doc_id", "source", size.alias("size"), _row_key()))
-        order = [F.asc_nulls_last("source"), "size", F.xxhash64(F.lit(self.seed), "row_key")]
+        # The row number orders only identical rows, so that a flood of them can span several tasks.
+        row_no = F.monotonically_increasing_id().alias("row_no")
+        sized = materialize(docs.select("doc_id", "source", size.alias("size"), _row_key(), row_no))
+        order = [F.asc_nulls_last("source"), "size", F.xxhash64(F.lit(self.seed), "row_key"), "row_no"]
         lined_up = number_rows(sized, order, "place").withColumn("source_key", F.struct("source"))
         sources = lined_up.groupBy("source").agg(F.sum("size").alias("source_size"), F.min("place").alias("first"))
         targets = self.targets(materialize(sources))
