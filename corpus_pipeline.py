@@ -4,15 +4,19 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 to the shared checkpoint folder in between, so a lost executor costs at most part of one stage.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketloom.llm.jaccard import drop_near_duplicates
 from ticketloom.llm.language import fit_languages, keep_identified
 from ticketloom.llm.pieces import PieceModel
 from ticketloom.llm.queries import PIECE_MODEL, TRAINING_MIXTURE, read_table, tokenizer_file
+from ticketloom.llm.rows import freeing_shuffles
 from ticketloom.llm.toxicity import drop_toxic, fit_toxicity
 from ticketloom.operators.sizing import spread_over_cores
 from ticketloom.scratch import materialize
+from ticketloom.session import get_spark
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,5 +62,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with freeing_shuffles(spark):
+            docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit("Usage: corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER")
+    run(get_spark(), sys.argv[1]).write.parquet(sys.argv[2])
