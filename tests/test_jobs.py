@@ -272,7 +272,7 @@ def test_a_stopped_update_keeps_the_old_export_and_then_finishes(spark, awkward_
             update()
         assert current() == old
     assert update()["export_warehouse"] == {name: export["records"] for name, export in current().items()}
-    assert all(export["path"] != old[name]["path"] for name, export in current().items())
+    assert {export["path"] for export in old.values()} <= set(warehouse.superseded())
     after = contents(warehouse, [SNAPSHOTS, INQUIRIES, CLASSIFICATIONS, ARTICLES])
     assert all(stored[name] < after[name] for name in stored)
     staged = (after[SNAPSHOTS.name] - stored[SNAPSHOTS.name]).total()

@@ -1,3 +1,3 @@
 """Support-desk analytics on Spark: tickets, taxonomy, agent scores and a knowledge base."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -123,7 +123,7 @@ def stage_delivery(warehouse: Warehouse, accepted: DataFrame, rejected: DataFram
 def append_snapshot_batch(warehouse: Warehouse, delivery: DataFrame, delivery_id: str, run_time: datetime) -> Figures:
     """Append a delivery to staging, repeats and all, and quarantine the rows that lack a required field."""
     accepted, rejected = snapshots.split_delivery(delivery, snapshots.missing_field(), run_time)
-    staged, quarantined = stage_delivery(warehouse, accepted, rejected, f"snapshots/{delivery_id}")
+    staged, quarantined = stage_delivery(warehouse, accepted, rejected, f"deliveries/{delivery_id}")
     totals = snapshots.inflation(warehouse[SNAPSHOTS]).first()
     return {
         "appended": staged.count,
@@ -172,7 +172,7 @@ def load_uncategorized_backlog(
     """Stage a delivery as uncategorized and load its new tickets, each from its earliest snapshot."""
     accepted, rejected = snapshots.split_delivery(delivery, snapshots.intake_fault(), run_time)
     accepted = accepted.withColumn("category_hint", F.lit(policy.UNCATEGORIZED))
-    staged, quarantined = stage_delivery(warehouse, accepted, rejected, f"backlog/{delivery_id}")
+    staged, quarantined = stage_delivery(warehouse, accepted, rejected, f"deliveries/{delivery_id}")
     inserted = warehouse.insert_missing(INQUIRIES, snapshots.as_inquiries(snapshots.earliest_snapshots(staged.rows)))
     return {
         "appended": staged.count,
