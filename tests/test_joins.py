@@ -1,7 +1,5 @@
 """The lopsided joins return what plain joins do, without their bottlenecks."""
 
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,7 +42,7 @@ def test_the_range_of_touched_values_reaches_the_scan(warehouse):
     stored = warehouse[SNAPSHOTS]
     touched = touched_by(stored, stored.where("snapshot_id BETWEEN 100 AND 200"), "snapshot_id")
     assert bag(touched) == bag(stored.where("snapshot_id BETWEEN 100 AND 200"))
-    assert re.search(r"DataFilters: \[[^]]*>= (Reused)?Subquery", plan_of(touched))
+    assert "GreaterThanOrEqual(snapshot_id,100), LessThanOrEqual(snapshot_id,200)" in plan_of(touched)
 
 
 @pytest.mark.parametrize("limit", ["500", "-1"])

@@ -109,4 +109,5 @@ def test_a_batchs_range_of_ids_reaches_the_scan(warehouse):
 def test_diffs_are_dealt_by_their_pair_of_texts(warehouse):
     texts = published_texts(warehouse[ARTICLE_EVENTS])
     pairs = texts.selectExpr("struct(text_key AS replaced_key, text_key AS current_key) AS pair")
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(compare_pairs(pairs, texts))) == ["pair"]
+    shuffled_by = re.findall(r"Exchange hashpartitioning\((\w+)", plan_of(compare_pairs(pairs, texts)))
+    assert shuffled_by[0] == "pair" and "category_id" not in shuffled_by

@@ -94,7 +94,9 @@ def test_composite_takes_other_weights_and_minimum(spark):
 def test_alert_needs_two_agents_strictly_below_with_enough_tickets(spark, categories):
     second = {"c1": ("59.9", 15), "c2": ("60.0", 15), "c3": ("59.9", 14), "c4": (None, 30)}
     scores = cells(spark, *[("a", name, "40.0", 20) for name in second], *[("b", k, *v) for k, v in second.items()])
-    raised = alerts.instruction_alerts(alerts.low_cells(scores, roster(spark, "a", "b")))
-    assert tuples(alerts.alert_notices(raised, categories)) == [
-        ("c1", 2, "c1: 2 agents are below 60% accuracy: A (40.0%), B (59.9%). Check the instruction first.")
+    low = alerts.low_cells(scores, roster(spark, "a", "b"))
+    assert tuples(alerts.instruction_alerts(low).select("category_id", "agents.agent_id")) == [("c1", ("a", "b"))]
+    assert tuples(alerts.alert_notices(low, categories)) == [
+        ("c1", "a", 2, "c1: A (40.0%) is one of 2 agents below 60% accuracy. Check the instruction first."),
+        ("c1", "b", 2, "c1: B (59.9%) is one of 2 agents below 60% accuracy. Check the instruction first."),
     ]

@@ -66,7 +66,7 @@ def compare_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The ``diff`` of each ``pair`` of text keys. Work is dealt by pair, so a busy article's is spread like any."""
     keyed = pairs.select("pair", "pair.*")
     for key, name in {"replaced_key": "old_text", "current_key": "new_text"}.items():
-        keyed = materialize(with_text(keyed, texts, key, name, spread_by="pair"))
+        keyed = with_text(keyed, texts, key, name, spread_by="pair")
     diff = word_diff(F.col("old_text"), F.col("new_text"))
     return spread_before_growth(keyed, "pair").select("pair", diff.alias("diff"))
 
@@ -97,14 +97,17 @@ class EditLog:
         return self.events.where(_is("publish", "restore")).select("seq", "action", "who", "ts").distinct()
 
     @cached_property
-    def published(self) -> DataFrame:
-        """Per article: the ``published`` text, its ``version_no``, and the ``changed_seq`` that set it, if any."""
+    def _newest(self) -> DataFrame:
         imported = imported_versions(self.articles).drop("text")
         changed = self.changes.select(*imported.columns, F.col("seq").alias("changed_seq"))
         versions = changed.unionByName(imported, allowMissingColumns=True)
-        newest = materialize(latest_per_key(versions, ["category_id"], ["version_no"]))
-        texts = _texts_of(newest, self._texts, "text_key", "published")
-        return newest.join(texts, "text_key").select("category_id", "published", "version_no", "changed_seq")
+        return materialize(latest_per_key(versions, ["category_id"], ["version_no"]))
+
+    @cached_property
+    def published(self) -> DataFrame:
+        """Per article: the ``published`` text, and the ``changed_seq`` of the event that set it, if any."""
+        texts = _texts_of(self._newest, self._texts, "text_key", "published")
+        return self._newest.join(texts, "text_key").select("category_id", "published", "changed_seq")
 
     def restores(self) -> DataFrame:
         """Every restore, whether it was ``applied``, and the texts it brought back and replaced."""
@@ -147,7 +150,7 @@ class EditLog:
 
     def diffs(self) -> DataFrame:
         """A word diff of every non-empty replaced text against the article's published text."""
-        current = materialize(self.published.select("category_id", text_key(F.col("published")).alias("current_key")))
+        current = self._newest.select("category_id", F.col("text_key").alias("current_key"))
         changes = self.changes.where(F.length("replaced_key") > 0).select("seq", "category_id", "replaced_key")
         pair = F.struct("replaced_key", "current_key").alias("pair")
         paired = salted_join(changes, current, "category_id", "seq").select("seq", "category_id", pair)
@@ -181,7 +184,7 @@ class EditLog:
 
     def documents(self) -> DataFrame:
         """Each article as the editor shows it: its texts, approvals, statements, shared block and last editor."""
-        last_change = self.published.select("category_id", "version_no", F.col("changed_seq").alias("seq"))
+        last_change = self._newest.select("category_id", "version_no", F.col("changed_seq").alias("seq"))
         authors = narrowed(self._authors, last_change, ["seq"])
         shown = self._reviewed().join(self.articles.select("category_id", "title", "source"), "category_id")
         for view in (self.current_text(), self.shared_blocks(), last_change.join(authors, "seq", "left")):

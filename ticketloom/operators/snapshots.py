@@ -47,7 +47,8 @@ def with_snapshot_ids(rows: DataFrame, above: int) -> DataFrame:
     Snapshots of a ticket with the same time are numbered by content, so that which of them counts as the
     newest does not depend on how the delivery was split.
     """
-    ordered = rows.orderBy("inquiry_id", "captured_at", "client_name", "topic_text", "category_hint", "agent_id")
+    order = ("inquiry_id", "captured_at", "client_name", "topic_text", "category_hint", "agent_id")
+    ordered = rows.orderBy([name for name in order if name in rows.columns])
     return ordered.withColumn("snapshot_id", F.monotonically_increasing_id() + above + 1)
 
 

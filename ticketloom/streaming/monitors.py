@@ -82,7 +82,7 @@ def track_cell_volumes(
 
     def handle(pairs: DataFrame, token: str) -> None:
         added = pairs.select(*CELL, F.lit(1).alias("n"), F.col("classified_at").alias("last_classified_at"))
-        stored = warehouse[CELL_VOLUMES].join(added.select(CELL).distinct(), CELL).drop("enough_sample")
+        stored = warehouse[CELL_VOLUMES].join(added.select(CELL).distinct(), CELL, "left_semi").drop("enough_sample")
         cells = (
             stored.unionByName(added)
             .groupBy(CELL)
