@@ -6,7 +6,7 @@ one more bit. So rows with the same key stay together unless they alone overfill
 grows, the rows of buckets that still fit stay where they were. Only built-in functions are used.
 """
 
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,45 +53,46 @@ def _split(loads: DataFrame, first: int, last: int, max_bytes: int) -> DataFrame
     siblings = Window.partitionBy("depth", F.shiftright("prefix", 1))
     parent_is_final = is_final(*(total.over(siblings) for total in (F.sum("bytes"), F.min("low"), F.max("high"))))
     reached = buckets.withColumn("reached", (F.col("depth") == first) | ~parent_is_final).where("reached")
-    judged = reached.withColumn("final", is_final(F.col("bytes"), F.col("low"), F.col("high")))
-    return judged.where(F.col("final") | (F.col("depth") == last)).select("depth", "prefix", "bytes", "rows", "final")
+    final = is_final(F.col("bytes"), F.col("low"), F.col("high")).alias("final")
+    overflows = ((F.col("bytes") > max_bytes) & (F.col("rows") > 1)).alias("overflows")
+    return reached.select("depth", "prefix", final, overflows).where(F.col("final") | (F.col("depth") == last))
 
 
-def _buckets(addressed: DataFrame, max_bytes: int) -> tuple[DataFrame, int, bool]:
-    """The final buckets, a depth that few of them exceed, and whether any needs overflow shards."""
+def _slots(buckets: DataFrame, depth: int) -> DataFrame:
+    """One level of the directory: every value of the first ``depth`` bits that leads to one of these buckets."""
+    spare = (depth - F.col("depth")).cast("int")
+    first, width = (F.call_function("shiftleft", bits, spare) for bits in (F.col("prefix"), F.lit(1).cast("long")))
+    name = F.concat(F.lit("b"), F.lpad(F.bin("prefix"), F.col("depth"), F.lit("0")))
+    bucket = F.struct(name.alias("shard"), "overflows").alias("found")
+    return materialize(buckets.select(F.explode(F.sequence(first, first + (width - 1))).alias("slot"), bucket))
+
+
+def _directory(addressed: DataFrame, max_bytes: int) -> tuple[dict[int, DataFrame], bool]:
+    """The directory's levels by their depth, and whether any bucket needs overflow shards.
+
+    The first level is deep enough for evenly spread rows. Further ones cover only the slots that are still too
+    full, so that one crowded bucket does not double the whole directory again and again.
+    """
     address = F.col("address")
     loads = addressed.select("bytes", F.lit(1).alias("rows"), address.alias("low"), address.alias("high"))
     loads, whole = materialize_counted(loads, bytes=F.sum("bytes"))
-    usual_depth = min(((whole["bytes"] or 0) // max_bytes).bit_length() + 2, KEY_BITS)
-    first, last, settled, overflows = 0, usual_depth, [], False
+    first, last = 0, min(((whole["bytes"] or 0) // max_bytes).bit_length() + 2, KEY_BITS)
+    levels, overflowing = {}, 0
     while True:
         buckets, found = materialize_counted(
             _split(loads, first, last, max_bytes),
             oversized=F.count_if(~F.col("final")),
-            overflowing=F.count_if(F.col("final") & _overflows(max_bytes)),
+            overflowing=F.count_if(F.col("final") & F.col("overflows")),
         )
-        settled.append(buckets.where("final").drop("final"))
-        overflows = overflows or found["overflowing"] > 0
+        if found["rows"] > found["oversized"]:
+            levels[last] = _slots(buckets.where("final"), last)
+        overflowing += found["overflowing"]
         if not found["oversized"]:
-            return reduce(DataFrame.unionByName, settled), usual_depth, overflows
+            return levels, overflowing > 0
         loads = loads.join(buckets.where("NOT final"), _leading("low", last) == F.col("prefix"), "left_semi")
         first, last = last + 1, min(last + _BITS_PER_PASS, ADDRESS_BITS)
 
 
-def _overflows(max_bytes: int) -> Column:
-    return (F.col("bytes") > max_bytes) & (F.col("rows") > 1)
-
-
-def _directory(buckets: DataFrame, depth: int, max_bytes: int) -> DataFrame:
-    """A slot for each value of the first ``depth`` bits, listing its one bucket or its few deeper ones."""
-    spare = F.greatest(depth - F.col("depth"), F.lit(0))
-    first_slot = F.call_function("shiftleft", _leading("prefix", depth - spare, F.col("depth")), spare)
-    last_slot = first_slot + F.call_function("shiftleft", F.lit(1).cast("long"), spare) - 1
-    bucket = F.struct("depth", "prefix", _overflows(max_bytes).alias("overflows"))
-    slots = buckets.select(F.explode(F.sequence(first_slot, last_slot)).alias("slot"), bucket.alias("bucket"))
-    return materialize(slots.groupBy("slot").agg(F.collect_list("bucket").alias("buckets")))
-
-
 def _overflow_shards(placed: DataFrame, max_bytes: int) -> DataFrame:
     """Deal identical rows, which no hash can part, to numbered shards. They are shuffled as one row and a count."""
     counted = placed.groupBy("shard", "row", "bytes").count()
@@ -120,15 +121,18 @@ def assign_shards(rows: DataFrame, max_bytes: int, key: str = "doc_id", size: Co
     input has a column ``shard`` already, underscores are added to the name of the new one.
     """
     addressed = _addressed(rows, key, document_bytes() if size is None else size)
-    buckets, depth, overflows = _buckets(addressed, max_bytes)
-    slotted = addressed.withColumn("slot", _leading("address", depth))
-    looked_up = salted_join(slotted, _directory(buckets, depth, max_bytes), "slot", "address", "left")
-    bucket = F.filter("buckets", lambda entry: _leading("address", entry["depth"]) == entry["prefix"])[0]
-    name = F.concat(F.lit("b"), F.lpad(F.bin("bucket.prefix"), F.col("bucket.depth"), F.lit("0")))
-    placed = looked_up.withColumn("bucket", bucket).withColumn("shard", name)
+    levels, overflows = _directory(addressed, max_bytes)
+    placed = addressed.withColumn("bucket", F.lit(None).cast("struct<shard: string, overflows: boolean>"))
+    for depth, slots in levels.items():
+        slotted = placed.withColumn("slot", _leading("address", depth))
+        # A deeper level is either small, or large because it has parted the crowd already.
+        join = partial(salted_join, spread_by="address") if depth == min(levels) else DataFrame.join
+        looked_up = join(slotted, slots, "slot", how="left")
+        placed = looked_up.withColumn("bucket", F.coalesce("bucket", "found")).drop("found")
+    placed = placed.select("row", "bytes", "bucket.*")
     if overflows:
-        dealt = _overflow_shards(placed.where("bucket.overflows"), max_bytes)
-        placed = placed.where("NOT bucket.overflows").select("row", "shard").unionByName(dealt)
+        dealt = _overflow_shards(placed.where("overflows"), max_bytes)
+        placed = placed.where("NOT overflows").select("row", "shard").unionByName(dealt)
     column = "shard"
     while column in map(str.lower, rows.columns):
         column += "_"
