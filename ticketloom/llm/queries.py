@@ -100,12 +100,14 @@ WITH RECURSIVE worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^ \t-\r]+'
     ) AS words
     FROM documents),
-sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[n : n + 4], ' ') FOR n IN generate_series(1, greatest(len(words) - 4, sign(len(words))))
-    ]) AS shingles, len(shingles) AS n_shingles
-    FROM worded),
-held AS (SELECT doc_id, n_shingles, unnest(shingles) AS shingle FROM sets),
+placed AS (
+    SELECT doc_id, len(words) AS length, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded),
+shingled AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM placed QUALIFY place <= greatest(length - 4, 1)),
+sets AS (SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingled USING (doc_id) GROUP BY ALL),
+held AS (SELECT * FROM shingled JOIN sets USING (doc_id)),
 links AS (
     SELECT one.doc_id AS a, other.doc_id AS b FROM held one JOIN held other USING (shingle)
     GROUP BY a, b, one.n_shingles, other.n_shingles
