@@ -91,6 +91,12 @@ def test_a_write_lists_no_more_commits_after_a_long_history(warehouse, notes):
     assert commits_listed("late") <= 2 * early < 20
 
 
+def test_a_folder_without_pages_is_refused_and_not_taken_for_empty(warehouse):
+    files.create(warehouse.spark, f"{warehouse.root}/tables/notes/0000000001-append-none-0/_SUCCESS")
+    with pytest.raises(ValueError, match="no pages"):
+        warehouse[NOTES]
+
+
 def test_stream_tables_are_compacted_by_default(warehouse):
     for table in (QUARANTINE, TICKET_HOURS, ARTICLE_VERSIONS):
         warehouse.append(table, table.empty(warehouse.spark))

@@ -81,7 +81,8 @@ def check_ready_to_build(warehouse: Warehouse) -> Figures:
     """Refuse to build without every input, or where tables exist, some of which the build would empty."""
     if missing := [table.name for table in REQUIRED_INPUTS if not warehouse.has(table)]:
         raise FileNotFoundError(f"The run lacks its inputs {missing}.")
-    if files.exists(warehouse.spark, os.path.join(warehouse.root, "tables")):
+    inherited = any(warehouse.has(table) for table in WAREHOUSE_TABLES if table is not SNAPSHOTS)
+    if inherited or files.exists(warehouse.spark, os.path.join(warehouse.root, "tables")):
         raise FileExistsError(f"{warehouse.root} is in use. Update it, or repeat the run time of a stopped build.")
     return {}
 

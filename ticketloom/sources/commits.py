@@ -104,8 +104,12 @@ class CommitFolder:
         return found
 
     def _last_page(self) -> list[Commit]:
-        pages = reversed(files.matching(self.spark, os.path.join(self.path, "[0-9]*")))
-        return next(filter(None, (self._finished(f"{os.path.basename(page)}/[0-9]*") for page in pages)), [])
+        for page in map(os.path.basename, reversed(files.matching(self.spark, os.path.join(self.path, "[0-9]*")))):
+            if not page.isdigit():
+                raise ValueError(f"{self.path} was written by version 0.1, which had no pages. Build it anew.")
+            if found := self._finished(f"{page}/[0-9]*"):
+                return found
+        return []
 
     def _attempts(self, token: str) -> str:
         return os.path.join(self.path, "tokens", hashlib.sha256(token.encode()).hexdigest()[:24])
