@@ -7,7 +7,17 @@ from hypothesis import given, settings, strategies
 
 from tests.helpers import Stopped
 from ticketloom.llm.words import WordCache, split_words
-from ticketloom.llm.workers import new_file
+from ticketloom.llm.workers import new_file, prepare_workers
+
+
+def test_batches_are_made_small_unless_a_size_is_set(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, "123456")
+    prepare_workers(spark)
+    assert spark.conf.get(setting) == "123456"
+    spark.conf.unset(setting)
+    prepare_workers(spark)
+    assert spark.conf.get(setting) == "8000000"
 
 
 def test_a_lost_task_leaves_no_visible_file_and_a_repeated_one_leaves_one(tmp_path):

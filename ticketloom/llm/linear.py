@@ -15,19 +15,26 @@ def logistic(odds: np.ndarray) -> np.ndarray:
 
 
 def _minimise(loss: Loss, rows: np.ndarray, prior: np.ndarray, max_steps: int = 30) -> np.ndarray:
-    """The weights with the least loss plus half their squared distance from ``prior``."""
+    """The weights with the least loss plus half their squared distance from ``prior``.
+
+    Sums are taken in double precision, but single-precision rows are never copied as a whole.
+    """
+
+    def losses(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return loss(np.einsum("ij,j->i", rows, weights))
 
     def total(weights: np.ndarray) -> float:
-        return loss(rows @ weights)[0].sum() + ((weights - prior) ** 2).sum() / 2
+        return losses(weights)[0].sum() + ((weights - prior) ** 2).sum() / 2
 
     weights = prior
     for _ in range(max_steps):
-        _, slope, curve = loss(rows @ weights)
+        _, slope, curve = losses(weights)
         hessian, curved = np.eye(len(prior)), np.flatnonzero(curve)
         for some in np.split(curved, range(_ROWS_AT_ONCE, len(curved), _ROWS_AT_ONCE)):
             scaled = rows[some] * np.sqrt(curve[some, None])
             hessian += scaled.T @ scaled
-        step, before = np.linalg.solve(hessian, slope @ rows + weights - prior), total(weights)
+        gradient = np.einsum("i,ij->j", slope, rows) + weights - prior
+        step, before = np.linalg.solve(hessian, gradient), total(weights)
         while total(weights - step) > before:
             step = step / 2
         weights = weights - step
@@ -44,7 +51,7 @@ def fit_support_vectors(rows: np.ndarray, labels: np.ndarray, costs: np.ndarray,
         short = np.maximum(1 - signs * (margins + bias), 0)
         return costs * short**2, -2 * costs * signs * short, 2 * costs * (short > 0)
 
-    return _minimise(squared_hinge, rows.astype(float), np.zeros(rows.shape[1]))
+    return _minimise(squared_hinge, rows, np.zeros(rows.shape[1]))
 
 
 def fit_logistic(rows: np.ndarray, labels: np.ndarray, prior: Sequence[float]) -> np.ndarray:

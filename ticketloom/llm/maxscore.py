@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.llm.arrays import as_matrix
 from ticketloom.llm.rows import all_finite
-from ticketloom.llm.workers import ship_library
+from ticketloom.llm.workers import prepare_workers
 from ticketloom.operators.ordering import top_per_group
 from ticketloom.scratch import materialize_counted
 from ticketloom.session import shuffle_partitions
@@ -107,7 +107,7 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, terms_
     Every block of queries meets every shard in one task. Each holds about ``terms_per_task`` terms at most.
     """
     spark = candidates.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
 
     def usable(rows: DataFrame) -> DataFrame:
         typed = rows.select(F.col("vec_id").cast("long"), F.col("terms").cast("array<long>"))

@@ -19,7 +19,7 @@ from sentencepiece import SentencePieceProcessor
 from ticketloom.llm.arrays import as_lists, bounds_of, owners
 from ticketloom.llm.charmap import SPACE_MARK, WITHOUT_NORMALISATION, Normaliser
 from ticketloom.llm.words import WordCache
-from ticketloom.llm.workers import kept_by_worker, over_texts, ship_library
+from ticketloom.llm.workers import kept_by_worker, over_texts, prepare_workers
 
 
 class _Codec:
@@ -107,7 +107,7 @@ class PieceModel:
 
     def decode(self, ids: Column | str) -> Column:
         """The text of each list of ids. Null ids are skipped, and a null list gives an empty text."""
-        ship_library(SparkSession.active())
+        prepare_workers(SparkSession.active())
 
         def decode_ids(id_lists: pa.Array) -> pa.Array:
             return self._codec().decode(id_lists)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ticketloom.llm.arrays import as_matrix, rows_as_lists
 from ticketloom.llm.components import components, roots
 from ticketloom.llm.rows import all_finite, freeing_shuffles, row_fingerprint
-from ticketloom.llm.workers import ship_library
+from ticketloom.llm.workers import prepare_workers
 from ticketloom.operators.joins import salted_join
 from ticketloom.scratch import materialize
 from ticketloom.session import shuffle_partitions
@@ -107,7 +107,7 @@ class PivotIndex:
     def links(self, vectors: DataFrame) -> DataFrame:
         """Rows of ``node``, ``links`` and ``root`` for distinct vectors that each stand for some ``copies``."""
         spark = vectors.sparkSession
-        ship_library(spark)
+        prepare_workers(spark)
         pivots = spark.sparkContext.broadcast(self._pivots(vectors))
 
         def describe(batch: pa.Array) -> pa.Array:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.llm.arrays import as_lists, as_matrix, bounds_of, owners, rows_as_lists, sums
+from ticketloom.llm.arrays import as_lists, as_matrix, bounds_of, from_lists, owners, rows_as_lists, sums
 from ticketloom.llm.linear import fit_logistic, fit_support_vectors, logistic
 from ticketloom.llm.prefixes import Similarity
 from ticketloom.llm.rows import freeing_shuffles, training_sample
@@ -212,11 +212,22 @@ def _labelled_sentences(batches: Iterator[pa.RecordBatch], model: ToxicityModel)
 
 
 def _refitted(landmarks: Landmarks, sentences: pa.Table, cost: float) -> ToxicityModel:
-    rows = as_matrix(sentences["features"], landmarks.whitening.shape[1])
+    rows = from_lists(sentences["features"])[0].reshape(len(sentences), landmarks.whitening.shape[1])
     weights = fit_support_vectors(rows, sentences["label"].to_numpy(), cost * sentences["weight"].to_numpy(), _CLEAN)
     return ToxicityModel(landmarks, landmarks.whitening @ weights)
 
 
+def _refined(model: ToxicityModel, examples: DataFrame, cost: float, passes: int) -> ToxicityModel:
+    """Label sentences by the model and fit it to them, in turn. Clean sentences of earlier passes are kept."""
+    clean = []
+    for _ in range(passes):
+        label = partial(_labelled_sentences, model=model)
+        sentences = map_batches(examples, label, "label long, weight double, features array<float>").toArrow()
+        model = _refitted(model.landmarks, pa.concat_tables([sentences, *clean]), cost)
+        clean.append(sentences.filter(pc.field("label") == 0))
+    return model
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
@@ -238,12 +249,8 @@ def fit_toxicity(
         model = _first_model(examples, kernel, landmarks)
     if not model.landmarks.words:
         return model
-    clean = []
-    for _ in range(passes):
-        label = partial(_labelled_sentences, model=model)
-        sentences = map_batches(examples, label, "label long, weight double, features array<float>").toArrow()
-        model = _refitted(model.landmarks, pa.concat_tables([sentences, *clean]), cost)
-        clean.append(sentences.filter(pc.field("label") == 0))
+    model = _refined(model, examples, cost, passes)
+    pa.default_memory_pool().release_unused()
     evidence = over_texts(lambda texts: rows_as_lists(model.evidence(texts)), "array<double>", "text")
     judged = examples.select("label", evidence.alias("evidence")).toArrow()
     rows = as_matrix(judged["evidence"], len(_PLAIN_CALIBRATION))

@@ -22,11 +22,21 @@ from ticketloom.sources import files
 # Texts are worked on in slices of about this size. A longer text is a slice of its own.
 SLICE_BYTES = 2 << 20
 
+# A batch on its way to Python is held several times over, outside the executor's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8_000_000
+
 _shipped_to: set[str] = set()
 _kept: dict[Hashable, object] = {}
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python tasks import this library, and have Spark send them small batches unless a size is set already."""
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Send this library to the application's Python workers, once, so that it need not be installed there."""
     context, package = spark.sparkContext, Path(__file__).parents[1]
     if context.applicationId in _shipped_to or not package.is_dir():
@@ -58,12 +68,13 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
 
 def over_texts(work: Callable[[pa.Array], pa.Array], returns: str, text: Column | str) -> Column:
     """A column with one result of ``work`` per text. The row's other columns never leave the JVM."""
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for _, texts in text_slices(batch):
                 yield work(texts)
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_slices, returns)(text)
 
@@ -72,7 +83,7 @@ def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], returns: str
 ) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: work(batches), returns)
 
 
