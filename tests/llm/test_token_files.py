@@ -1,16 +1,19 @@
 """Token files hold exactly the tokenizer's ids, in document order, and can be read at random without copying."""
 
 import zlib
+from pathlib import Path
 
+import hypothesis
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import strategies
 from tokenizers import Tokenizer
 
 from tests.helpers import settings, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, rows_of, with_clashing_columns
 from ticketloom.llm.queries import WORD_TOKENIZER, pack_token_files, tokenizer_file
-from ticketloom.llm.token_files import TokenFile, read_document_spans, read_token_index, write_token_files
+from ticketloom.llm.token_files import TokenFile, _Encoder, read_document_spans, read_token_index, write_token_files
 
 
 def expected_spans(rows, tokenizer_name, end_id):
@@ -54,6 +57,20 @@ def test_odd_rows_run_across_sequences_batches_and_files(spark, tmp_path, name,
     assert found == stream
 
 
+def test_encoding_word_by_word_equals_encoding_whole_texts():
+    definition = Path(tokenizer_file(WORD_TOKENIZER)).read_text(encoding="utf-8")
+    by_word, whole = _Encoder(definition, by_word=True), _Encoder(definition, by_word=False)
+    latin = strategies.text(strategies.characters(max_codepoint=255) | strategies.sampled_from(" 'st"))
+
+    @hypothesis.settings(max_examples=300, deadline=None, derandomize=True)
+    @hypothesis.given(strategies.lists(latin) | strategies.lists(strategies.text()))
+    def check(texts):
+        found, expected = (encode(pa.array(texts, pa.string())) for encode in (by_word, whole))
+        assert all(map(np.array_equal, found, expected))
+
+    check()
+
+
 def test_an_empty_table_gives_no_files_and_a_folder_is_written_once(spark, tmp_path):
     arguments = documents(spark, []), str(tmp_path / "tokens"), tokenizer_file(WORD_TOKENIZER), 2
     write_token_files(*arguments)

@@ -13,6 +13,7 @@ so a folder without it is unfinished.
 
 import hashlib
 import os
+import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -36,6 +37,7 @@ from ticketloom.sources import files
 
 _INDEX = "file string, documents long, sequences long, tokens long, start long"
 _WORDS_PER_CALL = 256
+_BEYOND_LATIN_1 = re.compile(r"[^\x00-\xff]")
 _PADDING_ID = 0
 
 
@@ -49,13 +51,24 @@ class _Encoder:
         self.largest_id = max(self._tokenizer.get_vocab().values())
         self._cached = WordCache(self._encode_words) if by_word else None
 
+    def _encode_together(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        """The ids of some words from one call, and the word that each belongs to."""
+        joined = " ".join(words)
+        # One text is encoded faster than a list of words, but its offsets are relied on only where nothing combines.
+        if _BEYOND_LATIN_1.search(joined):
+            encoded = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+            return encoded.ids, np.array(encoded.word_ids, int)
+        encoded = self._tokenizer.encode(joined, add_special_tokens=False)
+        word_ends = np.cumsum([len(word) + 1 for word in words])
+        return encoded.ids, np.searchsorted(word_ends, [start for start, _ in encoded.offsets], "right")
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         ids, lengths = [], []
         for start in range(0, len(words), _WORDS_PER_CALL):
             some = words[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids += encoded.ids
-            lengths += np.bincount(np.array(encoded.word_ids, int), minlength=len(some)).tolist()
+            their_ids, word_of = self._encode_together(some)
+            ids += their_ids
+            lengths += np.bincount(word_of, minlength=len(some)).tolist()
         return as_lists(np.array(ids, np.min_scalar_type(self.largest_id)), bounds_of(lengths))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
