@@ -74,6 +74,13 @@ def test_odd_and_lookalike_texts_are_clean(spark, model):
     assert max(scores(spark, model, [*ODD_TEXTS, "The block head number with skill."])) < 0.3
 
 
+def test_repeating_a_word_within_a_sentence_changes_nothing(spark, model):
+    words = ["blocked", "numbs", "skull", "nitwit"]
+    once = scores(spark, model, words)
+    assert max(once[:-1]) < 0.3
+    assert scores(spark, model, [f"{word} {word.upper()}, " * 20 for word in words]) == pytest.approx(once)
+
+
 def test_an_insult_at_the_end_of_a_long_text_counts(spark, model):
     (score,) = scores(spark, model, ["thanks for writing kind reader " * 100_000 + "nitwit"])
     assert score >= 0.7

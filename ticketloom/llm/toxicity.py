@@ -1,7 +1,8 @@
 """Toxicity scores from a support vector machine on sentences, with a subsequence string kernel.
 
-The kernel of two sentences is the sum of the subsequence kernel over their words, approximated with Nyström
-landmarks. It sees through insults with characters slipped in or left out, such as ``id!ot`` and ``stuupid``.
+The kernel of two sentences is the sum of the subsequence kernel over their distinct words, approximated with
+Nyström landmarks. It sees through insults with characters slipped in or left out, such as ``id!ot`` and
+``stuupid``. A word counts once per sentence, so repeating one that faintly resembles an insult does not make it one.
 
 Labels may be given for single sentences or for longer texts. All sentences of a clean text are clean, but only
 some of a toxic text are toxic. So training alternates between labelling each text's worst sentences and fitting
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketloom.llm.arrays import as_lists, as_matrix, bounds_of, from_lists, owners, rows_as_lists, sums
+from ticketloom.llm.arrays import as_lists, as_matrix, bounds_of, from_lists, mixed, owners, rows_as_lists, sums
 from ticketloom.llm.linear import fit_logistic, fit_support_vectors, logistic
 from ticketloom.llm.prefixes import Similarity
 from ticketloom.llm.rows import freeing_shuffles, training_sample
@@ -78,6 +79,13 @@ def _sentences(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, bounds, np.searchsorted(bounds, text_bounds)
 
 
+def _first_uses(forms: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """For each word, given by a hash of its folded form, whether its sentence has not had it before."""
+    first = np.zeros(len(forms), bool)
+    first[np.unique(mixed(forms, owners(bounds).astype(np.uint64)), return_index=True)[1]] = True
+    return first
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """A weight per landmark gives a sentence's margin, and ``calibration`` turns margins into a score."""
@@ -99,16 +107,18 @@ class ToxicityModel:
     def worst_sentences(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The words of each text's few worst sentences, and a row of their margins. Missing ones are null and -1."""
         words, bounds, text_bounds = _sentences(texts)
-        margins = sums(kept_by_worker(self.key, lambda: WordCache(self.word_margins))(words).to_numpy(), bounds)
+        forms, added = map(np.asarray, kept_by_worker(self.key, lambda: WordCache(self.weigh_words))(words).flatten())
+        margins = sums(added * _first_uses(forms, bounds), bounds)
         order, ranks = np.append(np.lexsort((-margins, owners(text_bounds))), -1), np.arange(_WORST_SENTENCES)
         worst = order[np.where(ranks < np.diff(text_bounds)[:, None], text_bounds[:-1, None] + ranks, -1)]
         sentences = as_lists(words, bounds).take(pa.array(worst.ravel(), mask=worst.ravel() < 0))
         return sentences, np.append(margins, 0)[worst] + _CLEAN
 
-    def word_margins(self, words: pa.Array) -> pa.Array:
-        """What each word adds to the margin of its sentence."""
+    def weigh_words(self, words: pa.Array) -> pa.StructArray:
+        """Per word: a hash of its folded ``form``, and what it adds to the ``margin`` of its sentence."""
         folded = _folded(words).dictionary_encode()
-        return pa.array(self.landmarks.project(folded.dictionary, self.weights).round(9)).take(folded.indices)
+        columns = [hash_words(folded.dictionary), self.landmarks.project(folded.dictionary, self.weights).round(9)]
+        return pa.StructArray.from_arrays(columns, ["form", "margin"]).take(folded.indices)
 
 
 def _without_near_copies(examples: DataFrame) -> DataFrame:
@@ -182,8 +192,10 @@ def _with_slip(word: str, seed: int) -> str:
 
 def _features(sentences: pa.Array, model: ToxicityModel, slipped: bool) -> pa.Array:
     words, bounds = _folded(sentences.flatten()), bounds_of(sentences.value_lengths().to_numpy())
+    first = _first_uses(hash_words(words), bounds)
+    words, bounds = words.filter(first), bounds_of(first)[bounds]
     if slipped:
-        offending = model.word_margins(words).to_numpy() > 0.5
+        offending = model.weigh_words(words).field("margin").to_numpy() > 0.5
         seeds = sums(hash_words(words), bounds)[owners(bounds)][offending].tolist()
         slips = pa.array(map(_with_slip, words.filter(offending).to_pylist(), seeds), words.type)
         words = pc.replace_with_mask(words, offending, slips)
