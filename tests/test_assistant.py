@@ -149,6 +149,20 @@ def test_a_model_that_is_down_fails_the_job(warehouse_of, now):
         assistant.classify_with_language_model(warehouse, model(down), now, parallel_calls=1)
 
 
+def test_questions_that_always_fail_do_not_hold_up_the_others(warehouse_of, now):
+    tickets = [(str(n), "client", f"text {n}", None, now) for n in range(30)]
+    warehouse = warehouse_of({CATEGORIES: categories("ship"), INQUIRIES: tickets})
+    picky = model(lambda task, message: {"new": "x" if "one class" in task else "ship"}[message])
+    with pytest.raises(assistant.ModelIsDown):
+        assistant.classify_with_language_model(warehouse, picky, now, parallel_calls=1)
+    for _ in range(2):
+        figures = assistant.classify_with_language_model(warehouse, picky, now, parallel_calls=1)
+        assert figures == answered(0, failed=30) | {"labelled": 0}
+    warehouse.append(INQUIRIES, frame(warehouse.spark, INQUIRIES, [("30", "client", "new", None, now)]))
+    figures = assistant.classify_with_language_model(warehouse, picky, now, parallel_calls=1)
+    assert figures == answered(2, failed=30) | {"labelled": 1}
+
+
 def test_chat_endpoint_request_and_reply():
     reply = io.BytesIO(json.dumps({"choices": [{"message": {"content": "ship"}}]}).encode())
     # The address and the key are made up for the test.

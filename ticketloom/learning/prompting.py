@@ -88,7 +88,8 @@ def ask(model: LanguageModel, questions: DataFrame, attempts: int = 4, first_wai
     """For each ``question_key, instructions, message``: the model's ``answer``, or the ``failure`` in its place.
 
     A call that fails in a way that may pass is tried again after waits that double. Once a task has seen many
-    failures in a row it asks no more, and still returns the answers that it has.
+    failures in a row it asks no more, and still returns the answers that it has. Questions marked in an optional
+    column ``failed_before`` do not count towards that, as the fault may lie with them and not with the model.
     """
 
     def answer(instructions: str, message: str) -> str:
@@ -109,11 +110,12 @@ def ask(model: LanguageModel, questions: DataFrame, attempts: int = 4, first_wai
         failures = 0
         for batch in batches:
             outcomes = []
-            for key, *question in batch.itertuples(index=False):
+            for key, *question, failed_before in batch.itertuples(index=False):
                 text, failure = outcome(*question) if failures < _MAX_FAILURES_IN_A_ROW else (None, NOT_ASKED)
-                failures = failures + 1 if failure else 0
+                failures = failures + (not failed_before) if failure else 0
                 outcomes.append((key, text, failure))
             yield pd.DataFrame(outcomes, columns=["question_key", "answer", "failure"])
 
-    asked = questions.select("question_key", "instructions", "message")
+    failed_before = F.col("failed_before") if "failed_before" in questions.columns else F.lit(False)
+    asked = questions.select("question_key", "instructions", "message", failed_before.eqNullSafe(True).alias("again"))
     return asked.mapInPandas(answer_batches, "question_key binary, answer string, failure string")

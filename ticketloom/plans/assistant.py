@@ -64,7 +64,8 @@ class _Interview:
         keyed = materialize(prompted.select(*tickets.columns, question_key))
 
         wanted = keyed.select("question_key", "topic", F.col("topic_text").alias("message")).dropna().distinct()
-        unasked, counted = materialize_counted(missing_rows(wanted, self._answers(), ["question_key"]))
+        unanswered = missing_rows(wanted, self._answers(), ["question_key"])
+        unasked, counted = materialize_counted(unanswered.join(self._failed(), "question_key", "left"))
         pieces = ceil(counted["rows"] / self.questions_per_write)
         unasked = unasked.withColumn("piece", F.pmod(F.xxhash64("question_key"), F.lit(max(pieces, 1))))
         if pieces > 1:
@@ -76,6 +77,10 @@ class _Interview:
     def _answers(self) -> DataFrame:
         return self.warehouse[MODEL_ANSWERS].where(F.isnull("failure")).select("question_key", "answer")
 
+    def _failed(self) -> DataFrame:
+        tried = self.warehouse[MODEL_ANSWERS].where(F.col("failure") != prompting.NOT_ASKED)
+        return tried.select("question_key", F.lit(True).alias("failed_before")).distinct()
+
     def _ask(self, questions: DataFrame, prompts: DataFrame) -> None:
         """Ask one piece of the questions and store what comes back, so that a stop loses this piece at most."""
         callers = self.parallel_calls or self.warehouse.spark.sparkContext.defaultParallelism
