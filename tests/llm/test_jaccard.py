@@ -1,7 +1,8 @@
 """The Jaccard join finds exactly the components that comparing all pairs does."""
 
 import random
-from itertools import combinations
+from collections import Counter
+from itertools import chain, combinations
 from unittest import mock
 
 import numpy as np
@@ -16,7 +17,7 @@ from ticketloom.llm.queries import DOCUMENT_COMPONENTS_SQL, join_similar_documen
 from ticketloom.scratch import literal_table
 
 
-def all_pairs_classes(texts, similarity):
+def all_pairs_links(texts, similarity):
     def shingles(text):
         words = (text or "").encode().lower().split()
         starts = range(max(len(words) - similarity.words + 1, bool(words)))
@@ -28,6 +29,11 @@ def all_pairs_classes(texts, similarity):
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
         if one and 100 * len(one & other) >= similarity.percent * len(one | other)
     ]
+    return sets, links
+
+
+def all_pairs_classes(texts, similarity):
+    sets, links = all_pairs_links(texts, similarity)
     return [(n, len(sets[n]), smallest) for n, smallest in smallest_reachable(range(len(sets)), links).items()]
 
 
@@ -59,6 +65,16 @@ def test_no_link_is_lost_however_buckets_are_cut(spark, similarity, block_sets,
         assert tuples(near_duplicate_classes(docs, similarity, block_sets)) == all_pairs_classes(texts, similarity)
 
 
+@pytest.mark.parametrize(("similarity", "block_sets"), [(Similarity(), 16), (Similarity(words=2, percent=90), 512)])
+def test_every_link_is_counted_once_however_many_buckets_hold_it(spark, similarity, block_sets):
+    texts = edited_copies(1) + edited_copies(1)[::7] + ODD_TEXTS * 2
+    degrees = Counter(chain.from_iterable(all_pairs_links(texts, similarity)[1]))
+    docs = with_clashing_columns(documents(spark, [*enumerate(texts), *[(None, None), (None, "twice")] * 2]))
+    counted = near_duplicate_classes(docs, similarity, block_sets, count_links=True)
+    unnamed = [(None, 0), (None, 0), (None, 1), (None, 1)]
+    assert tuples(counted.select("doc_id", "n_links")) == unnamed + [(n, degrees[n]) for n in range(len(texts))]
+
+
 def test_copies_that_link_only_through_their_original_never_meet_in_all_pairs(spark):
     original = [f"w{n}" for n in range(80)]
     texts = [" ".join(original + [f"own{copy}x{n}" for n in range(20)]) for copy in range(200)] + [" ".join(original)]
@@ -85,8 +101,9 @@ def test_texts_are_shuffled_once_and_dealt_evenly(spark):
     assert final_plan.count("ReusedExchange") == 1 and "hashpartitioning(lot" not in final_plan
 
 
-def test_an_empty_table_has_no_classes(spark):
-    assert near_duplicate_classes(documents(spark, [])).isEmpty()
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table_has_no_classes(spark, count_links):
+    assert near_duplicate_classes(documents(spark, []), count_links=count_links).isEmpty()
 
 
 def test_prefixes_grow_only_while_that_is_cheap():

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ticketloom.llm.arrays import as_lists, bounds_of, from_lists, run_bounds, value_counts
 from ticketloom.llm.components import components
-from ticketloom.llm.prefixes import Similarity, link_block
+from ticketloom.llm.prefixes import Similarity, count_block, link_block
 from ticketloom.llm.rows import fingerprint, freeing_shuffles
 from ticketloom.llm.words import WORD_CHARACTER
 from ticketloom.llm.workers import map_batches, text_slices
@@ -131,8 +131,8 @@ def _shingle_sets(docs: DataFrame, similarity: Similarity, text_bytes: int) -> D
     )
 
 
-def _bucket_members(sets: DataFrame, block_sets: int) -> DataFrame:
-    """Each ``node`` of each ``bucket``, with its ``block`` among the bucket's ``blocks``."""
+def _postings(sets: DataFrame) -> DataFrame:
+    """The ``bucket`` that the shingle at each ``place`` of a node's prefix leads to."""
     prefixes = F.posexplode(F.slice("shared", 1, F.col("probing").cast("int"))).alias("place", "shingle")
     load = F.ceil(F.size("shared") / _SHINGLES_PER_SET).alias("load")
     postings = sets.select("node", "indexed", load, prefixes)
@@ -140,9 +140,13 @@ def _bucket_members(sets: DataFrame, block_sets: int) -> DataFrame:
         F.min(F.when(F.col("place") < F.col("indexed"), F.col("node"))).alias("bucket"), F.count("*").alias("holders")
     )
     bucket_of = materialize(holders.where("bucket IS NOT NULL AND holders > 1").drop("holders"))
-    posted = postings.select("shingle", "node", "load", (F.col("indexed") > 0).alias("findable"))
-    members = salted_join(posted, bucket_of, "shingle", "node").drop("shingle").distinct()
-    return _in_blocks(materialize(members), block_sets)
+    posted = postings.select("shingle", "place", "node", "load", (F.col("indexed") > 0).alias("findable"))
+    return salted_join(posted, bucket_of, "shingle", "node").drop("shingle")
+
+
+def _bucket_members(postings: DataFrame, block_sets: int) -> DataFrame:
+    """Each ``node`` of each ``bucket``, with its ``block`` among the bucket's ``blocks``."""
+    return _in_blocks(materialize(postings.drop("place").distinct()), block_sets)
 
 
 def _in_blocks(members: DataFrame, block_sets: int) -> DataFrame:
@@ -191,9 +195,9 @@ def _grid_tiles(visitors: DataFrame, hosts: DataFrame, block_sets: int) -> DataF
     return meeting(visitors, hosts, "block", "other").union(meeting(hosts, visitors, "other", "block"))
 
 
-def _set_components(sets: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
+def _set_components(sets: DataFrame, postings: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
     """Steps 4 and 5: the ``component`` of each linked ``node``."""
-    members, most = materialize_counted(_bucket_members(sets, block_sets), blocks=F.max("blocks"))
+    members, most = materialize_counted(_bucket_members(postings, block_sets), blocks=F.max("blocks"))
     labels = components(_links(_ring_tiles(members), sets, similarity))
     if (most["blocks"] or 0) <= 3:
         return labels
@@ -206,32 +210,58 @@ def _set_components(sets: DataFrame, similarity: Similarity, block_sets: int) ->
     return components(_links(_grid_tiles(outside, crowded, block_sets), sets, similarity).union(labels))
 
 
-def _classes(docs: DataFrame, similarity: Similarity, block_sets: int) -> tuple[DataFrame, DataFrame]:
+def _link_counts(sets: DataFrame, postings: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
+    """Each ``key`` and its ``n_links``, for sets that stand for some ``copies``. All blocks of a bucket meet."""
+    members = postings.groupBy("bucket", "node", "load").agg(F.collect_list("place").alias("places"))
+    each = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    paired = _in_blocks(materialize(members), block_sets).withColumn("other", each)
+    tiles = paired.withColumn("tile", F.sort_array(F.array("block", "other"))).drop("load", "blocks")
+    loaded = tiles.join(sets.where("matches > 0").select("node", "size", "shared", "matches", "copies"), "node")
+    spread = loaded.repartition(shuffle_partitions(sets.sparkSession), "bucket", "tile").groupBy("bucket", "tile")
+    found = spread.applyInArrow(lambda tile: count_block(tile, similarity), "node long, links long")
+    counted = sets.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    n_links = F.when(F.col("size") > 0, F.zeroifnull("links") + F.col("copies") - 1).otherwise(0)
+    return counted.select("key", n_links.alias("n_links"))
+
+
+def _classes(
+    docs: DataFrame, similarity: Similarity, block_sets: int, count_links: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The text ``key`` of each row, and for each key its ``size`` and the ``first`` document of its component."""
     with freeing_shuffles(docs.sparkSession):
         keyed = docs.select("doc_id", _text_key(), F.octet_length("text").alias("bytes"))
         rows, total = materialize_counted(keyed, bytes=F.sum("bytes"))
         sets = materialize(_shingle_sets(docs, similarity, (total["bytes"] or 0) + _BYTES_PER_ROW * total["rows"]))
-        labels = _set_components(sets.where("matches > 0"), similarity, block_sets)
+        linkable = sets.where("matches > 0")
+        postings = _postings(linkable)
+        labels = _set_components(linkable, postings, similarity, block_sets)
         first_ids = rows.groupBy("key").agg(F.min("doc_id").alias("doc_id"))
         texts = materialize(_labelled(sets.select("key", "node", "size"), labels).join(first_ids, "key"))
         earliest = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")).alias("first")
         classes = salted_join(texts, texts.groupBy("component").agg(earliest), "component", "key")
-        return rows.drop("bytes"), materialize(classes.select("key", "size", "first"))
+        classes = classes.select("key", "size", "first")
+        if count_links:
+            weighted = sets.join(materialize(rows.groupBy("key").agg(F.count("*").alias("copies"))), "key")
+            classes = classes.join(_link_counts(weighted, postings, similarity, block_sets), "key")
+        return rows.drop("bytes"), materialize(classes)
 
 
 def near_duplicate_classes(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_sets: int = BLOCK_SETS
+    docs: DataFrame, similarity: Similarity = Similarity(), block_sets: int = BLOCK_SETS, count_links: bool = False
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     A-Z are lower-cased, and a text with too few words is a single shingle. A text that is null or has no
     word links with nothing. Every row is judged by its own text, also if it repeats another row or id. A null
     id links like any other but names no component. Other columns are ignored.
+
+    ``count_links`` adds ``n_links``, the number of other rows that each links with directly. No pair is emitted,
+    but each must be compared, so a large group of unequal near copies then costs quadratic work.
     """
-    rows, classes = _classes(docs, similarity, block_sets)
-    named = classes.select("key", F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id"))
-    return salted_join(rows, named, "key", "doc_id").select("doc_id", "n_shingles", "component_id")
+    rows, classes = _classes(docs, similarity, block_sets, count_links)
+    figures = [F.col("size").alias("n_shingles"), F.col("first.doc_id").alias("component_id")]
+    named = classes.select("key", *figures, *(["n_links"] if count_links else []))
+    return salted_join(rows, named, "key", "doc_id").select("doc_id", *named.columns[1:])
 
 
 def drop_near_duplicates(

@@ -104,6 +104,15 @@ class _Block:
         self._marked[own] = 0
         return others[common >= self.similarity.overlap(self.sizes[probe], self.sizes[others])]
 
+    def first_common(self, probe: int, others: np.ndarray) -> np.ndarray:
+        """For each linked set, the place in this one of the rarest shingle that both have."""
+        own = self.tokens[self.bounds[probe] : self.bounds[probe + 1]]
+        self._marked[own] = np.arange(len(own), 0, -1)
+        theirs = self.tokens[ranges(self.bounds[others], self.shared[others])]
+        from_end = np.maximum.reduceat(self._marked[theirs], bounds_of(self.shared[others])[:-1])
+        self._marked[own] = 0
+        return len(own) - from_end
+
 
 def link_block(sets: pa.Table, similarity: Similarity) -> pa.Table:
     """Pairs of components that the sets of one block link, just enough of them to connect what belongs together.
@@ -122,3 +131,22 @@ def link_block(sets: pa.Table, similarity: Similarity) -> pa.Table:
                 links.append((merged, kept))
             waiting, at_once = waiting[at_once:], at_once * 4
     return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+
+def count_block(sets: pa.Table, similarity: Similarity) -> pa.Table:
+    """For two blocks of a bucket, or one with itself: each ``node`` and its ``links`` there, copies included.
+
+    A pair counts only in the bucket of its rarest common shingle, so counts can be added up. ``places`` says
+    which shingles of a set lead to this bucket.
+    """
+    sets = sets.sort_by([("size", "ascending"), ("node", "ascending")])
+    block, side, copies = _Block(sets, similarity), sets["block"].to_numpy(), sets["copies"].to_numpy()
+    facing, (places, bounds) = sets["other"].to_numpy(), from_lists(sets["places"])
+    links = np.zeros(len(sets), np.int64)
+    for probe in range(1, len(sets)):
+        candidates = block.candidates(probe)
+        linked = block.verified(probe, candidates[side[candidates] == facing[probe]])
+        linked = linked[np.isin(block.first_common(probe, linked), places[bounds[probe] : bounds[probe + 1]])]
+        links[probe] += copies[linked].sum()
+        links[linked] += copies[probe]
+    return pa.table({"node": sets["node"], "links": links}).filter(links > 0)
