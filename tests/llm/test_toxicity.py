@@ -70,6 +70,14 @@ def test_disguised_insults_are_found(spark, model):
     assert min(scores(spark, model, [f"Thanks for writing, {word}!" for word in disguised])) >= 0.7
 
 
+def test_insults_that_were_only_seen_together_are_found_alone(spark):
+    chance = random.Random(1)
+    rows = [(n, " ".join(chance.sample(PLAIN, 12) + chance.sample(INSULTS, 3) * (n % 2))) for n in range(120)]
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(n, n % 2) for n in range(120)]))
+    *insulting, kind = scores(spark, model, [f"You are a {word}." for word in [*INSULTS, "numbsxkull", "friend"]])
+    assert min(insulting) >= 0.7 and kind < 0.3
+
+
 def test_odd_and_lookalike_texts_are_clean(spark, model):
     assert max(scores(spark, model, [*ODD_TEXTS, "The block head number with skill."])) < 0.3
 

@@ -52,6 +52,10 @@ _TELLING_STEMS = 4000
 _SUSPECTS_PER_TEXT = 8
 # A log-likelihood ratio that chance gives to about one stem in a million.
 _BEYOND_CHANCE = 12.0
+# A word is an insult on its own if this many examples use it, and this share of them is toxic.
+_PLAIN_USES, _PLAIN_SHARE = 8, 0.98
+# A higher weight finds more insults with a stray letter, but also more harmless words one letter away from one.
+_LONE_WORD_WEIGHT = 4.0
 
 
 def _folded(words: pa.Array) -> pa.Array:
@@ -168,18 +172,30 @@ def _suspects(uses: DataFrame, toxic_share: float, count: int) -> list[str]:
     return [row.word for row in totals.orderBy(F.desc("total"), "word").take(count)]
 
 
-def _first_model(examples: DataFrame, kernel: SubsequenceKernel, landmarks: int) -> ToxicityModel:
-    """Half of the landmarks are suspect words. The others are the clean words that look most like them."""
-    uses, share = materialize_counted(_word_uses(examples), toxic=F.avg("label"))
-    suspects = _suspects(uses, share["toxic"], landmarks // 2) if 0 < (share["toxic"] or 0) < 1 else []
-    if not suspects:
-        return ToxicityModel(Landmarks(kernel, []), np.zeros(0))
-    nearness = partial(Landmarks(kernel, suspects).project, onto=np.ones(len(suspects)))
+def _plain_insults(uses: DataFrame, suspects: list[str]) -> list[str]:
+    """The suspects that make a sentence toxic whatever else it says, in their order."""
+    of_word = uses.where(F.col("word").isin(suspects)).groupBy("word")
+    is_plain = dict(of_word.agg((F.count("*") >= _PLAIN_USES) & (F.avg("label") >= _PLAIN_SHARE)).collect())
+    return [word for word in suspects if is_plain[word]]
+
+
+def _halves(insults: list[str], suspects: list[str]) -> list[str]:
+    """The distinct first and last halves of the insults, but for those that are suspect themselves."""
+    halves = (half for word in insults for half in (word[: (len(word) + 1) // 2], word[len(word) // 2 :]))
+    return [half for half in dict.fromkeys(halves) if half not in suspects]
+
+
+def _lookalikes(uses: DataFrame, suspects: Landmarks, taken: list[str], count: int) -> list[str]:
+    """The common words of clean examples that look most like the suspects."""
+    nearness = partial(suspects.project, onto=np.ones(len(suspects.words)))
     likeness = F.round(over_texts(lambda words: pa.array(nearness(words)), "double", "word") * F.log1p("count"), 9)
-    clean = uses.where((F.col("label") == 0) & ~F.col("word").isin(suspects)).groupBy("word").count()
-    ranked = clean.withColumn("likeness", likeness).orderBy(F.desc("likeness"), "word")
-    chosen = Landmarks(kernel, suspects + [row.word for row in ranked.take(landmarks - len(suspects))])
-    # With these weights, one suspect word lifts a sentence from -1 to +1 and a lookalike leaves it alone.
+    clean = uses.where((F.col("label") == 0) & ~F.col("word").isin(taken)).groupBy("word").count()
+    return [row.word for row in clean.withColumn("likeness", likeness).orderBy(F.desc("likeness"), "word").take(count)]
+
+
+def _first_model(kernel: SubsequenceKernel, suspects: list[str], harmless: list[str]) -> ToxicityModel:
+    """One suspect word lifts a sentence from -1 to +1, and a harmless one leaves it alone."""
+    chosen = Landmarks(kernel, suspects + harmless)
     lifts = 2.0 * (np.arange(len(chosen.words)) < len(suspects))
     return ToxicityModel(chosen, chosen.whitening @ (chosen.whitening.T @ lifts))
 
@@ -190,6 +206,17 @@ def _with_slip(word: str, seed: int) -> str:
     return word[:place] + chr(ord("a") + seed % 26) + word[place:]
 
 
+def _lone_words(insults: list[str], halves: list[str], landmarks: Landmarks) -> pa.Table:
+    """Sentences of one word: an insult with a stray letter at any place is toxic, and half of one is clean.
+
+    Insults tend to come several at a time. Without these sentences, the machine would need them all to be sure.
+    """
+    slips = [_with_slip(word, 27 * place) for word in insults for place in range(min(len(word) - 1, 26))]
+    rows = landmarks.project(pa.array(slips + halves, pa.string()), landmarks.whitening.astype(np.float32))
+    labels, weights = np.repeat([1, 0], [len(slips), len(halves)]), np.full(len(rows), _LONE_WORD_WEIGHT)
+    return pa.table({"label": labels, "weight": weights, "features": rows_as_lists(rows)})
+
+
 def _features(sentences: pa.Array, model: ToxicityModel, slipped: bool) -> pa.Array:
     words, bounds = _folded(sentences.flatten()), bounds_of(sentences.value_lengths().to_numpy())
     first = _first_uses(hash_words(words), bounds)
@@ -229,14 +256,14 @@ def _refitted(landmarks: Landmarks, sentences: pa.Table, cost: float) -> Toxicit
     return ToxicityModel(landmarks, landmarks.whitening @ weights)
 
 
-def _refined(model: ToxicityModel, examples: DataFrame, cost: float, passes: int) -> ToxicityModel:
-    """Label sentences by the model and fit it to them, in turn. Clean sentences of earlier passes are kept."""
-    clean = []
+def _refined(model: ToxicityModel, examples: DataFrame, known: pa.Table, cost: float, passes: int) -> ToxicityModel:
+    """Label sentences by the model and fit it to them and the ``known`` ones, in turn. Clean sentences stay known."""
     for _ in range(passes):
         label = partial(_labelled_sentences, model=model)
         sentences = map_batches(examples, label, "label long, weight double, features array<float>").toArrow()
-        model = _refitted(model.landmarks, pa.concat_tables([sentences, *clean]), cost)
-        clean.append(sentences.filter(pc.field("label") == 0))
+        known = known.cast(sentences.schema)
+        model = _refitted(model.landmarks, pa.concat_tables([sentences, known]), cost)
+        known = pa.concat_tables([known, sentences.filter(pc.field("label") == 0)])
     return model
 
 
@@ -254,14 +281,22 @@ def fit_toxicity(
     Other labels, null ids and null texts are ignored. Repeated rows and copies count once, and a text with
     both labels counts as both. Without examples of both kinds, nothing is found toxic. Each pass collects at
     most four vectors of ``landmarks`` numbers per example.
+
+    Up to half of the landmarks are suspect words. The others are halves of them and clean words that look alike.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label IN (0, 1)")
     with freeing_shuffles(docs.sparkSession):
         examples = _without_near_copies(training_sample(docs, marked, max_examples))
-        model = _first_model(examples, kernel, landmarks)
-    if not model.landmarks.words:
-        return model
-    model = _refined(model, examples, cost, passes)
+        uses, share = materialize_counted(_word_uses(examples), toxic=F.avg("label"))
+        suspects = _suspects(uses, share["toxic"], landmarks // 2) if 0 < (share["toxic"] or 0) < 1 else []
+        if not suspects:
+            return ToxicityModel(Landmarks(kernel, []), np.zeros(0))
+        insults = _plain_insults(uses, suspects)
+        halves = _halves(insults, suspects)[: landmarks // 8]
+        taken = suspects + halves
+        lookalikes = _lookalikes(uses, Landmarks(kernel, suspects), taken, landmarks - len(taken))
+    model = _first_model(kernel, suspects, halves + lookalikes)
+    model = _refined(model, examples, _lone_words(insults, halves, model.landmarks), cost, passes)
     pa.default_memory_pool().release_unused()
     evidence = over_texts(lambda texts: rows_as_lists(model.evidence(texts)), "array<double>", "text")
     judged = examples.select("label", evidence.alias("evidence")).toArrow()
