@@ -138,6 +138,22 @@ def test_unpaired_rows_wait_through_a_restart(warehouse, deliver, awkward_dir):
     assert_matches_sql(warehouse[monitors.CELL_VOLUMES], awkward_dir, expected)
 
 
+@pytest.mark.parametrize("finished", [False, True])
+def test_pairing_needs_no_state_store_and_counts_each_pair_once(warehouse, deliver, now, finished):
+    def follow():
+        return monitors.track_cell_volumes(warehouse, *streams)
+
+    assigned = [[(ticket, "client", "text", "a", now) for ticket in batch] for batch in ("12", "3", "41")]
+    labels = [[(ticket, "c1", now) for ticket in batch] for batch in ("14", "3", "25")]
+    streams = deliver(INQUIRIES, assigned), deliver(CLASSIFICATIONS, labels)
+    with stopping_at("pairing_rows", 2, finished):
+        follow().awaitTermination()
+    query = follow()
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
+    assert tuples(warehouse[monitors.CELL_VOLUMES]) == [("a", "c1", 5, now, False)]
+
+
 def test_streamed_profiles_equal_a_rebuild(warehouse, deliver, awkward_dir):
     stream = deliver(INQUIRIES)
     run_with_a_stop(lambda: monitors.track_client_profiles(warehouse, stream), monitors.LIVE_PROFILES)

@@ -34,6 +34,7 @@ GROWING_TABLES = (
     articles.ARTICLE_VERSIONS,
     monitors.TICKET_HOURS,
     monitors.HOURLY_INFLATION,
+    monitors.PAIRING_ROWS,
     monitors.CELL_VOLUMES,
     monitors.CLIENT_TALLIES,
     monitors.LIVE_PROFILES,

@@ -19,7 +19,10 @@ from ticketloom.operators.snapshots import with_valid_hint
 from ticketloom.scratch import materialize
 from ticketloom.sources.tables import CATEGORIES, CLASSIFICATIONS, CLIENT_PROFILES, ROSTER, SCORES, Table
 from ticketloom.sources.warehouse import Warehouse
-from ticketloom.streaming.runner import cached, start
+from ticketloom.streaming.runner import start
+
+# The ids of a batch of up to this many rows are broadcast, so that no other stored row is shuffled.
+_SMALL_BATCH_ROWS = 100_000
 
 HOURLY_INFLATION = Table(
     "hourly_inflation",
@@ -27,6 +30,10 @@ HOURLY_INFLATION = Table(
     key=("hour_start",),
 )
 TICKET_HOURS = Table("ticket_hours", "hour_start timestamp_ntz, inquiry_id string, snapshots bigint, unhinted bigint")
+# A ticket with its agent, or a label, which has none; each with the batch that brought it.
+PAIRING_ROWS = Table(
+    "pairing_rows", "inquiry_id string, agent_id string, category_id string, classified_at timestamp_ntz, batch string"
+)
 CELL_VOLUMES = Table(
     "cell_volumes",
     "agent_id string, category_id string, n bigint, last_classified_at timestamp_ntz, enough_sample boolean",
@@ -77,22 +84,36 @@ def track_cell_volumes(
 ) -> StreamingQuery:
     """Pair tickets with their labels, whichever comes first, and keep each cell's sample size.
 
-    Unpaired rows wait in Spark's join state, which holds ids only.
+    Rows wait for their partners in a table, without any text. A join of two streams would hold them in four state
+    stores per partition, and what its tasks report to the driver grows faster than the number of partitions.
     """
 
-    def handle(pairs: DataFrame, token: str) -> None:
-        added = pairs.select(*CELL, F.lit(1).alias("n"), F.col("classified_at").alias("last_classified_at"))
-        stored = warehouse[CELL_VOLUMES].join(added.select(CELL).distinct(), CELL, "left_semi").drop("enough_sample")
+    def new_pairs(arrived: DataFrame, token: str) -> DataFrame:
+        related = warehouse[PAIRING_ROWS].where(in_range_of(arrived, "inquiry_id"))
+        if arrived.count() <= _SMALL_BATCH_ROWS:
+            related = related.join(F.broadcast(arrived.select("inquiry_id")), "inquiry_id", "left_semi")
+        is_new = F.col("batch") == token
+        assigned = related.where(F.isnotnull("agent_id")).select("inquiry_id", "agent_id", is_new.alias("new_ticket"))
+        labelled = related.where(F.isnull("agent_id")).select(*CLASSIFICATIONS.columns, is_new.alias("new_label"))
+        # Ids pack so tightly in files that Spark would take millions of them for a table to broadcast.
+        return assigned.join(labelled.hint("merge"), "inquiry_id").where(F.col("new_ticket") | F.col("new_label"))
+
+    def handle(batch: DataFrame, token: str) -> None:
+        arrived = warehouse.append(PAIRING_ROWS, batch.withColumn("batch", F.lit(token)), token).rows
+        added = new_pairs(arrived, token).select(
+            *CELL, F.lit(1).alias("n"), F.col("classified_at").alias("last_classified_at"), F.lit(True).alias("grew")
+        )
         cells = (
-            stored.unionByName(added)
+            added.unionByName(warehouse[CELL_VOLUMES], allowMissingColumns=True)
             .groupBy(CELL)
-            .agg(F.sum("n").alias("n"), F.max("last_classified_at").alias("last_classified_at"))
+            .agg(F.sum("n").alias("n"), *[F.max(name).alias(name) for name in ("last_classified_at", "grew")])
+            .where("grew")
         )
         warehouse.upsert(CELL_VOLUMES, cells.withColumn("enough_sample", F.col("n") >= policy.MIN_SAMPLE), token)
 
-    assigned = tickets.where(F.col("agent_id").isNotNull()).select("inquiry_id", "agent_id")
-    paired = assigned.join(labels, "inquiry_id").drop("inquiry_id")
-    return start(warehouse, "cell_volumes", paired, cached(handle), every)
+    needed = tickets.where(F.col("agent_id").isNotNull()).select("inquiry_id", "agent_id")
+    both = needed.unionByName(labels.select(CLASSIFICATIONS.columns), allowMissingColumns=True)
+    return start(warehouse, "cell_volumes", both, handle, every)
 
 
 def track_client_profiles(warehouse: Warehouse, tickets: DataFrame, every: str | None = None) -> StreamingQuery:
