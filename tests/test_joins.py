@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import bag, frame, plan_of, settings, tuples
-from ticketloom.operators.joins import salted_join, touched_by
+from ticketloom.operators.joins import is_hot, repeats_an_id, salted_join, touched_by, with_ids
 from ticketloom.operators.keyed import missing_rows
 from ticketloom.operators.sizing import spread_over_cores
 from ticketloom.plans.intake import load_inquiries
@@ -33,6 +33,22 @@ def test_only_a_small_batch_is_broadcast_to_narrow_the_stored_table(spark, batch
         assert tuples(missing) == [(value,) for value in range(1, batch_size, 2)]
 
 
+@pytest.mark.parametrize("max_blocks", [1, 100])
+def test_rows_are_found_by_ids_of_any_sign_and_size(spark, max_blocks):
+    ids = [-(2**63), -4097, -65, -64, -1, 0, 1, 63, 64, 4095, 4096, 2**40, 2**63 - 1, None]
+    rows = spark.range(1).select(F.explode(F.lit(ids)).alias("id"))
+    for chosen in (ids[:-1:2], ids[1:-1:2]):
+        wanted = spark.range(2).select(F.explode(F.lit([*chosen, 7, None])).alias("id"))
+        assert tuples(with_ids(rows, wanted, "id", max_blocks)) == [(value,) for value in chosen]
+    assert repeats_an_id(wanted.dropna(), "id") and not repeats_an_id(rows.dropna(), "id")
+
+
+def test_hot_keys_are_found_even_if_null(spark):
+    rows = spark.range(9000).withColumn("key", F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END"))
+    hot = is_hot(rows, "key", hot_rows=1000)
+    assert bag(rows.select(F.col("id") % 3, hot.alias("hot"))) == {(0, True): 3000, (1, False): 3000, (2, True): 3000}
+
+
 def test_only_a_small_input_is_spread_by_a_shuffle(spark):
     spread = ["Exchange" in plan_of(spread_over_cores(spark.range(rows))) for rows in (10, 10**5, 10**10)]
     assert spread == [False, spark.sparkContext.defaultParallelism > 1, False]

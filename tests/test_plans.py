@@ -4,19 +4,26 @@ import re
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.helpers import plan_of, settings
+from tests.helpers import bag, plan_of, settings
 from ticketloom.operators.edit_log import compare_pairs, published_texts
 from ticketloom.operators.joins import in_range_of
-from ticketloom.operators.profiles import profiles_of
+from ticketloom.operators.labels import choose_labels, hint_proposals, with_labels
+from ticketloom.operators.profiles import client_profiles, profiles_from_tickets, profiles_of
 from ticketloom.plans.exports import EXAMPLES_EXPORT
 from ticketloom.plans.intake import load_inquiries
-from ticketloom.plans.labelling import classify_new_inquiries, join_tickets_to_labels
+from ticketloom.plans.labelling import (
+    classify_new_inquiries,
+    join_tickets_to_labels,
+    labelled_tickets,
+    promote_backlog_categories,
+)
 from ticketloom.plans.profiles import refresh_client_profiles
 from ticketloom.plans.publishing import current_queue
 from ticketloom.plans.scoring import score_agents_by_category
 from ticketloom.queries import audits, criteria, knowledge, labelling, profiles, scoring
-from ticketloom.sources.tables import ARTICLE_EVENTS, CATEGORIES, CLASSIFICATIONS, INQUIRIES
+from ticketloom.sources.tables import ARTICLE_EVENTS, CATEGORIES, CLASSIFICATIONS, INQUIRIES, SNAPSHOTS
 from ticketloom.sources.warehouse import Warehouse
 
 
@@ -90,6 +97,33 @@ def test_loading_reads_text_only_from_the_first_new_snapshot_on(warehouse):
     assert "GreaterThanOrEqual(snapshot_id" in with_text
 
 
+def test_loading_shuffles_no_text(warehouse_of, now):
+    warehouse = warehouse_of({SNAPSHOTS: [(n, f"i{n // 2}", "client", "text", None, None, now) for n in range(6)]})
+    assert "hashpartitioning" not in _written_plan(load_inquiries, warehouse)
+    assert warehouse[INQUIRIES].count() == 3
+
+
+def test_hot_tickets_and_clients_go_another_way_to_the_same_rows(warehouse):
+    tables = warehouse[INQUIRIES], warehouse[CLASSIFICATIONS], warehouse[CATEGORIES]
+    split = profiles_from_tickets(with_labels(*tables[:2]), tables[2], F.hash("client_name") % 2 == 0)
+    assert bag(split) == bag(client_profiles(*tables))
+    proposals, waiting = hint_proposals(warehouse[SNAPSHOTS]), tables[0].select("inquiry_id")
+    with mock.patch("ticketloom.operators.labels.is_hot", return_value=F.hash("inquiry_id") % 2 == 0):
+        split = choose_labels(proposals, tables[2], waiting)
+    assert bag(split) == bag(choose_labels(proposals, tables[2]).join(waiting, "inquiry_id", "left_semi"))
+
+
+@pytest.mark.parametrize(("odd_ids", "kept"), [([], True), (["i1"], True), (["i2"], False), ([None], False)])
+def test_a_promotion_keeps_its_join_only_if_a_new_one_would_equal_it(warehouse_of, now, odd_ids, kept):
+    tickets = [(ticket, "client", "file a complaint", None, now) for ticket in ["i1", "i2", *odd_ids]]
+    tickets.append(("i3", "client", "hello", None, now))
+    warehouse = warehouse_of({INQUIRIES: tickets, CLASSIFICATIONS: [("i1", "c1", now)]})
+    assert promote_backlog_categories(warehouse, now, keep_join=True)["remaining"] == 1
+    assert ("Join" not in plan_of(labelled_tickets(warehouse))) == kept
+    join_tickets_to_labels(warehouse)
+    assert bag(labelled_tickets(warehouse)) == bag(with_labels(warehouse[INQUIRIES], warehouse[CLASSIFICATIONS]))
+
+
 def test_hints_are_reduced_only_after_the_join_to_the_backlog(warehouse, now):
     plan = _written_plan(classify_new_inquiries, warehouse, now)
     assert plan.rindex("partial_max(struct(preference") < plan.index("Join [inquiry_id")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketloom import plans, queries
 from ticketloom.learning.language_models import ChatEndpoint
 from ticketloom.plans import intake
-from ticketloom.plans.full_run import build_warehouse, update_warehouse
+from ticketloom.plans.full_run import COMPRESSION, build_warehouse, update_warehouse
 from ticketloom.plans.job import logger
 from ticketloom.plans.knowledge import CURATED_ARTICLES
 from ticketloom.plans.monitoring import GROWING_TABLES
@@ -86,7 +86,8 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.input:
         _warehouse(spark, options)
-    print(json.dumps(update_warehouse(spark, options.delivery, options.warehouse, options.run_time), indent=2))
+    figures = update_warehouse(spark, options.delivery, options.warehouse, options.run_time, options.compression)
+    print(json.dumps(figures, indent=2))
 
 
 def _argument(spark: SparkSession, parameter: inspect.Parameter, text: str) -> object:
@@ -166,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--delivery", required=True, help="a Parquet file or folder; each file is taken once")
     for command in (build, update):
         command.add_argument("--run-time", type=datetime.fromisoformat, required=True, help="repeat it to resume")
+    update.add_argument("--compression", default=COMPRESSION, help="of the files handed over; none for plain")
 
     job = commands.add_parser("job", help="run one job on a warehouse")
     job.add_argument("name", choices=sorted(JOBS), metavar="NAME")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.operators.sizing import estimated_bytes, fits_broadcast
+from ticketloom.scratch import materialize_counted
 from ticketloom.session import shuffle_partitions
 
 # A key with more rows than this is spread over several tasks.
@@ -14,6 +15,12 @@ HOT_KEY_ROWS = 50_000
 # Narrowing reads the smaller side twice, which pays once the other is this many times as large.
 _LOPSIDED = 4
 
+# A key on the verge of being hot shows about this often in the sample that finds hot keys.
+_SAMPLED_PER_HOT_KEY = 100
+
+# A block has a bit for each of 4,096 ids. This many, about 70 MB for 500 million ids, may be broadcast.
+MAX_ID_BLOCKS = 1 << 17
+
 
 def narrowed(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """``stored``, for an anti or left join from ``rows``, cut down to their keys if that saves a shuffle.
@@ -38,6 +45,48 @@ def touched_by(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     return stored.where(in_range_of(rows, column)).join(rows.select(column).distinct(), column, "left_semi")
 
 
+def _id_word(column: str) -> Column:
+    return F.shiftright(column, 6).alias("word")
+
+
+def _id_bits(column: str) -> Column:
+    """Aggregate: the ids of one :func:`_id_word`, each as one of 64 bits."""
+    return F.bit_or(F.expr(f"shiftleft(1L, CAST(`{column}` & 63 AS int))"))
+
+
+def with_ids(rows: DataFrame, wanted: DataFrame, column: str, max_blocks: int = MAX_ID_BLOCKS) -> DataFrame:
+    """A semi join on a whole-number id that leaves ``rows`` where they are, by handing every task a bit per id.
+
+    Ids that are too many or too scattered for ``max_blocks`` are joined in the usual way.
+    """
+    words = wanted.where(F.isnotnull(column)).groupBy(_id_word(column)).agg(_id_bits(column).alias("bits"))
+    by_place = F.map_from_entries(F.collect_list(F.struct(F.pmod("word", 64), "bits")))
+    blocks = words.groupBy(F.shiftright("word", 6).alias("id_block")).agg(by_place.alias("by_place"))
+    filled = F.transform(F.sequence(F.lit(0), F.lit(63)), lambda at: F.zeroifnull(F.try_element_at("by_place", at)))
+    blocks, counted = materialize_counted(blocks.select("id_block", filled.alias("id_words")))
+    if counted["rows"] > max_blocks:
+        return rows.join(wanted, column, "left_semi").select(rows.columns)
+    is_set = F.getbit(F.get("id_words", F.pmod(_id_word(column), 64).cast("int")), F.pmod(column, 64).cast("int")) == 1
+    return rows.join(F.broadcast(blocks), (F.shiftright(column, 12) == F.col("id_block")) & is_set, "left_semi")
+
+
+def repeats_an_id(rows: DataFrame, column: str) -> bool:
+    """Whether two rows share a whole-number id, which is never null. Up to 64 ids are shuffled as one row."""
+    words = rows.groupBy(_id_word(column)).agg((F.count("*") > F.bit_count(_id_bits(column))).alias("repeats"))
+    return bool(words.agg(F.max("repeats")).first()[0])
+
+
+def is_hot(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> Column:
+    """Whether a row's ``key`` has more than about ``hot_rows`` of ``rows``; true for at most one key per partition.
+
+    It goes by a sample, so it serves to choose between two ways to the same result. It is never null.
+    """
+    share = min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
+    counts = rows.select(key).sample(share, seed=0).groupBy(key).count().where(F.col("count") > share * hot_rows)
+    hot = [row[key] for row in counts.orderBy(F.desc("count"), key).take(shuffle_partitions(rows.sparkSession))]
+    return F.when(F.isnull(key), None in hot).otherwise(F.col(key).isin([value for value in hot if value is not None]))
+
+
 def salted_join(
     rows: DataFrame, unique: DataFrame, key: str, spread_by: str, how: str = "inner", hot_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom import policy
 from ticketloom.functions.text import any_whole_word, first_match
-from ticketloom.operators.joins import narrowed, salted_join
+from ticketloom.operators.joins import is_hot, narrowed
 from ticketloom.operators.keyed import count_by, latest_per_key, missing_rows, with_every_label
 from ticketloom.operators.ordering import top_per_group
+from ticketloom.operators.sizing import fits_broadcast
 from ticketloom.operators.snapshots import capture_order
 from ticketloom.operators.taxonomy import in_taxonomy
 from ticketloom.scratch import materialize
@@ -47,9 +48,16 @@ def choose_labels(proposals: DataFrame, categories: DataFrame, only_for: DataFra
     """
     order = ["preference"] if "preference" in proposals.columns else []
     valid = in_taxonomy(proposals.select("inquiry_id", "category_id", *order), categories)
-    if only_for is not None:
-        valid = salted_join(valid, only_for, "inquiry_id", spread_by=[*order, "category_id"][0])
-    return latest_per_key(valid, ["inquiry_id"], [*order, "category_id"]).select("inquiry_id", "category_id")
+
+    def best(offered: DataFrame, tickets: DataFrame | None) -> DataFrame:
+        offered = offered if tickets is None else offered.join(tickets, "inquiry_id")
+        return latest_per_key(offered, ["inquiry_id"], [*order, "category_id"]).select("inquiry_id", "category_id")
+
+    if only_for is None or fits_broadcast(only_for):
+        return best(valid, only_for)
+    # One shuffle serves both the join and the choice. The few hot tickets are reduced before theirs.
+    hot = is_hot(valid, "inquiry_id")
+    return best(valid.where(~hot), only_for).unionByName(best(valid.where(hot), F.broadcast(only_for.where(hot))))
 
 
 def with_hints(tickets: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -67,10 +75,23 @@ def with_sole_hint(tickets: DataFrame, snapshots: DataFrame) -> DataFrame:
     return tickets.join(hints, "inquiry_id", "left")
 
 
+def _matched_rule(rules: Sequence[policy.PromotionRule]) -> Column:
+    return first_match(F.col("topic_text"), [(rule.category_id, rule.pattern) for rule in rules])
+
+
 def apply_rules(tickets: DataFrame, rules: Sequence[policy.PromotionRule] = policy.PROMOTION_RULES) -> DataFrame:
     """Add the ``category_id`` of the first rule that matches each ticket's text, or null."""
-    matched = first_match(F.col("topic_text"), [(rule.category_id, rule.pattern) for rule in rules])
-    return tickets.withColumn("category_id", matched)
+    return tickets.withColumn("category_id", _matched_rule(rules))
+
+
+def with_labels_or_rules(
+    inquiries: DataFrame, classifications: DataFrame, rules: Sequence[policy.PromotionRule] = policy.PROMOTION_RULES
+) -> DataFrame:
+    """Every ticket with its ``category_id``: its label or, if it is ``in_backlog``, that of :func:`apply_rules`."""
+    labels = classifications.select("inquiry_id", "category_id", F.lit(False).alias("in_backlog"))
+    joined = inquiries.join(labels, "inquiry_id", "left").fillna(True, ["in_backlog"])
+    category = F.when(F.col("in_backlog"), _matched_rule(rules)).otherwise(F.col("category_id"))
+    return joined.withColumn("category_id", category)
 
 
 def rule_totals(matched: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Client profiles: how often each client writes, about what, and when they last did."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom import policy
@@ -31,6 +31,16 @@ def profiles_from_tallies(tallies: DataFrame, k: int = policy.TOP_CATEGORIES) ->
     )
 
 
+def profiles_from_tickets(labelled: DataFrame, categories: DataFrame, is_busy: Column) -> DataFrame:
+    """Every client's profile, for one shuffle of the tickets. ``is_busy`` is a condition on the client, never null.
+
+    Most clients have so few tickets in a category that tallying ahead of the shuffle would only add a second one.
+    The busy ones are tallied first, so that their tickets never meet in one task.
+    """
+    parts = labelled.where(~is_busy).repartition("client_name"), labelled.where(is_busy)
+    return DataFrame.unionByName(*[profiles_from_tallies(client_tallies(part, categories)) for part in parts])
+
+
 def client_profiles(inquiries: DataFrame, classifications: DataFrame, categories: DataFrame) -> DataFrame:
     """Every client's ticket total, most frequent categories and last contact."""
     return profiles_from_tallies(client_tallies(with_labels(inquiries, classifications), categories))

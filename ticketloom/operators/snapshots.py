@@ -13,6 +13,7 @@ from ticketloom import policy
 from ticketloom.functions.scores import ratio
 from ticketloom.functions.text import is_profane
 from ticketloom.functions.times import wall_clock
+from ticketloom.operators.joins import repeats_an_id, with_ids
 from ticketloom.operators.keyed import earliest_per_key
 
 _REQUIRED = ("inquiry_id", "client_name", "topic_text")
@@ -59,9 +60,12 @@ def latest_snapshot_ids(snapshots: DataFrame) -> DataFrame:
 
 
 def snapshots_by_id(snapshots: DataFrame, wanted: DataFrame, lowest: int | None) -> DataFrame:
-    """The ``wanted`` snapshots, once each. Ids rise on arrival, so all files below the ``lowest`` are skipped."""
-    recent = snapshots.where(F.col("snapshot_id") >= lowest)
-    return recent.join(wanted, "snapshot_id", "left_semi").distinct()
+    """The ``wanted`` snapshots, once each. Ids rise on arrival, so all files below the ``lowest`` are skipped.
+
+    They are picked out where they lie, and texts are compared only if an id turns out to be stored twice.
+    """
+    found = with_ids(snapshots.where(F.col("snapshot_id") >= lowest), wanted, "snapshot_id")
+    return found.distinct() if repeats_an_id(found, "snapshot_id") else found
 
 
 def latest_snapshots(snapshots: DataFrame) -> DataFrame:

@@ -80,13 +80,13 @@ def _checksum(layout: Table) -> Column:
     return F.sum(F.xxhash64(*fields).cast("decimal(19,0)")).cast("string")
 
 
-def write_export(warehouse: Warehouse, export: Export) -> dict:
+def write_export(warehouse: Warehouse, export: Export, compression: str = "none") -> dict:
     """Replace one export, and return the ``rows`` and ``checksum`` of what went into it."""
     rows = export.layout.conform(export.source(warehouse))
     if export.order:
         rows = in_file_order(rows, [F.desc(name[1:]) if name[0] == "-" else name for name in export.order])
     rows, written = observed(rows, checksum=_checksum(export.layout))
-    warehouse.folder("exports", export.layout.name).write(csv_writer(rows))
+    warehouse.folder("exports", export.layout.name).write(csv_writer(rows).option("compression", compression))
     return written.get
 
 
@@ -107,8 +107,8 @@ def read_current_export(spark: SparkSession, warehouse_dir: str, export: Export)
     return read_csv(spark, current[export.layout.name]["path"], export.layout, WRITTEN_LINE_END).drop(MALFORMED)
 
 
-def _write_and_check(warehouse: Warehouse, export: Export) -> tuple[str, str, int, str]:
-    written = write_export(warehouse, export)
+def _write_and_check(warehouse: Warehouse, export: Export, compression: str) -> tuple[str, str, int, str]:
+    written = write_export(warehouse, export, compression)
     records, checksum = read_export(warehouse, export).agg(F.count("*"), _checksum(export.layout)).first()
     path = export_path(warehouse, export)
     if (records, checksum) != (written["rows"], written["checksum"]):
@@ -117,13 +117,15 @@ def _write_and_check(warehouse: Warehouse, export: Export) -> tuple[str, str, in
 
 
 @job
-def export_warehouse(warehouse: Warehouse) -> Figures:
+def export_warehouse(warehouse: Warehouse, compression: str = "none") -> Figures:
     """Write every export and read it back. Once all have passed, they become the current ones together.
 
     ``exports/current.json`` then gives the folder, header and record count of each, as does the
     ``export_manifest`` report. After a stop, both still describe the whole previous set.
+    With a ``compression`` such as ``gzip``, each file is the same CSV, packed.
     """
-    manifest = side_by_side(warehouse.spark, *[partial(_write_and_check, warehouse, export) for export in EXPORTS])
+    writes = [partial(_write_and_check, warehouse, export, compression) for export in EXPORTS]
+    manifest = side_by_side(warehouse.spark, *writes)
     listed = literal_table(warehouse.spark, manifest, "export_name string, header string, records bigint, path string")
     warehouse.write_report("export_manifest", listed)
     current = {name: {"path": path, "header": header, "records": records} for name, header, records, path in manifest}

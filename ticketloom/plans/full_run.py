@@ -27,6 +27,9 @@ from ticketloom.sources.warehouse import Warehouse
 
 REQUIRED_INPUTS = (CORPUS, SNAPSHOTS, INCOMING_TICKETS, JUDGMENTS, ROSTER)
 
+# Every run hands over the whole history anew, and earlier hand-overs stay, so a run packs its files.
+COMPRESSION = "gzip"
+
 
 class ConstraintsBroken(RuntimeError):
     """The written tables break a key, a required column or a foreign key."""
@@ -68,11 +71,11 @@ class _Run:
             log.write_json(job(self.warehouse, *arguments, **options))
         self.figures[job.__name__] = log.read_json()
 
-    def together(self, *jobs: Callable[[Warehouse], Figures]) -> None:
-        side_by_side(self.warehouse.spark, *[partial(self.once, job) for job in jobs])
+    def together(self, *jobs: Callable[..., Figures], **options: object) -> None:
+        side_by_side(self.warehouse.spark, *[partial(self.once, job, **options) for job in jobs])
 
     def score_and_profile(self) -> None:
-        self.once(labelling.promote_backlog_categories, self.run_time)
+        self.once(labelling.promote_backlog_categories, self.run_time, keep_join=True)
         self.once(labelling.join_tickets_to_labels)
         self.together(scoring.score_agents_by_category, profiles.refresh_client_profiles)
 
@@ -116,11 +119,13 @@ def build_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str, run
     return run.figures
 
 
-def update_warehouse(spark: SparkSession, delivery: str, warehouse_dir: str, run_time: datetime) -> dict[str, Figures]:
+def update_warehouse(
+    spark: SparkSession, delivery: str, warehouse_dir: str, run_time: datetime, compression: str = COMPRESSION
+) -> dict[str, Figures]:
     """Take the new files at ``delivery`` through a kept warehouse, up to its exports. Returns each job's figures.
 
     Stored tickets, labels and articles never change. Called again with the same ``run_time``, the update goes on
-    from the job that was stopped.
+    from the job that was stopped. A ``compression`` of ``none`` leaves the exports as plain files.
     """
     if not files.exists(spark, warehouse_dir):
         raise FileNotFoundError(f"There is no warehouse at {warehouse_dir}.")
@@ -137,5 +142,5 @@ def update_warehouse(spark: SparkSession, delivery: str, warehouse_dir: str, run
 
     side_by_side(spark, complete_categories, take_in_tickets)
     run.score_and_profile()
-    run.once(exports.export_warehouse)
+    run.once(exports.export_warehouse, compression)
     return run.figures

@@ -1,6 +1,7 @@
 """Jobs that label tickets. A label is written once and never changed, so reruns cannot make figures drift."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,9 @@ from ticketloom.sources.warehouse import Warehouse, Written
 # Given the unlabelled tickets, returns proposals as ``labels.choose_labels`` takes them.
 LabelSource = Callable[[DataFrame], DataFrame]
 
+# The stored join as a promotion writes it. Its other readers do not see the last column.
+_PROMOTED_TICKETS = replace(LABELLED_TICKETS, ddl=f"{LABELLED_TICKETS.ddl}, in_backlog boolean")
+
 
 def current_backlog(store: Warehouse | TableFolder) -> DataFrame:
     """The stored tickets that have no label."""
@@ -45,6 +49,8 @@ def labelled_tickets(warehouse: Warehouse) -> DataFrame:
 @job
 def join_tickets_to_labels(warehouse: Warehouse) -> Figures:
     """Store every ticket with its label, so that scores, profiles, exports and scorecards share one join."""
+    if warehouse.is_current(LABELLED_TICKETS, INQUIRIES, CLASSIFICATIONS):
+        return {"tickets": warehouse[LABELLED_TICKETS].count()}
     return {"tickets": warehouse.derive(LABELLED_TICKETS, labelled_tickets, INQUIRIES, CLASSIFICATIONS).count}
 
 
@@ -82,13 +88,24 @@ def add_promoted_categories(warehouse: Warehouse, rules: Sequence[policy.Promoti
 
 @job
 def promote_backlog_categories(
-    warehouse: Warehouse, run_time: datetime, rules: Sequence[policy.PromotionRule] = policy.PROMOTION_RULES
+    warehouse: Warehouse,
+    run_time: datetime,
+    rules: Sequence[policy.PromotionRule] = policy.PROMOTION_RULES,
+    keep_join: bool = False,
 ) -> Figures:
     """Make each rule's theme a category and label the backlog tickets that match. The rest stay unlabelled.
 
     The ``promotion_matches`` report has each ticket's outcome, and ``promotion_totals`` the count per rule.
+
+    Finding the backlog joins all tickets to their labels. ``keep_join`` stores that join, new labels included,
+    which spares :func:`join_tickets_to_labels` its own. Nothing else may write tickets meanwhile.
     """
-    matches = labels.apply_rules(current_backlog(warehouse), rules).select("inquiry_id", "category_id", "opened_at")
+    if keep_join:
+        joined = labels.with_labels_or_rules(warehouse[INQUIRIES], warehouse[CLASSIFICATIONS], rules)
+        matches = warehouse.replace(_PROMOTED_TICKETS, joined).rows.where("in_backlog")
+    else:
+        matches = labels.apply_rules(current_backlog(warehouse), rules)
+    matches = matches.select("inquiry_id", "category_id", "opened_at")
     added, matches = side_by_side(
         warehouse.spark,
         lambda: add_promoted_categories(warehouse, rules, run_time),
@@ -101,4 +118,7 @@ def promote_backlog_categories(
         lambda: warehouse.append(CLASSIFICATIONS, new_labels),
         lambda: warehouse.write_report("promotion_totals", totals),
     )
+    # A backlog id that is null or repeated would meet fewer or more of the new labels than its own.
+    if keep_join and matches.rows.agg(F.count_distinct("inquiry_id")).first()[0] == matches.count:
+        warehouse.mark_current(LABELLED_TICKETS, INQUIRIES, CLASSIFICATIONS)
     return {"new_categories": added, "promoted": promoted.count, "remaining": matches.count - promoted.count}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ticketloom.operators import profiles
+from ticketloom.operators.joins import is_hot
 from ticketloom.plans.job import Figures, job
 from ticketloom.plans.labelling import labelled_tickets
 from ticketloom.scratch import materialize
@@ -13,7 +14,8 @@ _SOURCES = (INQUIRIES, CLASSIFICATIONS, CATEGORIES)
 
 
 def _rebuilt(warehouse: Warehouse) -> DataFrame:
-    return profiles.profiles_from_tallies(profiles.client_tallies(labelled_tickets(warehouse), warehouse[CATEGORIES]))
+    is_busy = is_hot(warehouse[INQUIRIES], "client_name")
+    return profiles.profiles_from_tickets(labelled_tickets(warehouse), warehouse[CATEGORIES], is_busy)
 
 
 def current_profiles(warehouse: Warehouse) -> DataFrame:

@@ -93,6 +93,10 @@ class Warehouse:
         self.folder("tables", f"{table.name}_sources").write_json(versions | self._versions(table))
         return written
 
+    def mark_current(self, table: Table, *sources: Table) -> None:
+        """Note that the table follows from its sources as they are now. Only their one writer can know that."""
+        self.folder("tables", f"{table.name}_sources").write_json(self._versions(table, *sources))
+
     def is_current(self, table: Table, *sources: Table) -> bool:
         """Whether the table was derived from the sources, and none of them has been written since."""
         return self.folder("tables", f"{table.name}_sources").read_json() == self._versions(table, *sources)
