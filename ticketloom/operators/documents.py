@@ -99,7 +99,8 @@ def agent_scorecards(
             F.coalesce(by_category, F.array()).alias("by_category"),
         )
 
-    agents = agent_figures(roster, scores).join(cells, "agent_id", "left")
+    # Read from a file, the figures have no partitioning of their own, so they go to the cells and not the reverse.
+    agents = materialize(agent_figures(roster, scores)).join(cells, "agent_id", "left")
     return agents.select("agent_id", "name", "role", "sample_total", F.array(*map(section, criteria)).alias("criteria"))
 
 
