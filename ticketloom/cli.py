@@ -80,7 +80,8 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
-    print(json.dumps(build_warehouse(spark, options.input, options.warehouse, options.run_time), indent=2))
+    figures = build_warehouse(spark, options.input, options.warehouse, options.run_time, options.compression)
+    print(json.dumps(figures, indent=2))
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -167,7 +168,7 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--delivery", required=True, help="a Parquet file or folder; each file is taken once")
     for command in (build, update):
         command.add_argument("--run-time", type=datetime.fromisoformat, required=True, help="repeat it to resume")
-    update.add_argument("--compression", default=COMPRESSION, help="of the files handed over; none for plain")
+        command.add_argument("--compression", default=COMPRESSION, help="of the files handed over; none for plain")
 
     job = commands.add_parser("job", help="run one job on a warehouse")
     job.add_argument("name", choices=sorted(JOBS), metavar="NAME")

@@ -90,11 +90,14 @@ def check_ready_to_build(warehouse: Warehouse) -> Figures:
     return {}
 
 
-def build_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str, run_time: datetime) -> dict[str, Figures]:
+def build_warehouse(
+    spark: SparkSession, input_dir: str, warehouse_dir: str, run_time: datetime, compression: str = COMPRESSION
+) -> dict[str, Figures]:
     """Build a warehouse in an unused folder, and return the figures of each job.
 
     Of the tables in ``input_dir`` the build sees only the inputs and the staged snapshots. Called again with the
     same ``run_time``, it goes on from the job that was stopped. Jobs that share no table run side by side.
+    A ``compression`` of ``none`` leaves the exports and documents as plain files.
     """
     inputs = TableFolder(spark, input_dir, only=[table.name for table in (*INPUT_TABLES, PROMPT_TEMPLATES, SNAPSHOTS)])
     run = _Run(Warehouse.open(spark, warehouse_dir, inputs), run_time, "build")
@@ -114,7 +117,8 @@ def build_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str, run
     side_by_side(spark, write_articles, label_tickets)
     run.score_and_profile()
     run.together(scoring.store_class_rollup, scoring.store_overall_rollup, check_tables)
-    run.together(exports.export_warehouse, publishing.build_class_tree, publishing.build_agent_scorecards)
+    hand_over = exports.export_warehouse, publishing.build_class_tree, publishing.build_agent_scorecards
+    run.together(*hand_over, compression=compression)
     scoring.register_views(run.warehouse)
     return run.figures
 

@@ -82,10 +82,10 @@ COPILOT_QUEUE = Table(
 
 
 @job
-def build_class_tree(warehouse: Warehouse) -> Figures:
+def build_class_tree(warehouse: Warehouse, compression: str = "none") -> Figures:
     """Publish one document per class, listing its categories and their traffic."""
     tree = documents.class_tree(warehouse[CATEGORIES], warehouse[ARTICLES], warehouse[CLASSIFICATIONS])
-    return {"classes": write_documents(warehouse, CLASS_TREE, tree, ordered=True)}
+    return {"classes": write_documents(warehouse, CLASS_TREE, tree, ordered=True, compression=compression)}
 
 
 @job
@@ -98,12 +98,12 @@ def build_kb_catalog(warehouse: Warehouse) -> Figures:
 
 
 @job
-def build_agent_scorecards(warehouse: Warehouse) -> Figures:
+def build_agent_scorecards(warehouse: Warehouse, compression: str = "none") -> Figures:
     """Publish one scorecard per rostered agent."""
     cards = documents.agent_scorecards(
         warehouse[ROSTER], warehouse[SCORES], warehouse[INQUIRIES], labelled_tickets(warehouse)
     )
-    return {"scorecards": write_documents(warehouse, SCORECARDS, cards)}
+    return {"scorecards": write_documents(warehouse, SCORECARDS, cards, compression=compression)}
 
 
 @job

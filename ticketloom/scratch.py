@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -33,6 +33,11 @@ def observed(rows: DataFrame, **figures: Column) -> tuple[DataFrame, Observation
     return rows.observe(observation, *named), observation
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for tables and intermediate results. Zstandard packs ids and texts far tighter than Spark's default."""
+    return rows.write.format("parquet").option("compression", "zstd")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a plain file scan.
 
@@ -40,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     broadcast to the joins that follow and a large one is not.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    parquet_writer(rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

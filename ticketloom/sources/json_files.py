@@ -11,11 +11,14 @@ from ticketloom.sources.warehouse import Warehouse
 _WRITE_OPTIONS = {"ignoreNullFields": False, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def write_documents(warehouse: Warehouse, layout: Table, documents: DataFrame, ordered: bool = False) -> int:
+def write_documents(
+    warehouse: Warehouse, layout: Table, documents: DataFrame, ordered: bool = False, compression: str = "none"
+) -> int:
     """Replace a document set, in key order if ``ordered``, and return the number of documents."""
     documents = layout.conform(documents)
     documents, observation = observed(in_file_order(documents, layout.key) if ordered else documents)
-    warehouse.folder("documents", layout.name).write(documents.write.format("json").options(**_WRITE_OPTIONS))
+    writer = documents.write.format("json").options(**_WRITE_OPTIONS, compression=compression)
+    warehouse.folder("documents", layout.name).write(writer)
     return observation.get["rows"]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.operators.keyed import latest_per_key, missing_rows
-from ticketloom.scratch import observed, scratch_path
+from ticketloom.scratch import observed, parquet_writer, scratch_path
 from ticketloom.sources import files
 from ticketloom.sources.commits import Commit, CommitFolder, Kind
 from ticketloom.sources.tables import INPUT_TABLES, Table, TableFolder
@@ -130,7 +130,7 @@ class Warehouse:
     def write_report(self, name: str, rows: DataFrame) -> Written:
         """Store a breakdown that is too large, or may grow too large, for a log line."""
         rows, observation = observed(rows)
-        path = self.folder("reports", name).write(rows.write.format("parquet"))
+        path = self.folder("reports", name).write(parquet_writer(rows))
         return Written(self.spark.read.schema(rows.schema).parquet(path), observation.get["rows"])
 
     def report(self, name: str) -> DataFrame:
@@ -152,7 +152,7 @@ class Warehouse:
         if kind != "replace":
             self._merge_small_writes(table)
         rows, observation = observed(table.conform(rows))
-        path = folder.write(rows.write.format("parquet"), kind, token)
+        path = folder.write(parquet_writer(rows), kind, token)
         return Written(self._scan(table, path), observation.get["rows"])
 
     def _merge_small_writes(self, table: Table) -> None:
@@ -163,7 +163,7 @@ class Warehouse:
                 return
             kind = "upsert" if any(commit.kind == "upsert" for commit in recent) else "append"
             merged = _in_key_order(table, self._combined(table, recent))
-            folder.write(merged.write.format("parquet"), kind, None, 1 + sum(commit.span for commit in recent))
+            folder.write(parquet_writer(merged), kind, None, 1 + sum(commit.span for commit in recent))
 
     def _combined(self, table: Table, commits: list[Commit], earlier: DataFrame | None = None) -> DataFrame:
         """The rows that consecutive writes leave, on top of any ``earlier`` ones."""
