@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.helpers import duck, frame, settings, tuples
+from tests.helpers import duck, frame, settings, shuffled_bytes, tuples
 from ticketloom.learning.classifier import predict, train_classifier
 from ticketloom.learning.themes import cluster_tickets, with_features
 from ticketloom.plans import learning
@@ -61,6 +61,21 @@ def test_classifier_keeps_every_word_of_a_large_vocabulary(spark):
         assert predicted.where("predicted_category_id = category_id").count() == len(rows)
 
 
+def test_predictions_do_not_depend_on_how_many_weights_are_shared(spark):
+    rows = [(f"a{n % 5} b{n % 10} c{n % 35}", f"c{n % 5 + (n % 11 == 0)}", n) for n in range(300)]
+    examples = frame(spark, EXAMPLES, [*rows, ("", "c0", 300), ("unseen", "c1", 301)])
+    model = train_classifier(examples, "topic_text")
+    none, some, every = (tuples(predict(model, examples, shared_weights=limit)) for limit in (0, 42, 1000))
+    assert len(every) == 302 and none == some == every
+
+
+def test_tickets_do_not_carry_the_weights_of_common_words_through_a_shuffle(spark):
+    rows = [(f"word{n % 4}", f"c{n % 200}", n) for n in range(2000)]
+    examples = frame(spark, EXAMPLES, rows)
+    predicted = predict(train_classifier(examples, "topic_text"), examples)
+    assert shuffled_bytes(predicted) < 300 * len(rows)
+
+
 def test_suggestions_follow_hints_and_abstain_on_the_long_tail(spark, sample_dir):
     warehouse = Warehouse.trial(spark, sample_dir)
     figures = learning.suggest_backlog_labels(warehouse)

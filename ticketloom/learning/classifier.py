@@ -1,7 +1,7 @@
 """A naive Bayes classifier of ticket text, over all the words that tell categories apart.
 
 The weights are a table with a row per word, and tickets are scored by joining to it. So the vocabulary may be
-of any size, and only one row per category is ever collected.
+of any size. Only one row per category is collected, and a fixed number of weights: those of the busiest words.
 """
 
 from __future__ import annotations
@@ -11,18 +11,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ticketloom.functions.text import words
 from ticketloom.operators.joins import salted_join
 from ticketloom.operators.keyed import count_by
+from ticketloom.operators.ordering import top_rows
 from ticketloom.scratch import literal_table, materialize, materialize_counted
 
 # Weights are whole multiples of this, so that their sum does not depend on the order of the words.
 _UNIT = 1e-9
 _SCORES_AT_ONCE = 1 << 21
 
+# So many weights, 16 MB of them, are handed to every task and need not travel with the tickets.
+SHARED_WEIGHTS = 1 << 21
+
 
 def _terms(text: str) -> Column:
     return F.array_distinct(words(F.coalesce(text, F.lit("")))).alias("terms")
@@ -92,43 +96,83 @@ def train_classifier(
     return Classifier(materialize(categories), telling)
 
 
-def _best_category(model: Classifier, known: Column, uses: Column) -> Column:
-    """From a text's number of known words and all their uses: its likeliest category and that likelihood."""
-    _, names, log_priors, log_unseen = map(np.array, zip(*sorted(model.categories.collect())))
+def _numbered_words(model: Classifier, count: int) -> DataFrame:
+    """The model's words, with a ``word_no`` for the ``count`` whose lifts would be the most to shuffle."""
+    texts = F.aggregate("uses.n", F.lit(0).cast("bigint"), lambda total, n: total + n)
+    loads = model.words.select("word", (texts * F.size("uses")).alias("load"))
+    busiest = top_rows(loads, [F.desc("load"), "word"], count, "word_no").drop("load")
+    lifts = model.words.withColumn("uses", F.transform("uses", lambda use: use.dropFields("n")))
+    return materialize(lifts.join(busiest, "word", "left"))
+
+
+def _shared_lifts(numbered: DataFrame, categories: int) -> np.ndarray:
+    """The lifts of the words that have a number, by ``word_no`` and ``category_no``."""
+    entries = numbered.where(F.isnotnull("word_no")).select("word_no", F.inline("uses")).toArrow()
+    word_no, category_no, lift = (entries[name].to_numpy() for name in ("word_no", "category_no", "lift"))
+    lifts = np.zeros((word_no.max(initial=0) + 1, categories), np.int64)
+    lifts[word_no, category_no] = lift
+    return lifts
+
+
+def _best_category(categories: list[Row], shared: np.ndarray) -> Column:
+    """From a text's ``known`` words, as ``word_nos`` or as ``uses``: its likeliest category and that likelihood."""
+    _, names, log_priors, log_unseen = map(np.array, zip(*categories))
     unit, step = _UNIT, max(1, _SCORES_AT_ONCE // len(names))
 
-    def choose(counts: pa.Array, lists: pa.Array) -> pa.Array:
+    def owners(lists: pa.Array) -> np.ndarray:
+        return np.repeat(np.arange(len(lists)), lists.value_lengths())
+
+    def summed(word_nos: pa.Array, uses: pa.Array) -> np.ndarray:
+        lifts, entries = np.zeros((len(uses), len(names)), np.int64), uses.flatten()
+        np.add.at(lifts, (owners(uses), entries.field("category_no").to_numpy()), entries.field("lift").to_numpy())
+        rows, numbers = owners(word_nos), word_nos.flatten().to_numpy()
+        for start in range(0, len(rows), step):
+            texts, firsts = np.unique(rows[start : start + step], return_index=True)
+            lifts[texts] += np.add.reduceat(shared[numbers[start : start + step]], firsts)
+        return lifts
+
+    def choose(counts: pa.Array, word_nos: pa.Array, uses: pa.Array) -> pa.Array:
         parts = []
         for start in range(0, len(counts), step):
-            some = lists[start : start + step]
-            scores = log_priors + np.outer(counts[start : start + step], log_unseen)
-            lifts, entries = np.zeros(scores.shape, np.int64), some.flatten()
-            rows = np.repeat(np.arange(len(some)), some.value_lengths())
-            np.add.at(lifts, (rows, entries.field("category_no").to_numpy()), entries.field("lift").to_numpy())
-            scores += unit * lifts
+            some = slice(start, start + step)
+            scores = log_priors + np.outer(counts[some], log_unseen) + unit * summed(word_nos[some], uses[some])
             confidence = 1 / np.exp(scores - scores.max(1, keepdims=True)).sum(1)
             parts.append(pa.record_batch({"predicted_category_id": names[scores.argmax(1)], "confidence": confidence}))
         return pa.concat_batches(parts).to_struct_array()
 
-    return F.arrow_udf(choose, "predicted_category_id string, confidence double")(known, uses)
+    return F.arrow_udf(choose, "predicted_category_id string, confidence double")("known", "word_nos", "uses")
 
 
 def predict(
-    model: Classifier | None, tickets: DataFrame, text: str = "topic_text", key: str = "inquiry_id"
+    model: Classifier | None,
+    tickets: DataFrame,
+    text: str = "topic_text",
+    key: str = "inquiry_id",
+    shared_weights: int = SHARED_WEIGHTS,
 ) -> DataFrame:
     """The tickets, unique by ``key``, with ``predicted_category_id`` and its ``confidence`` in place of the text.
 
     Without a model, those are null and 0. A common word's tickets are spread over several tasks.
+
+    A common word has a lift in nearly every category, so a ticket takes only its number through the shuffle.
+    Rarer words, beyond ``shared_weights``, take their few lifts along. The result is the same either way.
     """
     kept = tickets.drop(text).columns
     if model is None:
         nothing = {"predicted_category_id": F.lit(None).cast("string"), "confidence": F.lit(0.0)}
         return tickets.select(kept).withColumns(nothing)
+    categories = sorted(model.categories.collect())
+    numbered = _numbered_words(model, shared_weights // len(categories))
+    carried = numbered.withColumn("uses", F.when(F.isnull("word_no"), F.col("uses")))
     worded = materialize(tickets.select(*kept, _terms(text))).select(*kept, F.explode_outer("terms").alias("word"))
     evidence = (
-        salted_join(worded, model.words, "word", key, "left")
+        salted_join(worded, carried, "word", key, "left")
         .groupBy(kept)
-        .agg(F.count("uses").alias("known"), F.flatten(F.collect_list("uses")).alias("uses"))
+        .agg(
+            F.count_if(F.isnotnull("word_no") | F.isnotnull("uses")).alias("known"),
+            F.collect_list("word_no").alias("word_nos"),
+            F.flatten(F.collect_list("uses")).alias("uses"),
+        )
     )
-    best = _best_category(model, F.col("known"), F.col("uses"))
+    best = _best_category(categories, _shared_lifts(numbered, len(categories)))
     return evidence.select(*kept, best.alias("best")).select(*kept, "best.*")
