@@ -6,7 +6,8 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import bag, plan_of, settings
+from tests.helpers import bag, plan_of, settings, tuples
+from ticketloom.operators.constraints import breaches
 from ticketloom.operators.edit_log import compare_pairs, published_texts
 from ticketloom.operators.joins import in_range_of
 from ticketloom.operators.labels import choose_labels, hint_proposals, with_labels
@@ -129,6 +130,42 @@ def test_hints_are_reduced_only_after_the_join_to_the_backlog(warehouse, now):
     assert plan.rindex("partial_max(struct(preference") < plan.index("Join [inquiry_id")
 
 
+@pytest.mark.parametrize(("task_size", "spread"), [("1k", True), ("64m", False)])
+def test_many_proposals_are_sorted_in_partitions_that_are_never_merged(spark, warehouse, now, task_size, spread):
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": task_size}):
+        plan = _written_plan(classify_new_inquiries, warehouse, now)
+    assert bool(re.search(r"hashpartitioning\(inquiry_id.*REPARTITION_BY_NUM", plan)) == spread
+
+
+def test_keys_are_checked_in_partitions_that_are_never_merged(warehouse):
+    plan = plan_of(breaches({table: warehouse[table] for table in (SNAPSHOTS, INQUIRIES)}))
+    shuffles = re.findall(r"Exchange hashpartitioning.*", plan)
+    assert shuffles and all("REPARTITION_BY_NUM" in shuffle for shuffle in shuffles)
+
+
+def test_null_repeated_and_orphaned_keys_are_all_reported(warehouse_of, now):
+    warehouse = warehouse_of(
+        {
+            CATEGORIES: [("c1", "x", "X", "C", True)],
+            INQUIRIES: [("i1", "client", "text", None, now), ("i1", "client", None, None, now), (None,), (None,)],
+            CLASSIFICATIONS: [("i1", None, now), ("i2", "c1", now), ("i2", "c1", now), (None, "c1", now)],
+        }
+    )
+    found = breaches({table: warehouse[table] for table in (CATEGORIES, INQUIRIES, CLASSIFICATIONS)})
+    assert tuples(found.withColumn("key", F.get_json_object("key", "$.inquiry_id"))) == [
+        ("classifications", "category_exists", "i1", 1),
+        ("classifications", "inquiry_exists", None, 1),
+        ("classifications", "inquiry_exists", "i2", 1),
+        ("classifications", "inquiry_exists", "i2", 1),
+        ("classifications", "not_null", None, 1),
+        ("classifications", "not_null", "i1", 1),
+        ("classifications", "primary_key", "i2", 1),
+        ("inquiries", "not_null", None, 2),
+        ("inquiries", "not_null", "i1", 1),
+        ("inquiries", "primary_key", "i1", 1),
+    ]
+
+
 def test_scores_profiles_and_exports_share_one_join_of_tickets_and_labels(warehouse):
     join_tickets_to_labels(warehouse)
     plans = [_written_plan(job, warehouse) for job in (score_agents_by_category, refresh_client_profiles)]

@@ -1,6 +1,11 @@
 """Scorecards repeat their examples for every agent, so they must not be moved once they have them."""
 
-from tests.helpers import settings, shuffled_bytes
+import re
+from unittest import mock
+
+import pytest
+
+from tests.helpers import bag, plan_of, settings, shuffled_bytes
 from ticketloom.operators.documents import agent_scorecards
 from ticketloom.plans.labelling import labelled_tickets
 from ticketloom.sources.tables import CLASSIFICATIONS, INQUIRIES, ROSTER, SCORES
@@ -19,3 +24,32 @@ def test_example_texts_are_not_shuffled_with_each_agent(spark, warehouse_of, now
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "15000"}):
         tables = [warehouse[table] for table in (ROSTER, SCORES, INQUIRIES)]
         assert shuffled_bytes(agent_scorecards(*tables, labelled_tickets(warehouse))) < len(agents) * len(text) / 2
+
+
+def _scorecards(warehouse):
+    return agent_scorecards(*(warehouse[table] for table in (ROSTER, SCORES, INQUIRIES)), labelled_tickets(warehouse))
+
+
+def test_cells_are_gathered_without_their_example_texts(warehouse):
+    plan = plan_of(_scorecards(warehouse))
+    gathered = re.findall(r"collect_list\(struct\(category_id.*accuracy_pct.*", plan)
+    assert gathered and not any("examples" in step for step in gathered)
+    assert "SortMergeJoin [agent_id" in plan
+
+
+@pytest.mark.parametrize("labels", [[("i1", "c1"), ("i1", "c1"), ("i2", None), (None, "c2")], []])
+def test_examples_are_the_same_whether_looked_up_or_joined(warehouse_of, now, labels):
+    warehouse = warehouse_of(
+        {
+            ROSTER: [("a", "A", "Adviser"), ("a", "A", "Adviser"), ("idle", "B", "Adviser"), (None, "C", "Adviser")],
+            SCORES: [("a", category, 50, 15, False) for category in ("c2", "c1", "c1", None)] + [(None, "c1")],
+            INQUIRIES: [("i1", "client", None, None, now), ("i2", "client", "text", "a", now)],
+            CLASSIFICATIONS: labels,
+        }
+    )
+    looked_up = _scorecards(warehouse)
+    with mock.patch("ticketloom.operators.documents.MAX_LOOKUP_CATEGORIES", -1):
+        assert bag(looked_up) == bag(_scorecards(warehouse))
+    cells = looked_up.where("agent_id = 'a'").first().criteria[0].by_category
+    shown = 2 if labels else 0
+    assert [(cell.category_id, len(cell.examples)) for cell in cells] == [(None, 0), *[("c1", shown)] * 2, ("c2", 0)]

Hold less in each task of report_on_built_warehouse

Symptom: The build behind the reports spills as tables grow: in the key audit, the scorecards and the choice of labels.
Evidence: On 0.07 GB one audit task held 151 MB, as Spark merged its partitions by their packed size; labelling held 63 MB for the same reason; scorecards held 67 MB, sorting a copy of the example texts with every cell.
Fix: Large key and hint shuffles keep their partitions, and scorecards look their examples up after the grouping and the join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1799 -> 929 s, shuffle 4.14 -> 3.99 GB, spill 0.07 -> 0.00 GB, read 5.20 -> 5.11 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 1040 -> 235 MB; at 6 GB of input CPU 5333 -> 3592 s, shuffle 25.77 -> 24.89 GB, spill 0.83 -> 0.00 GB, read 32.76 -> 32.03 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 872 -> 604 MB; with hot keys, at 1 GB of input CPU 923 -> 897 s, shuffle 3.98 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 4.99 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 705 -> 218 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketloom.operators.keyed import missing_rows
+from ticketloom.operators.sizing import fits_broadcast, spread_before_growth
 from ticketloom.scratch import literal_table
 from ticketloom.sources.tables import Table
 
@@ -25,24 +26,38 @@ def _breach(table: Table, rule: Column, violations: Column) -> list[Column]:
     return [F.lit(table.name).alias("table_name"), rule.alias("rule"), key.alias("key"), violations.alias("violations")]
 
 
+def _by_key(rows: DataFrame, key: Collection[str]) -> DataFrame:
+    """Deal a large table out by its primary key, which takes a few bytes in a shuffle and about a hundred in a task.
+
+    Hardly any key repeats, so counting ahead of the shuffle would hold every key of a file and save nothing.
+    """
+    return rows if fits_broadcast(rows) else spread_before_growth(rows, *key)
+
+
 def _own_breaches(table: Table, rows: DataFrame) -> DataFrame:
     """Repeated keys and nulls, both from one aggregation by key."""
-    per_key = rows.groupBy(*table.key).agg(
+    flagged = rows.select(*table.key, _any_null([*table.key, *table.required]).alias("incomplete"))
+    per_key = _by_key(flagged, table.key).groupBy(*table.key).agg(
         F.when(~_any_null(table.key), F.count("*") - 1).alias("primary_key"),
-        F.count_if(_any_null([*table.key, *table.required])).alias("not_null"),
+        F.count_if("incomplete").alias("not_null"),
     )
     faulty = per_key.where((F.col("primary_key") > 0) | (F.col("not_null") > 0))
     by_rule = faulty.unpivot(list(table.key), ["primary_key", "not_null"], "rule", "violations")
     return by_rule.where(F.col("violations") > 0).select(_breach(table, F.col("rule"), F.col("violations")))
 
 
+def _orphans(table: Table, rows: DataFrame, parent: Table, known: DataFrame) -> DataFrame:
+    """One breach for each row whose parent is not ``known``."""
+    if table.key == parent.key:
+        rows = _by_key(rows.select(*table.key), table.key)
+    return missing_rows(rows, known, parent.key).select(_breach(table, F.lit(_parent_rule(parent)), F.lit(1)))
+
+
 def breaches(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """The offending keys, as JSON, with their table, the rule they break and how many rows break it."""
     found = [_own_breaches(table, rows) for table, rows in tables.items()]
     found += [
-        missing_rows(rows, tables[parent], parent.key).select(_breach(table, F.lit(_parent_rule(parent)), F.lit(1)))
-        for table, rows in tables.items()
-        for parent in table.parents
+        _orphans(table, rows, parent, tables[parent]) for table, rows in tables.items() for parent in table.parents
     ]
     return reduce(lambda done, more: done.unionByName(more), found)
 

@@ -13,10 +13,13 @@ from ticketloom.operators.copilot import with_match
 from ticketloom.operators.criteria import agent_figures, cell_pct, overall_pct
 from ticketloom.operators.keyed import latest_per_key
 from ticketloom.operators.labels import recent_examples
-from ticketloom.operators.sizing import spread_before_growth
+from ticketloom.operators.sizing import fits_broadcast, spread_before_growth
 from ticketloom.operators.taxonomy import with_traffic
 from ticketloom.policy import Criterion
-from ticketloom.scratch import materialize
+from ticketloom.scratch import materialize, materialize_counted
+
+# Spark searches a map entry by entry, so the examples of more categories than this are joined instead.
+MAX_LOOKUP_CATEGORIES = 1_000
 
 
 def _nest_under_classes(categories: DataFrame, *details: Column | str) -> DataFrame:
@@ -60,6 +63,30 @@ def ticket_lists(inquiries: DataFrame, labelled: DataFrame, k: int = policy.CATE
     return examples.groupBy("category_id").agg(ordered["ticket"].alias("examples"))
 
 
+def _with_cells(agents: DataFrame, scores: DataFrame, examples: DataFrame) -> DataFrame:
+    """Add each agent's ``cells`` in category order, each with the ``examples`` of its category, if any.
+
+    Every agent repeats the same example texts. Where these can be handed to each task, they are looked up last,
+    so that the sorts behind the grouping and the join hold only the cells' figures.
+    """
+
+    def gathered(cells: DataFrame, *details: str) -> DataFrame:
+        cell = F.struct("category_id", "accuracy_pct", "n", *details)
+        per_agent = cells.groupBy("agent_id").agg(F.sort_array(F.collect_list(cell)).alias("cells"))
+        # A broadcast of the cells would leave all documents to the few tasks that read the agents.
+        return agents.join(per_agent.hint("merge"), "agent_id", "left")
+
+    def with_examples(cell: Column) -> Column:
+        return cell.withField("examples", F.try_element_at("lookup", cell["category_id"]))
+
+    scores = spread_before_growth(scores, "agent_id")
+    examples, categories = materialize_counted(examples)
+    if categories["rows"] > MAX_LOOKUP_CATEGORIES or not fits_broadcast(examples):
+        return gathered(scores.join(examples, "category_id", "left"), "examples")
+    lookup = examples.agg(F.map_from_entries(F.collect_list(F.struct("category_id", "examples")))).scalar()
+    return gathered(scores).withColumn("lookup", lookup).withColumn("cells", F.transform("cells", with_examples))
+
+
 def agent_scorecards(
     roster: DataFrame,
     scores: DataFrame,
@@ -68,15 +95,6 @@ def agent_scorecards(
     criteria: Sequence[Criterion] = policy.CRITERIA,
 ) -> DataFrame:
     """Per rostered agent: each criterion, its category cells, and recent tickets of those categories."""
-    examples = materialize(ticket_lists(inquiries, labelled, policy.SCORECARD_EXAMPLES))
-    cell = F.struct("category_id", "accuracy_pct", "n", F.coalesce("examples", F.array()).alias("examples"))
-    # Cells are brought together while still narrow; where the examples can be broadcast, no text is shuffled.
-    cells = (
-        spread_before_growth(scores, "agent_id")
-        .join(examples, "category_id", "left")
-        .groupBy("agent_id")
-        .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-    )
 
     def section(criterion: Criterion) -> Column:
         def entry(own: Column) -> Column:
@@ -84,7 +102,7 @@ def agent_scorecards(
                 own["category_id"].alias("category_id"),
                 cell_pct(criterion, own["accuracy_pct"]).alias("pct"),
                 own["n"].alias("n"),
-                own["examples"].alias("examples"),
+                F.coalesce(own["examples"], F.array()).alias("examples"),
             )
 
         failed_in = F.when(F.lit(criterion.can_autofail), F.col("autofail_categories"))
@@ -100,7 +118,8 @@ def agent_scorecards(
         )
 
     # Read from a file, the figures have no partitioning of their own, so they go to the cells and not the reverse.
-    agents = materialize(agent_figures(roster, scores)).join(cells, "agent_id", "left")
+    figures = materialize(agent_figures(roster, scores))
+    agents = _with_cells(figures, scores, ticket_lists(inquiries, labelled, policy.SCORECARD_EXAMPLES))
     return agents.select("agent_id", "name", "role", "sample_total", F.array(*map(section, criteria)).alias("criteria"))
 
 

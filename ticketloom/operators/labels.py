@@ -10,7 +10,7 @@ from ticketloom.functions.text import any_whole_word, first_match
 from ticketloom.operators.joins import is_hot, narrowed
 from ticketloom.operators.keyed import count_by, latest_per_key, missing_rows, with_every_label
 from ticketloom.operators.ordering import top_per_group
-from ticketloom.operators.sizing import fits_broadcast
+from ticketloom.operators.sizing import fits_broadcast, fits_one_task, spread_before_growth
 from ticketloom.operators.snapshots import capture_order
 from ticketloom.operators.taxonomy import in_taxonomy
 from ticketloom.scratch import materialize
@@ -57,7 +57,11 @@ def choose_labels(proposals: DataFrame, categories: DataFrame, only_for: DataFra
         return best(valid, only_for)
     # One shuffle serves both the join and the choice. The few hot tickets are reduced before theirs.
     hot = is_hot(valid, "inquiry_id")
-    return best(valid.where(~hot), only_for).unionByName(best(valid.where(hot), F.broadcast(only_for.where(hot))))
+    usual = valid.where(~hot)
+    if not fits_one_task(usual):
+        # Proposals take several times their shuffled size while they are sorted for the join.
+        usual = spread_before_growth(usual, "inquiry_id")
+    return best(usual, only_for).unionByName(best(valid.where(hot), F.broadcast(only_for.where(hot))))
 
 
 def with_hints(tickets: DataFrame, snapshots: DataFrame) -> DataFrame:

@@ -21,6 +21,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= _sql_settings(rows).autoBroadcastJoinThreshold()
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the rows are within the size that the session aims at for one task's share of a shuffle."""
+    setting = rows.sparkSession._jvm.org.apache.spark.sql.internal.SQLConf.ADVISORY_PARTITION_SIZE_IN_BYTES()
+    return estimated_bytes(rows) <= _sql_settings(rows).getConf(setting)
+
+
 def spread_over_cores(rows: DataFrame) -> DataFrame:
     """Before costly work on text, split an input that is too small for Spark to give every core a part.
 
