@@ -76,11 +76,14 @@ def repeats_an_id(rows: DataFrame, column: str) -> bool:
     return bool(words.agg(F.max("repeats")).first()[0])
 
 
-def is_hot(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> Column:
+def is_hot(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS, most_rows: int | None = None) -> Column:
     """Whether a row's ``key`` has more than about ``hot_rows`` of ``rows``; true for at most one key per partition.
 
     It goes by a sample, so it serves to choose between two ways to the same result. It is never null.
+    Nothing is read if ``most_rows``, the most that any key can have, is known and rules a hot key out.
     """
+    if most_rows is not None and most_rows <= hot_rows:
+        return F.lit(False)
     share = min(1.0, _SAMPLED_PER_HOT_KEY / hot_rows)
     counts = rows.select(key).sample(share, seed=0).groupBy(key).count().where(F.col("count") > share * hot_rows)
     hot = [row[key] for row in counts.orderBy(F.desc("count"), key).take(shuffle_partitions(rows.sparkSession))]

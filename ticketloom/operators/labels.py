@@ -39,12 +39,15 @@ def hint_proposals(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def choose_labels(proposals: DataFrame, categories: DataFrame, only_for: DataFrame | None = None) -> DataFrame:
+def choose_labels(
+    proposals: DataFrame, categories: DataFrame, only_for: DataFrame | None = None, most_per_ticket: int | None = None
+) -> DataFrame:
     """One label per ticket from ``(inquiry_id, category_id)`` proposals, whatever their source.
 
     Proposals outside the taxonomy are dropped first, so they never hide a valid one. Among the rest the
     greatest ``preference`` wins, if there is such a column, and then the greatest category id. With a table
     of ids ``only_for``, the proposals for all other tickets are dropped before any are compared.
+    Knowing the ``most_per_ticket`` proposals can spare the search for tickets that have very many.
     """
     order = ["preference"] if "preference" in proposals.columns else []
     valid = in_taxonomy(proposals.select("inquiry_id", "category_id", *order), categories)
@@ -56,7 +59,7 @@ def choose_labels(proposals: DataFrame, categories: DataFrame, only_for: DataFra
     if only_for is None or fits_broadcast(only_for):
         return best(valid, only_for)
     # One shuffle serves both the join and the choice. The few hot tickets are reduced before theirs.
-    hot = is_hot(valid, "inquiry_id")
+    hot = is_hot(valid, "inquiry_id", most_rows=most_per_ticket)
     usual = valid.where(~hot)
     if not fits_one_task(usual):
         # Proposals take several times their shuffled size while they are sorted for the join.

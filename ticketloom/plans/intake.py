@@ -156,10 +156,13 @@ def load_inquiries(warehouse: Warehouse, staged: DataFrame | None = None) -> Fig
     ``staged`` narrows the job to some snapshots, such as one delivery; by default it looks at all of staging.
     The snapshots to load are chosen by their ids and times alone, and only then are their texts fetched.
     """
+    measured = warehouse.measured(SNAPSHOTS) if staged is None else {}
     staged = warehouse[SNAPSHOTS] if staged is None else staged
-    newest, seen = observed(snapshots.latest_snapshot_ids(staged), snapshots=F.sum("snapshots"))
+    newest = snapshots.latest_snapshot_ids(staged)
+    newest, seen = observed(newest, snapshots=F.sum("snapshots"), most_per_ticket=F.max("snapshots"))
     new = missing_rows(newest, warehouse[INQUIRIES], INQUIRIES.key).select("snapshot_id")
     new, ids = materialize_counted(new, lowest=F.min("snapshot_id"))
+    measured["most_per_ticket"] = seen.get["most_per_ticket"]
     fetched = snapshots.snapshots_by_id(staged, new, ids["lowest"])
     inserted = warehouse.append(INQUIRIES, snapshots.as_inquiries(fetched))
     return {"snapshots": seen.get["snapshots"] or 0, "tickets": seen.get["rows"], "inserted": inserted.count}

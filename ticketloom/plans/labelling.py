@@ -50,22 +50,25 @@ def labelled_tickets(warehouse: Warehouse) -> DataFrame:
 def join_tickets_to_labels(warehouse: Warehouse) -> Figures:
     """Store every ticket with its label, so that scores, profiles, exports and scorecards share one join."""
     if warehouse.is_current(LABELLED_TICKETS, INQUIRIES, CLASSIFICATIONS):
-        return {"tickets": warehouse[LABELLED_TICKETS].count()}
+        return {"tickets": warehouse.measured(LABELLED_TICKETS).get("rows") or warehouse[LABELLED_TICKETS].count()}
     return {"tickets": warehouse.derive(LABELLED_TICKETS, labelled_tickets, INQUIRIES, CLASSIFICATIONS).count}
 
 
-def insert_labels(warehouse: Warehouse, proposals: DataFrame, run_time: datetime) -> Written:
+def insert_labels(
+    warehouse: Warehouse, proposals: DataFrame, run_time: datetime, most_per_ticket: int | None = None
+) -> Written:
     """Store the best valid proposal for each ticket that is loaded and still unlabelled."""
     waiting = materialize(current_backlog(warehouse).select("inquiry_id"))
-    chosen = labels.choose_labels(proposals, warehouse[CATEGORIES], only_for=waiting)
+    chosen = labels.choose_labels(proposals, warehouse[CATEGORIES], only_for=waiting, most_per_ticket=most_per_ticket)
     return warehouse.append(CLASSIFICATIONS, chosen.withColumn("classified_at", wall_clock(run_time)))
 
 
 @job
 def classify_new_inquiries(warehouse: Warehouse, run_time: datetime, source: LabelSource | None = None) -> Figures:
     """Label the backlog from snapshot hints or another ``source``, under the same closed list either way."""
+    most_per_ticket = None if source else warehouse.measured(SNAPSHOTS).get("most_per_ticket")
     proposals = source(current_backlog(warehouse)) if source else labels.hint_proposals(warehouse[SNAPSHOTS])
-    labelled = insert_labels(warehouse, proposals, run_time)
+    labelled = insert_labels(warehouse, proposals, run_time, most_per_ticket)
     warehouse.write_report("tickets_per_class", class_distribution(warehouse[CATEGORIES], warehouse[CLASSIFICATIONS]))
     return {"labelled": labelled.count}
 
@@ -102,7 +105,9 @@ def promote_backlog_categories(
     """
     if keep_join:
         joined = labels.with_labels_or_rules(warehouse[INQUIRIES], warehouse[CLASSIFICATIONS], rules)
-        matches = warehouse.replace(_PROMOTED_TICKETS, joined).rows.where("in_backlog")
+        stored = warehouse.replace(_PROMOTED_TICKETS, joined)
+        warehouse.measured(LABELLED_TICKETS)["rows"] = stored.count
+        matches = stored.rows.where("in_backlog")
     else:
         matches = labels.apply_rules(current_backlog(warehouse), rules)
     matches = matches.select("inquiry_id", "category_id", "opened_at")

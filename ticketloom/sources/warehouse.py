@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import takewhile
 from typing import NamedTuple
 
@@ -46,6 +46,7 @@ class Warehouse:
     root: str
     base: TableFolder | None = None
     writes_per_merge: int = 16
+    _measured: dict[str, tuple[dict, dict]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, base: TableFolder | None = None) -> Warehouse:
@@ -101,6 +102,17 @@ class Warehouse:
         """Whether the table was derived from the sources, and none of them has been written since."""
         return self.folder("tables", f"{table.name}_sources").read_json() == self._versions(table, *sources)
 
+    def measured(self, table: Table) -> dict[str, int | None]:
+        """Figures of the table as it is now, which one job notes here to spare a later one a scan.
+
+        They are not stored, and any write to the table drops them. Ask for them before reading the rows.
+        """
+        version = self._versions(table)
+        noted = self._measured.get(table.name)
+        if not noted or noted[0] != version:
+            noted = self._measured[table.name] = version, {}
+        return noted[1]
+
     def replace(self, table: Table, rows: DataFrame, token: str | None = None) -> Written:
         return self._write(table, rows, "replace", token)
 
