@@ -6,10 +6,11 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, settings, tuples
+from tests.helpers import frame, plan_of, settings, tuples
+from ticketloom.operators.constraints import breaches
 from ticketloom.operators.joins import is_hot
 from ticketloom.plans import intake, labelling
-from ticketloom.sources.tables import CATEGORIES, CLASSIFICATIONS, INQUIRIES, SNAPSHOTS
+from ticketloom.sources.tables import CATEGORIES, CLASSIFICATIONS, INCOMING_TICKETS, INQUIRIES, SNAPSHOTS
 from ticketloom.sources.warehouse import Warehouse
 
 
@@ -66,3 +67,36 @@ def test_a_join_that_was_just_stored_is_not_counted_again(spark, warehouse_of, n
         assert labelling.join_tickets_to_labels(warehouse) == {"tickets": 5}
     assert not count.called
     assert labelling.join_tickets_to_labels(Warehouse(spark, warehouse.root, warehouse.base)) == {"tickets": 5}
+
+
+@pytest.mark.parametrize("limit", ["-1", "500", "10m"])
+def test_new_snapshot_ids_start_above_the_highest_that_the_load_saw(spark, staged, now, limit):
+    delivery = frame(spark, INCOMING_TICKETS, [("i3", "client", "text")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        for _ in range(2):
+            intake.load_inquiries(staged)
+            with calls_of(spark, "first") as first:
+                assert intake._highest_snapshot_id(staged) == 9
+            assert not first.called
+    for day in ("monday", "tuesday"):
+        intake.append_snapshot_batch(staged, delivery, day, now)
+    assert tuples(staged[SNAPSHOTS].where("inquiry_id = 'i3'").select("snapshot_id")) == [(10,), (11,)]
+
+
+def test_an_empty_staging_file_loads_nothing(warehouse_of):
+    warehouse = warehouse_of({SNAPSHOTS: []})
+    assert intake.load_inquiries(warehouse) == {"snapshots": 0, "tickets": 0, "inserted": 0}
+    assert intake._highest_snapshot_id(warehouse) == 0
+
+
+def test_the_backlog_is_copied_only_once_there_are_labels(staged, now):
+    intake.load_inquiries(staged)
+    with mock.patch.object(labelling, "materialize", side_effect=labelling.materialize) as copy:
+        runs = [(labelling.classify_new_inquiries(staged, now)["labelled"], copy.call_count) for _ in range(2)]
+    assert runs == [(1, 0), (0, 1)]
+
+
+def test_tables_with_the_same_key_are_audited_in_one_pass(spark, warehouse):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(breaches({table: warehouse[table] for table in (CATEGORIES, INQUIRIES, CLASSIFICATIONS)}))
+    assert plan.count("inquiries.parquet") == plan.count("hashpartitioning(inquiry_id") == 1

@@ -1,5 +1,6 @@
 """Checks of the keys, required columns and foreign keys that files cannot enforce."""
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping
 from functools import reduce
 from operator import or_
@@ -21,9 +22,12 @@ def _parent_rule(parent: Table) -> str:
     return f"{parent.key[0].removesuffix('_id')}_exists"
 
 
-def _breach(table: Table, rule: Column, violations: Column) -> list[Column]:
-    key = F.to_json(F.struct(*table.key), {"ignoreNullFields": "false"})
-    return [F.lit(table.name).alias("table_name"), rule.alias("rule"), key.alias("key"), violations.alias("violations")]
+def _as_json(key: Collection[str]) -> Column:
+    return F.to_json(F.struct(*key), {"ignoreNullFields": "false"}).alias("key")
+
+
+def _finding(table: Table, rule: str, violations: Column) -> Column:
+    return F.struct(F.lit(table.name).alias("table_name"), F.lit(rule).alias("rule"), violations.alias("violations"))
 
 
 def _by_key(rows: DataFrame, key: Collection[str]) -> DataFrame:
@@ -34,30 +38,50 @@ def _by_key(rows: DataFrame, key: Collection[str]) -> DataFrame:
     return rows if fits_broadcast(rows) else spread_before_growth(rows, *key)
 
 
-def _own_breaches(table: Table, rows: DataFrame) -> DataFrame:
-    """Repeated keys and nulls, both from one aggregation by key."""
-    flagged = rows.select(*table.key, _any_null([*table.key, *table.required]).alias("incomplete"))
-    per_key = _by_key(flagged, table.key).groupBy(*table.key).agg(
-        F.when(~_any_null(table.key), F.count("*") - 1).alias("primary_key"),
-        F.count_if("incomplete").alias("not_null"),
-    )
-    faulty = per_key.where((F.col("primary_key") > 0) | (F.col("not_null") > 0))
-    by_rule = faulty.unpivot(list(table.key), ["primary_key", "not_null"], "rule", "violations")
-    return by_rule.where(F.col("violations") > 0).select(_breach(table, F.col("rule"), F.col("violations")))
+def _key_breaches(tables: Mapping[Table, DataFrame], key: Collection[str]) -> DataFrame:
+    """Repeated keys, nulls and missing parents among tables with the same ``key``, from one aggregation by it."""
+    flagged = [
+        rows.select(*key, F.lit(number).alias("table_no"), _any_null([*key, *table.required]).alias("incomplete"))
+        for number, (table, rows) in enumerate(tables.items())
+    ]
+    is_from = {table: F.col("table_no") == number for number, table in enumerate(tables)}
+    findings = []
+    for table in tables:
+        stored = F.count_if(is_from[table])
+        findings.append(_finding(table, "primary_key", F.when(~_any_null(key), stored - 1)))
+        findings.append(_finding(table, "not_null", F.count_if(is_from[table] & F.col("incomplete"))))
+        for parent in table.parents:
+            if parent in tables:
+                is_orphan = _any_null(key) | (F.count_if(is_from[parent]) == 0)
+                findings.append(_finding(table, _parent_rule(parent), F.when(is_orphan, stored)))
+
+    violations = F.col("violations")
+    per_key = _by_key(reduce(DataFrame.union, flagged), key).groupBy(*key).agg(F.array(*findings).alias("findings"))
+    faulty = per_key.where(reduce(or_, [F.col("findings")[at]["violations"] > 0 for at in range(len(findings))]))
+    found = faulty.select(*key, F.inline("findings")).where(violations > 0)
+    # A missing parent is listed once for each row that lacks it.
+    one_per_row = F.array_repeat(F.lit(1).cast("bigint"), violations.cast("int"))
+    listed = F.when(F.col("rule").isin("primary_key", "not_null"), F.array(violations)).otherwise(one_per_row)
+    return found.select("table_name", "rule", _as_json(key), F.explode(listed).alias("violations"))
 
 
 def _orphans(table: Table, rows: DataFrame, parent: Table, known: DataFrame) -> DataFrame:
     """One breach for each row whose parent is not ``known``."""
-    if table.key == parent.key:
-        rows = _by_key(rows.select(*table.key), table.key)
-    return missing_rows(rows, known, parent.key).select(_breach(table, F.lit(_parent_rule(parent)), F.lit(1)))
+    finding = _finding(table, _parent_rule(parent), F.lit(1)).alias("finding")
+    return missing_rows(rows, known, parent.key).select(finding, _as_json(table.key)).select("finding.*", "key")
 
 
 def breaches(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """The offending keys, as JSON, with their table, the rule they break and how many rows break it."""
-    found = [_own_breaches(table, rows) for table, rows in tables.items()]
+    families = defaultdict(dict)
+    for table, rows in tables.items():
+        families[table.key][table] = rows
+    found = [_key_breaches(family, key) for key, family in families.items()]
     found += [
-        _orphans(table, rows, parent, tables[parent]) for table, rows in tables.items() for parent in table.parents
+        _orphans(table, rows, parent, tables[parent])
+        for table, rows in tables.items()
+        for parent in table.parents
+        if parent not in families[table.key]
     ]
     return reduce(lambda done, more: done.unionByName(more), found)
 

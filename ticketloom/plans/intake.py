@@ -103,6 +103,8 @@ def stage_corpus_tickets(warehouse: Warehouse, per_intent: int = 200, seed: int
 
 def _highest_snapshot_id(warehouse: Warehouse) -> int:
     """Ids rise from write to write, so all of staging is scanned only if its last write has no rows."""
+    if (highest := warehouse.measured(SNAPSHOTS).get("highest_id")) is not None:
+        return highest
     for staged in (warehouse.last_written(SNAPSHOTS), warehouse[SNAPSHOTS]):
         if (highest := staged.agg(F.max("snapshot_id")).first()[0]) is not None:
             return highest
@@ -158,11 +160,13 @@ def load_inquiries(warehouse: Warehouse, staged: DataFrame | None = None) -> Fig
     """
     measured = warehouse.measured(SNAPSHOTS) if staged is None else {}
     staged = warehouse[SNAPSHOTS] if staged is None else staged
-    newest = snapshots.latest_snapshot_ids(staged)
+    timed, scanned = observed(staged.select("inquiry_id", "captured_at", "snapshot_id"), highest=F.max("snapshot_id"))
+    newest = snapshots.latest_snapshot_ids(timed)
     newest, seen = observed(newest, snapshots=F.sum("snapshots"), most_per_ticket=F.max("snapshots"))
     new = missing_rows(newest, warehouse[INQUIRIES], INQUIRIES.key).select("snapshot_id")
     new, ids = materialize_counted(new, lowest=F.min("snapshot_id"))
-    measured["most_per_ticket"] = seen.get["most_per_ticket"]
+    if seen.get["rows"]:
+        measured.update(most_per_ticket=seen.get["most_per_ticket"], highest_id=scanned.get["highest"])
     fetched = snapshots.snapshots_by_id(staged, new, ids["lowest"])
     inserted = warehouse.append(INQUIRIES, snapshots.as_inquiries(fetched))
     return {"snapshots": seen.get["snapshots"] or 0, "tickets": seen.get["rows"], "inserted": inserted.count}

@@ -58,7 +58,10 @@ def insert_labels(
     warehouse: Warehouse, proposals: DataFrame, run_time: datetime, most_per_ticket: int | None = None
 ) -> Written:
     """Store the best valid proposal for each ticket that is loaded and still unlabelled."""
-    waiting = materialize(current_backlog(warehouse).select("inquiry_id"))
+    waiting = current_backlog(warehouse).select("inquiry_id")
+    # Before any label is written, the backlog is a plain scan of the tickets, and not worth a copy.
+    if warehouse[CLASSIFICATIONS].inputFiles():
+        waiting = materialize(waiting)
     chosen = labels.choose_labels(proposals, warehouse[CATEGORIES], only_for=waiting, most_per_ticket=most_per_ticket)
     return warehouse.append(CLASSIFICATIONS, chosen.withColumn("classified_at", wall_clock(run_time)))
 
